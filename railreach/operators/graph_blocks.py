@@ -1,0 +1,68 @@
+"""What one task does with its block of a graph. `graph` cuts the blocks and combines them."""
+
+from __future__ import annotations
+
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each `node` of these links with its `root`: the connected node of least priority."""
+    parts = list(batches)
+    if not parts:
+        return
+    links = pd.concat(parts)
+    ends = np.concatenate([links["src"], links["dst"]])
+    by_priority = np.argsort(np.concatenate([links["src_priority"], links["dst_priority"]]))
+    nodes = pd.Index(pd.unique(ends[by_priority]))
+    src, dst = np.split(nodes.get_indexer(ends), 2)
+
+    root = np.arange(len(nodes))
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+
+def follow_links(starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """The least distances that these links give from the starts of each origin (Dijkstra)."""
+    onward = defaultdict(list)
+    for src, dst, length in zip(links["src"], links["dst"], links["length"]):
+        onward[src].append((dst, length))
+
+    reached = []
+    for origin, own in starts.groupby("origin"):
+        best = dict(zip(own["node"], own["distance"]))
+        queue = sorted((distance, node) for node, distance in best.items())
+        while queue:
+            distance, node = heapq.heappop(queue)
+            if distance > best[node]:
+                continue
+            for neighbour, length in onward[node]:
+                if distance + length < best.get(neighbour, math.inf):
+                    best[neighbour] = distance + length
+                    heapq.heappush(queue, (distance + length, neighbour))
+        reached.extend((origin, node, distance) for node, distance in best.items())
+    return pd.DataFrame(reached, columns=["origin", "node", "distance"])
+
+
+def settle_visits(
+    nodes: pd.DataFrame, links: pd.DataFrame, damping: float, tolerance: float
+) -> pd.DataFrame:
+    """The `visits` of each node, given its `inflow` from other blocks and the links inside."""
+    index = pd.Index(nodes["node"])
+    src, dst = index.get_indexer(links["src"]), index.get_indexer(links["dst"])
+    share = links["share"].to_numpy(dtype=float)
+
+    fresh = 1 + damping * nodes["inflow"].to_numpy()
+    visits = fresh
+    while fresh.sum() > tolerance * visits.sum():
+        fresh = damping * np.bincount(dst, fresh[src] * share, len(index))
+        visits = visits + fresh
+    return pd.DataFrame({"node": index, "visits": visits})

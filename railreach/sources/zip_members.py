@@ -1,0 +1,58 @@
+"""What one task does with the zip archives it is given. Spark has no reader for them."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+
+_ROWS_PER_CHUNK = 100_000
+
+
+def missing_members(
+    batches: Iterator[pd.DataFrame], file_names: Sequence[str]
+) -> Iterator[pd.DataFrame]:
+    """One row per archive: its `path` and the file names that are `missing` from it."""
+    for path, archive in _opened(batches):
+        missing = [name for name in file_names if _member(archive, name) is None]
+        yield pd.DataFrame({"path": [path], "missing": [missing]})
+
+
+def member_rows(
+    batches: Iterator[pd.DataFrame], file_name: str, columns: Sequence[str]
+) -> Iterator[pd.DataFrame]:
+    """The rows of one comma-separated member of each archive, unpacked chunk by chunk."""
+    for _, archive in _opened(batches):
+        member = _member(archive, file_name)
+        if member is None or member.file_size == 0:
+            continue
+        with archive.open(member) as text:
+            chunks = pd.read_csv(
+                text,
+                encoding="utf-8-sig",
+                dtype=str,
+                keep_default_na=False,
+                na_values=[""],
+                index_col=False,
+                chunksize=_ROWS_PER_CHUNK,
+            )
+            for chunk in chunks:
+                absent = {name: None for name in columns if name not in chunk.columns}
+                yield chunk.assign(**absent)[list(columns)]
+
+
+def _opened(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile as error:
+                raise ValueError(f"{path} is not a zip archive") from error
+            with archive:
+                yield path, archive
+
+
+def _member(archive: zipfile.ZipFile, file_name: str) -> zipfile.ZipInfo | None:
+    return next((item for item in archive.infolist() if item.filename.endswith(file_name)), None)
