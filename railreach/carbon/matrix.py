@@ -35,7 +35,7 @@ def compare_busiest(stations: DataFrame, size: int = BUSIEST_STATIONS) -> DataFr
         .agg(F.sort_array(F.collect_list(station)).alias("ranked"))
         .select("ranked", F.posexplode("ranked").alias("index", "dep"))
         .select("dep", F.explode(F.slice("ranked", F.col("index") + 2, size)).alias("arr"))
-        .withColumn("straight_km", great_circle_km(F.col("dep.point"), F.col("arr.point")))
+        .withColumn("straight_km", great_circle_km("dep.point", "arr.point"))
     )
     rail_km = F.col("straight_km") * RAIL_DETOUR
     train, car, plane = rail_km * TRAIN_KG, rail_km * CAR_KG, rail_km * PLANE_KG

@@ -1,4 +1,8 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+An argument given as text is a column name or any SQL expression. Long formulas are written as SQL:
+built from `Column` operators, each of their steps would be a call from Python into the JVM.
+"""
 
 from __future__ import annotations
 
@@ -9,5 +13,5 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+    """The column itself, or the one that a name or SQL expression stands for."""
+    return F.expr(value) if isinstance(value, str) else value

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railreach.functions import ColumnOrName, as_column
-
 MEAN_RADIUS_KM = 6371.0
 EQUATOR_RADIUS_M = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -32,10 +30,12 @@ class Box:
     west: float
     east: float
 
-    def holds(self, lat: ColumnOrName, lon: ColumnOrName) -> Column:
+    def holds(self, lat: str, lon: str) -> Column:
         """True inside the box; null or false if a coordinate is missing."""
-        lat, lon = as_column(lat), as_column(lon)
-        return lat.between(self.south, self.north) & lon.between(self.west, self.east)
+        return F.expr(
+            f"{lat} >= {self.south}d AND {lat} <= {self.north}d "
+            f"AND {lon} >= {self.west}d AND {lon} <= {self.east}d"
+        )
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,12 @@ class Plane:
     lat: float
     lon: float
 
-    def project(self, lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
+    def project(self, lat: str, lon: str) -> dict[str, Column]:
         """The columns `x` (east) and `y` (north) of a position."""
         parallel = math.cos(math.radians(self.lat))
         return {
-            "x": F.radians(as_column(lon) - self.lon) * parallel * MEAN_RADIUS_KM,
-            "y": F.radians(as_column(lat) - self.lat) * MEAN_RADIUS_KM,
+            "x": F.expr(f"radians({lon} - {self.lon}d) * {parallel}d * {MEAN_RADIUS_KM}d"),
+            "y": F.expr(f"radians({lat} - {self.lat}d) * {MEAN_RADIUS_KM}d"),
         }
 
 
@@ -59,96 +59,101 @@ COUNTRY_BOX = Box(south=41.0, north=52.0, west=-5.5, east=10.0)
 COUNTRY_PLANE = Plane(lat=46.6, lon=2.5)
 
 
-def point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
+def point(lon: str, lat: str) -> Column:
     """A point, longitude first."""
-    return F.struct(as_column(lon).alias("lon"), as_column(lat).alias("lat"))
+    return F.expr(f"struct({lon} AS lon, {lat} AS lat)")
 
 
-def great_circle_km(start: Column, end: Column) -> Column:
+def great_circle_km(start: str, end: str) -> Column:
     """The distance between two points on a sphere (haversine formula)."""
-    lat1, lat2 = F.radians(start["lat"]), F.radians(end["lat"])
-    across = F.sin(F.radians(end["lon"] - start["lon"]) / 2) ** 2
-    haversine = F.sin((lat2 - lat1) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * across
-    return _central_angle(haversine) * MEAN_RADIUS_KM
+    haversine = f"""pow(sin(radians({end}.lat - {start}.lat) / 2), 2)
+        + cos(radians({start}.lat)) * cos(radians({end}.lat))
+            * pow(sin(radians({end}.lon - {start}.lon) / 2), 2)"""
+    return F.expr(f"{_central_angle(f'({haversine})')} * {MEAN_RADIUS_KM}d")
 
 
-def direction(position: Column) -> Column:
+def direction(position: str) -> Column:
     """A point as a unit vector `struct<x, y, z>` at its reduced latitude.
 
-    This takes the trigonometry out of `geodesic_m`: it is done once per point, not once per pair.
+    This takes most trigonometry out of `geodesic_m`: it is done once per point, not once per pair.
     """
-    lat = F.atan(F.tan(F.radians(position["lat"])) * (1 - FLATTENING))
-    lon = F.radians(position["lon"])
-    return F.struct(
-        (F.cos(lat) * F.cos(lon)).alias("x"),
-        (F.cos(lat) * F.sin(lon)).alias("y"),
-        F.sin(lat).alias("z"),
-    )
+    return F.expr(_unit_vector(_reduced_lat(position), f"radians({position}.lon)"))
 
 
-def chord(start: Column, end: Column) -> Column:
+def chord(start: str, end: str) -> Column:
     """The straight distance between two vectors."""
-    return F.sqrt(_squared_chord(start, end))
+    return F.expr(f"sqrt({_squared_chord(start, end)})")
 
 
-def geodesic_m(start: Column, end: Column) -> Column:
+def geodesic_m(start: str, end: str) -> Column:
     """Metres on the ellipsoid between two `direction` vectors (Andoyer-Lambert formula).
 
     The result lies between `1 - FLATTENING` and 1 times the angle at the equator's radius.
     """
-    return _ellipsoid_m(*_span(start, end))
+    return F.expr(_geodesic_m(start, end))
 
 
-def line_length_km(line: ColumnOrName) -> Column:
+def line_length_km(line: str) -> Column:
     """The summed geodesic distances between a line's consecutive points; 0 for a single point."""
-    vectors = F.transform(line, direction)
-    spans = F.zip_with(
-        vectors, F.slice(vectors, 2, F.size(line)), lambda start, end: F.array(*_span(start, end))
+    # Spark does not share repeated parts inside a lambda, so the costly ones are bound to names.
+    vector = _bound("b", _reduced_lat("p"), _unit_vector("b", "radians(p.lon)"))
+    by_angle = _bound("s", _central_angle("h"), _ellipsoid_m("run.at", "v", "h", "s"))
+    step_m = _bound("h", f"{_squared_chord('run.at', 'v')} / 4", by_angle)
+    return F.expr(
+        f"""aggregate(
+            transform({line}, p -> {vector}),
+            struct(cast(NULL AS struct<x: double, y: double, z: double>) AS at, 0d AS metres),
+            (run, v) -> struct(v AS at, run.metres + if(run.at IS NULL, 0, {step_m}) AS metres)
+        ).metres / 1000"""
     )
-    metres = F.transform(spans, lambda span: _ellipsoid_m(span[0], span[1], span[2]))
-    return F.aggregate(metres, F.lit(0.0), lambda sum_m, m: F.coalesce(sum_m + m, sum_m)) / 1000
 
 
-def end_to_end_km(line: ColumnOrName) -> Column:
+def end_to_end_km(line: str) -> Column:
     """The geodesic distance between a line's first and last point."""
-    return geodesic_m(direction(F.element_at(line, 1)), direction(F.element_at(line, -1))) / 1000
+    return line_length_km(f"array(element_at({line}, 1), element_at({line}, -1))")
 
 
-def point_geojson(position: Column) -> Column:
+def point_geojson(position: str) -> Column:
     """A point as GeoJSON text."""
-    return _geojson("Point", _coordinates(position))
+    return _geojson("Point", f"array({position}.lon, {position}.lat)")
 
 
-def line_geojson(line: ColumnOrName) -> Column:
+def line_geojson(line: str) -> Column:
     """A line as GeoJSON text."""
-    return _geojson("LineString", F.transform(line, _coordinates))
+    return _geojson("LineString", f"transform({line}, p -> array(p.lon, p.lat))")
+
+
+def _geojson(kind: str, coordinates: str) -> Column:
+    return F.expr(f"to_json(struct('{kind}' AS type, {coordinates} AS coordinates))")
+
+
+def _bound(name: str, value: str, formula: str) -> str:
+    return f"transform(array({value}), {name} -> {formula})[0]"
 
 
-def _coordinates(position: Column) -> Column:
-    return F.array(position["lon"], position["lat"])
+def _reduced_lat(position: str) -> str:
+    return f"atan({1 - FLATTENING}d * tan(radians({position}.lat)))"
 
 
-def _geojson(kind: str, coordinates: Column) -> Column:
-    return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+def _unit_vector(lat: str, lon: str) -> str:
+    return f"struct(cos({lat}) * cos({lon}) AS x, cos({lat}) * sin({lon}) AS y, sin({lat}) AS z)"
 
 
-def _squared_chord(start: Column, end: Column) -> Column:
-    dx, dy, dz = (end[axis] - start[axis] for axis in "xyz")
-    return dx**2 + dy**2 + dz**2
+def _squared_chord(start: str, end: str) -> str:
+    return "(" + " + ".join(f"pow({end}.{axis} - {start}.{axis}, 2)" for axis in "xyz") + ")"
 
 
-def _span(start: Column, end: Column) -> tuple[Column, Column, Column]:
-    """The haversine of the angle between two vectors, their mean height, and half their rise."""
-    return _squared_chord(start, end) / 4, (start["z"] + end["z"]) / 2, (end["z"] - start["z"]) / 2
+def _central_angle(haversine: str) -> str:
+    return f"(2 * atan2(sqrt({haversine}), sqrt(abs(1 - {haversine}))))"
 
 
-def _central_angle(haversine: Column) -> Column:
-    return F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine))) * 2
+def _geodesic_m(start: str, end: str) -> str:
+    haversine = f"({_squared_chord(start, end)} / 4)"
+    return _ellipsoid_m(start, end, haversine, _central_angle(haversine))
 
 
-def _ellipsoid_m(haversine: Column, height: Column, rise: Column) -> Column:
-    angle = _central_angle(haversine)
-    floor = F.lit(_ALMOST_ZERO)
-    x = (angle - F.sin(angle)) * F.least(height**2 / F.greatest(1 - haversine, floor), F.lit(1.0))
-    y = (angle + F.sin(angle)) * rise**2 / F.greatest(haversine, floor)
-    return (angle - (x + y) * (FLATTENING / 2)) * EQUATOR_RADIUS_M
+def _ellipsoid_m(start: str, end: str, haversine: str, angle: str) -> str:
+    height = f"pow(({start}.z + {end}.z) / 2, 2) / greatest(1 - {haversine}, {_ALMOST_ZERO})"
+    rise = f"pow(({end}.z - {start}.z) / 2, 2) / greatest({haversine}, {_ALMOST_ZERO})"
+    bulge = f"({angle} - sin({angle})) * least({height}, 1) + ({angle} + sin({angle})) * {rise}"
+    return f"({angle} - ({bulge}) * {FLATTENING / 2}d) * {EQUATOR_RADIUS_M}d"

@@ -5,45 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railreach.functions import ColumnOrName
 from railreach.functions.parsing import plain_decimal
 
 LIST_SEPARATOR = "; "
 
 
-def node(document: ColumnOrName, path: str) -> Column:
-    """The part of a document at a path such as `$.a[0].b`."""
-    return F.try_variant_get(document, path, "variant")
-
-
-def is_object(document: ColumnOrName, path: str = "$") -> Column:
+def is_object(document: str, path: str = "$") -> Column:
     """True if there is a JSON object at the path."""
-    return F.isnotnull(F.try_variant_get(document, path, "struct<probe: variant>"))
+    return F.expr(f"{_read(document, path, 'struct<probe: variant>')} IS NOT NULL")
 
 
-def text(document: ColumnOrName, path: str) -> Column:
+def text(document: str, path: str) -> Column:
     """A JSON string."""
-    return F.when(_kind(document, path) == "STRING", F.try_variant_get(document, path, "string"))
-
-
-def joined_list(document: ColumnOrName, path: str, *, empty: str | None) -> Column:
-    """A list of strings as one text; `empty` if the list is missing or has no entry."""
-    kind = F.coalesce(_kind(document, path), F.lit("VOID"))
-    entries = F.try_variant_get(document, path, "array<string>")
-    is_all_text = (kind == "ARRAY<STRING>") & F.isnotnull(F.get(F.sort_array(entries), 0))
-    return F.when(is_all_text, F.array_join(entries, LIST_SEPARATOR)).when(
-        (kind == "VOID") | (F.size(entries) == 0), empty
+    return F.expr(f"CASE {_kind(document, path)} WHEN 'STRING' THEN {_read(document, path)} END")
+
+
+def joined_list(document: str, path: str, *, empty_is_null: bool = False) -> Column:
+    """A list of strings as one text. One that is missing or has no entry is `''`, or null."""
+    kind, entries = _kind(document, path), _read(document, path, "array<string>")
+    return F.expr(
+        f"""CASE
+        WHEN {kind} = 'ARRAY<STRING>' AND get(sort_array({entries}), 0) IS NOT NULL
+            THEN array_join({entries}, '{LIST_SEPARATOR}')
+        WHEN coalesce({kind}, 'VOID') = 'VOID' OR size({entries}) = 0
+            THEN {"NULL" if empty_is_null else "''"} END"""
     )
 
 
-def text_or_number(document: ColumnOrName, path: str) -> Column:
+def text_or_number(document: str, path: str) -> Column:
     """A non-empty JSON string as it is, or a JSON number as a plain decimal."""
-    kind = _kind(document, path)
-    written = F.try_variant_get(document, path, "string")
-    return F.when(kind.rlike("^(STRING|BIGINT|DECIMAL)") & (written != ""), written).when(
-        kind == "DOUBLE", plain_decimal(F.try_variant_get(document, path, "double"))
+    kind, written = _kind(document, path), _read(document, path)
+    is_plain = F.expr(f"{kind} RLIKE '^(STRING|BIGINT|DECIMAL)' AND {written} != ''")
+    return F.when(is_plain, F.expr(written)).when(
+        F.expr(f"{kind} = 'DOUBLE'"), plain_decimal(_read(document, path, "double"))
     )
 
 
-def _kind(document: ColumnOrName, path: str) -> Column:
-    return F.schema_of_variant(node(document, path))
+def _read(document: str, path: str, as_type: str = "string") -> str:
+    return f"try_variant_get({document}, '{path}', '{as_type}')"
+
+
+def _kind(document: str, path: str) -> str:
+    return f"schema_of_variant({_read(document, path, 'variant')})"

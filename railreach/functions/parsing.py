@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railreach.functions import ColumnOrName, as_column
 from railreach.functions.dates import utc_midnight
-from railreach.functions.text import WHITE_SPACE
 
-_PADDING = f"[{WHITE_SPACE}]*+"
+_PADDING = r"[ \t\r\n]*+"
 _INTEGER = rf"^{_PADDING}[+-]?[0-9]++{_PADDING}\z"
 _NUMBER = rf"^{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}\z"
 _CLOCK = rf"^{_PADDING}[0-9]{{1,2}}:[0-5][0-9]:[0-5][0-9]{_PADDING}\z"
 _YEAR = "(?!0000)[0-9]{4}"
-_COMPACT_DATE = rf"^({_YEAR})([0-9]{{2}})([0-9]{{2}})\z"
+_COMPACT_DATE = rf"^{_YEAR}[0-9]{{4}}\z"
 _MONTH = rf"^{_YEAR}-[0-9]{{2}}(?:-[0-9]{{2}})?\z"
 _ZONE = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _TIME = "[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
@@ -35,65 +33,66 @@ _INSTANT_COMPLETIONS = (
 _ALL_DECIMALS = "%.340f"
 
 
-def integer(text: ColumnOrName) -> Column:
+def integer(text: str) -> Column:
     """Digits with an optional sign, within 32 bits."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    # Most values are a single digit, which needs no regular expression.
+    is_shaped = f"octet_length({text}) = 1 OR {text} RLIKE r'{_INTEGER}'"
+    return F.expr(f"CASE WHEN {is_shaped} THEN try_cast({text} AS int) END")
 
 
-def number(text: ColumnOrName, *, decimal_comma: bool = False) -> Column:
+def number(text: str, *, decimal_comma: bool = False) -> Column:
     """A finite decimal with optional sign and exponent."""
-    text = F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else as_column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    text = f"replace({text}, ',', '.')" if decimal_comma else text
+    value = f"try_cast({text} AS double)"
+    return _if_shaped(text, _NUMBER, f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
-def count(text: ColumnOrName, default: int | None = None) -> Column:
+def count(text: str, default: int | None = None) -> Column:
     """A number cut toward zero, within 64 bits; `default` if null or unreadable."""
-    text = as_column(text)
     # Plain digits skip the detour through a double, which would lose digits beyond 2^53.
-    value = F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_NUMBER), text.try_cast("double").try_cast("bigint")
+    value = F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint)
+        WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast(try_cast({text} AS double) AS bigint) END"""
     )
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def whole_number(text: ColumnOrName) -> Column:
+def whole_number(text: str) -> Column:
     """A number without a fraction, however it is written: `028000`, `28000.0`, `2.8e4`."""
     return F.when(number(text) % 1 == 0, count(text))
 
 
-def clock_seconds(text: ColumnOrName) -> Column:
+def clock_seconds(text: str) -> Column:
     """`H:MM:SS` or `HH:MM:SS` in seconds of the service day; the hours may pass 24."""
-    text = as_column(text)
-    digits = F.when(text.rlike(_CLOCK), F.replace(text, F.lit(":")).try_cast("int"))
-    hours = (digits / 10_000).cast("int")
-    minutes = (digits % 10_000 / 100).cast("int")
-    return hours * 3600 + minutes * 60 + digits % 100
+    digits = f"try_cast(replace({text}, ':') AS int)"
+    seconds = f"{digits} div 10000 * 3600 + {digits} div 100 % 100 * 60 + {digits} % 100"
+    return _if_shaped(text, _CLOCK, f"int({seconds})")
 
 
-def compact_date(text: ColumnOrName) -> Column:
+def compact_date(text: str) -> Column:
     """A real day written as exactly `YYYYMMDD`."""
-    text = as_column(text)
-    dashed = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
-    return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
+    dashed = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
+    return _if_shaped(text, _COMPACT_DATE, f"try_cast({dashed} AS date)")
 
 
-def month(text: ColumnOrName) -> Column:
+def month(text: str) -> Column:
     """Midnight UTC of a real `YYYY-MM-DD`, or of the first day of a `YYYY-MM`."""
-    text = as_column(text)
-    return utc_midnight(F.when(text.rlike(_MONTH), text.try_cast("date")))
+    return utc_midnight(_if_shaped(text, _MONTH, f"try_cast({text} AS date)"))
 
 
-def instant(text: ColumnOrName) -> Column:
+def instant(text: str) -> Column:
     """A real ISO 8601 date or date-time, in UTC unless it has an offset."""
-    text = as_column(text)
-    complete = F.replace(text, F.lit(","), F.lit("."))
+    complete = f"replace({text}, ',', '.')"
     for shortened, completion in _INSTANT_COMPLETIONS:
-        complete = F.regexp_replace(complete, shortened, completion)
-    return F.when(text.rlike(_INSTANT), complete.try_cast("timestamp_ltz"))
+        complete = f"regexp_replace({complete}, r'{shortened}', '{completion}')"
+    return _if_shaped(text, _INSTANT, f"try_cast({complete} AS timestamp_ltz)")
 
 
-def plain_decimal(value: ColumnOrName) -> Column:
+def plain_decimal(value: str) -> Column:
     """A double as its shortest text without an exponent: `2`, `48.85`, `0.00001`."""
-    return F.regexp_replace(F.format_string(_ALL_DECIMALS, as_column(value) + 0.0), r"\.?0++\z", "")
+    written = rf"regexp_replace(format_string('{_ALL_DECIMALS}', {value} + 0d), r'\.?0++\z', '')"
+    return F.expr(f"CASE WHEN {value} IS NOT NULL AND NOT isnan({value}) THEN {written} END")
+
+
+def _if_shaped(text: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
@@ -41,10 +42,10 @@ def extracted(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def recoded(value: ColumnOrName, mapping: Mapping) -> Column:
-    """The value's entry in a constant mapping, or null if it has none."""
-    entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
-    return F.try_element_at(entries, as_column(value))
+def recoded(text: ColumnOrName, mapping: Mapping[str, object], as_type: str = "string") -> Column:
+    """The text's entry in a constant mapping, or null if it has none."""
+    entries = F.from_json(F.lit(json.dumps(mapping)), f"map<string, {as_type}>")
+    return F.try_element_at(entries, as_column(text))
 
 
 def uic_code(text: ColumnOrName) -> Column:

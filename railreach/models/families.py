@@ -1,24 +1,31 @@
-"""Suggesting a POI's family from the words of its name and description."""
+"""Suggesting a POI's family from the words of its name and description, by naive Bayes.
+
+The model is a table with one row per word, so its vocabulary can be of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railreach.models.holdout import is_held_out
+from railreach.operators.joins import enrich
 from railreach.operators.sizing import spread
 from railreach.poi.categories import OTHER_FAMILY, family_names, family_set
 
-# Words are hashed into this many features per text, which fixes the model's size.
-_FEATURES = 2**15
-_SMOOTHING = 0.05
+# Each word is treated as also seen in this many POIs of all families, so a rare one says little.
+_PRIOR_SIGHTINGS = 10
+
+# A description's words are many and repeat each other's evidence, so each counts for less.
+_DESCRIPTION_WEIGHT = 0.5
+
+_KNOWN = ["poi_id", "famille", "is_test"]
 
 
 def classify(pois: DataFrame) -> DataFrame:
-    """Each POI's `famille`, if it has exactly one, and the one that naive Bayes predicts."""
+    """Each POI's `famille`, if it has exactly one, and the family that its words suggest."""
     families = F.array_remove(family_names("familles"), OTHER_FAMILY)
     examples = spread(
         pois.withColumn("familles", family_set("type")).select(
@@ -30,37 +37,42 @@ def classify(pois: DataFrame) -> DataFrame:
         ),
         "poi_id",
     )
-    is_training = F.isnotnull("famille") & ~F.col("is_test")
-    learned = examples.where(is_training).agg(F.sort_array(F.collect_set("famille"))).first()[0]
-    known = ["poi_id", "famille", "is_test"]
-    if not learned:
-        return examples.select(*known, F.lit(None).cast("string").alias("predicted_famille"))
+    training = examples.where("famille IS NOT NULL AND NOT is_test")
+    sizes = dict(sorted(training.groupBy("famille").count().collect()))
+    if not sizes:
+        return examples.selectExpr(*_KNOWN, "string(NULL) AS predicted_famille")
 
-    examples = examples.withColumns(
-        {
-            "name_words": _words("nom_fr"),
-            "text_words": _words("description_fr"),
-            "label": F.array_position(F.lit(learned), F.col("famille")) - 1.0,
-        }
+    shares = {family: size / sum(sizes.values()) for family, size in sizes.items()}
+    weight = f"if(is_name, 1, {_DESCRIPTION_WEIGHT}d)"
+    scores = ", ".join(
+        f"coalesce(sum({weight} * evidence[{i}]), 0) + {math.log(share)}d"
+        for i, share in enumerate(shares.values())
+    )
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    return (
+        enrich(_words(examples), _evidence(training, shares), ["is_name", "word"], "left")
+        .groupBy(*_KNOWN)
+        .agg(F.expr(f"array({scores}) AS scores"))
+        .select(*_KNOWN, F.element_at(F.lit(list(shares)), best).alias("predicted_famille"))
     )
-    model = _pipeline().fit(examples.where(is_training))
-    predicted = F.get(F.lit(learned), F.col("prediction").cast("int"))
-    return model.transform(examples).select(*known, predicted.alias("predicted_famille"))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+def _words(examples: DataFrame) -> DataFrame:
+    """One row per POI, text and distinct word; a text without words gives a null one."""
+    texts = "stack(2, true, nom_fr, false, description_fr) AS (is_name, text)"
+    words = r"explode_outer(array_distinct(regexp_extract_all(lower(text), r'\p{L}+', 0))) AS word"
+    return examples.selectExpr(*_KNOWN, texts).selectExpr(*_KNOWN, "is_name", words)
 
 
-def _pipeline() -> Pipeline:
-    hashing = {"numFeatures": _FEATURES, "binary": True}
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="name_words", outputCol="name_features", **hashing),
-            HashingTF(inputCol="text_words", outputCol="text_counts", **hashing),
-            # Scaled to unit length, so that a long description cannot drown out the name.
-            Normalizer(inputCol="text_counts", outputCol="text_features"),
-            VectorAssembler(inputCols=["name_features", "text_features"], outputCol="features"),
-            NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        ]
+def _evidence(training: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Per word and family: the logarithm of how much likelier the word makes the family."""
+    counts = _words(training).groupBy("is_name", "word", "famille").count()
+    seen = counts.groupBy("is_name", "word").agg(
+        F.expr("map_from_entries(collect_list(struct(famille, count))) AS seen"),
+        F.expr(f"sum(count) + {_PRIOR_SIGHTINGS} AS total"),
+    )
+    lift = f"(coalesce(try_element_at(seen, family), 0) / share + {_PRIOR_SIGHTINGS}) / total"
+    constants = {"families": F.lit(list(shares)), "shares": F.lit(list(shares.values()))}
+    return seen.withColumns(constants).selectExpr(
+        "is_name", "word", f"zip_with(families, shares, (family, share) -> ln({lift})) AS evidence"
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railreach.operators.ranking import number_rows
 from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import measure
 from railreach.tourism.scores import MEASURE_WEIGHTS
@@ -25,8 +26,9 @@ def assign_profiles(scores: DataFrame, profiles: int = PROFILES) -> DataFrame:
     filled = (F.coalesce(score, F.lit(0.0)) for score in MEASURE_WEIGHTS)
     stations = checkpointed(scores.select("uic", *MEASURE_WEIGHTS, F.array(*filled).alias("point")))
     distinct = measure(stations.groupBy("point").count())
-    if distinct.rows == 0:
-        return stations.drop("point").withColumn("profile", F.lit(1))
+    if distinct.rows <= profiles:
+        numbered = stations.join(number_rows(distinct.frame, "profile", ["point"]), "point")
+        return numbered.select("uic", *MEASURE_WEIGHTS, F.col("profile").cast("int"))
 
     features = array_to_vector(F.col("point"))
     points = distinct.frame.withColumn("features", features)
@@ -34,7 +36,7 @@ def assign_profiles(scores: DataFrame, profiles: int = PROFILES) -> DataFrame:
     # On few points a profile can end up empty; other starting centres then fill it.
     for seed in count():
         model = means.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(profiles, distinct.rows):
+        if sum(size > 0 for size in model.summary.clusterSizes) == profiles:
             break
     assigned = model.transform(stations.withColumn("features", features))
     return assigned.select("uic", *MEASURE_WEIGHTS, (F.col("prediction") + 1).alias("profile"))

@@ -35,8 +35,8 @@ def estimate(stations: DataFrame, poi_counts: DataFrame) -> DataFrame:
     if mean is None:
         return examples.select(*known, F.lit(None).cast("double").alias("predicted_voyageurs"))
 
-    class_level = (F.sum("label") + mean * _CLASS_PRIOR) / (F.count("label") + _CLASS_PRIOR)
-    classes = examples.groupBy("segment_drg").agg(F.coalesce(class_level, F.lit(mean)).alias("level"))
+    level = (F.sum("label") + mean * _CLASS_PRIOR) / (F.count("label") + _CLASS_PRIOR)
+    classes = examples.groupBy("segment_drg").agg(F.coalesce(level, F.lit(mean)).alias("level"))
     amounts = ["places_velo", "total_pmr_cumul", *map(str, RADII_KM)]
     features = [
         F.col("level"),

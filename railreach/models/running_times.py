@@ -9,39 +9,35 @@ from railreach.models.holdout import is_held_out
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import checkpointed
 
-_LINK = ["from_station", "to_station", "train_mode"]
+_LINK = ["from_station", "to_station", "product"]
 
 
 def estimate(segments: DataFrame, trips: DataFrame) -> DataFrame:
     """Each segment's positive `run_s` beside an estimate that uses none of its trip's times.
 
-    A link is two stations and a mode. One that training trips run on takes the geometric mean of
-    their times; any other takes a power law of its length, fitted on the links of its mode.
+    A link is two stations and a product. One that training trips run on takes the geometric mean of
+    their times; any other takes a power law of its length, fitted on all segments of its product.
     """
-    run_s = F.col("run_s")
     examples = checkpointed(
-        segments.join(trips, "trip_id").select(
-            *("trip_id", "stop_sequence", "km", *_LINK),
-            F.when(run_s > 0, run_s).alias("run_s"),
-            is_held_out("trip_id").alias("is_test"),
+        segments.join(trips, "trip_id")
+        .withColumn("is_test", is_held_out("trip_id"))
+        .selectExpr(
+            *("trip_id", "stop_sequence", "from_station", "to_station", "is_test"),
+            "concat_ws(':', train_mode, code) AS product",
+            "if(run_s > 0, run_s, NULL) AS run_s",
+            "if(run_s > 0 AND NOT is_test, ln(run_s), NULL) AS log_s",
+            "log1p(km) AS log_km",
         )
     )
-    links = checkpointed(
-        examples.groupBy(*_LINK).agg(
-            F.avg(F.when(~F.col("is_test"), F.log(run_s))).alias("log_s"),
-            F.log1p(F.avg("km")).alias("log_km"),
-        )
-    )
-    laws = links.groupBy("train_mode").agg(
+    links = examples.groupBy(*_LINK).agg(*(F.avg(name).alias(name) for name in ("log_s", "log_km")))
+    laws = examples.groupBy("product").agg(
         F.regr_intercept("log_s", "log_km").alias("intercept"),
         F.regr_slope("log_s", "log_km").alias("slope"),
     )
     # A few links of like length can give any slope; time grows with length, but not by its square.
-    by_law = F.when(
-        F.col("slope").between(0, 2), F.col("intercept") + F.col("slope") * F.col("log_km")
-    )
-    predicted = F.exp(F.coalesce("log_s", by_law, links.agg(F.avg("log_s")).scalar()))
-    estimates = links.join(laws, "train_mode").select(*_LINK, predicted.alias("predicted_s"))
+    by_law = F.expr("if(slope BETWEEN 0 AND 2, intercept + slope * log_km, NULL)")
+    predicted = F.exp(F.coalesce("log_s", by_law, examples.agg(F.avg("log_s")).scalar()))
+    estimates = links.join(laws, "product").select(*_LINK, predicted.alias("predicted_s"))
     return enrich(examples, estimates, _LINK).select(
         "trip_id", "stop_sequence", "run_s", "is_test", "predicted_s"
     )

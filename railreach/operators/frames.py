@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cached_property, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -26,7 +26,8 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     column, so a JSON body would be parsed once per predicate. Filters stop at a generator.
     """
     others = [f"`{name}`" for name in frame.columns if name not in columns]
-    return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    generated = f"inline(array(struct({', '.join(columns)})))"
+    return frame.withColumns(columns).selectExpr(*others, generated)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
@@ -37,3 +38,13 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+class derived(cached_property):
+    """A cached property that is computed once even if concurrent steps ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

@@ -26,7 +26,9 @@ class Source:
     """A source file with lower-cased headers, whose columns are found by parts of their names."""
 
     def __init__(self, frame: DataFrame) -> None:
-        self.frame = frame.toDF(*(header.lower() for header in frame.columns))
+        self.headers = [header.lower() for header in frame.columns]
+        self._types = dict(zip(self.headers, (field.dataType for field in frame.schema)))
+        self._frame = frame if self.headers == frame.columns else frame.toDF(*self.headers)
 
     def headers_with(self, *alternatives: str) -> list[str]:
         """The headers that hold any of the alternatives, in file order.
@@ -35,7 +37,7 @@ class Source:
         """
         return [
             header
-            for header in self.frame.columns
+            for header in self.headers
             if any(all(word in header for word in words.split()) for words in alternatives)
         ]
 
@@ -43,26 +45,28 @@ class Source:
         """The first of `headers_with`."""
         found = self.headers_with(*alternatives)
         if not found:
-            raise MissingHeader(f"No header holds any of {alternatives}: {self.frame.columns}")
+            raise MissingHeader(f"No header holds any of {alternatives}: {self.headers}")
         return found[0]
 
-    def text(self, header: str) -> Column:
-        """A column as text, also where the file's reader has given it a type."""
-        if header not in self.frame.columns:
-            raise MissingHeader(f"No header is {header!r}: {self.frame.columns}")
-        column, kind = F.col(f"`{header}`"), self.frame.schema[header].dataType
+    def as_text(self, headers: Mapping[str, str], *, keep_others: bool = False) -> DataFrame:
+        """Each header's column under its new name, as text even if the file's reader typed it.
+
+        With `keep_others`, the remaining columns follow unchanged.
+        """
+        used = {*headers, *headers.values()}
+        return self._frame.select(
+            *(self._text(header).alias(name) for name, header in headers.items()),
+            *(f"`{header}`" for header in self.headers if keep_others and header not in used),
+        )
+
+    def _text(self, header: str) -> Column:
+        if header not in self._types:
+            raise MissingHeader(f"No header is {header!r}: {self.headers}")
+        column, kind = f"`{header}`", self._types[header]
         if isinstance(kind, T.DoubleType | T.FloatType):
-            return F.when(column.isNotNull() & ~F.isnan(column), plain_decimal(column))
+            return plain_decimal(column)
         if isinstance(kind, T.TimestampType):
-            column = utc_date(column)
-        elif isinstance(kind, T.TimestampNTZType):
-            column = column.cast("date")
-        return column.cast("string")
-
-    def replaced(self, headers: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-        """The new columns first, then every source column but `headers`, unchanged."""
-        used = {*headers, *columns}
-        return self.frame.select(
-            *(value.alias(name) for name, value in columns.items()),
-            *(f"`{header}`" for header in self.frame.columns if header not in used),
-        )
+            return utc_date(column).cast("string")
+        if isinstance(kind, T.TimestampNTZType):
+            column = f"date({column})"
+        return F.expr(f"string({column})")

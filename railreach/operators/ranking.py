@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railreach.functions import ColumnOrName, as_column
+from railreach.functions import ColumnOrName
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import measure
@@ -59,21 +58,20 @@ def rank_rows(frame: DataFrame, name: str, value: Column, within: Sequence[str])
     frame = checkpointed(frame.withColumn("_value", value))
     keys = [*within, "_value"]
     ties = frame.groupBy(*keys).agg(F.count("*").alias("_ties"))
-    ranks = _running_total(ties, ["_value"], within, F.col("_ties")).select(
-        *keys, (F.col("_running") - F.col("_ties") + 1).alias(name)
+    ranks = _running_total(ties, ["_value"], within, "_ties").selectExpr(
+        *keys, f"_running - _ties + 1 AS {name}"
     )
     return enrich(frame, ranks, keys).drop("_value")
 
 
-def with_percentiles(frame: DataFrame, **values: ColumnOrName) -> DataFrame:
+def with_percentiles(frame: DataFrame, **values: str) -> DataFrame:
     """Add a column per value: 100 times its ascending rank over the count of non-null values.
 
     Ties share their mean rank, so 0, 0, 0, 5, 9 give 40, 40, 40, 80, 100. Only distinct values are
     ranked, those of all columns in one pass.
     """
     compared = {
-        name: F.round(as_column(value).cast("double"), TIE_DECIMALS)
-        for name, value in values.items()
+        name: F.expr(f"round(double({value}), {TIE_DECIMALS})") for name, value in values.items()
     }
     columns = [*frame.columns, *values]
     frame = checkpointed(frame.withColumns(compared))
@@ -83,16 +81,14 @@ def with_percentiles(frame: DataFrame, **values: ColumnOrName) -> DataFrame:
         .groupBy("_metric", "_value")
         .agg(F.count("*").alias("_ties"))
     )
-    mean_rank = F.col("_running") - (F.col("_ties") - 1) / 2
     ranks = measure(
-        _running_total(ties, ["_value"], ["_metric"], F.col("_ties")).select(
-            "_metric", "_value", (mean_rank * 100 / F.col("_total")).alias("_percentile")
+        _running_total(ties, ["_value"], ["_metric"], "_ties").selectExpr(
+            "_metric", "_value", "(_running - (_ties - 1) / 2) * 100 / _total AS _percentile"
         )
     )
     for name in values:
-        own = ranks.frame.where(F.col("_metric") == name)
-        own = own.select(F.col("_value").alias(name), "_percentile")
-        frame = enrich(frame, replace(ranks, frame=own), name, "left")
+        own = ranks.frame.where(f"_metric = '{name}'").selectExpr(f"_value {name}", "_percentile")
+        frame = enrich(frame, ranks.part(own), name, "left")
         frame = frame.drop(name).withColumnRenamed("_percentile", name)
     return frame.select(*columns)
 
@@ -102,7 +98,7 @@ def _sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
 
 
 def _running_total(
-    frame: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str], weight: Column
+    frame: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str], weight: ColumnOrName
 ) -> DataFrame:
     """Add `_running`, the summed weight up to each row, and `_total`, that of its whole group.
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from railreach.operators.frames import computed_once
 
@@ -31,15 +30,15 @@ def screen(
     that is there.
     """
     read = computed_once(raw, **{f"_typed_{name}": value for name, value in typed.items()})
-    faults = [(MISSING, name, F.isnull(name)) for name in required] + [
-        (UNREADABLE, name, F.isnotnull(name) & F.isnull(f"_typed_{name}")) for name in typed
+    checks = [f"WHEN {name} IS NULL THEN '{MISSING} {name}'" for name in required] + [
+        f"WHEN {name} IS NOT NULL AND _typed_{name} IS NULL THEN '{UNREADABLE} {name}'"
+        for name in typed
     ]
-    first_reason = F.coalesce(*(F.when(applies, reason) for reason, _, applies in faults))
-    first_field = F.coalesce(*(F.when(applies, name) for _, name, applies in faults))
-    kept = read.where(first_reason.isNull()).select(
-        *(F.col(f"_typed_{name}").alias(name) if name in typed else name for name in columns)
+    checked = read.selectExpr("*", f"CASE {' '.join(checks)} END AS _fault")
+    kept = checked.where("_fault IS NULL").selectExpr(
+        *(f"_typed_{name} AS {name}" if name in typed else name for name in columns)
     )
-    rejected = read.where(first_reason.isNotNull()).select(
-        *raw.columns, first_reason.alias("reason"), first_field.alias("field")
+    rejected = checked.where("_fault IS NOT NULL").selectExpr(
+        *raw.columns, "split_part(_fault, ' ', 1) AS reason", "split_part(_fault, ' ', 2) AS field"
     )
     return Screened(kept, rejected)

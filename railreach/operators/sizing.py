@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,19 +47,19 @@ class Measured:
         """How many tasks it takes so that none holds more rows than the session allows."""
         return max(1, math.ceil(self.rows / setting(self.frame.sparkSession, ROWS_PER_TASK)))
 
+    def part(self, frame: DataFrame) -> Measured:
+        """Some of these rows or columns. They cannot be larger, so they keep these figures."""
+        return Measured(frame, self.rows, self.size_bytes)
+
 
 def measure(frame: DataFrame | Measured) -> Measured:
     """Checkpoint rows and take their size in the same pass."""
     if isinstance(frame, Measured):
         return frame
-    parts = [_extra_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema]
-    sums = [F.sum(part).alias(f"bytes_{i}") for i, part in enumerate(parts) if part is not None]
-    observation = Observation()
-    stored = checkpointed(frame.observe(observation, F.count("*").alias("rows"), *sums))
-    seen = dict(observation.get)
-    rows = seen.pop("rows")
-    slots = rows * (len(parts) + 1) * _SLOT_BYTES
-    return Measured(stored, rows, slots + sum(size or 0 for size in seen.values()))
+    row_bytes = _record_bytes({f"`{field.name}`": field.dataType for field in frame.schema})
+    figures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")
+    seen = Observation()
+    return Measured(checkpointed(frame.observe(seen, *figures)), **seen.get)
 
 
 def spread(frame: DataFrame | Measured, *keys: str) -> DataFrame:
@@ -72,14 +72,20 @@ def spread(frame: DataFrame | Measured, *keys: str) -> DataFrame:
     return measured.frame.repartition(cores, *keys) if measured.tasks < cores else measured.frame
 
 
-def _extra_bytes(value: Column, kind: T.DataType) -> Column | None:
-    """The bytes that a value takes beyond its slot; None for a type of fixed width."""
-    if isinstance(kind, T.StringType | T.BinaryType):
-        return F.octet_length(value)
-    if isinstance(kind, T.StructType):
-        fields = (_extra_bytes(value[field.name], field.dataType) for field in kind)
-        extras = (F.coalesce(extra, F.lit(0)) for extra in fields if extra is not None)
-        return sum(extras, F.lit((len(kind) + 1) * _SLOT_BYTES))
-    if isinstance(kind, T.ArrayType | T.MapType):
-        return F.size(value) * _SLOT_BYTES + F.octet_length(value.cast("string"))
-    return None
+def has_hot_key(frame: DataFrame, key: str) -> bool:
+    """True if some value of a column has more rows than one task should take."""
+    budget = setting(frame.sparkSession, ROWS_PER_TASK)
+    return (frame.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > budget
+
+
+def _record_bytes(fields: dict[str, T.DataType]) -> str:
+    """SQL for the bytes of a row or struct. The text of a list stands in for its contents."""
+    terms = [f"{(len(fields) + 1) * _SLOT_BYTES}L"]
+    for name, kind in fields.items():
+        if isinstance(kind, T.StringType | T.BinaryType):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, T.StructType):
+            terms.append(_record_bytes({f"{name}.`{part.name}`": part.dataType for part in kind}))
+        elif isinstance(kind, T.ArrayType | T.MapType):
+            terms.append(f"coalesce(size({name}) * {_SLOT_BYTES} + length(string({name})), 0)")
+    return " + ".join(terms)

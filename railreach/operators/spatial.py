@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,62 +125,58 @@ def _candidate_pairs(
     Only the last step touches the points again, so a crowded city costs what a village does.
     """
     located = measure(
-        points.withColumnRenamed("geom", "_point").withColumn("_to", direction(F.col("_point")))
+        points.withColumnRenamed("geom", "_point").withColumn("_to", direction("_point"))
     )
     levels = _LEVELS[: max(1, math.ceil(math.log(located.rows + 1, _CELLS_PER_PARENT)))]
     cells = _cell_summaries(located, levels)
     tasks = max(cells.tasks, points.sparkSession.sparkContext.defaultParallelism)
 
-    candidates = anchors.withColumns({"_from": direction(F.col("geom")), "_cell": F.lit(0)})
-    to_centre = chord(F.col("_from"), F.col("_centre"))
+    candidates = anchors.withColumns({"_from": direction("geom"), "_cell": F.lit(0)})
+    to_centre = chord("_from", "_centre")
     bounds = {
         "_near": (to_centre - F.col("_reach")) * (1 - FLATTENING) - _MARGIN,
         "_far": to_centre + F.col("_reach"),
     }
     for level in levels:
         parents = candidates.withColumn("_parent", F.col("_cell").cast("bigint")).drop("_cell")
-        children = replace(cells, frame=cells.frame.where(F.col("_level") == level))
+        children = cells.part(cells.frame.where(f"_level = {level}"))
         pairs = enrich(parents.repartition(tasks, prune_key), children, "_parent")
         candidates = prune(pairs.withColumns(bounds)).select(*anchors.columns, "_from", "_cell")
 
-    in_cells = spread(located).withColumn("_cell", _finest_cell().bitwiseAND(_mask(levels[-1])))
+    in_cells = spread(located).withColumn("_cell", F.expr(_cell_on(levels[-1])))
     pairs = enrich(in_cells, candidates, "_cell", how)
-    distance_m = geodesic_m(F.col("_from"), F.col("_to"))
+    distance_m = geodesic_m("_from", "_to")
     return computed_once(pairs, distance_m=distance_m).drop("_cell", "_from", "_to")
 
 
 def _cell_summaries(located: Measured, levels: Sequence[int]) -> Measured:
     """Per level and occupied cell: its parent, its count of points, and a ball that holds them."""
-    masks = [_mask(level) for level in levels]
-    nesting = [
-        F.struct(
-            F.lit(level).alias("_level"),
-            F.col("_finest").bitwiseAND(parent).alias("_parent"),
-            F.col("_finest").bitwiseAND(mask).alias("_cell"),
-        )
-        for level, parent, mask in zip(levels, [0, *masks], masks)
-    ]
-    low = F.struct(*(F.min(f"_to.{axis}").alias(axis) for axis in "xyz"))
-    high = F.struct(*(F.max(f"_to.{axis}").alias(axis) for axis in "xyz"))
-    centre = F.struct(*(((low[axis] + high[axis]) / 2).alias(axis) for axis in "xyz"))
+    cells = [_cell_on(level) for level in levels]
+    nesting = ", ".join(
+        f"struct({level} AS _level, {parent} AS _parent, {cell} AS _cell)"
+        for level, parent, cell in zip(levels, ["0L", *cells], cells)
+    )
+
+    def vector(formula: str) -> Column:
+        return F.expr(f"struct({', '.join(f'{formula.format(a)} AS {a}' for a in 'xyz')})")
+
     return measure(
-        located.frame.select("_to", _finest_cell().alias("_finest"))
-        .select("_to", F.inline(F.array(*nesting)))
+        located.frame.selectExpr("_to", f"inline(array({nesting}))")
         .groupBy("_level", "_parent", "_cell")
         .agg(
             F.count("*").alias("_points"),
-            centre.alias("_centre"),
-            (chord(low, high) / 2).alias("_reach"),
+            vector("min(_to.{})").alias("low"),
+            vector("max(_to.{})").alias("high"),
         )
+        .withColumn("_centre", vector("(low.{0} + high.{0}) / 2"))
+        .withColumn("_reach", chord("low", "high") / 2)
+        .drop("low", "high")
     )
 
 
-def _finest_cell() -> Column:
-    x, y, z = (F.floor((F.col(f"_to.{axis}") + 1) * 2 ** _LEVELS[-1]) for axis in "xyz")
-    return F.shiftleft(x, 2 * _AXIS_BITS) + F.shiftleft(y, _AXIS_BITS) + z
-
-
-def _mask(level: int) -> int:
-    """The bits of the finest cell's id that name its enclosing cell on a level."""
-    axis = 2**_AXIS_BITS - 2 ** (_LEVELS[-1] - level)
-    return sum(axis << (_AXIS_BITS * i) for i in range(3))
+def _cell_on(level: int) -> str:
+    """The id of the cell that holds the vector `_to` on a level."""
+    return " + ".join(
+        f"shiftleft(floor((_to.{axis} + 1) * {2**level}), {_AXIS_BITS * place})"
+        for place, axis in enumerate("xyz")
+    )

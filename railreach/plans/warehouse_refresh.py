@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from railreach.carbon.matrix import compare_busiest
 from railreach.operators.frames import concurrently
+from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import spread
 from railreach.poi import categories
 from railreach.poi import loads as poi_loads
@@ -59,18 +60,11 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def _clean(raw: RawTables, warehouse: Warehouse) -> list[DataFrame]:
     """Publish the silver tables, and return those of the line files that could be loaded."""
-
-    def clean_pois() -> DataFrame:
-        pois = warehouse.resume(
-            poi_loads.SILVER, lambda: poi_loads.load_silver(warehouse, Pois(raw).bronze)
-        )
-        return warehouse.build(poi_loads.CATEGORIES, partial(categories.split_categories, pois))
-
     sources, *_ = concurrently(
         warehouse.spark,
         partial(load_sources, warehouse, Stations(raw)),
         partial(warehouse.build, "silver_boxed_stops", lambda: wide.stops(raw.read("gtfs_stops"))),
-        clean_pois,
+        lambda: poi_loads.load_catalogue(warehouse, Pois(raw).bronze),
     )
     return [table for name, table in sources.items() if name in LINE_SOURCES]
 
@@ -112,12 +106,17 @@ def _build_indicators(warehouse: Warehouse) -> None:
 
 
 def _build_scores(warehouse: Warehouse) -> None:
+    read = warehouse.read
+
     def load() -> DataFrame:
-        inputs = ("dim_gare", "agg_poi_par_gare", "fact_frequentation", "fact_accessibilite")
-        rates = punctuality.regional_means(warehouse.read("fact_regularite"))
-        return scores.load_scores(
-            warehouse, scores.score_stations(*map(warehouse.read, inputs), rates)
+        assisted = read("fact_accessibilite").select("uic", "total_pmr_cumul")
+        measures = scores.with_service_measures(
+            read("dim_gare").join(assisted, "uic"),
+            read("fact_frequentation"),
+            checkpointed(punctuality.regional_means(read("fact_regularite"))),
         )
+        scored = scores.score_stations(measures, read("agg_poi_par_gare"))
+        return scores.load_scores(warehouse, scored)
 
     scored = warehouse.resume(scores.SCORES, load)
     warehouse.build("fact_trajet_carbone", partial(compare_busiest, scored))

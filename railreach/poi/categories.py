@@ -74,11 +74,11 @@ def family_set(packed: ColumnOrName) -> Column:
     Sets unite with `bit_or`, so distinct families are counted without a distinct aggregate.
     """
     bit_of = {category: 1 << FAMILIES.index(family) for category, family in FAMILY_OF.items()}
-    bits = F.aggregate(
-        category_list(packed),
-        F.lit(0),
-        lambda seen, category: seen.bitwiseOR(F.coalesce(recoded(category, bit_of), F.lit(0))),
-    )
+
+    def with_category(seen: Column, category: Column) -> Column:
+        return F.coalesce(seen.bitwiseOR(recoded(category, bit_of, "int")), seen)
+
+    bits = F.aggregate(category_list(packed), F.lit(0), with_category)
     return F.greatest(bits, F.lit(1 << FAMILIES.index(OTHER_FAMILY)))
 
 

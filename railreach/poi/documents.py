@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railreach.functions.json_fields import is_object, joined_list, node, text, text_or_number
+from railreach.functions.json_fields import is_object, joined_list, text, text_or_number
 from railreach.operators.frames import computed_once
 
 INVALID_JSON = "invalid_json"
@@ -36,14 +36,14 @@ def flatten(files: DataFrame) -> DataFrame:
 
     # The parser stops after the first value and ignores what follows. Parsing `[body, seal]` and
     # finding the seal in second place proves that the body is exactly one value.
-    seal = F.xxhash64("body")
-    sealed = F.try_parse_json(F.concat_ws("", F.lit("["), "body", F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    parsed = computed_once(
-        files.withColumn("sealed", sealed), document=F.when(is_whole, node("sealed", "$[0]"))
+    sealed = F.expr("try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))")
+    document = F.expr(
+        """CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body)
+        THEN try_variant_get(sealed, '$[0]') END"""
     )
+    parsed = computed_once(files.withColumn("sealed", sealed), document=document)
     fault = F.when(F.isnull("document"), INVALID_JSON).when(~is_object("document"), NOT_OBJECT)
-    flat = parsed.withColumns({**_fields(F.col("document")), "fault": fault})
+    flat = parsed.withColumns({**_fields("document"), "fault": fault})
     return flat.drop("body", "sealed", "document")
 
 
@@ -52,16 +52,16 @@ def readable(flat: DataFrame) -> DataFrame:
     return flat.where(F.isnull("fault")).select(*BRONZE_COLUMNS)
 
 
-def _fields(document: Column) -> dict[str, Column]:
+def _fields(document: str) -> dict[str, Column]:
     def contact(key: str) -> Column:
-        listed = joined_list(document, f"{_CONTACT}.{key}", empty="")
+        listed = joined_list(document, f"{_CONTACT}.{key}")
         return F.when(is_object(document, _CONTACT), listed)
 
-    street = joined_list(document, f"{_ADDRESS}.schema:streetAddress", empty=None)
+    street = joined_list(document, f"{_ADDRESS}.schema:streetAddress", empty_is_null=True)
     return {
         "id": text(document, "$.@id"),
         "identifier": text(document, "$.dc:identifier"),
-        "type": joined_list(document, "$.@type", empty=""),
+        "type": joined_list(document, "$.@type"),
         "comment_fr": text(document, "$.rdfs:comment.fr[0]"),
         "label_fr": text(document, f"$.{_FRENCH_LABEL}"),
         "contact_email": contact("schema:email"),

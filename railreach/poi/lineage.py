@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
+from railreach.operators.frames import derived
 from railreach.poi import categories, documents, silver
 from railreach.sources.raw import RawTables
 
@@ -16,22 +15,22 @@ class Pois:
     def __init__(self, raw: RawTables) -> None:
         self.raw = raw
 
-    @cached_property
+    @derived
     def files(self) -> DataFrame:
         return self.raw.read_spread("poi_documents", "source_file")
 
-    @cached_property
+    @derived
     def bronze(self) -> DataFrame:
         return documents.readable(documents.flatten(self.files))
 
-    @cached_property
+    @derived
     def geocoded(self) -> DataFrame:
         return silver.geocode(self.bronze)
 
-    @cached_property
+    @derived
     def current(self) -> DataFrame:
         return silver.current(silver.type_versions(self.bronze))
 
-    @cached_property
+    @derived
     def categories(self) -> DataFrame:
         return categories.split_categories(self.current)

@@ -23,7 +23,7 @@ _TRACKED_DESTINATIONS = 10_000
 
 def unserved_relations(index: SearchIndex, searches: DataFrame) -> DataFrame:
     """The folded pairs of names for which some search finds no direct train."""
-    places = Places(searches, index.stops)
+    places = Places(searches, index.timetable)
     answered = earliest_legs(index, places, limit=1).select(*QUESTION, "trip_id")
     names = [folded(end).alias(f"{end}_folded") for end in ("departure", "arrival")]
     return (

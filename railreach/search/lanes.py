@@ -3,14 +3,12 @@
 A lane is a `from_place`, a `to_place` and a `travel_date`; a question adds the `start_s` from which
 a traveller is ready. A popular lane has both many questions and many rides, so the two are never
 joined as they are. The rides are first cut down to options, each of which is the answer for one
-range of starts, and a question meets only the options of its own hour.
+range of starts, and a question meets only the options of its own part of the day.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from railreach.functions.dates import HOUR_S
@@ -20,49 +18,60 @@ from railreach.operators.sizing import measure
 RELATION = ["from_place", "to_place"]
 LANE = [*RELATION, "travel_date"]
 QUESTION = [*LANE, "start_s"]
+HOP = ["pattern_id", "board", "alight", *RELATION]
+
+_PERIOD_S = 3 * HOUR_S
 
 
-def lane_rides(questions: DataFrame, schedule: DataFrame, hops: DataFrame) -> DataFrame:
-    """The rides of each lane that is asked about, from its earliest start `first_s` on.
+class Lanes:
+    """The lanes that a table of questions asks about, each under a number `lane`.
 
-    `hops` says which calls `board` and `alight` of a `pattern_id` serve a relation. If it has a
-    `lead_s`, the traveller must be ready that long before the departure. A ride's `slot` is the
-    latest start asked about that catches it: all rides after a lane's last question share a slot.
+    The questions are read twice, and may carry further columns.
     """
-    start = F.col("start_s")
-    lanes = measure(
-        questions.groupBy(*LANE).agg(F.min(start).alias("first_s"), F.max(start).alias("last_s"))
-    )
-    asked = enrich(hops, replace(lanes, frame=lanes.frame.select(*RELATION)), RELATION, "left_semi")
-    times = {
-        "departure_s": F.get("departures", "board"),
-        "arrival_s": F.get("arrivals", "alight"),
-    }
-    rides = enrich(schedule, asked, "pattern_id").withColumns(times)
-    ready_by = F.col("departure_s") - (F.col("lead_s") if "lead_s" in hops.columns else 0)
-    return (
-        enrich(rides.drop("pattern_id", "departures", "arrivals"), lanes, RELATION)
-        .where((ready_by >= F.col("first_s")) & F.array_contains("dates", F.col("travel_date")))
-        .withColumn("slot", F.least(ready_by, "last_s"))
-        .drop("dates", "last_s")
-    )
 
+    def __init__(self, questions: DataFrame) -> None:
+        self._questions = questions
+        starts = F.expr("min(start_s) AS first_s"), F.expr("max(start_s) AS last_s")
+        # The numbers are stored with the lanes, so every reader sees the same ones.
+        lanes = questions.groupBy(*LANE).agg(*starts)
+        self._lanes = measure(lanes.withColumn("lane", F.monotonically_increasing_id()))
 
-def answer(questions: DataFrame, options: DataFrame, by_slot: WindowSpec, each: int) -> DataFrame:
-    """Every question with the first `each` options, in the order `by_slot`, that it catches."""
-    opens_s = F.coalesce(F.lag("slot", each).over(by_slot) + 1, "first_s")
-    hourly = (
-        options.withColumn("opens_s", opens_s)
-        .where(F.col("opens_s") <= F.col("slot"))
-        .withColumn("hour", F.explode(F.sequence(_hour("opens_s"), _hour("slot"))))
-    )
-    return (
-        questions.withColumn("hour", _hour("start_s"))
-        .join(hourly, [*LANE, "hour"])
-        .where(F.col("start_s").between(F.col("opens_s"), F.col("slot")))
-        .drop("hour", "opens_s", "slot", "first_s")
-    )
+    def rides(self, schedule: DataFrame, hops: DataFrame) -> DataFrame:
+        """The rides of each lane, from its earliest start `first_s` on.
 
+        `hops` says which calls `board` and `alight` of a `pattern_id` serve a relation. If it has a
+        `lead_s`, the traveller must be ready that long before the departure. A ride's `slot` is the
+        latest start that catches it, except that all rides after the last question share one slot.
+        """
+        lanes = self._lanes
+        asked = enrich(hops, lanes.part(lanes.frame.select(*RELATION).distinct()), RELATION)
+        times = {
+            "departure_s": F.expr("departures[board]"),
+            "arrival_s": F.expr("arrivals[alight]"),
+        }
+        rides = enrich(schedule, asked, "pattern_id").withColumns(times)
+        ready_by = "departure_s - lead_s" if "lead_s" in hops.columns else "departure_s"
+        return (
+            enrich(rides.drop("pattern_id", "departures", "arrivals"), lanes, RELATION)
+            .where(f"{ready_by} >= first_s AND array_contains(dates, travel_date)")
+            .withColumn("slot", F.expr(f"least({ready_by}, last_s)"))
+            .drop(*LANE, "dates", "last_s")
+        )
 
-def _hour(seconds: str) -> Column:
-    return F.floor(F.col(seconds) / HOUR_S)
+    def answer(self, options: DataFrame, by_slot: WindowSpec, each: int = 1) -> DataFrame:
+        """Every question with the first `each` options, in the order `by_slot`, that it catches."""
+        periods = F.expr(f"explode(sequence(opens_s div {_PERIOD_S}, slot div {_PERIOD_S}))")
+        offered = (
+            options.withColumn("opens_s", F.lag("slot", each).over(by_slot))
+            .withColumn("opens_s", F.expr("coalesce(opens_s + 1, first_s)"))
+            .where("opens_s <= slot")
+            .withColumn("period", periods)
+        )
+        numbers = self._lanes.part(self._lanes.frame.select(*LANE, "lane"))
+        return (
+            enrich(self._questions, numbers, LANE)
+            .withColumn("period", F.expr(f"start_s div {_PERIOD_S}"))
+            .join(offered, ["lane", "period"])
+            .where("start_s >= opens_s AND start_s <= slot")
+            .drop("period", "opens_s", "slot", "first_s")
+        )

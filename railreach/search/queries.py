@@ -9,10 +9,10 @@ from railreach.carbon.comparison import EmissionRates
 from railreach.carbon.factors import factors_from
 from railreach.operators.frames import concurrently
 from railreach.operators.joins import enrich
-from railreach.operators.scratch import checkpointed
 from railreach.poi.lineage import Pois
 from railreach.search import connections, demand, direct, journeys, requests, responses
 from railreach.search.index import SearchIndex
+from railreach.search.lanes import QUESTION
 from railreach.search.places import Places
 from railreach.search.suggestions import suggest
 from railreach.sources.raw import RawTables
@@ -39,41 +39,46 @@ def suggest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty earliest direct trains of each search."""
-    index, places, legs = _direct_legs(RawTables(spark, data_dir))
-    return direct.per_request(
-        places,
-        with_label(legs, index.modes.frame),
-        *("position", "trip_id", "dep_seq", "arr_seq", "train_number", "train_mode", "mode_label"),
-        *("line", "line_name", "departure_date", "departure_time", "arrival_time"),
+    index, searches = _indexed_searches(RawTables(spark, data_dir))
+    (places, legs), modes = concurrently(
+        spark, lambda: _direct_legs(index, searches), lambda: index.modes
     )
+    listed = with_label(legs, modes).select(
+        *(*QUESTION, "position", "trip_id", "dep_seq", "arr_seq", "train_number", "train_mode"),
+        *("mode_label", "line", "line_name", "departure_date", "departure_time", "arrival_time"),
+    )
+    return places.per_request(listed)
 
 
 def leg_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travelled stretch of each train that a search finds, measured and drawn."""
-    _, places, legs = _direct_legs(RawTables(spark, data_dir))
+    places, legs = _direct_legs(*_indexed_searches(RawTables(spark, data_dir)))
     shape = ("nb_points", "path_km", "direct_km", "geojson")
-    return direct.per_request(places, legs, "position", "trip_id", *shape)
+    return places.per_request(legs.select(*QUESTION, "position", "trip_id", *shape))
 
 
 def leg_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One passenger's emissions on each train found, beside those by car, coach and plane."""
     raw = RawTables(spark, data_dir)
-    _, places, legs = _direct_legs(raw)
-    compared = _rates(raw).comparison("train_mode", "path_km", "direct_km")
-    return (
-        direct.per_request(places, legs.withColumn("compared", compared), "position", "compared")
-        .select("*", F.posexplode("compared").alias("index", "entry"))
-        .select("request_id", "position", "entry.*", (F.col("index") + 1).alias("mode_order"))
-        .select("request_id", "position", "mode", "mode_order", "label", "grams", "kg", "is_trip")
+    (places, legs), rates = concurrently(
+        spark, lambda: _direct_legs(*_indexed_searches(raw)), lambda: _rates(raw)
+    )
+    compared = rates.comparison("train_mode", "path_km", "direct_km")
+    entries = legs.select(*QUESTION, "position", F.posexplode(compared).alias("index", "entry"))
+    figures = ("entry.label", "entry.grams", "entry.kg", "entry.is_trip")
+    return places.per_request(
+        entries.selectExpr(*QUESTION, "position", "entry.mode", "index + 1 AS mode_order", *figures)
     )
 
 
 def arrival_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred closest POIs within each search's radius around its arrival station."""
     raw = RawTables(spark, data_dir)
-    places = Places(requests.valid_searches(raw.read(_LOG)), Timetable(raw).stops)
-    arrivals = responses.with_arrival_station(places)
-    sights = responses.sights_around(arrivals, Pois(raw).geocoded)
+    places = Places(requests.valid_searches(raw.read(_LOG)), Timetable(raw))
+    arrivals, pois = concurrently(
+        spark, lambda: responses.with_arrival_station(places), lambda: Pois(raw).geocoded
+    )
+    sights = responses.sights_around(arrivals, pois)
     listed = enrich(arrivals.select("request_id", *responses.CIRCLE), sights, responses.CIRCLE)
     return listed.withColumnRenamed("stop_id", "station_id").select(
         *("request_id", "position", "station_id", "source_file"),
@@ -89,7 +94,7 @@ def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     times = ("departure_time", "arrival_time")
     return (
         Warehouse.scratch(spark)
-        .replace("search_responses", answered)
+        .replace(responses.STATION_RESPONSES, answered)
         .select(
             "request_id",
             "error",
@@ -105,19 +110,13 @@ def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search for a POI by way of its nearest station, and outline the responses."""
     raw = RawTables(spark, data_dir)
-    timetable = Timetable(raw)
-    index, pois = concurrently(
-        spark, lambda: SearchIndex(timetable), lambda: checkpointed(Pois(raw).geocoded)
-    )
+    index = SearchIndex(Timetable(raw))
     searches = requests.searches(raw.read(_LOG), requests.POI_SEARCH)
-    searches = responses.redirect_to_stations(searches, pois, timetable.stations)
-    answered = responses.respond(
-        index, searches, _rates(raw), lambda: pois, "poi_file", "resolved_station"
-    )
+    answered = responses.respond_for_pois(index, searches, _rates(raw), Pois(raw).geocoded)
     first_trip = F.get("trips", 0)
     return (
         Warehouse.scratch(spark)
-        .replace("poi_search_responses", answered)
+        .replace(responses.POI_RESPONSES, answered)
         .select(
             "request_id",
             "error",
@@ -138,7 +137,7 @@ def one_change_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journey_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's best trade-offs of arrival, changes and emissions, walks and nights included."""
+    """Each search's best trade-offs of arrival, changes and emissions, with walks and nights."""
     raw = RawTables(spark, data_dir)
     return journeys.plan_journeys(*_indexed_searches(raw), _rates(raw))
 
@@ -161,10 +160,9 @@ def _indexed_searches(raw: RawTables) -> tuple[SearchIndex, DataFrame]:
     return SearchIndex(Timetable(raw)), requests.valid_searches(raw.read(_LOG))
 
 
-def _direct_legs(raw: RawTables) -> tuple[SearchIndex, Places, DataFrame]:
-    index, searches = _indexed_searches(raw)
-    places = Places(searches, index.stops)
-    return index, places, direct.describe_legs(direct.earliest_legs(index, places), index)
+def _direct_legs(index: SearchIndex, searches: DataFrame) -> tuple[Places, DataFrame]:
+    places = Places(searches, index.timetable)
+    return places, direct.describe_legs(direct.earliest_legs(index, places), index)
 
 
 def _outline(entries: str, *fields: str) -> Column:

@@ -34,7 +34,7 @@ def searches(log: DataFrame, endpoint: str = STATION_SEARCH) -> DataFrame:
     """
     destination = DESTINATIONS[endpoint]
     is_complete = is_filled("departure") & is_filled(destination) & F.isnotnull("travel_date")
-    start = F.concat(F.coalesce("travel_time", F.lit("00:00")), F.lit(":00"))
+    start = "concat(coalesce(travel_time, '00:00'), ':00')"
     typed = ["departure", destination, "travel_date", "travel_time", "radius_m"]
     return distinct_requests(log, endpoint, *typed).withColumns(
         {

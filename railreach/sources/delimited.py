@@ -13,6 +13,7 @@ NULL_MARKER = r"\N"
 _LOSSLESS = {
     "nullValue": NULL_MARKER,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from railreach.operators.sizing import has_hot_key
 from railreach.sources import folders
 from railreach.sources.gtfs_feeds import AGENCY_COLUMNS, GTFS_COLUMNS
 
@@ -38,6 +40,8 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._cores = spark.sparkContext.defaultParallelism
+        self._schemas: dict[str, StructType | str] = dict(SCHEMAS)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -45,18 +49,28 @@ class RawTables:
 
     def read(self, table: str) -> DataFrame:
         """A table as it is stored."""
-        reader = self.spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(table))
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(self.path(table)).schema
+        return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
 
     def read_spread(self, table: str, key: str) -> DataFrame:
         """A table that is costly to clean, on all cores even if it has too few splits for that.
 
         Only a table that small is shuffled by `key`, so the key's skew cannot matter.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        if folders.size_bytes(self.spark, self.path(table)) >= cores * _SMALLEST_SPLIT_BYTES:
-            return self.read(table)
-        return self.read(table).repartition(cores, key)
+        rows = self.read(table)
+        return rows.repartition(self._cores, key) if self._is_tiny(table) else rows
+
+    def read_by_key(self, table: str, key: str) -> DataFrame:
+        """A table shuffled once by `key`, so that all later steps per key need no further shuffle.
+
+        If one key is too large for a task, the table is left as it is. Those steps then shuffle by
+        their own, finer keys, and shed the repeats on the way.
+        """
+        if self._is_tiny(table):
+            return self.read_spread(table, key)
+        rows = self.read(table)
+        return rows if has_hot_key(rows, key) else rows.repartition(key)
 
     def dataset(self, table: str, name: str) -> DataFrame:
         """One of the files that a table stacks under its `dataset` column, as a table again.
@@ -65,3 +79,8 @@ class RawTables:
         """
         rows = self.read(table).where(F.col("dataset") == name).drop("dataset")
         return rows.where(F.isnotnull(name)).select(f"{name}.*") if name in rows.columns else rows
+
+    def _is_tiny(self, table: str) -> bool:
+        """True if Spark would leave more than half of its cores idle while reading the table."""
+        size = folders.size_bytes(self.spark, self.path(table))
+        return size < self._cores / 2 * _SMALLEST_SPLIT_BYTES

@@ -22,79 +22,85 @@ RIDERSHIP_YEARS = range(2015, 2025)
 REGIONAL = "TER"
 INTERCITY = "Intercites"
 
-_RATE_WORDS = ("régularité", "regularite", "taux")
-
 
 def clean_passenger_stations(file: DataFrame, box: Box = COUNTRY_BOX) -> DataFrame:
     """One row per passenger station that has a code and a position in the box."""
     source = Source(file)
-    position = F.split(source.text(source.header_with("position")), ",")
-    stations = source.frame.select(
-        uic_code(source.text(source.header_with("uic"))).alias("uic"),
-        source.text("nom_gare").alias("nom_gare"),
-        F.upper(trimmed(source.text("trigramme"))).alias("trigramme"),
-        source.text(source.header_with("segment drg")).alias("segment_drg"),
-        F.get(position, 0).alias("latitude"),
-        F.get(position, 1).alias("longitude"),
-        source.text(source.header_with("code commune")).alias("code_commune"),
-        source.text("id_gare").alias("id_gare"),
-    )
-    return _one_located_per_code(stations, box)
+    headers = {
+        "uic": source.header_with("uic"),
+        **_as_named("nom_gare", "trigramme"),
+        "segment_drg": source.header_with("segment drg"),
+        "latitude": source.header_with("position"),
+        "longitude": source.header_with("position"),
+        "code_commune": source.header_with("code commune"),
+        **_as_named("id_gare"),
+    }
+    typed = {
+        "trigramme": F.upper(trimmed("trigramme")),
+        "latitude": F.expr("split_part(latitude, ',', 1)"),
+        "longitude": F.expr("split_part(longitude, ',', 2)"),
+    }
+    return _one_located_per_code(source.as_text(headers).withColumns(typed), box)
 
 
 def clean_register(file: DataFrame, box: Box = COUNTRY_BOX) -> DataFrame:
     """One row per station of the infrastructure register, which lists it once per line."""
     source = Source(file)
-    kept = ["libelle", "fret", "voyageurs", "code_ligne", "commune"]
-    stations = source.frame.select(
-        uic_code(source.text(source.header_with("uic"))).alias("uic"),
-        *(source.text(name).alias(name) for name in kept),
-        source.text(source.header_with("departemen")).alias("departement"),
-        source.text("y_wgs84").alias("latitude"),
-        source.text("x_wgs84").alias("longitude"),
-    )
-    return _one_located_per_code(stations, box)
+    headers = {
+        "uic": source.header_with("uic"),
+        **_as_named("libelle", "fret", "voyageurs", "code_ligne", "commune"),
+        "departement": source.header_with("departemen"),
+        "latitude": "y_wgs84",
+        "longitude": "x_wgs84",
+    }
+    return _one_located_per_code(source.as_text(headers), box)
 
 
 def clean_ridership(file: DataFrame, years: Iterable[int] = RIDERSHIP_YEARS) -> DataFrame:
     """One row per record and year with travellers, from the year's first traveller column."""
     source = Source(file)
-    headers = {year: source.headers_with(f"{year} voyageur") for year in years}
-    yearly = [source.text(found[0]).alias(str(year)) for year, found in headers.items() if found]
+    found = {str(year): source.headers_with(f"{year} voyageur") for year in years}
+    yearly = {year: headers[0] for year, headers in found.items() if headers}
     if not yearly:
         raise MissingHeader(f"No yearly traveller column in {file.columns}")
     return (
-        source.frame.select(uic_code(source.text(source.header_with("uic"))).alias("uic"), *yearly)
+        source.as_text({"uic": source.header_with("uic"), **yearly})
+        .withColumn("uic", uic_code("uic"))
         .unpivot("uic", None, "annee", "total")
         .select("uic", F.col("annee").cast("int"), count("total").alias("total_voyageurs"))
-        .where(F.col("total_voyageurs") > 0)
+        .where("total_voyageurs > 0")
     )
 
 
 def clean_assistance(file: DataFrame) -> DataFrame:
     """Every reduced-mobility assistance report, with its code, month and total typed."""
     source = Source(file)
-    code, date, total = (source.header_with(word) for word in ("uic", "date", "total"))
+    headers = {
+        "uic": source.header_with("uic"),
+        "date_mensuel": source.header_with("date"),
+        "total_pmr": source.header_with("total"),
+    }
     typed = {
-        "uic": uic_code(source.text(code)),
-        "date_mensuel": month(source.text(date)),
-        "total_pmr": count(source.text(total), 0),
+        "uic": uic_code("uic"),
+        "date_mensuel": month("date_mensuel"),
+        "total_pmr": count("total_pmr", 0),
     }
-    return source.replaced([code, date, total], typed)
+    return source.as_text(headers, keep_others=True).withColumns(typed)
 
 
 def clean_bike_parking(file: DataFrame) -> DataFrame:
     """One row per three-letter station code, with its bike places in June and December."""
     source = Source(file)
-    code, places = source.header_with("code gare"), source.headers_with("places", "nombre")[:2]
-    if len(places) < 2:
+    counts = ["places_velo_juin2024", "places_velo_dec2024"]
+    places = dict(zip(counts, source.headers_with("places", "nombre")))
+    if len(places) < len(counts):
         raise MissingHeader(f"No two columns of bike places in {file.columns}")
-    others = [name for name in source.frame.columns if name not in (code, *places)]
-    parking = source.frame.where(source.text(code).isNotNull()).select(
-        F.upper(trimmed(source.text(code))).alias("trigramme"),
-        *(f"`{name}`" for name in others),
-        count(source.text(places[0]), 0).alias("places_velo_juin2024"),
-        count(source.text(places[1]), 0).alias("places_velo_dec2024"),
+    headers = {"trigramme": source.header_with("code gare"), **places}
+    records = source.as_text(headers, keep_others=True).where("trigramme IS NOT NULL")
+    parking = records.select(
+        F.upper(trimmed("trigramme")).alias("trigramme"),
+        *(f"`{name}`" for name in records.columns if name not in headers),
+        *(count(name, 0).alias(name) for name in counts),
     )
     return first_per_key(parking, ["trigramme"])
 
@@ -102,37 +108,45 @@ def clean_bike_parking(file: DataFrame) -> DataFrame:
 def clean_opening_hours(file: DataFrame) -> DataFrame:
     """Every opening-hours record, with its station code padded."""
     source = Source(file)
-    code = source.header_with("uic")
-    return source.replaced([code], {"uic": uic_code(source.text(code))})
+    records = source.as_text({"uic": source.header_with("uic")}, keep_others=True)
+    return records.withColumn("uic", uic_code("uic"))
 
 
 def clean_regional_punctuality(file: DataFrame) -> DataFrame:
     """Every monthly report on regional trains, typed and tagged."""
-    reports = _clean_punctuality(file, REGIONAL)
-    return reports.withColumnRenamed(Source(reports).header_with("région", "region"), "region")
+    source = Source(file)
+    return _clean_punctuality(source, REGIONAL, {"region": source.header_with("région", "region")})
 
 
 def clean_intercity_punctuality(file: DataFrame) -> DataFrame:
     """Every monthly report on intercity trains, typed and tagged."""
-    return _clean_punctuality(file, INTERCITY)
+    return _clean_punctuality(Source(file), INTERCITY, _as_named("gare_depart", "gare_arrivee"))
 
 
-def _clean_punctuality(file: DataFrame, service: str) -> DataFrame:
-    source = Source(file)
-    date, rate = source.header_with("date"), source.header_with(*_RATE_WORDS)
-    planned, run = source.header_with("trains programm"), source.header_with("trains circul")
+def _clean_punctuality(source: Source, service: str, perimeter: dict[str, str]) -> DataFrame:
+    headers = {
+        "date_mois": source.header_with("date"),
+        **perimeter,
+        "taux_regularite": source.header_with("régularité", "regularite", "taux"),
+        "trains_programmes": source.header_with("trains programm"),
+        "trains_circules": source.header_with("trains circul"),
+    }
     typed = {
-        "date_mois": month(source.text(date)),
+        "date_mois": month("date_mois"),
+        "taux_regularite": number("taux_regularite"),
+        "trains_programmes": count("trains_programmes"),
+        "trains_circules": count("trains_circules"),
         "type_service": F.lit(service),
-        "taux_regularite": number(source.text(rate)),
-        "trains_programmes": count(source.text(planned)),
-        "trains_circules": count(source.text(run)),
     }
-    return source.replaced([date, rate, planned, run], typed)
+    return source.as_text(headers, keep_others=True).withColumns(typed)
+
+
+def _as_named(*headers: str) -> dict[str, str]:
+    return dict(zip(headers, headers))
 
 
 def _one_located_per_code(stations: DataFrame, box: Box) -> DataFrame:
     degrees = {name: number(name, decimal_comma=True) for name in ("latitude", "longitude")}
-    located = computed_once(stations, **degrees).select(*stations.columns)
+    located = computed_once(stations, uic=uic_code("uic"), **degrees).select(*stations.columns)
     usable = located.where(F.isnotnull("uic") & box.holds("latitude", "longitude"))
     return first_per_key(usable, ["uic"])

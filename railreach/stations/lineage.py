@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from railreach.operators.frames import concurrently, derived
 from railreach.sources.raw import RawTables
 from railreach.stations import cleaning, dimensions, facts, lines, punctuality
 from railreach.timetable import wide
@@ -64,37 +65,39 @@ class Stations:
         table, dataset, clean, _ = SOURCES[name]
         return clean(self.raw.dataset(table, dataset) if dataset else self.raw.read(table))
 
-    @cached_property
+    @derived
     def ridership(self) -> DataFrame:
         return self.silver("frequentation_gares")
 
-    @cached_property
+    @derived
     def assistance(self) -> DataFrame:
         return self.silver("pmr_mensuel")
 
-    @cached_property
+    @derived
     def keyed(self) -> DataFrame:
         """The dimension's stations with key, name and position, which need no other file."""
         return dimensions.with_station_keys(self.silver("gares_voyageurs"))
 
-    @cached_property
+    @derived
     def dimension(self) -> DataFrame:
-        return dimensions.describe_stations(
-            self.keyed,
-            self.silver("liste_gare"),
-            wide.stops(self.raw.read("gtfs_stops")),
-            self.silver("stationnement_velo"),
+        parts = concurrently(
+            self.raw.spark,
+            lambda: self.keyed,
+            lambda: self.silver("liste_gare"),
+            lambda: wide.stops(self.raw.read("gtfs_stops")),
+            lambda: self.silver("stationnement_velo"),
         )
+        return dimensions.describe_stations(*parts)
 
-    @cached_property
+    @derived
     def ridership_fact(self) -> DataFrame:
         return facts.station_ridership(self.ridership, self.dimension)
 
-    @cached_property
+    @derived
     def accessibility(self) -> DataFrame:
         return facts.station_accessibility(self.dimension, self.assistance)
 
-    @cached_property
+    @derived
     def punctuality(self) -> DataFrame:
         return punctuality.unite_reports(
             self.silver("regularite_ter"), self.silver("regularite_intercites")

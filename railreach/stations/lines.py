@@ -27,10 +27,9 @@ def clean_line_file(name: str, file: DataFrame) -> DataFrame:
     """One row per line with its least value; a line keeps all its regions, one per row."""
     source = Source(file)
     attribute, header = LINE_FILES[name]
-    sections = source.frame.select(
-        whole_number(source.text("code_ligne")).alias("code_ligne"),
-        source.text(source.header_with("valeur", header)).alias(attribute),
-    ).dropna(subset="code_ligne")
+    headers = {"code_ligne": "code_ligne", attribute: source.header_with("valeur", header)}
+    sections = source.as_text(headers).withColumn("code_ligne", whole_number("code_ligne"))
+    sections = sections.dropna(subset="code_ligne")
     if attribute == "region":
         return sections.distinct()
     return sections.groupBy("code_ligne").agg(F.min(attribute).alias(attribute))

@@ -1,4 +1,4 @@
-"""What the streaming jobs end up storing, in plain DuckDB SQL over the raw tables, for the tests."""
+"""What the streaming jobs store, in plain DuckDB SQL over the raw tables, for the tests."""
 
 from railreach.functions.sql import folded, steps, utc
 from railreach.poi.sql import POI_VERSIONS

@@ -66,16 +66,15 @@ def itineraries(calls: DataFrame, *fields: ColumnOrName) -> DataFrame:
 
 def with_next_call(calls: DataFrame) -> DataFrame:
     """Add `to_station`, `km` and `run_s` of the stretch that follows; null at the last call."""
-    here = F.col("_direction")
-    calls = calls.withColumn("_direction", direction(point("stop_lon", "stop_lat"))).withColumns(
-        {
-            "to_station": F.lead("station_id").over(along_trip()),
-            "_next": F.lead(here).over(along_trip()),
-            "run_s": F.lead("arrival_s").over(along_trip()) - F.col("departure_s"),
-        }
+    following = {"to_station": "station_id", "_next": "_here", "_next_arrival_s": "arrival_s"}
+    return (
+        calls.withColumn("_here", point("stop_lon", "stop_lat"))
+        .withColumn("_here", direction("_here"))
+        .withColumns({name: F.lead(own).over(along_trip()) for name, own in following.items()})
+        .withColumn("km", geodesic_m("_here", "_next") / 1000)
+        .withColumn("run_s", F.expr("_next_arrival_s - departure_s"))
+        .drop("_here", "_next", "_next_arrival_s")
     )
-    measured = calls.withColumn("km", geodesic_m(here, F.col("_next")) / 1000)
-    return measured.drop("_direction", "_next")
 
 
 def segments(calls: DataFrame) -> DataFrame:

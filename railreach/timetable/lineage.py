@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
+from railreach.operators.frames import concurrently, derived
 from railreach.operators.sizing import Measured, measure
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse, unstamped
@@ -21,50 +20,49 @@ class Timetable:
 
     def silver(self, member: str) -> DataFrame:
         """The typed rows of one file of the feed."""
-        table = f"gtfs_{member}"
-        is_per_trip = member in ("trips", "stop_times")
-        text = self.raw.read_spread(table, "trip_id") if is_per_trip else self.raw.read(table)
-        return silver.CLEANERS[member](text).kept
+        return silver.CLEANERS[member](self.raw.read(f"gtfs_{member}")).kept
 
-    @cached_property
+    @derived
     def stop_times(self) -> DataFrame:
-        return self.silver("stop_times")
+        """The typed stop times, laid out for work per trip."""
+        return silver.clean_stop_times(self.raw.read_by_key("gtfs_stop_times", "trip_id")).kept
 
-    @cached_property
+    @derived
     def stops(self) -> Measured:
         """One row per stop."""
         return measure(calls.distinct_stops(self.silver("stops")))
 
-    @cached_property
+    @derived
     def stations(self) -> DataFrame:
         return calls.stations_among(self.stops.frame).select("stop_id", "stop_name", "geom")
 
-    @cached_property
+    @derived
     def services(self) -> DataFrame:
         """One row per service, with the dates on which it runs."""
         return service.service_dates(self.silver("calendar_dates"))
 
-    @cached_property
+    @derived
     def trips(self) -> DataFrame:
         """One row per trip with its product and mode, whether or not it has calls."""
         return trips.with_product(trips.distinct_trips(self.silver("trips")))
 
-    @cached_property
+    @derived
     def untimed_calls(self) -> DataFrame:
-        return calls.locate_calls(self.stop_times, self.stops)
+        parts = concurrently(self.spark, lambda: self.stop_times, lambda: self.stops)
+        return calls.locate_calls(*parts)
 
-    @cached_property
+    @derived
     def calls(self) -> DataFrame:
         return calls.with_seconds(self.untimed_calls)
 
-    @cached_property
+    @derived
     def paths(self) -> DataFrame:
         """The trips that have calls, with their line and its length."""
         return trips.with_length(trips.with_paths(self.trips, self.untimed_calls))
 
     def modes(self, trips_with_calls: DataFrame) -> DataFrame:
         """The product table. The caller passes the trips, which it has usually stored already."""
-        return trips.discover_modes(trips_with_calls, self.stop_times)
+        return trips.discover_modes(trips_with_calls, self.silver("stop_times"))
 
 
 class PublishedTimetable(Timetable):
@@ -77,5 +75,9 @@ class PublishedTimetable(Timetable):
     def silver(self, member: str) -> DataFrame:
         return unstamped(self.warehouse.read(loads.silver_name(member)))
 
+    @derived
+    def stop_times(self) -> DataFrame:
+        return self.silver("stop_times")
+
     def modes(self, trips_with_calls: DataFrame) -> DataFrame:
         return self.warehouse.read(loads.MODES)

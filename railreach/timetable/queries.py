@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railreach.carbon.factors import factors_from
-from railreach.operators.scratch import written
+from railreach.operators.scratch import checkpointed
 from railreach.sources.gtfs_feeds import GTFS_COLUMNS
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse, unstamped
@@ -64,7 +64,7 @@ def transport_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with its emission mode, commercial label and whole length."""
     timetable = _timetable(spark, data_dir)
-    paths = written(trips.with_paths(timetable.trips, timetable.untimed_calls))
+    paths = checkpointed(trips.with_paths(timetable.trips, timetable.untimed_calls))
     gold = loads.load_gold_trips(Warehouse.scratch(spark), paths, timetable.modes(paths))
     return unstamped(gold).drop("geom")
 

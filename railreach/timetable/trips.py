@@ -9,6 +9,7 @@ from railreach.functions.geo import line_length_km, point
 from railreach.functions.text import extracted
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import first_per_key
+from railreach.operators.sizing import Measured, measure
 from railreach.timetable.calls import itineraries
 from railreach.timetable.silver import TRIP_COLUMNS
 
@@ -80,9 +81,10 @@ def discover_modes(paths: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
-def with_label(trips: DataFrame, modes: DataFrame) -> DataFrame:
+def with_label(trips: DataFrame, modes: DataFrame | Measured) -> DataFrame:
     """Add the `mode_label` of the trip's product."""
-    labels = modes.select("prefix", "code", "mode_label")
+    modes = measure(modes)
+    labels = modes.part(modes.frame.select("prefix", "code", "mode_label"))
     return enrich(trips, labels, ["prefix", "code"], "left").fillna({"mode_label": UNKNOWN_LABEL})
 
 

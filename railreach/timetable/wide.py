@@ -21,7 +21,7 @@ from railreach.timetable.service import RUNS
 from railreach.timetable.silver import STOP_COLUMNS
 
 # Labels of the GTFS route types.
-ROUTE_TYPE_LABELS = {0: "Tramway", 1: "Metro", 2: "Ferroviaire", 3: "Bus", 4: "Ferry"}
+ROUTE_TYPE_LABELS = {"0": "Tramway", "1": "Metro", "2": "Ferroviaire", "3": "Bus", "4": "Ferry"}
 OTHER_ROUTE_TYPE = "Autre"
 RAIL_ROUTE_TYPE = 2
 
@@ -46,7 +46,7 @@ def stops(extract: DataFrame, box: Box = COUNTRY_BOX) -> DataFrame:
 
 def routes(extract: DataFrame) -> DataFrame:
     """One row per route, with its type as a number and as a label."""
-    label = recoded(F.col("route_type").try_cast("int"), ROUTE_TYPE_LABELS)
+    label = recoded("string(route_type)", ROUTE_TYPE_LABELS)
     return (
         _one_per_id(extract, GTFS_COLUMNS["routes"])
         .drop("route_desc", "route_url")

@@ -24,7 +24,7 @@ def access_ranks(nearest: DataFrame) -> DataFrame:
     reached = nearest.dropna(subset="distance_m").select(
         "poi_id", "departement", whole(metres).alias("distance_m")
     )
-    scored = with_percentiles(reached, access_score=-metres)
+    scored = with_percentiles(reached, access_score="-distance_m")
     # A struct is never null, so POIs without a department form a group like any other.
     scored = scored.withColumn("group", F.struct("departement"))
     means = scored.groupBy("group").agg(F.avg(F.when(metres > 0, metres)).alias("mean_m"))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from railreach.operators.frames import concurrently
+from railreach.operators.frames import concurrently, derived
 from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import spread
 from railreach.poi.lineage import Pois
@@ -20,34 +18,44 @@ class Tourism:
     """Proximity and scores as they follow from the raw tables. Nothing is published."""
 
     def __init__(self, raw: RawTables) -> None:
+        self.raw = raw
         self.stations = Stations(raw)
-        self.sights, self.keyed_stations = concurrently(
-            raw.spark,
-            lambda: spread(proximity.sights(Pois(raw).current), "poi_id"),
-            lambda: self.stations.keyed.select("gare_key", "uic", "latitude", "longitude"),
-        )
 
-    @cached_property
+    @derived
+    def sights(self) -> DataFrame:
+        return spread(proximity.sights(Pois(self.raw).current), "poi_id")
+
+    @derived
     def pairs(self) -> DataFrame:
-        return proximity.flagged_pairs(self.keyed_stations, self.sights)
+        return proximity.flagged_pairs(*self._both_sides())
 
     def pairs_within(self, radius_km: int) -> DataFrame:
         """The pairs of one radius, found without making those of the wider ones."""
-        return proximity.pairs_within(self.keyed_stations, self.sights, radius_km)
+        return proximity.pairs_within(*self._both_sides(), radius_km)
 
-    @cached_property
+    @derived
     def scored_counts(self) -> DataFrame:
         """The POI counts at the one radius that scores use."""
         radius = scores.SCORED_RADIUS_KM
         return proximity.poi_counts(self.pairs_within(radius), [radius])
 
-    @cached_property
+    @derived
     def scores(self) -> DataFrame:
-        dimension = checkpointed(self.stations.dimension.drop("gtfs_stop_id"))
-        return scores.score_stations(
-            dimension,
-            self.scored_counts,
-            self.stations.ridership,
-            facts.station_accessibility(dimension, self.stations.assistance),
-            punctuality.regional_means(self.stations.punctuality),
+        stations = self.stations
+
+        def measured() -> DataFrame:
+            described, rates = concurrently(
+                self.raw.spark,
+                lambda: facts.with_assistance_total(stations.dimension, stations.assistance),
+                lambda: checkpointed(punctuality.regional_means(stations.punctuality)),
+            )
+            return scores.with_service_measures(described, stations.ridership, rates)
+
+        parts = concurrently(self.raw.spark, measured, lambda: self.scored_counts)
+        return scores.score_stations(*parts)
+
+    def _both_sides(self) -> list[DataFrame]:
+        located = ("gare_key", "uic", "latitude", "longitude")
+        return concurrently(
+            self.raw.spark, lambda: self.stations.keyed.select(*located), lambda: self.sights
         )

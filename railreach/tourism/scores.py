@@ -49,28 +49,31 @@ def score_tourism(stations: DataFrame, counts: DataFrame) -> DataFrame:
     return _with_scores(measures, {"score_tourisme": MEASURE_WEIGHTS["score_tourisme"]})
 
 
-def score_stations(
-    stations: DataFrame,
-    counts: DataFrame,
-    ridership: DataFrame,
-    accessibility: DataFrame,
-    regional_means: DataFrame,
-    weights: Mapping[str, float] = SCORE_WEIGHTS,
+def with_service_measures(
+    stations: DataFrame, ridership: DataFrame, regional_means: DataFrame
 ) -> DataFrame:
-    """Each station's measures, four scores and total. The total uses the scores before rounding.
+    """Add each station's region, its best year's ridership, and its region's punctuality.
 
     A station whose region reports no punctuality takes the mean of the regions that do.
     """
     # One row per listed region at most, so it is safe to broadcast.
-    rates = checkpointed(regional_means.select(F.col("region").alias("region_admin"), "taux_moyen"))
+    rates = regional_means.selectExpr("region AS region_admin", "taux_moyen")
     mean_rate = rates.agg(F.avg("taux_moyen")).scalar()
-    measures = (
+    return (
         with_peak_ridership(with_region(stations), ridership)
-        .join(accessibility.select("uic", "total_pmr_cumul"), "uic", "left")
-        .fillna({"voyageurs": 0, "total_pmr_cumul": 0})
+        .fillna({"voyageurs": 0})
         .join(F.broadcast(rates), "region_admin", "left")
         .withColumn("taux_regularite", F.coalesce("taux_moyen", mean_rate))
     )
+
+
+def score_stations(
+    measures: DataFrame, counts: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS
+) -> DataFrame:
+    """Each station's measures, four scores and total. The total uses the scores before rounding.
+
+    `measures` is the station dimension with its assistance totals and service measures.
+    """
     scored = _with_scores(_with_sights(measures, counts).select(_MEASURED_COLUMNS), MEASURE_WEIGHTS)
     total = sum(F.col(score) * weight for score, weight in weights.items())
     return scored.withColumn("score_global", total).withColumns(

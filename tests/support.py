@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -31,6 +32,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB over the Parquet files of a folder, each under its name."""
     with duckdb.connect() as connection:
