@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ class Measured:
     frame: DataFrame
     rows: int
     size_bytes: int
+    figures: dict[str, object] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -48,18 +49,21 @@ class Measured:
         return max(1, math.ceil(self.rows / setting(self.frame.sparkSession, ROWS_PER_TASK)))
 
     def part(self, frame: DataFrame) -> Measured:
-        """Some of these rows or columns. They cannot be larger, so they keep these figures."""
+        """Some of these rows or columns. They cannot be larger, so they keep this size."""
         return Measured(frame, self.rows, self.size_bytes)
 
 
-def measure(frame: DataFrame | Measured) -> Measured:
-    """Checkpoint rows and take their size in the same pass."""
+def measure(frame: DataFrame | Measured, **figures: str) -> Measured:
+    """Checkpoint rows and, in the same pass, take their size and any further SQL aggregates."""
     if isinstance(frame, Measured):
         return frame
-    row_bytes = _record_bytes({f"`{field.name}`": field.dataType for field in frame.schema})
-    figures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")
-    seen = Observation()
-    return Measured(checkpointed(frame.observe(seen, *figures)), **seen.get)
+    row_bytes = _record_bytes({f"`{column.name}`": column.dataType for column in frame.schema})
+    aggregates = {"rows": "count(*)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **figures}
+    observation = Observation()
+    observed = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
+    stored = checkpointed(frame.observe(observation, *observed))
+    seen = dict(observation.get)
+    return Measured(stored, seen.pop("rows"), seen.pop("size_bytes"), seen)
 
 
 def spread(frame: DataFrame | Measured, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from railreach.operators.frames import computed_once
 from railreach.operators.joins import enrich
 from railreach.search.direct import earliest_legs
 from railreach.search.index import SearchIndex
-from railreach.search.lanes import QUESTION
+from railreach.search.lookup import QUESTION
 from railreach.search.places import Places
 from railreach.search.requests import STATION_SEARCH, distinct_requests
 

@@ -9,10 +9,11 @@ from railreach.carbon.comparison import EmissionRates
 from railreach.carbon.factors import factors_from
 from railreach.operators.frames import concurrently
 from railreach.operators.joins import enrich
+from railreach.operators.sizing import Measured, measure
 from railreach.poi.lineage import Pois
 from railreach.search import connections, demand, direct, journeys, requests, responses
 from railreach.search.index import SearchIndex
-from railreach.search.lanes import QUESTION
+from railreach.search.lookup import QUESTION
 from railreach.search.places import Places
 from railreach.search.suggestions import suggest
 from railreach.sources.raw import RawTables
@@ -43,7 +44,7 @@ def direct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     (places, legs), modes = concurrently(
         spark, lambda: _direct_legs(index, searches), lambda: index.modes
     )
-    listed = with_label(legs, modes).select(
+    listed = with_label(direct.with_trip(legs, index), modes).select(
         *(*QUESTION, "position", "trip_id", "dep_seq", "arr_seq", "train_number", "train_mode"),
         *("mode_label", "line", "line_name", "departure_date", "departure_time", "arrival_time"),
     )
@@ -52,22 +53,27 @@ def direct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leg_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travelled stretch of each train that a search finds, measured and drawn."""
-    places, legs = _direct_legs(*_indexed_searches(RawTables(spark, data_dir)))
+    index, searches = _indexed_searches(RawTables(spark, data_dir))
+    places, legs = _direct_legs(index, searches)
     shape = ("nb_points", "path_km", "direct_km", "geojson")
-    return places.per_request(legs.select(*QUESTION, "position", "trip_id", *shape))
+    drawn = enrich(places.per_request(legs), direct.stretches(legs, index, *shape), direct.STRETCH)
+    return drawn.select("request_id", "position", "trip_id", *shape)
 
 
 def leg_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One passenger's emissions on each train found, beside those by car, coach and plane."""
     raw = RawTables(spark, data_dir)
-    (places, legs), rates = concurrently(
-        spark, lambda: _direct_legs(*_indexed_searches(raw)), lambda: _rates(raw)
+    index, searches = _indexed_searches(raw)
+    (places, legs), compared = concurrently(
+        spark,
+        lambda: _direct_legs(index, searches),
+        lambda: _rates(raw).comparison("train_mode", "path_km", "direct_km").alias("compared"),
     )
-    compared = rates.comparison("train_mode", "path_km", "direct_km")
-    entries = legs.select(*QUESTION, "position", F.posexplode(compared).alias("index", "entry"))
-    figures = ("entry.label", "entry.grams", "entry.kg", "entry.is_trip")
-    return places.per_request(
-        entries.selectExpr(*QUESTION, "position", "entry.mode", "index + 1 AS mode_order", *figures)
+    return (
+        enrich(places.per_request(legs), direct.stretches(legs, index, compared), direct.STRETCH)
+        .selectExpr("request_id", "position", "posexplode(compared) AS (index, entry)")
+        .selectExpr("request_id", "position", "index + 1 AS mode_order", "entry.*")
+        .select("request_id", "position", "mode", "mode_order", "label", "grams", "kg", "is_trip")
     )
 
 
@@ -160,9 +166,9 @@ def _indexed_searches(raw: RawTables) -> tuple[SearchIndex, DataFrame]:
     return SearchIndex(Timetable(raw)), requests.valid_searches(raw.read(_LOG))
 
 
-def _direct_legs(index: SearchIndex, searches: DataFrame) -> tuple[Places, DataFrame]:
+def _direct_legs(index: SearchIndex, searches: DataFrame) -> tuple[Places, Measured]:
     places = Places(searches, index.timetable)
-    return places, direct.describe_legs(direct.earliest_legs(index, places), index)
+    return places, measure(direct.earliest_legs(index, places))
 
 
 def _outline(entries: str, *fields: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from railreach.functions import ColumnOrName
 from railreach.functions.dates import HOUR_S
-from railreach.functions.geo import direction, geodesic_m, point
+from railreach.functions.geo import direction, geodesic_m
 from railreach.functions.parsing import clock_seconds
 from railreach.operators.frames import computed_once
 from railreach.operators.joins import enrich
@@ -23,14 +23,15 @@ TOP_SPEED_KMH = 350
 
 CALL_COLUMNS = (
     "trip_id stop_sequence stop_id station_id stop_name stop_lat stop_lon arrival_time "
-    "departure_time"
+    "departure_time direction"
 ).split()
 
 
 def distinct_stops(stops: DataFrame) -> DataFrame:
-    """The least row of each stop, with the `station_id` that it belongs to."""
+    """The least row of each stop, with its `station_id` and its position as a `direction`."""
     least = first_per_key(stops.select(*STOP_COLUMNS, "geom"), ["stop_id"], STOP_COLUMNS[1:])
-    return least.withColumn("station_id", F.coalesce("parent_station", "stop_id"))
+    station_id = F.coalesce("parent_station", "stop_id")
+    return least.withColumns({"station_id": station_id, "direction": direction("geom")})
 
 
 def stations_among(stops: DataFrame) -> DataFrame:
@@ -66,14 +67,12 @@ def itineraries(calls: DataFrame, *fields: ColumnOrName) -> DataFrame:
 
 def with_next_call(calls: DataFrame) -> DataFrame:
     """Add `to_station`, `km` and `run_s` of the stretch that follows; null at the last call."""
-    following = {"to_station": "station_id", "_next": "_here", "_next_arrival_s": "arrival_s"}
+    following = {"to_station": "station_id", "_next": "direction", "_next_arrival_s": "arrival_s"}
     return (
-        calls.withColumn("_here", point("stop_lon", "stop_lat"))
-        .withColumn("_here", direction("_here"))
-        .withColumns({name: F.lead(own).over(along_trip()) for name, own in following.items()})
-        .withColumn("km", geodesic_m("_here", "_next") / 1000)
+        calls.withColumns({name: F.lead(own).over(along_trip()) for name, own in following.items()})
+        .withColumn("km", geodesic_m("direction", "_next") / 1000)
         .withColumn("run_s", F.expr("_next_arrival_s - departure_s"))
-        .drop("_here", "_next", "_next_arrival_s")
+        .drop("_next", "_next_arrival_s")
     )
 
 

@@ -58,7 +58,7 @@ class Timetable:
     @derived
     def paths(self) -> DataFrame:
         """The trips that have calls, with their line and its length."""
-        return trips.with_length(trips.with_paths(self.trips, self.untimed_calls))
+        return trips.with_paths(self.trips, self.untimed_calls)
 
     def modes(self, trips_with_calls: DataFrame) -> DataFrame:
         """The product table. The caller passes the trips, which it has usually stored already."""

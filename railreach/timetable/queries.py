@@ -51,7 +51,7 @@ def trip_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         timetable.silver("stops"),
         timetable.stop_times,
     )
-    return unstamped(paths)
+    return unstamped(paths).drop("full_trip_km")
 
 
 def transport_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def transport_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with its emission mode, commercial label and whole length."""
     timetable = _timetable(spark, data_dir)
-    paths = checkpointed(trips.with_paths(timetable.trips, timetable.untimed_calls))
+    paths = checkpointed(timetable.paths)
     gold = loads.load_gold_trips(Warehouse.scratch(spark), paths, timetable.modes(paths))
     return unstamped(gold).drop("geom")
 
@@ -96,7 +96,7 @@ def boxed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call of every trip, located, with its clocks in comparable seconds."""
-    return _timetable(spark, data_dir).calls
+    return _timetable(spark, data_dir).calls.drop("direction")
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railreach.functions.geo import line_length_km, point
+from railreach.functions.geo import geodesic_m, point
 from railreach.functions.text import extracted
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import first_per_key
 from railreach.operators.sizing import Measured, measure
-from railreach.timetable.calls import itineraries
+from railreach.timetable.calls import along_trip
 from railreach.timetable.silver import TRIP_COLUMNS
 
 # How ids carry the product: `T7_F:OUI:4410` has prefix F and code OUI, and the platform
@@ -35,9 +35,18 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def with_paths(trips: DataFrame, calls: DataFrame) -> DataFrame:
-    """The `distinct_trips` that have calls, with the line `geom` through them."""
-    lines = itineraries(calls, point("stop_lon", "stop_lat").alias("point")).select(
-        "trip_id", F.size("calls").alias("nb_points"), F.col("calls.point").alias("geom")
+    """The `distinct_trips` that have calls, with the line `geom` through them and its length."""
+    in_order = "sort_array(collect_list(struct(stop_sequence, point))).point"
+    lines = (
+        calls.withColumn("point", point("stop_lon", "stop_lat"))
+        .withColumn("next", F.lead("direction").over(along_trip()))
+        .withColumn("metres", geodesic_m("direction", "next"))
+        .groupBy("trip_id")
+        .agg(
+            F.expr("int(count(*)) AS nb_points"),
+            F.expr(f"{in_order} AS geom"),
+            F.expr("coalesce(sum(metres), 0) / 1000 AS full_trip_km"),
+        )
     )
     return trips.join(lines, "trip_id")
 
@@ -52,11 +61,6 @@ def with_product(trips: DataFrame) -> DataFrame:
     ).withColumn("train_mode", _train_mode())
 
 
-def with_length(paths: DataFrame) -> DataFrame:
-    """Add `full_trip_km`, the length of the trip's path."""
-    return paths.withColumn("full_trip_km", line_length_km("geom"))
-
-
 def discover_modes(paths: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One row per product of these trips. Its brand is read from their first platforms."""
     first_platform = F.min(F.struct("stop_sequence", "stop_id"))["stop_id"]
@@ -90,7 +94,7 @@ def with_label(trips: DataFrame, modes: DataFrame | Measured) -> DataFrame:
 
 def describe_trips(paths: DataFrame, modes: DataFrame) -> DataFrame:
     """Trips as search needs them: product, mode, label, length and path."""
-    return with_label(with_length(with_product(paths)), modes).select(
+    return with_label(with_product(paths), modes).select(
         *TRIP_COLUMNS, "prefix", "code", "train_mode", "mode_label", "full_trip_km", "geom"
     )
 

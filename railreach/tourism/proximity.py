@@ -88,7 +88,7 @@ def department_reach(pairs: DataFrame, radii: Sequence[int] = RADII_KM) -> DataF
 
     A POI near several stations counts once, so stations' sketches are united instead of summed.
     """
-    rings = pairs.groupBy("departement", "gare_key", _ring(radii)).agg(
+    rings = pairs.groupBy("gare_key", "departement", _ring(radii)).agg(
         F.hll_sketch_agg(F.xxhash64("poi_id"), _SKETCH_BITS).alias("pois")
     )
     return (
