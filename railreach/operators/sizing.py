@@ -17,6 +17,7 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_TASK: 1_000_000}
 
 # Spark keeps every field of a row in a slot of this size; text and nested values come on top.
 _SLOT_BYTES = 8
+_FIXED_WIDTH = T.NumericType | T.BooleanType | T.DateType | T.TimestampType
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -82,14 +83,20 @@ def has_hot_key(frame: DataFrame, key: str) -> bool:
     return (frame.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > budget
 
 
-def _record_bytes(fields: dict[str, T.DataType]) -> str:
-    """SQL for the bytes of a row or struct. The text of a list stands in for its contents."""
+def _record_bytes(fields: dict[str, T.DataType], depth: int = 0) -> str:
+    """SQL for the bytes that a row, a struct or an array's item takes with these fields."""
     terms = [f"{(len(fields) + 1) * _SLOT_BYTES}L"]
     for name, kind in fields.items():
-        if isinstance(kind, T.StringType | T.BinaryType):
-            terms.append(f"coalesce(octet_length({name}), 0)")
+        if isinstance(kind, T.StringType | T.BinaryType | T.MapType):
+            terms.append(f"coalesce(octet_length(string({name})), 0)")
         elif isinstance(kind, T.StructType):
-            terms.append(_record_bytes({f"{name}.`{part.name}`": part.dataType for part in kind}))
-        elif isinstance(kind, T.ArrayType | T.MapType):
-            terms.append(f"coalesce(size({name}) * {_SLOT_BYTES} + length(string({name})), 0)")
+            parts = {f"{name}.`{part.name}`": part.dataType for part in kind}
+            terms.append(_record_bytes(parts, depth))
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+            terms.append(f"coalesce(array_size({name}), 0) * {_SLOT_BYTES}L")
+        elif isinstance(kind, T.ArrayType):
+            item, total = f"item{depth}", f"total{depth}"
+            added = f"({total}, {item}) -> {total} + "
+            added += _record_bytes({item: kind.elementType}, depth + 1)
+            terms.append(f"coalesce(aggregate({name}, 0L, {added}), 0)")
     return " + ".join(terms)

@@ -22,20 +22,18 @@ from railreach.timetable.calls import stations_among
 from railreach.timetable.lineage import Timetable
 from railreach.timetable.trips import with_label
 
-_LOG = "search_requests"
-
 
 def suggest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten station names that complete each typed fragment."""
     raw = RawTables(spark, data_dir)
     stations = stations_among(Timetable(raw).silver("stops"))
-    return suggest(raw.read(_LOG), requests.STATION_NAMES, stations, "stop_name")
+    return suggest(_log(raw), requests.STATION_NAMES, stations, "stop_name")
 
 
 def suggest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten POI names that complete each typed fragment."""
     raw = RawTables(spark, data_dir)
-    return suggest(raw.read(_LOG), requests.POI_NAMES, Pois(raw).geocoded, "nom_poi")
+    return suggest(_log(raw), requests.POI_NAMES, Pois(raw).geocoded, "nom_poi")
 
 
 def direct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +78,7 @@ def leg_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred closest POIs within each search's radius around its arrival station."""
     raw = RawTables(spark, data_dir)
-    places = Places(requests.valid_searches(raw.read(_LOG)), Timetable(raw))
+    places = Places(requests.valid_searches(_log(raw)), Timetable(raw))
     arrivals, pois = concurrently(
         spark, lambda: responses.with_arrival_station(places), lambda: Pois(raw).geocoded
     )
@@ -95,7 +93,7 @@ def arrival_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each station-to-station search in full, and return an outline of the responses."""
     raw = RawTables(spark, data_dir)
-    index, searches = SearchIndex(Timetable(raw)), requests.searches(raw.read(_LOG))
+    index, searches = SearchIndex(Timetable(raw)), requests.searches(_log(raw))
     answered = responses.respond(index, searches, _rates(raw), lambda: Pois(raw).geocoded)
     times = ("departure_time", "arrival_time")
     return (
@@ -117,7 +115,7 @@ def poi_trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search for a POI by way of its nearest station, and outline the responses."""
     raw = RawTables(spark, data_dir)
     index = SearchIndex(Timetable(raw))
-    searches = requests.searches(raw.read(_LOG), requests.POI_SEARCH)
+    searches = requests.searches(_log(raw), requests.POI_SEARCH)
     answered = responses.respond_for_pois(index, searches, _rates(raw), Pois(raw).geocoded)
     first_trip = F.get("trips", 0)
     return (
@@ -155,7 +153,11 @@ def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most searched destinations, with a bounded counting error."""
-    return demand.popular_destinations(RawTables(spark, data_dir).read(_LOG))
+    return demand.popular_destinations(_log(RawTables(spark, data_dir)))
+
+
+def _log(raw: RawTables) -> DataFrame:
+    return raw.read_spread("search_requests", "request_id")
 
 
 def _rates(raw: RawTables) -> EmissionRates:
@@ -163,7 +165,7 @@ def _rates(raw: RawTables) -> EmissionRates:
 
 
 def _indexed_searches(raw: RawTables) -> tuple[SearchIndex, DataFrame]:
-    return SearchIndex(Timetable(raw)), requests.valid_searches(raw.read(_LOG))
+    return SearchIndex(Timetable(raw)), requests.valid_searches(_log(raw))
 
 
 def _direct_legs(index: SearchIndex, searches: DataFrame) -> tuple[Places, Measured]:

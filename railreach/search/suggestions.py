@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from railreach.operators.joins import enrich
 from railreach.operators.matching import match_patterns
 from railreach.operators.ranking import top_per_group
-from railreach.operators.sizing import spread
 from railreach.search.requests import as_pattern, distinct_requests
 
 SHORTEST_FRAGMENT = 2
@@ -24,6 +23,6 @@ def suggest(
         .where(F.length("q") >= SHORTEST_FRAGMENT)
         .select("request_id", as_pattern("q").alias("pattern"))
     )
-    matches = match_patterns(fragments, spread(table.select(name).distinct(), name), name)
+    matches = match_patterns(fragments, table.select(name).distinct(), name)
     first = top_per_group(matches, ["pattern"], [name], limit)
     return enrich(fragments, first, "pattern").select("request_id", "position", name)

@@ -9,7 +9,7 @@ from railreach.functions.dates import DAY_S, HOUR_S
 from railreach.functions.text import embedded_uic
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import checkpointed
-from railreach.operators.sizing import spread
+from railreach.operators.sizing import Measured, spread
 from railreach.timetable.calls import itineraries
 from railreach.timetable.rides import is_timed, rides
 from railreach.tourism.proximity import family_count
@@ -30,10 +30,8 @@ def reachable_pois(
     POIs near the same set of stations are reached from the same origins. They are merged into one
     such neighbourhood first, so the join with origins does not grow with the count of POIs.
     """
-    short = checkpointed(
-        links.where(F.col("fastest_s") <= longest_ride_s).select(
-            "from_station", embedded_uic("to_station").alias("uic")
-        )
+    short = links.where(F.col("fastest_s") <= longest_ride_s).select(
+        "from_station", embedded_uic("to_station").alias("uic")
     )
     neighbourhoods = (
         pairs.groupBy("poi_id", "familles")
@@ -58,16 +56,9 @@ def reachable_pois(
 
 
 def day_trips(
-    calls: DataFrame,
-    trips: DataFrame,
-    services: DataFrame,
-    counts: DataFrame,
-    weekday: int = SATURDAY,
+    calls: DataFrame, trips: DataFrame, services: DataFrame, weekday: int = SATURDAY
 ) -> DataFrame:
-    """Per date of a weekday (0 is Monday), the direct round trips that leave time for a visit.
-
-    `counts` gives the `nb_poi` of each destination by `uic`.
-    """
+    """Per date of a weekday (0 is Monday), the direct return trips that leave time for a visit."""
     on_weekday = F.filter("dates", lambda day: F.weekday(day) == weekday)
     days = services.select("service_id", on_weekday.alias("dates")).where(F.size("dates") > 0)
     running = itineraries(calls, "station_id", "arrival_s", "departure_s").join(
@@ -88,12 +79,15 @@ def day_trips(
         .agg(F.min("arrive_s").alias("arrive_s"), F.max("leave_s").alias("leave_s"))
     )
     back = one_way.drop("arrive_s").toDF("service_date", "destination", "origin", "leave_s")
-    outings = (
+    return (
         one_way.drop("leave_s")
         .join(back, ["service_date", "origin", "destination"])
         .withColumn("stay_s", F.col("leave_s") - F.col("arrive_s"))
         .where(F.col("stay_s") >= SHORTEST_STAY_S)
     )
-    coded = outings.withColumn("uic", embedded_uic("destination"))
-    visited = enrich(coded, counts.select("uic", "nb_poi"), "uic", "left")
+
+
+def with_destination_pois(outings: DataFrame, counts: DataFrame | Measured) -> DataFrame:
+    """Add the `nb_poi` that `counts` gives for the `uic` in the destination's id, else 0."""
+    visited = enrich(outings.withColumn("uic", embedded_uic("destination")), counts, "uic", "left")
     return visited.select(*outings.columns, F.coalesce("nb_poi", F.lit(0)).alias("nb_poi"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railreach.carbon.matrix import compare_busiest
+from railreach.operators.frames import concurrently
 from railreach.operators.scratch import checkpointed
+from railreach.operators.sizing import measure
 from railreach.poi.lineage import Pois
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse
@@ -39,8 +41,11 @@ def station_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_department_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct POIs near any station of each department."""
     tourism = _tourism(spark, data_dir)
-    stations = tourism.stations.dimension.select("gare_key", "departement", "latitude", "longitude")
-    pairs = proximity.pairs_within(stations, tourism.sights, proximity.RADII_KM[-1])
+    located = ("gare_key", "departement", "latitude", "longitude")
+    stations, sights = concurrently(
+        spark, lambda: tourism.stations.dimension.select(*located), lambda: tourism.sights
+    )
+    pairs = proximity.pairs_within(stations, sights, proximity.RADII_KM[-1])
     return proximity.department_reach(pairs)
 
 
@@ -78,15 +83,24 @@ def poi_access_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_reach_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the sights within a walk of wherever a direct train goes in two hours."""
     raw = RawTables(spark, data_dir)
-    walkable = Tourism(raw).pairs_within(outings.WALKING_RADIUS_KM)
-    return outings.reachable_pois(direct_links(Timetable(raw).calls), walkable)
+    links, walkable = concurrently(
+        spark,
+        lambda: checkpointed(direct_links(Timetable(raw).calls)),
+        lambda: Tourism(raw).pairs_within(outings.WALKING_RADIUS_KM),
+    )
+    return outings.reachable_pois(links, walkable)
 
 
 def saturday_day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturday outings by direct train with at least four hours on site, and the sights there."""
     raw = RawTables(spark, data_dir)
-    timetable, counts = Timetable(raw), Tourism(raw).scored_counts
-    return outings.day_trips(timetable.calls, timetable.trips, timetable.services, counts)
+    timetable = Timetable(raw)
+    trips, counts = concurrently(
+        spark,
+        lambda: outings.day_trips(timetable.calls, timetable.trips, timetable.services),
+        lambda: measure(Tourism(raw).scored_counts.select("uic", "nb_poi")),
+    )
+    return outings.with_destination_pois(trips, counts)
 
 
 def _tourism(spark: SparkSession, data_dir: str) -> Tourism:
