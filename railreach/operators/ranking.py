@@ -107,15 +107,15 @@ def _running_total(
     """
     order = _sort_order(order)
     measured = measure(frame)
-    ranged = measured.frame.repartitionByRange(measured.tasks, *within, *order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
     in_range = Window.partitionBy("_range", *within)
     running = F.sum(weight).over(in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     if measured.tasks == 1:
+        ranged = measured.frame.coalesce(1).withColumn("_range", F.spark_partition_id())
         return ranged.withColumns({"_running": running, "_total": F.sum(weight).over(in_range)})
 
-    # Range bounds come from a sample, so both readers below must see the same stored ranges.
-    ranged = checkpointed(ranged)
+    # Range bounds differ from one evaluation to the next, so both readers below share stored ones.
+    ranged = measured.frame.repartitionByRange(measured.tasks, *within, *order)
+    ranged = checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*within)
     offsets = (
         ranged.groupBy("_range", *within)

@@ -15,7 +15,12 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # Jobs this short end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
