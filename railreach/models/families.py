@@ -18,8 +18,8 @@ from railreach.poi.categories import OTHER_FAMILY, family_names, family_set
 # Each word is treated as also seen in this many POIs of all families, so a rare one says little.
 _PRIOR_SIGHTINGS = 10
 
-# A description's words are many and repeat each other's evidence, so each counts for less.
-_DESCRIPTION_WEIGHT = 0.5
+# How much more a description's weighted words count than a name's.
+_DESCRIPTION_WEIGHT = 4
 
 _KNOWN = ["poi_id", "famille", "is_test"]
 
@@ -43,7 +43,7 @@ def classify(pois: DataFrame) -> DataFrame:
         return examples.selectExpr(*_KNOWN, "string(NULL) AS predicted_famille")
 
     shares = {family: size / sum(sizes.values()) for family, size in sizes.items()}
-    weight = f"if(is_name, 1, {_DESCRIPTION_WEIGHT}d)"
+    weight = f"weight * if(is_name, 1, {_DESCRIPTION_WEIGHT})"
     scores = ", ".join(
         f"coalesce(sum({weight} * evidence[{i}]), 0) + {math.log(share)}d"
         for i, share in enumerate(shares.values())
@@ -58,15 +58,24 @@ def classify(pois: DataFrame) -> DataFrame:
 
 
 def _words(examples: DataFrame) -> DataFrame:
-    """One row per POI, text and distinct word; a text without words gives a null one."""
+    """One row per POI, text and distinct word; a text without words gives a null one.
+
+    The longer a description, the less each word weighs: a very long one holds almost any word.
+    """
     texts = "stack(2, true, nom_fr, false, description_fr) AS (is_name, text)"
-    words = r"explode_outer(array_distinct(regexp_extract_all(lower(text), r'\p{L}+', 0))) AS word"
-    return examples.selectExpr(*_KNOWN, texts).selectExpr(*_KNOWN, "is_name", words)
+    words = F.expr(r"array_distinct(regexp_extract_all(lower(text), r'\p{L}+', 0))")
+    return (
+        examples.selectExpr(*_KNOWN, texts)
+        .withColumn("words", words)
+        .withColumn("weight", F.expr("if(is_name, 1, 1 / sqrt(greatest(size(words), 1)))"))
+        .selectExpr(*_KNOWN, "is_name", "weight", "explode_outer(words) AS word")
+    )
 
 
 def _evidence(training: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Per word and family: the logarithm of how much likelier the word makes the family."""
-    counts = _words(training).groupBy("is_name", "word", "famille").count()
+    sightings = F.sum("weight").alias("count")
+    counts = _words(training).groupBy("is_name", "word", "famille").agg(sightings)
     seen = counts.groupBy("is_name", "word").agg(
         F.expr("map_from_entries(collect_list(struct(famille, count))) AS seen"),
         F.expr(f"sum(count) + {_PRIOR_SIGHTINGS} AS total"),

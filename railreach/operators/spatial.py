@@ -131,14 +131,17 @@ def _candidate_pairs(
     cells = _cell_summaries(located, levels)
     tasks = max(cells.tasks, points.sparkSession.sparkContext.defaultParallelism)
 
-    candidates = anchors.withColumns({"_from": direction("geom"), "_cell": F.lit(0)})
+    # Distance has no cap, so an anchor starts in all octants and meets every occupied cell of the
+    # largest size. The whole Earth has some 1,200 of those, and a country a handful.
+    candidates = anchors.withColumn("_from", direction("geom"))
+    candidates = candidates.withColumn("_cell", F.expr("explode(sequence(0L, 7L))"))
     to_centre = chord("_from", "_centre")
     bounds = {
         "_near": (to_centre - F.col("_reach")) * (1 - FLATTENING) - _MARGIN,
         "_far": to_centre + F.col("_reach"),
     }
     for level in levels:
-        parents = candidates.withColumn("_parent", F.col("_cell").cast("bigint")).drop("_cell")
+        parents = candidates.withColumnRenamed("_cell", "_parent")
         children = cells.part(cells.frame.where(f"_level = {level}"))
         pairs = enrich(parents.repartition(tasks, prune_key), children, "_parent")
         candidates = prune(pairs.withColumns(bounds)).select(*anchors.columns, "_from", "_cell")
@@ -152,9 +155,10 @@ def _candidate_pairs(
 def _cell_summaries(located: Measured, levels: Sequence[int]) -> Measured:
     """Per level and occupied cell: its parent, its count of points, and a ball that holds them."""
     cells = [_cell_on(level) for level in levels]
+    octant = " + ".join(f"if(_to.{axis} + 1 >= 1, {2**i}L, 0)" for i, axis in enumerate("xyz"))
     nesting = ", ".join(
         f"struct({level} AS _level, {parent} AS _parent, {cell} AS _cell)"
-        for level, parent, cell in zip(levels, ["0L", *cells], cells)
+        for level, parent, cell in zip(levels, [octant, *cells], cells)
     )
 
     def vector(formula: str) -> Column:
