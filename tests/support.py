@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -40,8 +41,14 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB over the Parquet files of a folder, each under its name."""
-    with duckdb.connect() as connection:
+    """Run DuckDB over the Parquet files of a folder, each under its name.
+
+    The statements are naive, so DuckDB spills rather than take the memory that Spark needs.
+    """
+    with (
+        TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "4GB", "temp_directory": spill}) as connection,
+    ):
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
