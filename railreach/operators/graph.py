@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from railreach.operators import graph_blocks
 from railreach.operators.joins import enrich
-from railreach.operators.scratch import checkpointed, written
-from railreach.operators.sizing import measure
+from railreach.operators.scratch import checkpointed
+from railreach.operators.sizing import Measured, measure
 
 # The block code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_blocks)
@@ -25,34 +25,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links with a `root` that it shares with exactly its component.
 
     Direction is ignored. Link a node to itself to have it listed although it has no neighbour.
+    Each round contracts stars of nodes into their roots, until no link between two roots is left.
     """
-    node_type = links.schema["src"].dataType.simpleString()
-    layers = []
+    links = measure(links.select("src", "dst").distinct())
+    members = roots = _stars(links.frame)
     while True:
-        block_links = measure(links.select("src", "dst").distinct())
-        # Hashed priorities shorten every chain by a steady share, however its nodes are named.
-        members = (
-            block_links.frame.repartition(block_links.tasks, "src", "dst")
-            .withColumns({"src_priority": F.xxhash64("src"), "dst_priority": F.xxhash64("dst")})
-            .mapInPandas(graph_blocks.merge_links, f"node {node_type}, root {node_type}")
-        )
-        if block_links.tasks == 1:
-            break
-        # A node seen by several blocks ties their roots together: those ties are the next links.
-        members = written(members)
-        least_root = F.min_by("root", F.struct(F.xxhash64("root"), "root"))
-        parents = written(members.groupBy("node").agg(least_root.alias("parent")))
-        layers.append(parents)
-        links = (
-            members.join(parents, "node")
-            .where(F.col("root") != F.col("parent"))
-            .select(F.col("root").alias("src"), F.col("parent").alias("dst"))
-        )
+        contracted = _to_roots(_to_roots(links.frame, "src", roots), "dst", roots)
+        links = measure(contracted.where(F.col("src") != F.col("dst")).distinct())
+        if links.rows == 0:
+            return members.frame
+        roots = _stars(links.frame)
+        members = measure(_to_roots(members.frame, "root", roots))
+
+
+def _stars(links: DataFrame) -> Measured:
+    """Each `node` with the `root` that it reaches by stepping to its first neighbour, on and on.
+
+    Nodes are ordered by their hash, so that chains are short however the nodes are named.
+    """
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
+    first = F.least(
+        *(F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst"))
+    )
+    parents = measure(ends.groupBy("node").agg(F.min(first)["id"].alias("root")))
+    while True:
+        jumped = _to_roots(parents.frame, "root", parents).withColumn("before", F.col("root"))
+        jumped = measure(_to_roots(jumped, "root", parents), moved="count_if(root != before)")
+        parents = jumped.part(jumped.frame.select("node", "root"))
+        if jumped.figures["moved"] == 0:
+            return parents
+
 
-    for parents in reversed(layers):
-        resolved = enrich(parents, members.withColumnRenamed("node", "parent"), "parent", "left")
-        members = written(resolved.select("node", F.coalesce("root", "parent").alias("root")))
-    return members
+def _to_roots(frame: DataFrame, column: str, roots: Measured) -> DataFrame:
+    """The nodes in one column replaced by their roots, where they have one."""
+    found = enrich(frame, roots.part(roots.frame.toDF(column, "_root")), column, "left")
+    return found.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:

@@ -5,31 +5,11 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
 
-def merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each `node` of these links with its `root`: the connected node of least priority."""
-    parts = list(batches)
-    if not parts:
-        return
-    links = pd.concat(parts)
-    ends = np.concatenate([links["src"], links["dst"]])
-    by_priority = np.argsort(np.concatenate([links["src_priority"], links["dst_priority"]]))
-    nodes = pd.Index(pd.unique(ends[by_priority]))
-    src, dst = np.split(nodes.get_indexer(ends), 2)
-
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
-
-
 def follow_links(starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     """The least distances that these links give from the starts of each origin (Dijkstra)."""
     onward = defaultdict(list)
