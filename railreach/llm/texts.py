@@ -43,9 +43,13 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of rows of at most `limit` bytes. A longer text is never cut: it comes alone."""
-    ends = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, *beside: pa.Array) -> Iterator[slice]:
+    """Runs of rows of at most `limit` bytes, counting any texts `beside` them.
+
+    A longer text is never cut: it comes alone.
+    """
+    sides = (side for side in (texts, *beside) if side.type == texts.type)
+    ends = bounds_of(sum(pc.binary_length(side).to_numpy() for side in sides) + _ROW_BYTES)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
@@ -65,7 +69,7 @@ def per_text(
     """
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
-        parts = chunks(columns[0], chunk_bytes)
+        parts = chunks(columns[0], chunk_bytes, *columns[1:])
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
 
     # Unless told this, Spark would run the kernel again for every filter on its result.
