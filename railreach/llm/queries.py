@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railreach.llm.classifiers import QUALITY, TOXICITY, Classifier
 from railreach.llm.decontamination import contamination
 from railreach.llm.licenses import scan_licenses
+from railreach.llm.lm_scoring import score_texts
+from railreach.llm.near_duplicates import duplicate_classes
 from railreach.llm.neighbours import nearest_neighbours
 from railreach.llm.packing import pack
 from railreach.llm.secret_rules import GENERIC_RULES
@@ -30,6 +33,17 @@ URL_RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
+_HELD_OUT_LABELS = {"fold": 2, "of": 4}
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good prose rather than junk; a quarter is held out."""
+    return _classified(spark, sf_dir, QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is abusive; a quarter is held out."""
+    return _classified(spark, sf_dir, TOXICITY)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,6 +100,16 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each text is by context-tree weighting and by word counts; a fifth is held out."""
+    return score_texts(_documents(spark, sf_dir), held_out=in_fold(1, of=5))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of texts that share four fifths of their five-word shingles."""
+    return duplicate_classes(_documents(spark, sf_dir))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the crawl policy allows each page, and by which rule. Unlisted pages are allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -104,5 +128,22 @@ def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     return Encoder(os.path.join(folder, "word_bpe_49k.json"), end_id=2, by_word=True)
 
 
+def in_fold(fold: int, of: int) -> Column:
+    """True for the rows whose `doc_id` falls into one of some folds, in every table alike."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from. The rest are kept to measure them."""
+    return RawTables(spark, sf_dir).read("labels").where(~in_fold(**_HELD_OUT_LABELS))
+
+
+def _classified(spark: SparkSession, sf_dir: str, classifier: Classifier) -> DataFrame:
+    docs = _documents(spark, sf_dir)
+    scores = classifier.fit(docs, training_labels(spark, sf_dir)).score(docs)
+    held_out = in_fold(**_HELD_OUT_LABELS).alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return RawTables(spark, sf_dir).read_spread("documents", "doc_id")

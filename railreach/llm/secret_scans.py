@@ -55,18 +55,25 @@ class BlobLedger:
         return enrich(places, self._secrets(), "blob", "left").select("path.*", secrets)
 
     def redact(
-        self, versions: DataFrame, paths: Sequence[str] = ("doc_id",), mask: str = "[REDACTED]"
+        self,
+        versions: DataFrame,
+        paths: Sequence[str] = ("doc_id",),
+        mask: str = "[REDACTED]",
+        length_column: str | None = None,
     ) -> DataFrame:
         """Bring the ledger up to date, and return all rows with each secret replaced by `mask`.
 
-        Secrets that overlap share one mask. Other columns, and clean or null texts, are untouched.
+        Secrets that overlap share one mask. A changed text's characters are counted again into
+        `length_column`, if one is named. Other columns, and clean or null texts, are untouched.
         """
         self._update(versions, paths)
-        blob, secrets = unused_name(versions, "blob"), unused_name(versions, "secrets")
+        blob, secrets, masked = (unused_name(versions, name) for name in ("blob", "secrets", "new"))
         addressed = versions.withColumn(blob, _blob())
         rows = enrich(addressed, self._secrets().toDF(blob, secrets), blob, "left")
-        masked = per_text(partial(_mask, mask), "string", secrets)
-        return rows.withColumn("text", F.coalesce(masked, "text")).drop(blob, secrets)
+        rows = rows.withColumn(masked, per_text(partial(_mask, mask), "string", secrets))
+        if length_column:
+            rows = rows.withColumn(length_column, F.coalesce(F.length(masked), length_column))
+        return rows.withColumn("text", F.coalesce(masked, "text")).drop(blob, secrets, masked)
 
     def _update(self, versions: DataFrame, paths: Sequence[str]) -> DataFrame:
         """Scan the pairs of blob and rule version that are new. Returns each `path` and `blob`."""
