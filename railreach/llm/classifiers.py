@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +44,15 @@ class Classifier:
         has examples, every text gets that label; if none has, every text gets the wanted one.
         """
         sample, counts = _sample(docs, labels, self.label, self.sample_bytes // 2)
-        present = sample["label"].unique().to_pylist()
-        if len(present) < 2:
-            return FittedClassifier(self, float(present[0] if present else self.wanted))
+        if not all(counts):
+            return FittedClassifier(self, float(counts[1] > 0 if any(counts) else self.wanted))
         # Batches follow the square roots of the labels' counts, so a rare label is still learned.
         share = math.sqrt(counts[1]) / sum(map(math.sqrt, counts))
-        texts, values = sample["text"].combine_chunks(), sample["label"].to_numpy()
-        return FittedClassifier(self, train(texts, values, share, self.features, self.descent))
+        # Descent is sequential, so the bounded sample goes to one task, and only the model returns.
+        learn = partial(_learn, share, self.features, self.descent)
+        arrays = sample.repartition(1).mapInArrow(learn, "array binary").toArrow()["array"]
+        parameters = (np.load(io.BytesIO(array.as_py())) for array in arrays)
+        return FittedClassifier(self, Model(self.features, *parameters))
 
 
 @dataclass(frozen=True)
@@ -92,10 +98,21 @@ TOXICITY = Classifier(
 )
 
 
+def _learn(
+    share: float, features: Features, descent: Descent, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The model's vectors, layer and bias, whatever the order in which the sample arrives."""
+    sample = pa.concat_batches(batches).sort_by([("label", "ascending"), ("text", "ascending")])
+    model = train(sample["text"], sample["label"].to_numpy(), share, features, descent)
+    for parameters in (model.vectors, model.layer, model.bias):
+        np.save(saved := io.BytesIO(), parameters)
+        yield pa.record_batch({"array": [saved.getvalue()]})
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, label: str, bytes_per_label: int
-) -> tuple[pa.Table, list[int]]:
-    """Sorted rows of `label` and `text` within the bound, and the count of all ids of each label."""
+) -> tuple[DataFrame, list[int]]:
+    """Rows of `label` and `text` within the bound, and how many ids each sampled label has in all."""
     agreed = (
         labels.select("doc_id", F.col(label).cast("int").alias("value"))
         .where("value IN (0, 1)")
@@ -119,5 +136,5 @@ def _sample(
             taken.append(2 * tier + value)
     chosen = labelled.where((2 * F.col("tier") + F.col("label")).isin(taken))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").toArrow()
-    return sample.sort_by([("label", "ascending"), ("text", "ascending")]), counts
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
+    return sample, [count * (left < bytes_per_label) for count, left in zip(counts, room)]

@@ -84,6 +84,7 @@ def test_the_sample_keeps_to_its_bound_with_whole_texts(spark):
     docs = documents(spark, [(key, "x" * 744) for key in range(500)])
     labels = label_table(spark, [(key, int(key < 5), 0) for key in range(500)])
     sample, counts = _sample(docs, labels, "toxic", bytes_per_label=40_000)
+    sample = sample.toArrow()
     assert counts == [495, 5]
     assert sample["text"].unique().to_pylist() == ["x" * 744]
     assert 35 <= sample["label"].to_pylist().count(0) <= 40
