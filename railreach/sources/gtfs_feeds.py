@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railreach.operators.frames import union_all
-from railreach.operators.headers import conform
-from railreach.sources import folders, zip_members
+from railreach.operators.frames import derived
+from railreach.operators.scratch import written
+from railreach.sources import csv_chunks
 
-# The archive code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(zip_members)
+# The chunk code travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_chunks)
 
 # The files of a feed that are loaded, and the standard GTFS columns kept of each.
 GTFS_COLUMNS = {
@@ -35,6 +35,8 @@ GTFS_COLUMNS = {
 }
 AGENCY_COLUMNS = "agency_name agency_url agency_timezone agency_lang".split()
 
+_PLACE = ["feed", "block", "number"]
+
 
 @dataclass(frozen=True)
 class Gap:
@@ -45,55 +47,80 @@ class Gap:
 
 
 class LandedFeeds:
-    """All feeds in a landing folder: `*.zip` archives at any depth, and unpacked subfolders.
+    """All feeds at any depth of a landing folder: `*.zip` archives, and folders of `.txt` files.
 
-    An archive is unpacked by one task and may hold up to 2 GB. A larger feed is landed as a
-    subfolder of `.txt` files.
+    Every file is read once and stored in chunks, which all tasks then parse side by side. Both
+    kinds of feed pass the same parser and give the same rows. Spark refuses an archive of over
+    2 GB; such a feed is landed unpacked, and even its reading is then split over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.archives = spark.read.load(
-            str(folder), format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True
-        ).select("path", "content")
-        self.unpacked = {
-            member: folders.matching(spark, f"{folder}/*/{member}.txt") for member in GTFS_COLUMNS
-        }
+    def __init__(self, spark: SparkSession, folder: str, chunk_bytes: int = 4 * 2**20) -> None:
+        self.spark, self.folder, self.chunk_bytes = spark, str(folder), chunk_bytes
 
     def read(self, member: str) -> DataFrame:
         """One file of all feeds. Columns bind by header, and only an empty field is null."""
-        columns = GTFS_COLUMNS[member]
-        unzip = partial(zip_members.member_rows, file_name=f"{member}.txt", columns=columns)
-        zipped = self.archives.mapInPandas(unzip, ", ".join(f"{name} string" for name in columns))
-        # Spark binds several CSV files by position, so each is read with its own header.
-        unpacked = (
-            conform(self.spark.read.csv(path, header=True, multiLine=True, escape='"'), columns)
-            for path in self.unpacked[member]
+        columns, parse = GTFS_COLUMNS[member], csv_chunks.parse
+        chunks = self._chunks.where(F.col("file") == f"{member}.txt")
+        schema = ", ".join(f"{name} string" for name in columns)
+        return (
+            chunks.select(*_PLACE, "content")
+            .join(_runs(chunks), _PLACE)
+            .groupBy("feed", "run")
+            .applyInArrow(lambda run: parse(columns, run), schema)
         )
-        return union_all([zipped, *unpacked])
 
     def inspect(self) -> tuple[int, dict[str, Gap]]:
         """The count of feeds, and the files that some of them lack."""
-        file_names = [f"{member}.txt" for member in GTFS_COLUMNS]
-        schema = "path string, missing array<string>"
-        listing = partial(zip_members.missing_members, file_names=file_names)
-        feeds = self.archives.mapInPandas(listing, schema)
-
-        files = {path for paths in self.unpacked.values() for path in paths}
-        subfolders = [
-            (feed, [name for name in file_names if f"{feed}/{name}" not in files])
-            for feed in {path.rsplit("/", 1)[0] for path in files}
-        ]
-        if subfolders:
-            feeds = feeds.union(self.spark.createDataFrame(subfolders, schema))
-
         lacking = {
-            member: F.when(F.array_contains("missing", f"{member}.txt"), F.col("path"))
+            member: F.when(~F.array_contains("files", f"{member}.txt"), F.col("feed"))
             for member in GTFS_COLUMNS
         }
+        feeds = self._chunks.groupBy("feed").agg(F.collect_set("file").alias("files"))
         summary = feeds.agg(
             F.count("*").alias("feeds"),
             *(F.struct(F.count(path), F.min(path)).alias(name) for name, path in lacking.items()),
         ).first()
         gaps = {member: Gap(*summary[member]) for member in GTFS_COLUMNS}
         return summary["feeds"], {member: gap for member, gap in gaps.items() if gap.feeds}
+
+    @derived
+    def _chunks(self) -> DataFrame:
+        names = [f"{member}.txt" for member in GTFS_COLUMNS]
+        archives = self.spark.read.load(
+            self.folder, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True
+        ).select("path", "content")
+        lines = self.spark.read.text(
+            self.folder,
+            lineSep="\n",
+            pathGlobFilter=f"{{{','.join(names)}}}",
+            recursiveFileLookup=True,
+        ).selectExpr(
+            "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS feed",
+            "_metadata.file_name AS file",
+            "_metadata.file_block_start AS block",
+            "binary(value) AS line",
+        )
+        unzip = partial(csv_chunks.of_archives, names, self.chunk_bytes)
+        gather = partial(csv_chunks.of_lines, self.chunk_bytes)
+        zipped = archives.mapInArrow(unzip, csv_chunks.CHUNK)
+        return written(zipped.union(lines.mapInArrow(gather, csv_chunks.CHUNK)))
+
+
+def _runs(chunks: DataFrame) -> DataFrame:
+    """Each chunk's `header`, and its `run` from 1: the chunks that quoted line breaks tie together.
+
+    A chunk either ends alike however it begins, or it keeps or flips the state that it begins in.
+    So the state after it is the parity of `opens_quote` since the last chunk of the first kind.
+    """
+    in_file = Window.partitionBy("feed").orderBy("block", "number")
+    since_settled = Window.partitionBy("feed", "settled").orderBy("block", "number")
+    return (
+        chunks.withColumn("settled", F.count_if(F.expr("opens_quote = stays_quoted")).over(in_file))
+        .withColumn("ends_quoted", F.count_if("opens_quote").over(since_settled) % 2 == 1)
+        .withColumn("starts_record", ~F.lag("ends_quoted", default=False).over(in_file))
+        .select(
+            *_PLACE,
+            F.count_if("starts_record").over(in_file).alias("run"),
+            F.first("first_line").over(in_file).alias("header"),
+        )
+    )

@@ -12,7 +12,7 @@ from railreach.sources.gtfs_feeds import LandedFeeds
 from railreach.sources.warehouse import Warehouse, unstamped
 from railreach.timetable.loads import load_bronze
 from tests.landing import csv_text, write_archive, write_emission_export
-from tests.support import in_order, rows
+from tests.support import in_order, rows, session_settings
 
 
 def awkward_texts(letters: str, size: int = 400) -> list[str]:
@@ -47,6 +47,24 @@ def test_unpacked_feeds_are_read_beside_archives(spark, tmp_path):
     assert feeds.read("stops").isEmpty()
 
 
+@pytest.mark.parametrize("is_zipped", [True, False], ids=["zipped", "unpacked"])
+def test_a_large_file_is_parsed_in_many_chunks_and_stays_verbatim(spark, tmp_path, is_zipped):
+    names = [*awkward_texts("é\0"), "a\r\nb", "c\0d", "line\n" * 300]
+    stops = [{"stop_id": str(number), "stop_name": name} for number, name in enumerate(names)]
+    header, _, body = csv_text(["stop_id", "stop_name"], stops).partition("\n")
+    text = f'\ufeff{header}\nstray,5" gauge\n{body}'
+    if is_zipped:
+        write_archive(tmp_path / "2026" / "big.zip", {"stops.txt": text})
+    else:
+        (tmp_path / "2026" / "big").mkdir(parents=True)
+        (tmp_path / "2026" / "big" / "stops.txt").write_bytes(text.encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        loaded = LandedFeeds(spark, tmp_path, chunk_bytes=60).read("stops")
+    expected = [("stray", '5" gauge'), *((row["stop_id"], row["stop_name"] or None) for row in stops)]
+    assert rows(loaded.select("stop_id", "stop_name")) == in_order(expected)
+
+
 def test_a_file_that_no_feed_has_keeps_its_old_table(spark, warehouse, tmp_path, caplog):
     both = {"stops.txt": "stop_id\nS1", "trips.txt": "trip_id\nT1"}
     write_archive(tmp_path / "1" / "a.zip", both)
