@@ -76,7 +76,7 @@ def keep_station_counts(
         changed = measure(batch)
         moves = changed.frame.withColumn("nb_poi", F.lit(1))
         if counted.exists():
-            moves = moves.union(counted.read_for(changed, "poi_id").withColumn("nb_poi", F.lit(-1)))
+            moves = moves.union(counted.read_for(changed).withColumn("nb_poi", F.lit(-1)))
         pairs = pairs_within(stations, moves, SCORED_RADIUS_KM)
         counts.merge(_adjusted(counts, pairs), number)
         counted.merge(changed.frame, number)
@@ -105,6 +105,6 @@ def _adjusted(counts: IncrementalTable, pairs: DataFrame) -> DataFrame:
     totals = summed(pairs.withColumn("per_family", signed))
     if counts.exists():
         change = measure(totals)
-        totals = summed(change.frame.union(counts.read_for(change, "uic").select(totals.columns)))
+        totals = summed(change.frame.union(counts.read_for(change).select(totals.columns)))
     present = F.size(F.array_remove("per_family", 0)).cast("bigint")
     return totals.withColumns({"nb_familles": present, DELETED: F.col("nb_poi") == 0})

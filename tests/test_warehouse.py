@@ -60,3 +60,15 @@ def test_batches_replace_and_delete_by_key_once(spark, warehouse, monkeypatch, b
         table.merge(spark.createDataFrame(changes, "item string, n int, _deleted boolean"), number)
     assert rows(table.read()) == [("a", 2), ("b", 3)]
     assert len(warehouse.version("stock").folders) <= batches_per_rewrite
+
+
+def test_small_batches_are_compacted_without_rewriting_a_large_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "_BATCHES_PER_REWRITE", 3)
+    table = IncrementalTable(warehouse, "log")
+    table.merge(spark.range(50_000))
+    [large] = warehouse.version("log").folders
+    for _ in range(4):
+        table.merge(spark.range(1))
+    folders = warehouse.version("log").folders
+    assert (folders[0], len(folders)) == (large, 3)
+    assert table.read().count() == warehouse.rows("log") == 50_004
