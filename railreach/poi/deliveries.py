@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from railreach.sources.incremental import IncrementalTable
 from railreach.sources.warehouse import Warehouse
 
 MERGED = "silver_poi_merged"
+DELIVERIES = "merged_poi_deliveries"
 
 _VERSION_COLUMNS = [*silver.POI_COLUMNS, "type", "source_file"]
 
@@ -23,45 +22,56 @@ _VERSION_COLUMNS = [*silver.POI_COLUMNS, "type", "source_file"]
 def merge_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Merge landed files week by week, oldest first, and return the stored table.
 
-    A delivery is all files landed from one Monday to the Sunday after, in UTC, and is merged once:
-    pass complete weeks. A stopped run goes on at the first week that it had not finished.
+    A delivery is the files landed from one Monday to the Sunday after, in UTC. One that was merged
+    with just these files is not even parsed, so a stopped run goes on where it was. A week that has
+    gained files is merged again, and the table ends as if all had come in order.
     """
     table = IncrementalTable(warehouse, MERGED, ["poi_id"])
-    versions = silver.usable(silver.type_versions(documents.flatten(files))).select(
-        *_VERSION_COLUMNS, week_start(utc_date("landed_at")).alias("week")
-    )
+    merged = IncrementalTable(warehouse, DELIVERIES)
+    files = files.withColumn("week", week_start(utc_date("landed_at")))
+    fingerprint = F.sum(F.xxhash64("source_file", "landed_at").cast("decimal(28)"))
+    due = files.groupBy("week").agg(F.count("*").alias("files"), fingerprint.alias("fingerprint"))
+    if merged.exists():
+        due = due.join(merged.read(), due.columns, "left_anti")
+    due = measure(due, weeks="collect_set(string(week))")
+    weeks = sorted(due.figures["weeks"])
+
+    parsed = silver.type_versions(documents.flatten(files.where(F.col("week").isin(weeks))))
+    versions = silver.usable(parsed).select(*_VERSION_COLUMNS, "week")
     # Sorted by week, so that Parquet's statistics let each merge skip the other weeks.
     best = written(first_per_key(versions, ["week", "poi_id"], [silver.precedence()]))
-    weeks: list[date] = best.agg(F.sort_array(F.collect_set("week"))).first()[0]
+    step = F.struct("week", silver.precedence().alias("precedence"))
+    best = best.withColumn("history", F.array(step))
     for week in weeks:
-        if not table.has_merged(week.toordinal()):
-            table.merge(_changes(table, best.where(F.col("week") == week)), week.toordinal())
-    return table.read() if table.exists() else _inserts(best)
+        table.merge(_changes(table, best.where(F.col("week") == week).drop("week")))
+        merged.merge(due.frame.where(F.col("week") == week))
+    return (table.read() if table.exists() else best).selectExpr(
+        *_VERSION_COLUMNS,
+        "array_min(history.week) AS inserted_week",
+        "array_max(history.week) AS updated_week",
+        "size(history) - 1 AS nb_updates",
+    )
 
 
 def _changes(table: IncrementalTable, delivery: DataFrame) -> DataFrame:
-    """The delivered versions that are new or precede the stored one, with their history."""
+    """The new rows of the POIs whose `history` a delivery changes.
+
+    A history lists the weeks whose best version preceded those of all earlier weeks.
+    """
     if not table.exists():
-        return _inserts(delivery)
-    stored = table.read_for(measure(delivery.select("poi_id")), "poi_id").select(
-        "poi_id", "inserted_week", "nb_updates", silver.precedence().alias("stored")
-    )
+        return delivery
+    stored = table.read_for(measure(delivery.select("poi_id")))
+    improving = """filter(steps, (step, number) ->
+        forall(slice(steps, 1, number), earlier -> step.precedence < earlier.precedence))"""
     return (
-        delivery.join(stored, "poi_id", "left")
-        .where(F.isnull("stored") | (silver.precedence() < F.col("stored")))
-        .select(
-            *_VERSION_COLUMNS,
-            F.coalesce("inserted_week", "week").alias("inserted_week"),
-            F.col("week").alias("updated_week"),
-            F.coalesce(F.col("nb_updates") + 1, F.lit(0)).alias("nb_updates"),
+        delivery.unionByName(stored.withColumn("before", F.col("history")), True)
+        .groupBy("poi_id")
+        .agg(
+            F.min_by(F.struct(*_VERSION_COLUMNS), silver.precedence()).alias("version"),
+            F.sort_array(F.flatten(F.collect_list("history"))).alias("steps"),
+            F.max("before").alias("before"),
         )
-    )
-
-
-def _inserts(delivery: DataFrame) -> DataFrame:
-    return delivery.select(
-        *_VERSION_COLUMNS,
-        F.col("week").alias("inserted_week"),
-        F.col("week").alias("updated_week"),
-        F.lit(0).alias("nb_updates"),
+        .withColumn("history", F.expr(improving))
+        .where("NOT history <=> before")
+        .select("version.*", "history")
     )

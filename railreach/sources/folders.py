@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching(spark: SparkSession, glob: str) -> list[str]:
@@ -13,6 +15,15 @@ def matching(spark: SparkSession, glob: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def listed(files: DataFrame) -> DataFrame:
+    """The `path` of every file behind a file source, even of the empty ones that give it no row."""
+    spark = files.sparkSession
+    # Spark has made this listing already. Fetching it as one text saves a call for every file.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris.split()]
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 def size_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, path = _locate(spark, location)

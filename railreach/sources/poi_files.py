@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railreach.sources import folders
+
 
 def read_poi_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every `*.json` file below a folder, in the shape of the `poi_documents` table.
 
-    Files are taken whole: Spark's JSON reader would turn an array into several documents. Spark
-    gives no row for a file of zero bytes, so those are not seen.
+    Files are taken whole: Spark's JSON reader would turn an array into several documents. A file
+    of zero bytes has an empty body, and counts as landed now.
     """
     files = spark.read.load(
         str(folder), format="binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
     )
     # Bytes that are not UTF-8 are not JSON either; an empty body gets them reported as such.
     body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
-    return files.select(
+    filled = files.select(
         F.col("path").alias("source_file"),
         F.col("modificationTime").alias("landed_at"),
         body.alias("body"),
     )
+    empty = folders.listed(files).join(files.select("path"), "path", "left_anti")
+    return filled.union(empty.select("path", F.current_timestamp(), F.lit("")))

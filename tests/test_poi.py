@@ -120,18 +120,45 @@ def test_deliveries_resume_and_apply_once(spark, warehouse):
     assert warehouse.version(deliveries.MERGED) == stored
 
 
+def test_a_week_that_was_merged_while_still_open_is_completed(spark, warehouse):
+    def landed(name, days, poi, updated):
+        return name, MONDAY + timedelta(days=days), poi_body(poi, name, 45, 2, [], updated)
+
+    def merged(*files):
+        frame = spark.createDataFrame(files, SCHEMAS["poi_documents"])
+        table = deliveries.merge_deliveries(warehouse, frame)
+        return rows(table.select("source_file", "inserted_week", "updated_week", "nb_updates"))
+
+    early = [landed("a1", 0, "a", "2026-01-01"), landed("a2", 7, "a", "2026-01-02")]
+    late = [landed("a3", 3, "a", "2026-01-03"), landed("b1", 3, "b", None)]
+    first, second = date(2026, 6, 1), date(2026, 6, 8)
+    assert merged(*early) == [("a2", first, second, 1)]
+    assert merged(*early, *late) == [("a3", first, first, 0), ("b1", first, first, 0)]
+
+
+def test_the_position_report_appears_even_if_no_row_is_left(spark, tmp_path, caplog):
+    tables = Tables()
+    tables.document(poi_body("poi", "overseas", -21, 55))
+    with caplog.at_level("INFO", loads.__name__):
+        assert rows(queries.silver_poi(spark, tables.write(tmp_path))) == []
+    assert "1 POI rows before the position check, 0 after" in caplog.text
+
+
 def test_nested_folders_are_loaded_and_a_bad_landing_changes_nothing(spark, warehouse, tmp_path):
     good, bad, nothing = tmp_path / "good" / "a" / "b", tmp_path / "bad", tmp_path / "nothing"
     for folder in (good, bad, nothing):
         folder.mkdir(parents=True)
-    (good / "1.json").write_text(poi_body("poi", "Musée", 45, 2, ["Museum"]))
+    (good / "1 +%.json").write_text(poi_body("poi", "Musée", 45, 2, ["Museum"]))
     (good / "2.json").write_text("[]")
     (good / "3.json").write_bytes(b'{"a": "\xff"}')
+    (good / "4 +%.json").touch()
     (good / "notes.txt").write_text("{}")
     (bad / "1.json").write_text("{")
 
     counts = dict(rows(refresh_pois(tmp_path / "good", warehouse)))
-    assert counts == dict.fromkeys(counts, 1) | {loads.UNREADABLE_FILES: 2}
+    assert counts == dict.fromkeys(counts, 1) | {loads.UNREADABLE_FILES: 3}
+    skipped = rows(warehouse.read(loads.UNREADABLE_FILES).select("source_file", "fault"))
+    assert skipped[-1] == (f"file:{good}/4 +%.json", "invalid_json")
     for landing, finding in ((bad, "no file is readable"), (nothing, "no file found")):
         run = Warehouse(spark, warehouse.root)
         refresh_pois(landing, run)
