@@ -19,12 +19,17 @@ _YEAR = "(?!0000)[0-9]{4}"
 _COMPACT_DATE = rf"^{_YEAR}[0-9]{{4}}\z"
 _MONTH = rf"^{_YEAR}-[0-9]{{2}}(?:-[0-9]{{2}})?\z"
 _ZONE = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_TIME = "[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
-_INSTANT = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME}{_ZONE}?)?\z"
+_TIME = "[T ][0-9]{2}(?::?[0-9]{2}(?::?[0-9]{2}(?:[.,][0-9]+)?)?)?"
+_INSTANT = rf"^{_YEAR}(?:-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{4}})(?:{_TIME}{_ZONE}?)?\z"
 
-# What an ISO 8601 instant may leave out, and how to complete it: the time, the seconds, the zone.
+# What an ISO 8601 instant may leave out, and how to complete it: the separators of the date and of
+# the time, the time, the minutes, the seconds, the zone.
 _INSTANT_COMPLETIONS = (
-    (r"^.{10}\z", "$0T00:00"),
+    (r"^([0-9]{4})([0-9]{2})", "$1-$2-"),
+    (r"^.{13}(?=[0-9])", "$0:"),
+    (r"^.{13}:..(?=[0-9])", "$0:"),
+    (r"^.{10}\z", "$0T00"),
+    (r"^.{13}(?!:)", "$0:00"),
     (r"^.{16}(?!:)", "$0:00"),
     (r"^.{19}[.0-9]*\z", "$0Z"),
 )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -30,13 +28,15 @@ def assign_profiles(scores: DataFrame, profiles: int = PROFILES) -> DataFrame:
         numbered = stations.join(number_rows(distinct.frame, "profile", ["point"]), "point")
         return numbered.select("uic", *MEASURE_WEIGHTS, F.col("profile").cast("int"))
 
-    features = array_to_vector(F.col("point"))
-    points = distinct.frame.withColumn("features", features)
-    means = KMeans(k=profiles, weightCol="count", tol=_SETTLED, maxIter=_MOST_ITERATIONS)
-    # On few points a profile can end up empty; other starting centres then fill it.
-    for seed in count():
-        model = means.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == profiles:
-            break
-    assigned = model.transform(stations.withColumn("features", features))
-    return assigned.select("uic", *MEASURE_WEIGHTS, (F.col("prediction") + 1).alias("profile"))
+    points = distinct.frame.withColumn("features", array_to_vector(F.col("point")))
+    means = KMeans(k=profiles, weightCol="count", tol=_SETTLED, maxIter=_MOST_ITERATIONS, seed=0)
+    model = means.fit(points)
+    assigned, sizes = model.transform(points), list(model.summary.clusterSizes)
+    # On few points a profile can end up empty. It then takes one point of the largest profile.
+    for empty in [profile for profile in range(profiles) if sizes[profile] == 0]:
+        largest = sizes.index(max(sizes))
+        point = assigned.where(F.col("prediction") == largest).agg(F.max("point")).first()[0]
+        moved = F.when(F.col("point") == F.lit(point), empty).otherwise(F.col("prediction"))
+        assigned, sizes[largest] = assigned.withColumn("prediction", moved), sizes[largest] - 1
+    profile = (F.col("prediction") + 1).alias("profile")
+    return stations.join(assigned, "point").select("uic", *MEASURE_WEIGHTS, profile)

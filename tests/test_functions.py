@@ -71,6 +71,12 @@ READERS = {
         "2026-01-03T04:05Z": datetime(2026, 1, 3, 4, 5),
         "2026-01-03T04:05:06,25": datetime(2026, 1, 3, 4, 5, 6, 250_000),
         "2026-01-03T04:05:06+02:00": datetime(2026, 1, 3, 2, 5, 6),
+        "20260102": datetime(2026, 1, 2),
+        "20260102T030405Z": datetime(2026, 1, 2, 3, 4, 5),
+        "20260102T0304+0100": datetime(2026, 1, 2, 2, 4),
+        "2026-01-02T03Z": datetime(2026, 1, 2, 3),
+        "2026-01-02T03-0130": datetime(2026, 1, 2, 4, 30),
+        "20260230": None,
         "2026-01-03T25:00:00Z": None,
         "inconnue": None,
     },
