@@ -11,14 +11,24 @@ from railreach.operators.frames import computed_once
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
+REJECTED = "_rejected"
 
 
 @dataclass(frozen=True)
 class Screened:
-    """The typed rows, and the others as they came with a `reason` and the `field` at fault."""
+    """All rows, typed. One that must be set aside also holds its original in `REJECTED`."""
 
-    kept: DataFrame
-    rejected: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def kept(self) -> DataFrame:
+        """The typed rows."""
+        return self.outcomes.where(f"{REJECTED} IS NULL").drop(REJECTED)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other rows as they came, with a `reason` and the `field` at fault."""
+        return self.outcomes.where(f"{REJECTED} IS NOT NULL").select(f"{REJECTED}.*")
 
 
 def screen(
@@ -35,10 +45,7 @@ def screen(
         for name in typed
     ]
     checked = read.selectExpr("*", f"CASE {' '.join(checks)} END AS _fault")
-    kept = checked.where("_fault IS NULL").selectExpr(
-        *(f"_typed_{name} AS {name}" if name in typed else name for name in columns)
-    )
-    rejected = checked.where("_fault IS NOT NULL").selectExpr(
-        *raw.columns, "split_part(_fault, ' ', 1) AS reason", "split_part(_fault, ' ', 2) AS field"
-    )
-    return Screened(kept, rejected)
+    values = (f"_typed_{name} AS {name}" if name in typed else name for name in columns)
+    fault = "split_part(_fault, ' ', 1) AS reason, split_part(_fault, ' ', 2) AS field"
+    original = f"struct({', '.join(raw.columns)}, {fault})"
+    return Screened(checked.selectExpr(*values, f"if(_fault IS NULL, NULL, {original}) {REJECTED}"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railreach.operators.sizing import has_hot_key
 from railreach.sources import folders
 from railreach.sources.gtfs_feeds import AGENCY_COLUMNS, GTFS_COLUMNS
 
@@ -61,17 +60,6 @@ class RawTables:
         rows = self.read(table)
         return rows.repartition(self._cores, key) if self._is_tiny(table) else rows
 
-    def read_by_key(self, table: str, key: str) -> DataFrame:
-        """A table shuffled once by `key`, so that all later steps per key need no further shuffle.
-
-        If one key is too large for a task, the table is left as it is. Those steps then shuffle by
-        their own, finer keys, and shed the repeats on the way.
-        """
-        if self._is_tiny(table):
-            return self.read_spread(table, key)
-        rows = self.read(table)
-        return rows if has_hot_key(rows, key) else rows.repartition(key)
-
     def dataset(self, table: str, name: str) -> DataFrame:
         """One of the files that a table stacks under its `dataset` column, as a table again.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railreach.operators.scratch import new_folder
+from railreach.operators.screening import REJECTED, Screened
 from railreach.sources import folders
 
 log = logging.getLogger(__name__)
@@ -128,7 +129,7 @@ class Warehouse:
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier versions and of writes that were never published."""
         version = self.version(table)
-        in_use = version.folders if version else []
+        in_use = [folder.split("/")[0] for folder in version.folders] if version else []
         found = folders.matching(self.spark, f"{self.root}/{table}/data-*")
         return [path for path in found if path.rsplit("/", 1)[-1] not in in_use]
 
@@ -151,6 +152,22 @@ class Warehouse:
             options=options,
         )
 
+    def stage_screened(self, table: str, screened: Screened) -> tuple[Version, DataFrame]:
+        """`stage` the kept rows and return the rejected ones too, in one pass over their source."""
+        folder, outcomes, written = f"data-{uuid.uuid4().hex}", screened.outcomes, Observation()
+        marked = outcomes.withColumn("kept", F.isnull(REJECTED))
+        counts = F.count_if("kept").alias("true"), F.count_if(~F.col("kept")).alias("false")
+        writer = marked.observe(written, *counts).write.partitionBy("kept")
+        writer.parquet(f"{self.root}/{table}/{folder}")
+
+        def part(kept: str, schema: StructType) -> Version:
+            rows = written.get[kept]
+            parts = [f"{folder}/kept={kept}"] if rows else []
+            return Version(table, parts, schema.jsonValue(), rows, self.run_id)
+
+        rejected = Screened(self.read(part("false", outcomes.schema))).rejected
+        return part("true", screened.kept.schema), rejected
+
     def commit(self, version: Version, findings: Sequence[str] = ()) -> DataFrame:
         """Make staged rows the table, unless there are findings. Return them either way."""
         if findings:

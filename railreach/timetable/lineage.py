@@ -24,8 +24,8 @@ class Timetable:
 
     @derived
     def stop_times(self) -> DataFrame:
-        """The typed stop times, laid out for work per trip."""
-        return silver.clean_stop_times(self.raw.read_by_key("gtfs_stop_times", "trip_id")).kept
+        """The typed stop times. They are read once; repeated calls are shed before any shuffle."""
+        return silver.clean_stop_times(self.raw.read_spread("gtfs_stop_times", "trip_id")).kept
 
     @derived
     def stops(self) -> Measured:
@@ -57,12 +57,12 @@ class Timetable:
 
     @derived
     def paths(self) -> DataFrame:
-        """The trips that have calls, with their line and its length."""
-        return trips.with_paths(self.trips, self.untimed_calls)
+        """The trips that have calls, with their line, its length and their brand."""
+        return trips.with_paths(self.trips, self.stop_times, self.stops)
 
     def modes(self, trips_with_calls: DataFrame) -> DataFrame:
         """The product table. The caller passes the trips, which it has usually stored already."""
-        return trips.discover_modes(trips_with_calls, self.silver("stop_times"))
+        return trips.discover_modes(trips.with_brands(trips_with_calls, self.silver("stop_times")))
 
 
 class PublishedTimetable(Timetable):
@@ -79,5 +79,10 @@ class PublishedTimetable(Timetable):
     def stop_times(self) -> DataFrame:
         return self.silver("stop_times")
 
+    @derived
+    def trips(self) -> DataFrame:
+        gold = self.warehouse.read(loads.GOLD_TRIPS)
+        return gold.select(*silver.TRIP_COLUMNS, "prefix", "code", "train_mode")
+
     def modes(self, trips_with_calls: DataFrame) -> DataFrame:
         return self.warehouse.read(loads.MODES)

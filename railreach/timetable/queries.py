@@ -51,13 +51,13 @@ def trip_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         timetable.silver("stops"),
         timetable.stop_times,
     )
-    return unstamped(paths).drop("full_trip_km")
+    return unstamped(paths).drop("full_trip_km", "brand")
 
 
 def transport_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product codes found in trip ids, each with its brand and emission mode."""
     timetable = _timetable(spark, data_dir)
-    modes, factors = timetable.modes(timetable.paths), factors_from(timetable.raw)
+    modes, factors = trips.discover_modes(timetable.paths), factors_from(timetable.raw)
     return unstamped(loads.load_modes(Warehouse.scratch(spark), modes, factors))
 
 
@@ -65,7 +65,7 @@ def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with its emission mode, commercial label and whole length."""
     timetable = _timetable(spark, data_dir)
     paths = checkpointed(timetable.paths)
-    gold = loads.load_gold_trips(Warehouse.scratch(spark), paths, timetable.modes(paths))
+    gold = loads.load_gold_trips(Warehouse.scratch(spark), paths, trips.discover_modes(paths))
     return unstamped(gold).drop("geom")
 
 

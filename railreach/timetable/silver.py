@@ -37,7 +37,7 @@ def clean_stops(bronze: DataFrame) -> Screened:
         "location_type": integer("location_type"),
     }
     stops = screen(bronze, STOP_COLUMNS, ["stop_id", "stop_lat", "stop_lon"], typed)
-    return Screened(stops.kept.withColumn("geom", point("stop_lon", "stop_lat")), stops.rejected)
+    return Screened(stops.outcomes.withColumn("geom", point("stop_lon", "stop_lat")))
 
 
 def clean_stop_times(bronze: DataFrame) -> Screened:

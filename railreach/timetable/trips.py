@@ -34,21 +34,36 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return first_per_key(trips.select(*TRIP_COLUMNS), ["trip_id"])
 
 
-def with_paths(trips: DataFrame, calls: DataFrame) -> DataFrame:
-    """The `distinct_trips` that have calls, with the line `geom` through them and its length."""
-    in_order = "sort_array(collect_list(struct(stop_sequence, point))).point"
+def with_paths(
+    trips: DataFrame, stop_times: DataFrame, known_stops: DataFrame | Measured
+) -> DataFrame:
+    """The `distinct_trips` that call at known stops, with the line `geom` through them.
+
+    The line's length and the trip's `brand` come from the same pass over the stop times.
+    """
+    calls = stop_times.groupBy("trip_id", "stop_sequence").agg(
+        F.min(_platform()).alias("platform"), F.min("stop_id").alias("stop_id")
+    )
+    in_order = "collect_list(struct(stop_sequence, point)) FILTER (WHERE direction IS NOT NULL)"
     lines = (
-        calls.withColumn("point", point("stop_lon", "stop_lat"))
-        .withColumn("next", F.lead("direction").over(along_trip()))
+        enrich(calls, known_stops, "stop_id", "left")
+        .withColumn("point", point("stop_lon", "stop_lat"))
+        .withColumn("next", F.expr("lead(direction) IGNORE NULLS").over(along_trip()))
         .withColumn("metres", geodesic_m("direction", "next"))
         .groupBy("trip_id")
         .agg(
-            F.expr("int(count(*)) AS nb_points"),
-            F.expr(f"{in_order} AS geom"),
+            F.expr("int(count(direction)) AS nb_points"),
+            F.expr(f"sort_array({in_order}).point AS geom"),
             F.expr("coalesce(sum(metres), 0) / 1000 AS full_trip_km"),
+            _brand(F.col("platform")),
         )
     )
-    return trips.join(lines, "trip_id")
+    return trips.join(lines.where("nb_points > 0"), "trip_id")
+
+
+def with_brands(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Add the `brand` alone, for a caller that needs no paths."""
+    return trips.join(stop_times.groupBy("trip_id").agg(_brand(_platform())), "trip_id", "left")
 
 
 def with_product(trips: DataFrame) -> DataFrame:
@@ -61,17 +76,11 @@ def with_product(trips: DataFrame) -> DataFrame:
     ).withColumn("train_mode", _train_mode())
 
 
-def discover_modes(paths: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """One row per product of these trips. Its brand is read from their first platforms."""
-    first_platform = F.min(F.struct("stop_sequence", "stop_id"))["stop_id"]
-    brands = (
-        stop_times.where(F.col("stop_id").startswith(PLATFORM_PREFIX))
-        .groupBy("trip_id")
-        .agg(extracted(first_platform, BRAND_PATTERN).alias("brand"))
-    )
+def discover_modes(trips: DataFrame) -> DataFrame:
+    """One row per product of trips that have their `brand`."""
     is_approx = (F.col("prefix") == RAIL_PREFIX) & F.col("code").isin(APPROXIMATED_CODES)
     return (
-        with_product(paths.select("trip_id").join(brands, "trip_id", "left"))
+        with_product(trips.select("trip_id", "brand"))
         .groupBy("prefix", "code")
         .agg(F.max("brand").alias("full_name"), F.count("code").alias("nb_trips"))
         .where(F.col("nb_trips") > 0)
@@ -110,6 +119,16 @@ def mode_totals(trips: DataFrame, factors: DataFrame) -> DataFrame:
     return totals.join(rates, "train_mode", "left")
 
 
+def _platform() -> Column:
+    return F.when(F.col("stop_id").startswith(PLATFORM_PREFIX), F.col("stop_id"))
+
+
+def _brand(platform: Column) -> Column:
+    """The aggregate that reads a trip's brand from its first platform."""
+    call = F.when(platform.isNotNull(), F.struct("stop_sequence", platform.alias("id")))
+    return extracted(F.min(call)["id"], BRAND_PATTERN).alias("brand")
+
+
 def _train_mode() -> Column:
     return (
         F.when(F.col("prefix") == ROAD_PREFIX, COACH_MODE)

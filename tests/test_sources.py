@@ -61,7 +61,8 @@ def test_a_large_file_is_parsed_in_many_chunks_and_stays_verbatim(spark, tmp_pat
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         loaded = LandedFeeds(spark, tmp_path, chunk_bytes=60).read("stops")
-    expected = [("stray", '5" gauge'), *((row["stop_id"], row["stop_name"] or None) for row in stops)]
+    expected = [(stop["stop_id"], stop["stop_name"] or None) for stop in stops]
+    expected.append(("stray", '5" gauge'))
     assert rows(loaded.select("stop_id", "stop_name")) == in_order(expected)
 
 
