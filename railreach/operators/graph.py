@@ -1,49 +1,45 @@
 """Components, shortest paths and PageRank over a table of links `src`, `dst`.
 
-The links are hashed into blocks of at most one task's rows. A task goes as far as its own block
-allows, and Spark exchanges the results between blocks until nothing changes. A step therefore
-covers many links at once, and the count of blocks grows with the graph.
+Each is a loop of joins and aggregations that ends when nothing changes any more, however deep the
+graph is. No task sees more than its share of the links: what flows to a hub is reduced before the
+shuffle. A few steps run as one job, whose result is stored before the next begins.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railreach.operators import graph_blocks
 from railreach.operators.joins import enrich
-from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import Measured, measure
 
-# The block code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_blocks)
+_STEPS_PER_JOB = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame | Measured) -> DataFrame:
     """Each `node` of the links with a `root` that it shares with exactly its component.
 
     Direction is ignored. Link a node to itself to have it listed although it has no neighbour.
     Each round contracts stars of nodes into their roots, until no link between two roots is left.
     """
-    links = measure(links.select("src", "dst").distinct())
-    members = roots = _stars(links.frame)
+    if isinstance(links, DataFrame):
+        links = measure(links.select("src", "dst").distinct())
+    members = roots = _stars(links)
     while True:
         contracted = _to_roots(_to_roots(links.frame, "src", roots), "dst", roots)
-        links = measure(contracted.where(F.col("src") != F.col("dst")).distinct())
+        links = measure(contracted.where("src != dst").distinct())
         if links.rows == 0:
             return members.frame
-        roots = _stars(links.frame)
+        roots = _stars(links)
         members = measure(_to_roots(members.frame, "root", roots))
 
 
-def _stars(links: DataFrame) -> Measured:
+def _stars(links: Measured) -> Measured:
     """Each `node` with the `root` that it reaches by stepping to its first neighbour, on and on.
 
     Nodes are ordered by their hash, so that chains are short however the nodes are named.
     """
-    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
+    ends = links.frame.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
     first = F.least(
         *(F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst"))
     )
@@ -65,72 +61,64 @@ def _to_roots(frame: DataFrame, column: str, roots: Measured) -> DataFrame:
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The least summed `length` as `distance`, from each `origin` to every `node` it reaches.
 
-    Links are one-way and their lengths not negative.
+    Links are one-way and their lengths not negative. A step follows only the links out of the
+    frontier: the pairs of origin and node whose distance the step before has improved.
     """
-    links = measure(links.select("src", "dst", F.col("length").cast("double")))
-    starts = origins.select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("distance"))
-    best = starts
+    links = measure(links.selectExpr("src node", "true moves", "dst", "double(length) length"))
+    best = origins.selectExpr("origin", "origin AS node", "0d AS distance", "true AS is_new")
     while True:
-        reached = (
-            _by_block(starts, "node", links.tasks)
-            .cogroup(_by_block(links.frame, "src", links.tasks))
-            .applyInPandas(graph_blocks.follow_links, starts.schema)
-        )
-        if links.tasks == 1:
-            return reached
-        merged = checkpointed(
-            best.withColumn("before", F.col("distance"))
-            .unionByName(reached, allowMissingColumns=True)
-            .groupBy("origin", "node")
-            .agg(F.min("distance").alias("distance"), F.min("before").alias("before"))
-        )
-        best = merged.drop("before")
-        starts = merged.where(~F.equal_null("distance", "before")).drop("before")
-        if starts.isEmpty():
-            return best
+        for _ in range(_STEPS_PER_JOB):
+            # Every pair stays where it is, and a copy of each new one moves on.
+            best = (
+                best.selectExpr("*", "explode(if(is_new, array(false, true), array(false))) moves")
+                .join(links.lookup, ["node", "moves"], "left")
+                .selectExpr(
+                    "origin",
+                    "coalesce(dst, node) AS node",
+                    "distance + coalesce(length, 0) AS reached",
+                    "if(moves, NULL, distance) AS known",
+                )
+                .groupBy("origin", "node")
+                .agg(
+                    F.expr("min(reached) AS distance"),
+                    F.expr("NOT min(reached) <=> min(known) AS is_new"),
+                )
+            )
+        stored = measure(best, frontier="count_if(is_new)")
+        if not stored.figures["frontier"]:
+            return stored.frame.drop("is_new")
+        best = stored.frame
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The `rank` of each `node`: the share of time that a random walker spends there.
 
     With probability `damping` the walker follows a link in proportion to its `weight`; otherwise,
     or at a dead end, it jumps to any node. That share is proportional to the visits of one walker
-    started at every node and stopped at its first jump. Visits only grow from step to step, so the
-    growth of their sum tells when to stop.
+    started at every node and stopped at its first jump. Each step shrinks the error of the visits
+    by `damping`, so their change tells when the error is below `tolerance` of their sum.
     """
-    nodes = measure(nodes.select("node", F.lit(0.0).alias("inflow")))
     leaving = links.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    share = F.col("weight") / F.col("leaving")
-    links = measure(links.join(leaving, "src").select("src", "dst", share.alias("share")))
-    blocks = max(nodes.tasks, links.tasks)
-    is_inside = _block("src", blocks) == _block("dst", blocks)
-
-    def settle(block_nodes: pd.DataFrame, block_links: pd.DataFrame) -> pd.DataFrame:
-        return graph_blocks.settle_visits(block_nodes, block_links, damping, tolerance)
-
-    inflows, total = nodes.frame, 0.0
+    shares = links.join(leaving, "src").selectExpr("src", "dst", "weight / leaving")
+    # A link without a share keeps each node in the table, and carries its visits from `before`.
+    links = measure(nodes.selectExpr("node", "node AS dst", "0d AS share").union(shares))
+    visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    steps = 2 * _STEPS_PER_JOB
     while True:
-        visits = checkpointed(
-            _by_block(inflows, "node", blocks)
-            .cogroup(_by_block(links.frame.where(is_inside), "dst", blocks))
-            .applyInPandas(settle, nodes.frame.toDF("node", "visits").schema)
-        )
-        before, total = total, visits.agg(F.sum("visits")).first()[0] or 0.0
-        if blocks == 1 or total - before <= tolerance * total:
-            return visits.select("node", F.try_divide("visits", F.lit(total)).alias("rank"))
-        crossing = (
-            links.frame.where(~is_inside)
-            .join(visits.withColumnRenamed("node", "src"), "src")
-            .select(F.col("dst").alias("node"), (F.col("visits") * F.col("share")).alias("inflow"))
-        )
-        inflows = nodes.frame.union(crossing).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-
-
-def _block(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-
-def _by_block(frame: DataFrame, node: str, blocks: int) -> GroupedData:
-    return frame.withColumn("_block", _block(node, blocks)).groupBy("_block")
+        visits = visits.withColumn("before", F.col("visits"))
+        for _ in range(steps):
+            visits = (
+                visits.join(links.lookup, "node")
+                .groupBy("dst")
+                .agg(
+                    F.expr(f"1 + {damping}d * sum(visits * share)"),
+                    F.expr("max(if(node = dst, before, NULL))"),
+                )
+                .toDF("node", "visits", "before")
+            )
+        stored = measure(visits, total="sum(visits)", change="sum(abs(visits - before))")
+        visits, total, change = stored.frame, stored.figures["total"], stored.figures["change"]
+        if not stored.rows or change * damping**steps <= tolerance * total * (1 - damping**steps):
+            return visits.select("node", (F.col("visits") / F.lit(total)).alias("rank"))

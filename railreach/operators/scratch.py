@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import shutil
 import tempfile
 import threading
@@ -11,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP = threading.Lock()
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,15 +35,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """The rows computed now and stored, for several readers or to cut a growing lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    if stored._jdf.logicalPlan().stats().sizeInBytes() <= _UNKNOWN_SIZE:
+        return stored
+    # A checkpoint inherits the optimizer's size estimate, and every join multiplies those. In a
+    # loop the number soon has millions of digits, so the rows start again without one.
+    rows, schema = stored._jdf.logicalPlan().rdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
 def written(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet, which another session can be the `reader` of.
 
-    Readers load only the columns they need, and the optimizer starts again from a true size, which
-    keeps its estimates from compounding in a loop.
+    Readers load only the columns they need, and the optimizer starts again from a true size.
     """
     spark = reader or frame.sparkSession
     folder = new_folder(spark, "table")
@@ -49,6 +57,15 @@ def written(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Have Spark drop the broadcasts and shuffle files of DataFrames that are no longer held.
+
+    It only notices them when garbage is collected, which a long loop may not otherwise cause.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ class Measured:
         """Some of these rows or columns. They cannot be larger, so they keep this size."""
         return Measured(frame, self.rows, self.size_bytes)
 
+    def union(self, other: Measured) -> Measured:
+        """The rows of both, which need not be measured again."""
+        size_bytes = self.size_bytes + other.size_bytes
+        return Measured(self.frame.union(other.frame), self.rows + other.rows, size_bytes)
+
 
 def measure(frame: DataFrame | Measured, **figures: str) -> Measured:
     """Checkpoint rows and, in the same pass, take their size and any further SQL aggregates."""
@@ -64,7 +69,10 @@ def measure(frame: DataFrame | Measured, **figures: str) -> Measured:
     observed = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
     stored = checkpointed(frame.observe(observation, *observed))
     seen = dict(observation.get)
-    return Measured(stored, seen.pop("rows"), seen.pop("size_bytes"), seen)
+    measured = Measured(stored, seen.pop("rows"), seen.pop("size_bytes"), seen)
+    # A small table is read by few tasks, however many have made it.
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return replace(measured, frame=stored.coalesce(cores)) if measured.is_small else measured
 
 
 def spread(frame: DataFrame | Measured, *keys: str) -> DataFrame:
@@ -77,12 +85,6 @@ def spread(frame: DataFrame | Measured, *keys: str) -> DataFrame:
     return measured.frame.repartition(cores, *keys) if measured.tasks < cores else measured.frame
 
 
-def has_hot_key(frame: DataFrame, key: str) -> bool:
-    """True if some value of a column has more rows than one task should take."""
-    budget = setting(frame.sparkSession, ROWS_PER_TASK)
-    return (frame.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > budget
-
-
 def _record_bytes(fields: dict[str, T.DataType], depth: int = 0) -> str:
     """SQL for the bytes that a row, a struct or an array's item takes with these fields."""
     terms = [f"{(len(fields) + 1) * _SLOT_BYTES}L"]
