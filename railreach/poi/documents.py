@@ -30,8 +30,10 @@ def flatten(files: DataFrame) -> DataFrame:
 
     `fault` is null for a JSON object and otherwise says why the file cannot be used. A field of the
     wrong shape is null, and its document stays.
+
+    Valid JSON may repeat a key. Spark's parser accepts that only under a session setting, which it
+    reads when the query runs, so this turns the setting on and leaves it on.
     """
-    # Valid JSON may repeat a key, which Spark's parser otherwise rejects.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     # The parser stops after the first value and ignores what follows. Parsing `[body, seal]` and
