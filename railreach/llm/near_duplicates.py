@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import bounds_of, from_binary, owners_of, ranges, records, runs, to_binary
@@ -30,7 +30,7 @@ from railreach.llm.texts import per_text, text_or_empty, unused_name
 from railreach.operators.graph import connected_components
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import top_per_group
-from railreach.operators.scratch import written
+from railreach.operators.scratch import release_unused, written
 from railreach.operators.sizing import ROWS_PER_TASK, Measured, measure, setting
 
 _SKETCH = "struct<size: long, bands: array<long>, bitmap: binary>"
@@ -57,7 +57,8 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The `size` of each text's bag of shingles, its `bands` and its `bitmap`."""
         bags = Bags.of(texts, self.shingle_words)
-        keys, bitmaps = band_keys(bags.signatures(self.bands * self.rows), self.bands), bags.bitmaps()
+        keys = band_keys(bags.signatures(self.bands * self.rows), self.bands)
+        bitmaps = bags.bitmaps()
         return records(
             size=bags.sizes,
             bands=pa.ListArray.from_arrays(np.arange(0, keys.size + 1, self.bands), keys.ravel()),
@@ -112,17 +113,17 @@ def _address() -> Column:
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id` and `address` with its `class_id`, `class_size` and `is_kept`."""
     sketch = per_text(similarity.sketch, _SKETCH).alias("sketch")
-    rows = written(
+    sketches = written(
         docs.select("doc_id", _address().alias("address"), sketch).select(
-            "doc_id", "address", "sketch.*", F.monotonically_increasing_id().alias("row")
+            "doc_id", "address", "sketch.*", F.monotonically_increasing_id().alias("node")
         )
     ).withColumn("content", F.substring("address", 1, 16))
-    copied = rows.groupBy("content").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
-    rows = enrich(rows, copied.where("copies > 1").drop("copies"), "content", "left")
-    rows = rows.withColumn("node", F.coalesce("first", "row"))
+    rows = enrich(sketches, _least_of_several(sketches, "content", "first"), "content", "left")
+    original = F.coalesce("first", "node")
 
-    roots = _Linker(docs, rows.where("node = row"), similarity).roots()
-    members = _with_class(rows.select("doc_id", "address", "node"), roots)
+    sharing = _sharing(rows.where(F.col("node") == original))
+    roots = _Linker(docs, sketches, sharing, similarity).roots()
+    members = _with_class(rows.select("doc_id", "address", original.alias("node")), roots)
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "address")).alias("leader")
     classes = members.groupBy("class").agg(leader, F.count("*").alias("size")).where("size > 1")
     return enrich(members, classes, "class", "left").select(
@@ -133,40 +134,58 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_class(nodes: DataFrame, roots: Measured) -> DataFrame:
-    rooted = nodes.join(roots.lookup, "node", "left")
+    rooted = enrich(nodes, roots, "node", "left")
     return rooted.withColumn("class", F.coalesce("root", "node")).drop("root")
 
 
+def _least_of_several(nodes: DataFrame, key: str, name: str) -> DataFrame:
+    """Each value of `key` that several nodes have, with the least of them under `name`."""
+    groups = nodes.groupBy(key).agg(F.min("node").alias(name), F.count("*").alias("nodes"))
+    return groups.where("nodes > 1").drop("nodes")
+
+
+def _sharing(nodes: DataFrame) -> Measured:
+    """Each `node` that shares some `bands` with another, and as `partner` their least node."""
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    return measure(
+        enrich(banded, _least_of_several(banded, "band", "hub"), "band")
+        .groupBy("node")
+        .agg(F.collect_list("band").alias("bands"), F.min("hub").alias("partner"))
+    )
+
+
 class _Linker:
     """The search for links among the nodes that share a bucket with some other."""
 
-    def __init__(self, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> None:
-        self._similarity = similarity
-        self._tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._tile_nodes = max(8, setting(docs.sparkSession, ROWS_PER_TASK) // _ROWS_PER_NODE)
-        banded = nodes.select("node", F.explode("bands").alias("band"))
-        buckets = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-        self._members = written(enrich(banded, buckets.where("nodes > 1").drop("nodes"), "band"))
-        hubs = measure(self._members.groupBy("node").agg(F.min("hub").alias("partner")))
-        sketches = nodes.select("node", "address", "size", "bitmap")
-        self._nodes = written(sketches.join(hubs.lookup, "node"))
-        addresses = measure(self._nodes.select("address", "node"))
+    def __init__(
+        self, docs: DataFrame, sketches: DataFrame, sharing: Measured, similarity: Similarity
+    ) -> None:
+        self._spark, self._sharing, self._similarity = docs.sparkSession, sharing, similarity
+        self._tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tile_nodes = max(8, setting(self._spark, ROWS_PER_TASK) // _ROWS_PER_NODE)
+        own = sketches.select("node", "address", "size", "bitmap")
+        self._nodes = measure(own.join(sharing.lookup, "node", "left_semi"))
         self._texts = written(
             docs.select(_address().alias("address"), text_or_empty().alias("text"))
-            .join(addresses.lookup, "address")
+            .join(self._nodes.lookup, "address")
             .select("node", "text")
-            .dropDuplicates(["node"])
+            .distinct()
         )
 
     def roots(self) -> Measured:
         """Each linked `node` with a `root` that it shares with exactly its class."""
-        to_hubs = measure(self._nodes.select("node", "partner").where("node != partner"))
-        roots, quota = measure(connected_components(self._verified(to_hubs))), _FIRST_QUOTA
+        to_hubs = self._sharing.part(self._sharing.frame.where("node != partner"))
+        links = measure(self._verified(to_hubs))
+        # At first a node's hub stands for its class. That may split a class, but never joins two.
+        roots, quota = links.part(links.frame.toDF("node", "root")), _FIRST_QUOTA
         while True:
+            release_unused(self._spark)
             pairs = measure(self._candidates(roots, quota), full=f"count_if(position = {quota})")
-            if pairs.rows:
-                roots = measure(connected_components(self._verified(pairs).union(roots.frame)))
-            if pairs.figures["full"] == 0:
+            if pairs.rows or quota == _FIRST_QUOTA:
+                links = measure(self._verified(pairs).union(roots.frame))
+                release_unused(self._spark)
+                roots = measure(connected_components(links))
+            if not pairs.figures["full"]:
                 return roots
             quota *= _QUOTA_GROWTH
 
@@ -184,8 +203,9 @@ class _Linker:
         )
 
     def _candidates(self, roots: Measured, quota: int) -> DataFrame:
-        """For each stray `node`, up to `quota` `partner`s of other classes that it may be linked to."""
-        members = _with_class(self._members.drop("hub"), roots)
+        """Each stray `node` with its likeliest `partner`s in other classes, `quota` at most."""
+        classed = _with_class(self._sharing.frame, roots)
+        members = classed.select("node", "class", F.explode("bands").alias("band"))
         mixed = (
             members.groupBy("band", "class")
             .count()
@@ -210,7 +230,8 @@ class _Linker:
                 (is_stray & (F.col("tile") % across == _lot(across))).alias("asks"),
                 (F.expr("tile div across") == _lot(down)).alias("answers"),
             )
-            .join(self._nodes.select("node", "size", "bitmap"), "node")
+            .join(self._nodes.lookup, "node")
+            .drop("address")
         )
         screen = partial(_screen_tiles, self._similarity.threshold, quota)
         screened = (
@@ -218,7 +239,10 @@ class _Linker:
             .sortWithinPartitions("tile")
             .mapInArrow(screen, "node long, partner long, ceiling double")
         )
-        return top_per_group(screened.distinct(), ["node"], [F.desc("ceiling"), "partner"], quota)
+        # A pair may meet in several buckets; equal rows share a rank, and only one of them stays.
+        rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("ceiling"), "partner"))
+        ranked = screened.select("node", "partner", rank.alias("position"))
+        return ranked.where(F.col("position") <= quota).distinct()
 
 
 def _lot(lots: Column) -> Column:
@@ -228,7 +252,7 @@ def _lot(lots: Column) -> Column:
 def _screen_tiles(
     threshold: float, quota: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Screen seats that come sorted by tile. A batch's last tile waits for the rest of its seats."""
+    """Screen seats that come sorted by tile. A batch's last tile waits for its other seats."""
     waiting = []
     for batch in batches:
         seats = pa.concat_batches([*waiting, batch])
