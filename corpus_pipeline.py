@@ -10,6 +10,8 @@ Secrets are masked last, so that masks cannot make two documents look alike.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from railreach.llm.packing import pack
 from railreach.llm.queries import training_labels, word_encoder
 from railreach.llm.secret_scans import BlobLedger
 from railreach.operators.scratch import new_folder, written
+from railreach.session import build_session
 from railreach.sources.raw import RawTables
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)

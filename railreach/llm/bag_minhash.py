@@ -57,7 +57,9 @@ class Bags:
 
     def similarities(self, others: Bags) -> np.ndarray:
         """The exact weighted Jaccard similarity of each bag to the other bag with its number."""
-        mine, theirs = (bags.texts.view(np.uint64) << _HASH_BITS | bags.shingles for bags in (self, others))
+        mine, theirs = (
+            bags.texts.view(np.uint64) << _HASH_BITS | bags.shingles for bags in (self, others)
+        )
         match = np.searchsorted(theirs, mine, "right") - 1
         shared = np.minimum(self.counts, others.counts[match]) * (theirs[match] == mine)
         overlap = np.bincount(self.texts, shared, len(self.sizes))
@@ -90,9 +92,9 @@ class Bags:
 
             process, step = np.nonzero(times < earliest.max(axis=1)[bags, None])
             marks = (scramble(draws[process, step]) >> np.uint64(1)).astype(np.int64)
-            counts = marks & rates[process] - 1 < relevant[process]
+            is_relevant = (marks & (rates[process] - 1)) < relevant[process]
             cells = bags[process] * slots + (marks >> 32) % slots
-            np.minimum.at(earliest.ravel(), cells[counts], times[process, step][counts])
+            np.minimum.at(earliest.ravel(), cells[is_relevant], times[process, step][is_relevant])
 
             live = np.flatnonzero(times[:, -1] < earliest.max(axis=1)[bags])
             seeds, rates, relevant, bags = seeds[live], rates[live], relevant[live], bags[live]
@@ -100,12 +102,13 @@ class Bags:
         return earliest
 
     def bitmaps(self) -> Bitmaps:
-        """Every occurrence of a shingle flips one hashed bit, in 4 to 8 bits for each occurrence."""
+        """Each occurrence of a shingle flips one hashed bit, among 4 to 8 times as many."""
         widths = 1 << np.frexp((self.sizes - 1) // 16 | 1)[1].astype(np.int64)
         bounds, texts = bounds_of(widths), np.repeat(self.texts, self.counts)
         repeats = ranges(0, self.counts).astype(np.uint64)
         hashes = scramble(np.repeat(self.shingles, self.counts) + repeats * GOLDEN).view(np.int64)
-        flips = np.bincount((hashes & 64 * widths[texts] - 1) + 64 * bounds[texts], None, 64 * bounds[-1])
+        bits = 64 * bounds[texts] + (hashes & (64 * widths[texts] - 1))
+        flips = np.bincount(bits, minlength=64 * bounds[-1])
         return Bitmaps(np.packbits(flips & 1).view(np.uint64), bounds, self.sizes)
 
 

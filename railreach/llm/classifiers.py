@@ -112,7 +112,7 @@ def _learn(
 def _sample(
     docs: DataFrame, labels: DataFrame, label: str, bytes_per_label: int
 ) -> tuple[DataFrame, list[int]]:
-    """Rows of `label` and `text` within the bound, and how many ids each sampled label has in all."""
+    """Rows of `label` and `text` within the bound, and each sampled label's count of all ids."""
     agreed = (
         labels.select("doc_id", F.col(label).cast("int").alias("value"))
         .where("value IN (0, 1)")
@@ -122,7 +122,8 @@ def _sample(
     )
     weight = F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES).alias("bytes")
     # Tiers get smaller and smaller, so however many rows are labelled, some tiers fit the bound.
-    tier = F.floor(-_TIERS_PER_HALVING * F.log2(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) + 1.0))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) + 1.0
+    tier = F.floor(-_TIERS_PER_HALVING * F.log2(lot))
     labelled = written(
         docs.groupBy("doc_id").agg(weight).join(agreed, "doc_id").withColumn("tier", tier)
     )

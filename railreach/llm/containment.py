@@ -72,7 +72,7 @@ class TemplateIndex:
         passed = np.flatnonzero(is_long_enough & is_in_prefix)
         passed = passed[np.lexsort((template[passed], sets[probe[passed]]))]
 
-        # Positional filter: beyond the last shared prefix word, the shorter rest limits the overlap.
+        # Positional filter: after the last shared prefix word, the shorter rest is all there is.
         first, shared = runs(sets[probe[passed]], template[passed])
         last = passed[first + shared - 1]
         template_rest = self.sizes[template[last]] - self.posted_positions[posting[last]]

@@ -49,7 +49,7 @@ class _Level(NamedTuple):
 
 
 class Crown(NamedTuple):
-    """The contexts of no and one byte, by latest byte and node: P(1) = base + scale * P_below(1)."""
+    """The contexts of no and one byte, by byte and node: P(1) = base + scale * P_subtree(1)."""
 
     base: np.ndarray
     scale: np.ndarray

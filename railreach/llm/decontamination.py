@@ -80,7 +80,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         corpus.mapInArrow(partial(_longest_in_task, items), schema) for items in _blocks(benchmark)
     )
     best = F.max(F.struct("length", "doc_id", "doc_word")).alias("best")
-    return per_task.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*")
+    suffix = ["item_id", "item_word"]
+    return per_task.groupBy(suffix).agg(best).select(*suffix, "best.*")
 
 
 class _Sequence:

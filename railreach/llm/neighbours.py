@@ -37,7 +37,7 @@ def nearest_neighbours(
     confidence: float = 0.95,
     seed: int = 1,
 ) -> DataFrame:
-    """The `k` vectors of largest cosine found for each query: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` nearest vectors by cosine: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have an integer `vec_id` and an `embedding`. `score` is the exact cosine in double
     precision, and ties go to the smaller id. Each true neighbour is found with a probability of at

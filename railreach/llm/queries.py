@@ -56,7 +56,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotes of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word quotes, and of which benchmark items."""
     benchmark = RawTables(spark, sf_dir).read("benchmark")
     return contamination(_documents(spark, sf_dir), benchmark).select(
         *("doc_id", "n_words", "n_hit"),
@@ -101,7 +101,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How probable each text is by context-tree weighting and by word counts; a fifth is held out."""
+    """Each text's probability by context trees and by word counts; a fifth is held out."""
     return score_texts(_documents(spark, sf_dir), held_out=in_fold(1, of=5))
 
 

@@ -102,22 +102,23 @@ class _Learner:
         """One step down the cross-entropy of a batch. Only the vectors that it uses are touched."""
         used, descent = bags.compact(len(self.vectors)), self.descent
         vectors = self.vectors[used]
-        # Averaging is linear, so the layer may come first: then two numbers per feature are averaged.
+        # Averaging is linear, so the layer may come first, which leaves two numbers to average.
         logits = np.column_stack([bags.mean(column) for column in self.layer.T @ vectors.T])
         errors = (_softmax(logits + self.bias) - targets) / len(targets)
         blame = np.array([bags.blame(column) for column in errors.T], np.float32).T
         gradient, layer_gradient = blame @ self.layer.T, vectors.T @ blame
 
         self.sums[used] = sums = self.sums[used] + gradient
-        self.squares[used] = squares = self.squares[used] + np.einsum("ij,ij->i", gradient, gradient)
-        pull, spread = np.sqrt(np.einsum("ij,ij->i", sums, sums)), np.sqrt(squares)
+        self.squares[used] += np.einsum("ij,ij->i", gradient, gradient)
+        pull, spread = np.sqrt(np.einsum("ij,ij->i", sums, sums)), np.sqrt(self.squares[used])
         gain = np.linalg.norm(np.diff(self.layer))
         excess = np.maximum(pull - descent.noise * spread - descent.penalty * gain, 0)
         scale = -descent.vector_rate * excess / (pull * spread + _TINY)
         self.vectors[used] = sums * scale[:, None].astype(np.float32)
 
         self.layer_squares += layer_gradient**2
-        self.layer -= decay * descent.layer_rate * layer_gradient / np.sqrt(self.layer_squares + _TINY)
+        layer_step = layer_gradient / np.sqrt(self.layer_squares + _TINY)
+        self.layer -= decay * descent.layer_rate * layer_step
         self.bias -= decay * descent.bias_rate * errors.sum(axis=0)
 
 

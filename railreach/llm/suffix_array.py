@@ -23,7 +23,7 @@ class Occurrences(NamedTuple):
 
 
 class SuffixArray:
-    """The suffixes of a sequence of symbols in sorted `order`, but for those that start at a stop."""
+    """The suffixes of some symbols in sorted `order`, but for those that start at a stop."""
 
     def __init__(self, symbols: np.ndarray) -> None:
         self.symbols = symbols
@@ -43,7 +43,8 @@ class SuffixArray:
             yield Occurrences(length, starts, low, high)
             wanted = pattern[starts + length]
             low = self._first_not_below(wanted, length, low, high)
-            high = np.where(wanted == STOP, low, self._first_not_below(wanted + 1, length, low, high))
+            beyond = self._first_not_below(wanted + 1, length, low, high)
+            high = np.where(wanted == STOP, low, beyond)
             length += 1
 
     def _first_not_below(
@@ -62,7 +63,7 @@ class SuffixArray:
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling: each pass sorts only the suffixes that still tie, by twice as many symbols."""
+    """Prefix doubling: each pass sorts the suffixes that still tie by twice as many symbols."""
     stops, order = np.flatnonzero(symbols == STOP), np.flatnonzero(symbols != STOP)
     rank = np.empty(len(symbols), np.int64)
     rank[stops] = np.arange(len(stops))

@@ -108,7 +108,8 @@ class _Matcher:
         for length in self.path_lengths:
             asked = np.flatnonzero(longest >= length)
             prefixes = pc.utf8_slice_codeunits(paths.take(urls[asked]), 0, length)
-            found = self.entries.lookup(pc.binary_join_element_wise(hosts.take(asked), prefixes, ""))
+            keys = pc.binary_join_element_wise(hosts.take(asked), prefixes, "")
+            found = self.entries.lookup(keys)
             is_listed = found != ABSENT
             lengths[asked[is_listed]], values[asked[is_listed]] = length, found[is_listed]
 

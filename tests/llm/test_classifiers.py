@@ -45,7 +45,8 @@ def test_a_text_is_the_mean_of_its_words_ngrams_and_pairs():
 
 def test_unseen_misspellings_are_caught_by_their_ngrams():
     pick = random.Random(1)
-    clean, toxic = [prose(pick, 48) for _ in range(400)], [with_words(pick, INSULTS) for _ in range(90)]
+    clean = [prose(pick, 48) for _ in range(400)]
+    toxic = [with_words(pick, INSULTS) for _ in range(90)]
     model = fitted(TOXICITY, clean[:300], toxic)
     misspelt = [with_words(pick, MISSPELT) for _ in range(100)]
     assert np.mean(model.scores(pa.array(misspelt)).to_numpy() >= TOXICITY.threshold) >= 0.95
@@ -71,7 +72,7 @@ def test_odd_rows_and_odd_labels(spark, classifier):
     model = classifier.fit(documents(spark, docs), label_table(spark, labels))
 
     scores = model.model.scores(pa.array([text or "" for _, text in docs])).to_pylist()
-    labelled = [(row, score, int(score >= classifier.threshold)) for row, score in zip(docs, scores)]
+    labelled = list(zip(docs, scores, (int(score >= classifier.threshold) for score in scores)))
     assert [label for *_, label in labelled[:81]] == [0, 1] * 40 + [1]
     assert rows(model.score(documents(spark, docs))) == in_order(
         (row[0], score, label) for row, score, label in labelled

@@ -1,4 +1,4 @@
-"""The pipeline on a made-up corpus with one planted fault of each kind, made-up secrets included."""
+"""The pipeline on a corpus with one fault of each kind. Texts and secrets are made up."""
 
 import random
 
@@ -44,7 +44,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, kept = kept, written(stage(spark, kept, folder))
         assert kept.dtypes == before.dtypes
-        removed[name] = [key for key, in rows(before.select("doc_id").exceptAll(kept.select("doc_id")))]
+        gone = before.select("doc_id").exceptAll(kept.select("doc_id"))
+        removed[name] = [row[0] for row in rows(gone)]
     assert removed == {
         "toxicity": list(range(200, 240)),
         "near_duplicates": [1, 2, 6, 7],

@@ -45,12 +45,19 @@ def expected_classes(docs: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "counts",
-    [[(1, 1), (1, 0), (0, 1)], [(4, 3)], [(1, 10)], [(1000, 777), (5, 90), (0, 33)], [(2, 1)] * 200],
+    [
+        [(1, 1), (1, 0), (0, 1)],
+        [(4, 3)],
+        [(1, 10)],
+        [(1000, 777), (5, 90), (0, 33)],
+        [(2, 1)] * 200,
+    ],
 )
 def test_signatures_agree_as_often_as_the_bags_are_similar(counts):
-    texts = ["".join(f"w{word} " * count for word, count in enumerate(side)) for side in zip(*counts)]
+    texts = ["".join(f"{word} " * n for word, n in enumerate(side)) for side in zip(*counts)]
     left, right = Bags.of(pa.array(texts), 1).signatures(20_000)
-    assert np.mean(left == right) == pytest.approx(similarity(*(bag(t, 1) for t in texts)), abs=0.012)
+    exact = similarity(*(bag(text, 1) for text in texts))
+    assert np.mean(left == right) == pytest.approx(exact, abs=0.012)
 
 
 def test_a_signature_does_not_depend_on_the_texts_beside_it():

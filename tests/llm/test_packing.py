@@ -58,10 +58,12 @@ def test_ids_are_the_tokenizers_own(spark, name, by_word):
     pick = random.Random(1)
     parts = [*"aZ.,'s 9\n\x00\x1c\u0301\u00a0Σİ😀", "<|endoftext|>", "'re", "th"]
     docs = with_odd_rows("".join(pick.choices(parts, k=40)) for _ in range(500))
-    tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name), 2, by_word)
+    tokenizer = Tokenizer.from_file(vocabulary(name))
+    encoder = Encoder(vocabulary(name), 2, by_word)
     found = rows(documents(spark, docs).select("doc_id", encoder.ids(spark)))
     assert in_order((key, unpacked(ids, encoder.dtype)) for key, ids in found) == in_order(
-        (key, (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)) for key, text in docs
+        (key, (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2))
+        for key, text in docs
     )
 
 
@@ -94,7 +96,8 @@ def test_every_token_is_packed_once(spark, encoder):
         stream += unpacked(piece["ids"])
     joined = b"".join(row[2] for row in rows(sequences(packed, 500, pad_id=7)))
     assert unpacked(joined) == (*stream, *[7] * (-len(stream) % 500))
-    assert rows(pack(documents(spark, docs[::-1]).coalesce(1), encoder, 500, None, 3)) == rows(packed)
+    reordered = documents(spark, docs[::-1]).coalesce(1)
+    assert rows(pack(reordered, encoder, window=500, max_queues=3)) == rows(packed)
 
 
 def test_every_window_has_the_target_mixture_while_the_sources_last(spark, encoder):

@@ -72,7 +72,8 @@ def test_strings_with_one_digest_are_told_apart():
 
 def test_empty_tables_and_the_size_limit(spark):
     no_rules = UrlFilter(rule_table(spark, []))
-    assert rows(no_rules.judge(page_table(spark, [(1, "x://a/")]))) == [(1, "a", "/", None, "allow")]
+    judged_by_default = no_rules.judge(page_table(spark, [(1, "x://a/")]))
+    assert rows(judged_by_default) == [(1, "a", "/", None, "allow")]
     assert rows(no_rules.judge(page_table(spark, []))) == []
     with pytest.raises(ValueError, match="limit"):
         UrlFilter(rule_table(spark, URL_RULES), max_bytes=10)
