@@ -93,8 +93,13 @@ QUALITY = Classifier(
 )
 
 #: Abuse shows in single words. A misspelt one shares most of its n-grams with the known spelling.
+#: Those of three characters are left out, since too many harmless words share them as well.
 TOXICITY = Classifier(
-    "toxic", wanted=0, threshold=0.3, features=Features(ALPHANUMERIC, (3, 4, 5, 6))
+    "toxic",
+    wanted=0,
+    threshold=0.3,
+    features=Features(ALPHANUMERIC, (4, 5, 6), padding=400),
+    descent=Descent(blur=0.7),
 )
 
 

@@ -24,11 +24,13 @@ class Features:
     """What a text is broken into, and the shape of the table of vectors.
 
     A pair of words counts `pair_weight` times, so that the words' many n-grams do not drown it.
+    Every mean includes `padding` zero vectors, so one doubtful word cannot decide a short text.
     """
 
     alphabet: bytes
     character_ngrams: tuple[int, ...]
     pair_weight: int = 0
+    padding: int = 0
     buckets: int = 2**18
     dimensions: int = 8
 
@@ -41,6 +43,9 @@ class Descent:
     2011). A vector stays at zero until its summed gradient exceeds `noise` times what chance would
     give, plus a `penalty` for every time that the examples of the rarer label are seen. Thus a few
     telling words are learned, and a small sample is not memorised.
+
+    With `blur`, every batch takes a random part of each word's evidence away, up to that share, as
+    a misspelling would. The model then learns to decide on what is left.
     """
 
     steps: int = 400
@@ -50,6 +55,7 @@ class Descent:
     bias_rate: float = 0.5
     noise: float = 3.0
     penalty: float = 8e-6
+    blur: float = 0.0
     seed: int = 1
 
 
@@ -86,7 +92,10 @@ def train(
     learner = _Learner(features, replace(descent, penalty=descent.penalty * passes), layer)
     for step in range(descent.steps):
         batch = np.concatenate([random.choice(*draw) for draw in zip(pools, quotas)])
-        learner.step(Bags(texts.take(batch), features), targets, 1 - step / descent.steps)
+        bags = Bags(texts.take(batch), features)
+        if descent.blur:
+            bags.weights = bags.weights * random.uniform(1 - descent.blur, 1, len(bags.weights))
+        learner.step(bags, targets, 1 - step / descent.steps)
     return Model(features, np.asfortranarray(learner.vectors), learner.layer, learner.bias)
 
 
@@ -149,7 +158,7 @@ class Bags:
         owned = np.bincount(self.owners)
         self.weights = np.where(np.arange(len(owned)) < len(digests), 1, features.pair_weight)
         sizes = np.bincount(self.texts, (owned * self.weights)[self.terms], len(texts))
-        self.sizes = np.maximum(sizes, 1)
+        self.sizes = np.maximum(sizes + features.padding, 1)
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its features; 0 if it has none."""
