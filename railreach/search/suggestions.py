@@ -23,6 +23,6 @@ def suggest(
         .where(F.length("q") >= SHORTEST_FRAGMENT)
         .select("request_id", as_pattern("q").alias("pattern"))
     )
-    matches = match_patterns(fragments, table.select(name).distinct(), name)
+    matches = match_patterns(fragments, table.select(name).distinct(), name, first=limit)
     first = top_per_group(matches, ["pattern"], [name], limit)
     return enrich(fragments, first, "pattern").select("request_id", "position", name)
