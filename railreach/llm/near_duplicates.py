@@ -8,7 +8,8 @@ connected components. They are found without listing the pairs of a bucket:
    however large, at the cost of one comparison each.
 2. In a bucket that still holds several classes, the strays outside its largest class are screened
    against all its nodes, in tiles of bounded size, by a bitmap bound that never rejects a link.
-   Each stray's most promising partners are verified.
+   Each stray's most promising partners are verified. A bucket with many strays, as a common
+   passage makes them, first sheds the nodes that have too many shingles to themselves for any link.
 3. Step 2 is repeated, with more partners each time, until none was held back. Any two nodes of a
    bucket are then in one class or proven dissimilar.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from railreach.llm.arrays import bounds_of, from_binary, owners_of, ranges, records, runs, to_binary
 from railreach.llm.bag_minhash import Bags, Bitmaps, band_keys
-from railreach.llm.texts import per_text, text_or_empty, unused_name
+from railreach.llm.texts import chunks, per_text, text_or_empty, unused_name
 from railreach.operators.graph import connected_components
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import top_per_group
@@ -38,6 +39,8 @@ _SKETCH = "struct<size: long, bands: array<long>, bitmap: binary>"
 _ROWS_PER_NODE = 500
 _PAIRS_AT_ONCE = 2**19
 _FIRST_QUOTA, _QUOTA_GROWTH = 4, 16
+# Far more than rounding can add to a sum of shares.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,14 @@ class Similarity:
             bitmap=to_binary(bitmaps.words, bitmaps.bounds).cast(pa.binary()),
         )
 
+    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For rows of `node` and `text`, each distinct `shingle` with its `share` of the bag."""
+        for nodes in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            bags = Bags.of(nodes["text"], self.shingle_words)
+            shares = bags.counts / bags.sizes[bags.texts]
+            columns = [nodes["node"].take(bags.texts), bags.shingles.view(np.int64), shares]
+            yield pa.record_batch(columns, ["node", "shingle", "share"])
+
     def holds(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         """True where a text is a near duplicate of the other text in its row."""
         left, right = (Bags.of(side, self.shingle_words) for side in (texts, others))
@@ -206,17 +217,10 @@ class _Linker:
         """Each stray `node` with its likeliest `partner`s in other classes, `quota` at most."""
         classed = _with_class(self._sharing.frame, roots)
         members = classed.select("node", "class", F.explode("bands").alias("band"))
-        mixed = (
-            members.groupBy("band", "class")
-            .count()
-            .groupBy("band")
-            .agg(
-                F.max_by("class", "count").alias("main"),
-                F.ceil((F.sum("count") - F.max("count")) / self._tile_nodes).alias("across"),
-                F.ceil(F.sum("count") / self._tile_nodes).alias("down"),
-            )
-            .where("across > 0")
-        )
+        mixed = self._mixed_buckets(members)
+        if mixed.figures["crowded"]:
+            members = self._without_loners(members, mixed.part(mixed.frame.where("across > 1")))
+            mixed = self._mixed_buckets(members)
         # In a bucket's grid, a stray asks along one column and every node answers along one row.
         is_stray, across, down = F.col("class") != F.col("main"), F.col("across"), F.col("down")
         answering = F.sequence(_lot(down) * across, (_lot(down) + 1) * across - 1)
@@ -244,6 +248,42 @@ class _Linker:
         ranked = screened.select("node", "partner", rank.alias("position"))
         return ranked.where(F.col("position") <= quota).distinct()
 
+    def _mixed_buckets(self, members: DataFrame) -> Measured:
+        """Each `band` with strays: its `main` class, and its tiles `across` and `down`."""
+        buckets = (
+            members.groupBy("band", "class")
+            .count()
+            .groupBy("band")
+            .agg(
+                F.max_by("class", "count").alias("main"),
+                F.ceil((F.sum("count") - F.max("count")) / self._tile_nodes).alias("across"),
+                F.ceil(F.sum("count") / self._tile_nodes).alias("down"),
+            )
+        )
+        return measure(buckets.where("across > 0"), crowded="count_if(across > 1)")
+
+    def _without_loners(self, members: DataFrame, crowded: Measured) -> DataFrame:
+        """The members, but for those of crowded buckets that cannot be linked to any node there.
+
+        A similarity is at most the share of a bag that some other bag holds too. Counting shingles
+        shows that share without comparing any pair.
+        """
+        bands = crowded.part(crowded.frame.selectExpr("band", "true AS is_crowded"))
+        marked = enrich(members, bands, "band", "left")
+        unshared = (
+            self._texts.join(marked.where("is_crowded"), "node", "left_semi")
+            .mapInArrow(self._similarity.shingles, "node long, shingle long, share double")
+            .groupBy("shingle")
+            .agg(F.expr("count(*) bags"), F.expr("min(node) node"), F.expr("min(share) share"))
+            .where("bags = 1")
+        )
+        loners = (
+            unshared.groupBy("node")
+            .agg(F.sum("share").alias("share"), F.lit(True).alias("is_crowded"))
+            .where(F.col("share") > 1 - self._similarity.threshold + _SLACK)
+        )
+        return written(marked.join(loners, ["node", "is_crowded"], "left_anti").drop("is_crowded"))
+
 
 def _lot(lots: Column) -> Column:
     return F.pmod(F.xxhash64("node"), lots)

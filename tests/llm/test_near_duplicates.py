@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from railreach.llm.bag_minhash import Bags
-from railreach.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from railreach.llm.near_duplicates import _Linker, drop_near_duplicates, duplicate_classes
 from railreach.operators.sizing import ROWS_PER_TASK
 from tests import brute_force
 from tests.llm.support import documents, prose, with_odd_rows, words_of
@@ -94,6 +94,23 @@ def test_classes_equal_those_of_all_pairs(spark):
         assert rows(duplicate_classes(documents(spark, docs))) == expected_classes(docs)
 
 
+def test_texts_that_only_share_a_passage_are_not_screened_in_pairs(spark, monkeypatch):
+    pick, crowded, mixed_buckets = random.Random(5), [], _Linker._mixed_buckets
+
+    def noting_crowds(linker, members):
+        buckets = mixed_buckets(linker, members)
+        crowded.append(buckets.figures["crowded"])
+        return buckets
+
+    passage = prose(pick, 75)
+    docs = [(key, f"{passage} {prose(pick, 25)}") for key in range(200)]
+    monkeypatch.setattr(_Linker, "_mixed_buckets", noting_crowds)
+    with session_settings(spark, {ROWS_PER_TASK: "4000"}):
+        found = rows(duplicate_classes(documents(spark, docs)))
+    assert found == [(key, key, 1) for key in range(200)]
+    assert crowded[0] > 0 == crowded[1]
+
+
 def test_one_row_of_each_class_stays(spark, either_size):
     pick = random.Random(4)
     long_text = prose(pick, 160_000)
