@@ -183,7 +183,7 @@ def _word_costs(counts: DataFrame, census: _Census) -> DataFrame:
 
 
 def _gram_costs(counts: DataFrame, census: _Census, depth: int) -> DataFrame:
-    """Each gram's code length. Only the crown, of 65,536 slots at most, passes the driver."""
+    """Each gram's code length. Only the crown, of 65,536 slots at most, is collected."""
     spark = counts.sparkSession
     needed = census.grams * _ROWS_PER_GRAM // setting(spark, ROWS_PER_TASK)
     shard_count = max(needed, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
