@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import bounds_of, from_binary, runs, to_binary
@@ -23,6 +23,7 @@ from railreach.llm.texts import chunks
 from railreach.llm.tokens import Encoder
 from railreach.operators.scratch import written
 
+_STRETCH = ["queue", "stretch"]
 _STRETCHES_PER_TASK = 8
 _ID = np.dtype("<u4")
 
@@ -107,20 +108,17 @@ def _lined_up(encoded: DataFrame, sources: list[str], sizes: list[int]) -> DataF
     queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)).cast("int"))
     queued = queued.withColumn("stretch", stretch)
 
-    def tokens_before(group: list[str], order: list[str]) -> Column:
-        so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
-
     # The count of stretches is set by the tasks and the queues, whatever the size of the corpus.
-    stretches = (
-        queued.groupBy("queue", "stretch")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .select("queue", "stretch", tokens_before(["queue"], ["stretch"]).alias("origin"))
-    )
-    position = F.col("origin") + tokens_before(["queue", "stretch"], ["lot", "doc_id", "source"])
-    return queued.join(F.broadcast(stretches), ["queue", "stretch"]).select(
-        "doc_id", "source", "doc_tokens", "queue", position.alias("position"), "ids"
-    )
+    stretches = queued.groupBy(_STRETCH).agg(F.sum("doc_tokens").alias("tokens")).toPandas()
+    stretches = stretches.sort_values(_STRETCH, ignore_index=True)
+    stretches["origin"] = stretches.groupby("queue")["tokens"].cumsum() - stretches["tokens"]
+    origins = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(stretches)))
+
+    in_order = Window.partitionBy(_STRETCH).orderBy("lot", "doc_id", "source")
+    so_far = F.sum("doc_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    position = (F.col("origin") + so_far - F.col("doc_tokens")).alias("position")
+    placed = queued.join(origins, _STRETCH)
+    return placed.select("doc_id", "source", "doc_tokens", "queue", position, "ids")
 
 
 def _cut(
