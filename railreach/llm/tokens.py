@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from functools import partial
 from pathlib import Path
@@ -55,6 +56,8 @@ def _encode(
 ) -> pa.Array:
     kept = state.value
     if "tokenizer" not in kept:
+        # Spark gives a task one core, so threads of the tokenizer's own would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         kept.update(tokenizer=Tokenizer.from_str(kept["definition"]), words={})
     if by_word:
         ids = _encode_by_word(kept["tokenizer"], dtype, kept["words"], texts)
