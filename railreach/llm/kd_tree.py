@@ -1,4 +1,7 @@
-"""A kd-tree that hands out its points nearest first (Hjaltason and Samet 1999)."""
+"""A kd-tree in two tiers: cells that route points to tasks, and a tree within each task.
+
+The latter hands out its points nearest first (Hjaltason and Samet 1999).
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,46 @@ import numpy as np
 from railreach.llm.arrays import ranges
 
 
+class Cells:
+    """All space, halved `depth` times at the medians of a sample. A small sample lowers the depth.
+
+    Node i has the children 2i and 2i + 1, and a cell is known by the number of its node.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self.depth = min(depth, max(len(sample), 1).bit_length() - 1)
+        self.count = 1 << self.depth
+        self.axes, self.cuts = np.zeros(self.count, np.int64), np.zeros(self.count)
+        members = {1: sample}
+        for node in range(1, self.count):
+            points = members.pop(node)
+            axis, half = np.argmax(points.var(axis=0)), len(points) // 2
+            points = points[np.argpartition(points[:, axis], half)]
+            self.axes[node], self.cuts[node] = axis, points[half, axis]
+            members[2 * node], members[2 * node + 1] = points[:half], points[half:]
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The cell in which each point lies."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
+        return nodes
+
+    def around(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a cell other than its home within its squared distance `reach`."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        gaps = np.zeros_like(points)
+        for _ in range(self.depth):
+            beyond = points[rows, self.axes[nodes]] - self.cuts[nodes]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(rows)), self.axes[nodes]] = beyond
+            crosses, near = _squared_lengths(far_gaps) <= reach[rows], 2 * nodes + (beyond >= 0)
+            rows = np.concatenate([rows, rows[crosses]])
+            nodes = np.concatenate([near, near[crosses] ^ 1])
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
+        return rows[len(points) :], nodes[len(points) :]
+
+
 class KdTree:
     """Points halved along their widest axis until each cell holds at most `leaf_size` of them.
 

@@ -6,27 +6,36 @@ freedom. A kd-tree hands out the points in the order of their projected distance
 verified on its original vector. The search stops once a point nearer than the k-th best so far
 would, with the wanted confidence, already have come up.
 
-Every vector is indexed, in hashed shards of bounded size. Queries visit each shard in blocks of
-bounded size, and the best of the shards' answers are kept. Copies of one vector spread evenly.
+The tree spans the cluster. Its top levels cut the projected space into cells of about one task's
+size, and tasks build the levels below. A query searches its own cell first. The same stopping test
+then rules out whole cells, so the query travels only to those that are still within reach, and
+takes its k-th best score along. A cell that turns out too large is dealt into hashed shards, and
+its visitors into blocks, so no task holds more than a bounded count of numbers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from railreach.llm.kd_tree import KdTree
+from railreach.llm.kd_tree import Cells, KdTree
+from railreach.operators.joins import enrich
 from railreach.operators.ranking import top_per_group
-from railreach.operators.sizing import ROWS_PER_TASK, setting
+from railreach.operators.scratch import checkpointed, written
+from railreach.operators.sizing import ROWS_PER_TASK, Measured, measure, setting
 
 _NEIGHBOURS = "query_id long, query long, vec_id long, score double"
 # Far more than rounding can add to the squared distance between two equal directions.
 _SLACK = 1e-12
+_SAMPLED_PER_CELL = 256
+_VISITS_AT_ONCE = 2**15
 
 
 def nearest_neighbours(
@@ -36,31 +45,37 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.95,
     seed: int = 1,
+    sample_rows: int = 2**19,
 ) -> DataFrame:
     """Each query's `k` nearest vectors by cosine: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have an integer `vec_id` and an `embedding`. `score` is the exact cosine in double
     precision, and ties go to the smaller id. Each true neighbour is found with a probability of at
     least `confidence`. A query meets no vector with its own id and none of another length, and has
-    fewer rows if there are fewer candidates.
+    fewer rows if there are fewer candidates. The borders of the cells are fitted to at most
+    `sample_rows` projections; all vectors are then searched, wherever those borders lie.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part. Repeated vectors are separate candidates; a repeated query is answered once.
     """
-    if k < 1 or projections < 1 or not 0 < confidence < 1:
-        raise ValueError("k and projections are positive, and the confidence is between 0 and 1.")
+    if min(k, projections, sample_rows) < 1 or not 0 < confidence < 1:
+        raise ValueError("All counts are positive, and the confidence is between 0 and 1.")
     search = _Search(k, projections, chi_square_quantile(confidence, projections), seed)
-    vectors, queries = _usable(vectors), _usable(queries).distinct()
-    shards, blocks = _parts(vectors), _parts(queries)
-    # Small inputs are cut further by their queries, so that every core has work.
-    blocks = max(blocks, vectors.sparkSession.sparkContext.defaultParallelism // shards)
-    found = (
-        _dealt(queries, shard=_each_of(shards), block=_one_of(blocks))
-        .cogroup(_dealt(vectors, shard=_one_of(shards), block=_each_of(blocks)))
-        .applyInArrow(lambda block, shard: search.run(block, shard), _NEIGHBOURS)
-    )
-    best = top_per_group(found, ["query_id", "query"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    index = _Index(_contenders(_usable(vectors), k), search, sample_rows)
+    asking = written(index.placed(_usable(queries).distinct()))
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id", "query"], [F.desc("score"), "vec_id"], k, "rank")
+
+    found = best(index.visit(asking.withColumn("floor", F.lit(-math.inf))))
+    if index.cells.count > 1:
+        found = checkpointed(found)
+        floors = found.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "query AS digest", "score AS floor"
+        )
+        bounded = written(asking.join(floors, ["vec_id", "digest"], "left"))
+        found = best(found.drop("rank").union(index.visit(index.onward(bounded))))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -90,44 +105,127 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame) -> int:
-    """Into how many parts the rows are cut, so that a task holds a bounded count of numbers."""
-    numbers = rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    return math.ceil(numbers / setting(rows.sparkSession, ROWS_PER_TASK))
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The vectors, with each large group of exact copies represented by those that win its ties.
 
-
-def _one_of(parts: int) -> Column:
-    return F.pmod("digest", F.lit(parts)).cast("int")
+    Copies score alike, so only their k + 1 least ids can be in an answer: one may be the query's.
+    """
+    keyed = vectors.withColumn("content", F.xxhash64("embedding"))
+    crowded = measure(keyed.groupBy("content").count().where(F.col("count") > k + 1))
+    if not crowded.rows:
+        return vectors
+    copies = enrich(keyed, crowded, "content", "left_semi").groupBy(vectors.columns).count()
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    winners = top_per_group(copies, ["embedding"], ["vec_id"], k + 1).withColumn("copy", repeats)
+    others = enrich(keyed, crowded, "content", "left_anti")
+    return others.select(vectors.columns).union(winners.select(vectors.columns))
+
+
+class _Index:
+    """Vectors stored with their cells."""
+
+    def __init__(self, vectors: DataFrame, search: _Search, sample_rows: int) -> None:
+        self._search, self._budget = search, setting(vectors.sparkSession, ROWS_PER_TASK)
+        self._cores = vectors.sparkSession.sparkContext.defaultParallelism
+        self.cells = self._fit_cells(vectors, sample_rows)
+        self._vectors = written(self.placed(vectors))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the `size` and the `cell` of their vector, and a `digest` of the row."""
+        cells, search = self.cells, self._search
+
+        def homes(embeddings: pa.Array) -> pa.Array:
+            return pa.array(cells.homes(search.project(embeddings)))
+
+        cell = F.arrow_udf(homes, "long")("embedding")
+        return rows.withColumns({"size": F.size("embedding"), "cell": cell, "digest": _digest()})
+
+    def onward(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every other `cell` that its `floor`, if any, does not rule out."""
+        bounded = queries.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+        return bounded.mapInArrow(partial(_route, self.cells, self._search), bounded.schema)
+
+    def visit(self, visitors: DataFrame) -> DataFrame:
+        """For queries with a `cell`, the best candidates there that reach their `floor`."""
+        # Few cells are cut further by their visitors, so that every core has work.
+        blocks = F.greatest(self._tasks(), F.lit(self._cores // self.cells.count))
+        shards = self._vectors.groupBy("cell").agg(self._tasks().alias("shards"))
+        grid = measure(visitors.groupBy("cell").agg(blocks.alias("blocks")).join(shards, "cell"))
+        search = self._search
+        return (
+            _dealt(visitors, grid, shard=_each_of("shards"), block=_one_of("blocks"))
+            .cogroup(_dealt(self._vectors, grid, shard=_one_of("shards"), block=_each_of("blocks")))
+            .applyInArrow(lambda block, shard: search.run(block, shard), _NEIGHBOURS)
+        )
+
+    def _tasks(self) -> Column:
+        return F.ceil(F.sum("size") / self._budget)
+
+    def _fit_cells(self, vectors: DataFrame, sample_rows: int) -> Cells:
+        rows, numbers = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+        depth = ((numbers or 0) // self._budget).bit_length()
+        if depth == 0:
+            return Cells(np.empty((0, self._search.projections)), depth)
+        stride = math.ceil(rows / min(sample_rows, _SAMPLED_PER_CELL << depth))
+        sample = (
+            vectors.where(F.pmod(_digest(), F.lit(stride)) == 0)
+            .mapInArrow(partial(_project, self._search), "point array<double>")
+            .limit(sample_rows)
+            .toArrow()
+        )
+        values = sample["point"].combine_chunks().flatten().to_numpy()
+        return Cells(values.reshape(-1, self._search.projections), depth)
+
+
+def _digest() -> Column:
+    return F.xxhash64("vec_id", "embedding")
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod("digest", parts)
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _dealt(rows: DataFrame, grid: Measured, shard: Column, block: Column) -> GroupedData:
+    """The rows grouped by the meetings of a shard with a block in which they take part."""
+    dealt = enrich(rows, grid, "cell").withColumn("shard", shard).withColumn("block", block)
+    # Renaming gives each side columns of its own, as a cogroup requires.
+    own = dealt.toDF(*dealt.columns).drop("shards", "blocks")
+    return own.groupBy("cell", "size", "shard", "block")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _project(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = search.project(batch["embedding"])
+        yield pa.record_batch({"point": pa.array(list(points), pa.list_(pa.float64()))})
 
 
-def _dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-    """The rows grouped by the meetings of a shard with a block in which they take part."""
-    return (
-        rows.withColumns({"digest": F.xxhash64("vec_id", "embedding"), "size": F.size("embedding")})
-        .withColumn("shard", shard)
-        .withColumn("block", block)
-        .groupBy("size", "shard", "block")
-    )
+def _route(
+    cells: Cells, search: _Search, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    step = max(1, _VISITS_AT_ONCE // cells.count)
+    for batch in batches:
+        points, reach = search.project(batch["embedding"]), search.reach(batch["floor"].to_numpy())
+        for start in range(0, len(batch), step):
+            rows, others = cells.around(points[start : start + step], reach[start : start + step])
+            for first in range(0, len(rows), _VISITS_AT_ONCE):
+                some = slice(first, first + _VISITS_AT_ONCE)
+                visits, column = batch.take(start + rows[some]), batch.schema.names.index("cell")
+                yield visits.set_column(column, "cell", pa.array(others[some]))
 
 
 class _Vectors:
-    """Equally long vectors in double precision, with their ids and their lengths."""
+    """Equally long vectors in double precision, with their lengths."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        self.ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        values = values.reshape(len(rows), -1)
+    def __init__(self, embeddings: pa.ListArray) -> None:
+        values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
         # Scaling by a power of two keeps squares in range and changes no cosine.
         self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         self.norms = np.sqrt(np.einsum("ij,ij->i", self.values, self.values))
 
-    def projected(self, directions: np.ndarray) -> np.ndarray:
-        return self.values @ directions / self.norms[:, None]
-
 
 @dataclass(frozen=True)
 class _Search:
@@ -136,16 +234,26 @@ class _Search:
     quantile: float
     seed: int
 
+    def project(self, embeddings: pa.ListArray) -> np.ndarray:
+        """Each vector's direction as a point in the projected space."""
+        sizes = embeddings.value_lengths().to_numpy()
+        points = np.empty((len(sizes), self.projections))
+        for size in np.unique(sizes):
+            vectors = _Vectors(embeddings.filter(sizes == size))
+            axes = np.random.default_rng(self.seed).standard_normal((size, self.projections))
+            points[sizes == size] = vectors.values @ axes / vectors.norms[:, None]
+        return points
+
+    def reach(self, cosine: np.ndarray | float) -> np.ndarray | float:
+        """The squared projected distance beyond which a vector is unlikely to have this cosine."""
+        # Between unit vectors, the squared distance is 2 - 2 cos.
+        return self.quantile * (2 - 2 * cosine + _SLACK)
+
     def run(self, block: pa.Table, shard: pa.Table) -> pa.Table:
         """The best candidates in one shard for each query of one block."""
         asking, ids, scores = [], [], []
         if len(block) and len(shard):
-            queries, points = _Vectors(block), _Vectors(shard)
-            shape = points.values.shape[1], self.projections
-            directions = np.random.default_rng(self.seed).standard_normal(shape)
-            tree = KdTree(points.projected(directions))
-            for query, target in enumerate(queries.projected(directions)):
-                best_ids, best_scores = self._answer(queries, query, points, tree, target)
+            for query, (best_ids, best_scores) in enumerate(self._answers(block, shard)):
                 asking += [query] * len(best_ids)
                 ids += best_ids.tolist()
                 scores += best_scores.tolist()
@@ -153,20 +261,22 @@ class _Search:
         found = [pa.array(ids, pa.int64()), pa.array(scores, pa.float64())]
         return pa.table([*asked.columns, *found], ["query_id", "query", "vec_id", "score"])
 
-    def _answer(
-        self, queries: _Vectors, query: int, points: _Vectors, tree: KdTree, target: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        ids, scores, worst = np.empty(0, np.int64), np.empty(0), -np.inf
-        for batch, reached in tree.nearest_first(target):
-            cosines = np.einsum("ij,j->i", points.values[batch], queries.values[query])
-            cosines /= points.norms[batch] * queries.norms[query]
-            competes = (cosines >= worst) & (points.ids[batch] != queries.ids[query])
-            ids = np.concatenate([ids, points.ids[batch[competes]]])
-            scores = np.concatenate([scores, cosines[competes]])
-            best = np.lexsort((ids, -scores))[: self.k]
-            ids, scores = ids[best], scores[best]
-            worst = scores[-1] if len(scores) == self.k else worst
-            # Between unit vectors, the squared distance is 2 - 2 cos.
-            if reached > self.quantile * (2 - 2 * worst + _SLACK):
-                break
-        return ids, scores
+    def _answers(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        asked, stored = (rows["embedding"].combine_chunks() for rows in (block, shard))
+        asked_ids, stored_ids = (rows["vec_id"].to_numpy() for rows in (block, shard))
+        queries, points, tree = _Vectors(asked), _Vectors(stored), KdTree(self.project(stored))
+        floors = block["floor"].to_numpy()
+        for query, target in enumerate(self.project(asked)):
+            ids, scores, worst = np.empty(0, np.int64), np.empty(0), floors[query]
+            for batch, reached in tree.nearest_first(target):
+                cosines = np.einsum("ij,j->i", points.values[batch], queries.values[query])
+                cosines /= points.norms[batch] * queries.norms[query]
+                competes = (cosines >= worst) & (stored_ids[batch] != asked_ids[query])
+                ids = np.concatenate([ids, stored_ids[batch[competes]]])
+                scores = np.concatenate([scores, cosines[competes]])
+                best = np.lexsort((ids, -scores))[: self.k]
+                ids, scores = ids[best], scores[best]
+                worst = scores[-1] if len(scores) == self.k else worst
+                if reached > self.reach(worst):
+                    break
+            yield ids, scores

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from railreach.llm.kd_tree import KdTree
+from railreach.llm.kd_tree import Cells, KdTree
 from railreach.llm.neighbours import chi_square_quantile, nearest_neighbours
 from railreach.operators.sizing import ROWS_PER_TASK
 from tests.llm.support import table, with_clashes
@@ -28,6 +28,18 @@ def test_the_tree_hands_out_all_points_nearest_first(count):
     assert not left.any()
 
 
+@pytest.mark.parametrize("sampled", [0, 1, 5, 400])
+def test_cells_rule_out_no_point_within_reach(sampled):
+    random = np.random.default_rng(sampled)
+    points, reach = random.integers(0, 9, (400, 4)).astype(float), random.integers(0, 9, 400)
+    cells = Cells(points[:sampled], depth=6)
+    homes, visits = cells.homes(points), [*zip(*cells.around(points, reach))]
+    visits += enumerate(homes)
+    near = np.nonzero(((points[:, None] - points) ** 2).sum(axis=2) <= reach[:, None])
+    assert {*zip(near[0], homes[near[1]])} <= {*visits}
+    assert len({*visits}) == len(visits) <= 16 * len(points)
+
+
 def test_chi_square_quantiles_equal_the_tables():
     found = [chi_square_quantile(*case) for case in [(0.95, 1), (0.95, 12), (0.99, 7)]]
     assert found == pytest.approx([3.841, 21.026, 18.475], abs=1e-3)
@@ -47,7 +59,17 @@ def test_recall_over_several_shards(spark, spread):
     assert np.mean([near in np.argsort(-cosines[query])[:5] for query, _, near, _ in found]) >= 0.95
 
 
-def test_ties_and_odd_vectors(spark):
+def test_a_crowded_cell_and_a_query_that_is_a_third_of_all_rows(spark):
+    points = np.random.default_rng(2).normal(size=(400, 4))
+    numbered = [*enumerate(points.tolist()), *[(0, points[0].tolist())] * 200]
+    everything = vectors(spark, numbered + [(key, points[0].tolist()) for key in range(900, 920)])
+    with session_settings(spark, {ROWS_PER_TASK: "100"}):
+        asking = everything.where("vec_id IN (0, 919)")
+        found = rows(nearest_neighbours(everything, asking, k=3, sample_rows=4))
+    assert [(row[0], row[2]) for row in found] == [(0, 900), (0, 901), (0, 902), *[(919, 0)] * 3]
+
+
+def test_ties_and_odd_vectors(spark, either_size):
     copies = [(key, [2.0, 0.0]) for key in range(300, 100, -1)]
     odd = [[0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], None, []]
     lonely = [(20, [1e200, 0.0, 0.0]), (21, [1e-200, 1e-200, 0.0]), (22, [1.0] * 5000)]
