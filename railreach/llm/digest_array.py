@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from railreach.llm.arrays import from_binary, owners_of, ranges, to_binary
 from railreach.operators.scratch import new_folder
-from railreach.operators.sizing import measure
+from railreach.operators.sizing import Measured
 from railreach.sources import folders
 
 ABSENT = -1
@@ -77,19 +77,17 @@ class Shard:
         return values
 
 
-def publish(entries: DataFrame, max_bytes: int) -> DigestArray:
+def publish(entries: Measured) -> DigestArray:
     """Build the array from distinct `key` strings with integer `value`s, and hand it to executors.
 
-    Every executor keeps a copy on its disk, so a set of more than `max_bytes` is refused.
+    Every executor keeps a copy on its disk, so the caller checks the measured size first.
     """
-    spark = entries.sparkSession
-    entries = measure(entries.select("key", "value", F.xxhash64("key").alias("digest")))
-    if entries.size_bytes > max_bytes:
-        raise ValueError(f"The set takes {entries.size_bytes} bytes; the limit is {max_bytes}.")
+    spark = entries.frame.sparkSession
     folder = new_folder(spark, "digests")
     # The text writer stores a value's bytes as they are, on any file system and safely on a retry.
     (
-        entries.frame.withColumn("shard", F.pmod("digest", F.lit(entries.tasks)))
+        entries.frame.withColumn("digest", F.xxhash64("key"))
+        .withColumn("shard", F.pmod("digest", F.lit(entries.tasks)))
         .groupBy("shard")
         .applyInArrow(encode_shard, "content binary")
         .select(F.col("content").cast("string"))

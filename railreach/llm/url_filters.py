@@ -2,7 +2,8 @@
 
 Pages are never shuffled, so a host with a large share of them costs nothing extra. For each URL a
 task asks the array which of the host's parent domains have rules, and for only those, which
-prefixes of the path are listed.
+prefixes of the path are listed. A list too large for an executor's disk is asked the same two
+questions by joins, in which hot domains are split.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from railreach.functions import ColumnOrName
 from railreach.llm.arrays import records
 from railreach.llm.digest_array import ABSENT, DigestArray, publish
+from railreach.llm.texts import unused_name
+from railreach.operators.joins import enrich
 from railreach.operators.sizing import measure
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -34,7 +37,7 @@ class UrlFilter:
 
     A null path is empty and fits every path. A rule that is listed with both verdicts blocks. Rules
     without a host or a known verdict, or whose path does not start at `/`, are ignored. Every
-    executor stores the list on its disk, so a list of more than `max_bytes` is refused.
+    executor stores a list of up to `max_bytes` on its disk; a larger one is joined instead.
     """
 
     def __init__(self, rules: DataFrame, default: str = "allow", max_bytes: int = 2**33) -> None:
@@ -54,9 +57,10 @@ class UrlFilter:
         hosts = usable.frame.groupBy(F.concat(F.lit("/"), "host")).agg(F.max(F.length("path")))
         self._default = default
         self._label_counts = sorted(usable.figures["label_counts"])
-        self._matcher = _Matcher(
-            publish(listed.union(hosts), max_bytes), sorted(usable.figures["path_lengths"])
-        )
+        self._path_lengths = sorted(usable.figures["path_lengths"])
+        self._entries, self._matcher = measure(listed.union(hosts)), None
+        if self._entries.size_bytes <= max_bytes:
+            self._matcher = _Matcher(publish(self._entries), self._path_lengths)
 
     def judge(self, pages: DataFrame, key: str = "page_id") -> DataFrame:
         """Each row's `key`, the `host` and `path` of its `url`, its `rule` and its `verdict`.
@@ -66,26 +70,56 @@ class UrlFilter:
         the winner's host and path, or null. Repeated rows are repeated.
         """
         parts = pages.select(key, _host("url").alias("host"), _path("url").alias("path"))
-        ruled = parts.withColumn("winner", self._winner(F.col("host"), F.col("path")))
-        verdict = self._verdict(F.col("winner")).alias("verdict")
-        return ruled.select(key, "host", "path", "winner.rule", verdict)
+        winner = unused_name(parts, "winner")
+        ruled = self._with_winner(parts, winner, F.col("host"), F.col("path"))
+        verdict = self._verdict(F.col(winner)).alias("verdict")
+        return ruled.select(key, "host", "path", f"{winner}.rule", verdict)
 
     def keep_allowed(self, pages: DataFrame) -> DataFrame:
         """The rows whose `url` is allowed, with all their columns."""
-        return pages.where(self._verdict(self._winner(_host("url"), _path("url"))) == "allow")
+        winner = unused_name(pages, "winner")
+        ruled = self._with_winner(pages, winner, _host("url"), _path("url"))
+        return ruled.where(self._verdict(F.col(winner)) == "allow").drop(winner)
 
-    def _winner(self, host: Column, path: Column) -> Column:
-        counts = F.lit(self._label_counts).cast("array<int>")
-        domains = F.transform(
-            counts, lambda labels: F.call_function("substring_index", host, F.lit("."), -labels)
-        )
+    def _with_winner(self, rows: DataFrame, name: str, host: Column, path: Column) -> DataFrame:
+        """The rows with one more column: the winning `rule`, and whether it `blocks`."""
         matcher = self._matcher
+        if matcher is None:
+            url = unused_name(rows, "address")
+            addressed = rows.withColumn(url, F.struct(host.alias("host"), path.alias("path")))
+            winners = self._joined(addressed.select(F.col(url).alias("url")).distinct())
+            return enrich(addressed, winners.toDF(url, name), url, "left").drop(url)
 
         def match(domains: pa.Array, paths: pa.Array) -> pa.Array:
             return matcher.winners(domains, paths)
 
         lookup = F.arrow_udf(match, "struct<rule: string, blocks: boolean>").asNondeterministic()
-        return lookup(F.array_distinct(domains), path)
+        return rows.withColumn(name, lookup(self._domains(host), path))
+
+    def _joined(self, urls: DataFrame) -> DataFrame:
+        """Each `url` that some rule fits, with its winner."""
+        domains = urls.withColumn("domain", F.explode(self._domains(F.col("url.host"))))
+        domains = domains.withColumn("key", F.concat(F.lit("/"), "domain"))
+        lengths = F.filter(
+            F.lit(self._path_lengths).cast("array<int>"),
+            lambda length: length <= F.least("value", F.length("url.path")),
+        )
+        prefixes = (
+            enrich(domains, self._entries, "key")
+            .withColumn("length", F.explode(lengths))
+            .select("url", "domain", F.concat("domain", F.left("url.path", "length")).alias("key"))
+        )
+        rule = F.struct(F.col("key").alias("rule"), (F.col("value") == 1).alias("blocks"))
+        longest = F.max_by(rule, F.struct(F.length("key"), F.length("domain")))
+        return enrich(prefixes, self._entries, "key").groupBy("url").agg(longest)
+
+    def _domains(self, host: Column) -> Column:
+        """Those parent domains of a host that have as many labels as some rule's."""
+        counts = F.lit(self._label_counts).cast("array<int>")
+        domains = F.transform(
+            counts, lambda labels: F.call_function("substring_index", host, F.lit("."), -labels)
+        )
+        return F.array_distinct(domains)
 
     def _verdict(self, winner: Column) -> Column:
         blocks = F.coalesce(winner["blocks"], F.lit(self._default == "block"))

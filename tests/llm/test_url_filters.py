@@ -21,6 +21,11 @@ ODD_URLS = [
 ]
 
 
+@pytest.fixture(params=[2**30, -1], ids=["mapped", "joined"])
+def max_bytes(request) -> int:
+    return request.param
+
+
 def rule_table(spark, rules):
     return table(spark, rules, host=pa.string(), path=pa.string(), verdict=pa.string())
 
@@ -40,7 +45,7 @@ def judged(url: str | None, rules) -> tuple:
     return host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
 
-def test_verdicts_equal_brute_force(spark, either_size):
+def test_verdicts_equal_brute_force(spark, either_size, max_bytes):
     pick = random.Random(1)
 
     def address() -> tuple[str, str]:
@@ -50,15 +55,16 @@ def test_verdicts_equal_brute_force(spark, either_size):
     rules = [*URL_RULES, *((*address(), pick.choice(["allow", "block"])) for _ in range(120))]
     urls = ODD_URLS + ["https://" + "".join(address()) for _ in range(400)]
     pages = [*enumerate(urls), (None, urls[-1]), (0, None)]
-    found = UrlFilter(rule_table(spark, rules)).judge(page_table(spark, pages))
+    found = UrlFilter(rule_table(spark, rules), max_bytes=max_bytes).judge(page_table(spark, pages))
     assert rows(found) == in_order((key, *judged(url, rules)) for key, url in pages)
 
 
-def test_odd_rules_and_the_filter(spark):
+def test_odd_rules_and_the_filter(spark, max_bytes):
     rules = [("A.test", None, "allow"), ("a.test", "/x", "allow"), ("a.test", "/x", "block")]
     rules += [(None, "/", "allow"), ("b.test", "/", None), ("b.te", "st/", "allow")]
     pages = list(enumerate(["x://a.test", "x://a.test/xy", "x://b.test/", None]))
-    kept = UrlFilter(rule_table(spark, rules), "block").keep_allowed(page_table(spark, pages))
+    strict = UrlFilter(rule_table(spark, rules), "block", max_bytes)
+    kept = strict.keep_allowed(page_table(spark, pages))
     assert rows(kept) == rows(page_table(spark, pages[:1]))
 
 
@@ -70,10 +76,14 @@ def test_strings_with_one_digest_are_told_apart():
     assert found.tolist() == [2, 1, ABSENT, 3, ABSENT]
 
 
-def test_empty_tables_and_the_size_limit(spark):
-    no_rules = UrlFilter(rule_table(spark, []))
+def test_empty_tables(spark, max_bytes):
+    no_rules = UrlFilter(rule_table(spark, []), max_bytes=max_bytes)
     judged_by_default = no_rules.judge(page_table(spark, [(1, "x://a/")]))
     assert rows(judged_by_default) == [(1, "a", "/", None, "allow")]
     assert rows(no_rules.judge(page_table(spark, []))) == []
-    with pytest.raises(ValueError, match="limit"):
-        UrlFilter(rule_table(spark, URL_RULES), max_bytes=10)
+
+
+def test_a_list_beyond_the_size_limit_is_not_copied_to_executors(spark):
+    before = spark.sparkContext.listFiles
+    UrlFilter(rule_table(spark, URL_RULES), max_bytes=10)
+    assert spark.sparkContext.listFiles == before
