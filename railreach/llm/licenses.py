@@ -3,6 +3,7 @@
 A first pass counts the templates' words in the whole corpus, which puts them in the order that the
 join's filters need. A second pass joins every block to the templates where the block lies, so no
 text is shuffled. Words that no template has cannot add to an overlap and are left out of the sets.
+Templates too many to send to every task at once are taken in parts, with these two passes for each.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A block
 ends at a line that ends a sentence or holds no word, so a notice wrapped over lines stays whole.
@@ -15,15 +16,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import grouped, owners_of, records
 from railreach.llm.containment import TemplateIndex
 from railreach.llm.license_notices import NAMES, NOTICES
 from railreach.llm.texts import Words, chunks, per_text, terminated, text_or_empty
+from railreach.operators.scratch import written
 from railreach.operators.sizing import BROADCAST_BYTES, setting
 
+Templates = Sequence[tuple[str, str]]
+
+# The index of some templates takes up to this many bytes for each byte of their text.
+_GROWTH = 8
 _FOUND = (
     "struct<n_words: long, mentions: array<struct<word: long, label: string>>, notices: "
     "array<struct<start_word: long, end_word: long, label: string, containment: double>>>"
@@ -32,7 +38,7 @@ _FOUND = (
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = NOTICES,
+    templates: Templates = NOTICES,
     threshold: float = 0.9,
     names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
@@ -47,19 +53,42 @@ def scan_licenses(
     `templates` are pairs of a label and a text; one without words matches nothing. A null or empty
     document has no words and empty lists.
     """
-    if sum(len(text) for _, text in templates) > setting(docs.sparkSession, BROADCAST_BYTES):
-        raise ValueError(f"The templates exceed {BROADCAST_BYTES}; scan for them in parts.")
-    words = Words.of(pa.array([text for _, text in templates], pa.string()))
-    labels = [label for label, _ in templates]
-    scanner = _Scanner(words, labels, _frequencies(docs, words.vocabulary), threshold, names)
+    first, *others = _parts(templates, setting(docs.sparkSession, BROADCAST_BYTES) // _GROWTH)
+    rows = docs.select("doc_id", "text", _found(docs, first, threshold, names).alias("found"))
+    for part in others:
+        both = F.col("found").withField("notices", F.concat("found.notices", "more.notices"))
+        scanned = written(rows).withColumn("more", _found(docs, part, threshold, {}))
+        rows = scanned.withColumn("found", both).drop("more")
     return (
-        docs.select("doc_id", per_text(scanner.scan, _FOUND).alias("found"))
-        .select("doc_id", "found.*")
+        rows.select("doc_id", "found.*")
+        .withColumn("notices", F.sort_array("notices"))
         .withColumn("labels", F.array_sort(F.array_union("mentions.label", "notices.label")))
         .withColumn("score", F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
     )
 
 
+def _parts(templates: Templates, limit: int) -> Iterator[Templates]:
+    """One or more runs of templates of at most `limit` bytes. A longer template comes alone."""
+    part, room = [], limit
+    for label, text in templates:
+        size = len(text.encode())
+        if part and size > room:
+            yield part
+            part, room = [], limit
+        part.append((label, text))
+        room -= size
+    yield part
+
+
+def _found(
+    docs: DataFrame, templates: Templates, threshold: float, names: Mapping[str, str]
+) -> Column:
+    words = Words.of(pa.array([text for _, text in templates], pa.string()))
+    labels = [label for label, _ in templates]
+    scanner = _Scanner(words, labels, _frequencies(docs, words.vocabulary), threshold, names)
+    return per_text(scanner.scan, _FOUND)
+
+
 def _frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """How often each word of a vocabulary occurs in the corpus."""
     totals = (

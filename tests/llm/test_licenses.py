@@ -7,8 +7,9 @@ import pytest
 
 from railreach.llm.containment import TemplateIndex
 from railreach.llm.licenses import scan_licenses
+from railreach.operators.sizing import BROADCAST_BYTES
 from tests.llm.support import documents, with_odd_rows, words_of
-from tests.support import in_order, records, rows
+from tests.support import in_order, records, rows, session_settings
 
 WRAPPED = """Intro.
  * Permission is hereby granted, free of charge, to ANYONE obtaining a copy\r
@@ -59,6 +60,13 @@ def test_names_and_notices(spark):
         assert (by_id[clean]["labels"], by_id[clean]["score"]) == ([], 0.0)
 
 
+def test_templates_taken_in_parts_find_the_same(spark):
+    docs = documents(spark, DOCS)
+    with session_settings(spark, {BROADCAST_BYTES: "5000"}):
+        in_parts = rows(scan_licenses(docs))
+    assert in_parts == rows(scan_licenses(docs))
+
+
 def test_empty_tables_and_templates(spark):
     assert rows(scan_licenses(documents(spark, []))) == []
     found = scan_licenses(documents(spark, [(1, "text")]), [("blank", "...")], names={})
