@@ -26,22 +26,41 @@ def enrich(
     return _salted_join(frame, side.frame, keys, how)
 
 
+def pair_up(skewed: Measured, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join of measured rows that may share a hot key with a table that has none.
+
+    Few such rows are broadcast, so `other` is neither stored nor moved. Among many, hot keys are
+    split as in `enrich`. The order of the columns differs between the two.
+    """
+    if skewed.is_small:
+        return other.join(skewed.lookup, on if isinstance(on, str) else list(on))
+    return enrich(skewed.frame, other, on)
+
+
 def _salted_join(frame: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
     # Salts follow row order, so that copies of one row spread too. The checkpoint fixes that
     # order: a task that runs again gives every row the same salt.
     frame = checkpointed(frame)
-    hot = measure(_hot_keys(frame, side, keys))
+    salt, salts = (_free_name(name, frame, side) for name in ("_salt", "_salts"))
+    hot = measure(_hot_keys(frame, side, keys).toDF(*keys, salts))
     if hot.rows == 0:
         return frame.join(side, keys, how)
 
-    salts = F.coalesce("_salts", F.lit(1))
+    count = F.coalesce(salts, F.lit(1))
     salted = frame.join(hot.lookup, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+        salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
     )
     copies = side.join(hot.lookup, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        salt, F.explode(F.sequence(F.lit(0), count - 1))
     )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
+
+
+def _free_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _hot_keys(frame: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
