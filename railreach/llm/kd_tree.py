@@ -11,6 +11,9 @@ import numpy as np
 
 from railreach.llm.arrays import ranges
 
+# A batch's original vectors should fit into a core's cache while they are verified.
+_LARGEST_BATCH = 1024
+
 
 class Cells:
     """All space, halved `depth` times at the medians of a sample. A small sample lowers the depth.
@@ -82,14 +85,16 @@ class KdTree:
         """
         nodes, gaps = np.array([1]), np.zeros(1)
         waiting, distances = np.empty(0, np.int64), np.empty(0)
-        width, batch = 2, 32
+        width, batch = 2, 64
         while len(nodes) or len(waiting):
-            horizon = gaps.min(initial=np.inf)
-            if np.count_nonzero(distances <= horizon) >= batch or not len(nodes):
-                size = min(batch, len(waiting))
-                ready, rest = np.split(np.argpartition(distances, size - 1), [size])
-                yield self.order[waiting[ready]], distances[ready[-1]]
-                waiting, distances, batch = waiting[rest], distances[rest], batch * 3 // 2
+            is_ready = distances <= gaps.min(initial=np.inf)
+            if np.count_nonzero(is_ready) >= batch or not len(nodes):
+                ready = np.flatnonzero(is_ready)
+                ready = ready[np.argsort(distances[ready])]
+                while len(ready):
+                    yield self.order[waiting[ready[:batch]]], distances[ready[:batch][-1]]
+                    ready, batch = ready[batch:], min(2 * batch, _LARGEST_BATCH)
+                waiting, distances = waiting[~is_ready], distances[~is_ready]
                 continue
 
             nearest, rest = np.split(np.argsort(gaps), [width])
@@ -102,7 +107,9 @@ class KdTree:
             starts, ends = self.spans[leaves].T
             fresh = ranges(starts, ends - starts)
             waiting = np.concatenate([waiting, fresh])
-            distances = np.concatenate([distances, _squared_lengths(self.points[fresh] - target)])
+            offsets = self.points.take(fresh, axis=0)
+            offsets -= target
+            distances = np.concatenate([distances, _squared_lengths(offsets)])
             width *= 2
 
 

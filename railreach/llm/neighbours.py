@@ -32,6 +32,7 @@ from railreach.operators.scratch import checkpointed, written
 from railreach.operators.sizing import ROWS_PER_TASK, Measured, measure, setting
 
 _NEIGHBOURS = "query_id long, query long, vec_id long, score double"
+_MEETING = ("cell", "size", "shard", "block")
 # Far more than rounding can add to the squared distance between two equal directions.
 _SLACK = 1e-12
 _SAMPLED_PER_CELL = 256
@@ -148,18 +149,28 @@ class _Index:
     def visit(self, visitors: DataFrame) -> DataFrame:
         """For queries with a `cell`, the best candidates there that reach their `floor`."""
         # Few cells are cut further by their visitors, so that every core has work.
-        blocks = F.greatest(self._tasks(), F.lit(self._cores // self.cells.count))
+        blocks = F.greatest(self._tasks(), F.lit(math.ceil(self._cores / self.cells.count)))
         shards = self._vectors.groupBy("cell").agg(self._tasks().alias("shards"))
-        grid = measure(visitors.groupBy("cell").agg(blocks.alias("blocks")).join(shards, "cell"))
-        search = self._search
-        return (
-            _dealt(visitors, grid, shard=_each_of("shards"), block=_one_of("blocks"))
-            .cogroup(_dealt(self._vectors, grid, shard=_one_of("shards"), block=_each_of("blocks")))
-            .applyInArrow(lambda block, shard: search.run(block, shard), _NEIGHBOURS)
+        grid = measure(
+            visitors.groupBy("cell").agg(blocks.alias("blocks")).join(shards, "cell"),
+            meetings="coalesce(sum(blocks * shards), 1)",
         )
+        asking = self._dealt(visitors, grid, shard=_each_of("shards"), block=_one_of("blocks"))
+        stored = self._dealt(self._vectors, grid, shard=_one_of("shards"), block=_each_of("blocks"))
+        meetings, search = asking.cogroup(stored), self._search
+        return meetings.applyInArrow(lambda block, shard: search.run(block, shard), _NEIGHBOURS)
+
+    def _dealt(self, rows: DataFrame, grid: Measured, shard: Column, block: Column) -> GroupedData:
+        """The rows grouped by the meetings of a shard with a block in which they take part."""
+        dealt = enrich(rows, grid, "cell").withColumn("shard", shard).withColumn("block", block)
+        # Renaming gives each side columns of its own, as a cogroup requires.
+        own = dealt.toDF(*dealt.columns).drop("shards", "blocks")
+        # Spark would size tasks by their bytes, but a meeting's work is the product of its sides.
+        most = max(self._cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return own.repartition(min(grid.figures["meetings"], most), *_MEETING).groupBy(*_MEETING)
 
     def _tasks(self) -> Column:
-        return F.ceil(F.sum("size") / self._budget)
+        return F.least(F.ceil(F.sum("size") / self._budget), F.count("*"))
 
     def _fit_cells(self, vectors: DataFrame, sample_rows: int) -> Cells:
         rows, numbers = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
@@ -189,14 +200,6 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _dealt(rows: DataFrame, grid: Measured, shard: Column, block: Column) -> GroupedData:
-    """The rows grouped by the meetings of a shard with a block in which they take part."""
-    dealt = enrich(rows, grid, "cell").withColumn("shard", shard).withColumn("block", block)
-    # Renaming gives each side columns of its own, as a cogroup requires.
-    own = dealt.toDF(*dealt.columns).drop("shards", "blocks")
-    return own.groupBy("cell", "size", "shard", "block")
-
-
 def _project(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         points = search.project(batch["embedding"])
@@ -269,14 +272,15 @@ class _Search:
         for query, target in enumerate(self.project(asked)):
             ids, scores, worst = np.empty(0, np.int64), np.empty(0), floors[query]
             for batch, reached in tree.nearest_first(target):
-                cosines = np.einsum("ij,j->i", points.values[batch], queries.values[query])
+                cosines = np.einsum("ij,j->i", points.values.take(batch, 0), queries.values[query])
                 cosines /= points.norms[batch] * queries.norms[query]
                 competes = (cosines >= worst) & (stored_ids[batch] != asked_ids[query])
-                ids = np.concatenate([ids, stored_ids[batch[competes]]])
-                scores = np.concatenate([scores, cosines[competes]])
-                best = np.lexsort((ids, -scores))[: self.k]
-                ids, scores = ids[best], scores[best]
-                worst = scores[-1] if len(scores) == self.k else worst
+                if competes.any():
+                    ids = np.concatenate([ids, stored_ids[batch[competes]]])
+                    scores = np.concatenate([scores, cosines[competes]])
+                    best = np.lexsort((ids, -scores))[: self.k]
+                    ids, scores = ids[best], scores[best]
+                    worst = scores[-1] if len(scores) == self.k else worst
                 if reached > self.reach(worst):
                     break
             yield ids, scores
