@@ -14,17 +14,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import bounds_of, from_binary, runs, to_binary
 from railreach.llm.round_robin import RoundRobin
 from railreach.llm.texts import chunks
 from railreach.llm.tokens import Encoder
+from railreach.operators.joins import enrich
 from railreach.operators.scratch import written
+from railreach.operators.sizing import ROWS_PER_TASK, measure, setting, spread
 
 _STRETCH = ["queue", "stretch"]
 _STRETCHES_PER_TASK = 8
+_COPIES_AT_ONCE = 2**14
 _ID = np.dtype("<u4")
 
 
@@ -55,13 +58,13 @@ def pack(
     tokens = F.expr(f"octet_length(ids) div {encoder.dtype.itemsize}")
     encoded = written(
         docs.select("doc_id", F.col("source").cast("string"), ids).withColumns(
-            {"doc_tokens": tokens, "lot": F.shiftrightunsigned(F.xxhash64("doc_id", "ids"), 1)}
+            {"doc_tokens": tokens, "lot": _lot("doc_id", "ids")}
         )
     )
     sources, sizes = _queues(encoded, shares, max_queues)
     weights = sizes if shares is None else [0, *(shares[source] for source in sources)]
     id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return _lined_up(encoded, sources, sizes).mapInArrow(
+    return _lined_up(_scatter_repeats(encoded), sources, sizes).mapInArrow(
         partial(_cut, RoundRobin(sizes, weights, window), encoder.dtype),
         f"doc_id {id_type}, source string, doc_tokens long, start long, length long, "
         "sequence_id long, offset long, ids binary",
@@ -85,6 +88,29 @@ def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFra
     )
 
 
+def _lot(*columns: str) -> Column:
+    """The number that decides where in its queue a document stands."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1)
+
+
+def _scatter_repeats(encoded: DataFrame) -> DataFrame:
+    """The same rows, but copies that would overload one stretch each get a lot of their own.
+
+    They are counted and made anew, so their numbers do not depend on the order of the input.
+    """
+    budget = setting(encoded.sparkSession, ROWS_PER_TASK)
+    lots = encoded.groupBy("lot").agg(F.expr("count(*) rows"), F.expr("sum(doc_tokens) tokens"))
+    crowded = measure(lots.where(f"rows > 1 AND tokens > {budget}").select("lot"))
+    if not crowded.rows:
+        return encoded
+    counted = enrich(encoded, crowded, "lot", "left_semi").groupBy(encoded.columns).count()
+    firsts = F.expr(f"explode(sequence(1, count, {_COPIES_AT_ONCE}))")
+    numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, count)))")
+    copies = spread(counted.withColumn("first", firsts), "lot", "first").withColumn("copy", numbers)
+    scattered = copies.withColumn("lot", _lot("lot", "copy")).select(encoded.columns)
+    return enrich(encoded, crowded, "lot", "left_anti").unionByName(scattered)
+
+
 def _queues(
     encoded: DataFrame, shares: Mapping[str, float] | None, max_queues: int
 ) -> tuple[list[str], list[int]]:

@@ -6,13 +6,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railreach.llm.packing import pack, sequences
 from railreach.llm.round_robin import RoundRobin
 from railreach.llm.tokens import Encoder
+from railreach.operators.sizing import ROWS_PER_TASK
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import in_order, records, rows
+from tests.support import in_order, records, rows, session_settings
 
 
 def vocabulary(name: str = "word_bpe_49k") -> str:
@@ -110,6 +112,16 @@ def test_every_window_has_the_target_mixture_while_the_sources_last(spark, encod
     assert windows[16] == {"d": 100}
 
 
+def test_copies_of_one_row_are_all_packed_by_several_tasks(spark, encoder):
+    docs = documents(spark, [(None, "same words", "a")] * 20_000 + [(1, "other", "a")])
+    with session_settings(spark, {ROWS_PER_TASK: "1000", "spark.sql.adaptive.enabled": "false"}):
+        pieces = records(pack(docs, encoder).withColumn("task", F.spark_partition_id()))
+    assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == {None: 20_000, 1: 1}
+    spans = sorted((row["sequence_id"] * 4096 + row["offset"], row["length"]) for row in pieces)
+    assert [*map(sum, spans)] == [*(start for start, _ in spans[1:]), 3 * 20_000 + 2]
+    assert max(Counter(row["task"] for row in pieces).values()) < 20_000 / 3
+
+
 def test_an_empty_table_and_a_sequence_that_needs_no_padding(spark, encoder):
     assert rows(pack(documents(spark, []), encoder)) == []
     [(_, tokens, ids, offsets)] = rows(sequences(pack(documents(spark, [(1, None)] * 4), encoder)))
