@@ -18,6 +18,8 @@ from railreach.llm.texts import VERBATIM, Words, per_text, terminated
 
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 4096
+# The first UTF-8 byte of À to ÿ, which are all letters but for × and ÷.
+_LATIN_LEAD = 0xC3
 # A made-up text with every kind of boundary at which encoding word by word cuts.
 _PROBE = " It's  one,two.\tThree... 4.5 café,\r\n\nend.) \v\fI "
 
@@ -74,7 +76,7 @@ def _encode_each(tokenizer: Tokenizer, dtype: np.dtype, texts: list[str]) -> lis
 def _encode_by_word(
     tokenizer: Tokenizer, dtype: np.dtype, known: dict[bytes, bytes], texts: pa.Array
 ) -> pa.Array:
-    words = Words.of(_detach_stops(texts), VERBATIM)
+    words = Words.of(_with_plainer_words(texts, _ignores_capitals(tokenizer)), VERBATIM)
     vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
     encoded = list(map(known.get, vocabulary))
     unknown = [place for place, ids in enumerate(encoded) if ids is None]
@@ -89,10 +91,31 @@ def _encode_by_word(
     return to_binary(ids, bounds[words.bounds])
 
 
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """A space between each ASCII letter and a comma or full stop after it, so more words repeat."""
-    data, bounds = terminated(texts, b" ")
+def _ignores_capitals(tokenizer: Tokenizer) -> bool:
+    """True if the case of a word's first letter makes no difference to its ids."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Ab") == "ab"
+    return lowers and not any(token.content.lstrip()[:1].isalpha() for token in added)
+
+
+def _with_plainer_words(texts: pa.Array, lower_initials: bool) -> pa.Array:
+    """The texts respelt so that more words repeat, and no id changes.
+
+    A space goes between a letter and a comma or full stop after it. If asked, an initial A-Z is
+    lower-cased where a letter follows; before an accent, that could change how the two combine.
+    """
+    data, bounds = terminated(texts, b"  ")
+    if lower_initials:
+        data, capitals = data.copy(), np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+        following = capitals + 1 + (data[capitals + 1] == _LATIN_LEAD)
+        data[capitals[(data[capitals - 1] <= ord(" ")) & _ends_letter(data, following)]] |= 0x20
     stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    before = data[stops - 1] | 0x20
-    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    stops = stops[_ends_letter(data, stops - 1)]
     return to_binary(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+
+
+def _ends_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """True where a byte is the last of an ASCII or Latin-1 letter."""
+    last = data[places] | 0x20
+    is_latin = (data[places - 1] == _LATIN_LEAD) & (last != "÷".encode()[1])
+    return is_latin | ((last >= ord("a")) & (last <= ord("z")))

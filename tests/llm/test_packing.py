@@ -59,6 +59,7 @@ def test_deficits_keep_the_mixture_from_drifting_over_trillions_of_tokens():
 def test_ids_are_the_tokenizers_own(spark, name, by_word):
     pick = random.Random(1)
     parts = [*"aZ.,'s 9\n\x00\x1c\u0301\u00a0Σİ😀", "<|endoftext|>", "'re", "th"]
+    parts += [*"×÷ßÉ\u030c", " J", " Th", "<|Endoftext|>"]
     docs = with_odd_rows("".join(pick.choices(parts, k=40)) for _ in range(500))
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = Encoder(vocabulary(name), 2, by_word)
