@@ -9,6 +9,7 @@ from railreach.functions import ColumnOrName
 
 HOUR_S = 3_600
 DAY_S = 86_400
+WEEK_S = 7 * DAY_S
 
 
 def utc_midnight(day: ColumnOrName) -> Column:

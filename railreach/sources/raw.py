@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,6 +62,10 @@ class RawTables:
         rows = self.read(table)
         return rows.repartition(self._cores, key) if self._is_tiny(table) else rows
 
+    def feed(self, members: Iterable[str] = GTFS_COLUMNS) -> dict[str, DataFrame]:
+        """The timetable's tables, by the name of their file in a feed."""
+        return {member: self.read(f"gtfs_{member}") for member in members}
+
     def dataset(self, table: str, name: str) -> DataFrame:
         """One of the files that a table stacks under its `dataset` column, as a table again.
 

@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from railreach.operators.scratch import new_folder
 from railreach.operators.screening import REJECTED, Screened
 from railreach.sources import folders
+from railreach.sources.layouts import Layout
+from railreach.sources.schemas import FixedSchema
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,13 @@ class Version:
     batch: int | None = None
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
+    is_lopsided: bool = False
+
+    @property
+    def catalog_name(self) -> str:
+        """The name under which Spark's catalog knows a bucketed version."""
+        return f"{self.table}_{self.folders[0].removeprefix('data-')}"
 
 
 def stamped(frame: DataFrame, column: str = LOADED_AT) -> DataFrame:
@@ -94,7 +103,11 @@ class Warehouse:
     def version(self, table: str) -> Version | None:
         """The table's current version, if it has one."""
         notes = self._notes(table)
-        return Version(**json.loads(folders.read_note(self.spark, notes[-1]))) if notes else None
+        if not notes:
+            return None
+        fields = json.loads(folders.read_note(self.spark, notes[-1]))
+        layout = fields.pop("layout", None)
+        return Version(**fields, layout=layout and Layout(**layout))
 
     def rows(self, table: str) -> int:
         """The stored row count, known without a scan; 0 if there is no such table."""
@@ -115,12 +128,16 @@ class Warehouse:
         version = self.version(table) if isinstance(table, str) else table
         if version is None:
             raise NoSuchTable(f"{table} in {self.root}")
-        return self.spark.read.load(
-            self.paths(version),
-            format=version.file_format,
-            schema=StructType.fromJson(version.schema),
-            **version.options,
-        )
+        paths, schema = self.paths(version), StructType.fromJson(version.schema)
+        if version.layout:
+            return version.layout.read(self.spark, paths[0], version.catalog_name, schema)
+        return self.spark.read.load(paths, version.file_format, schema, **version.options)
+
+    def read_evenly(self, table: str) -> DataFrame:
+        """`read` for a job over all rows. If a hot key fills one bucket, buckets are ignored."""
+        version = self.version(table)
+        is_lopsided = version and version.is_lopsided
+        return self.read(replace(version, layout=None) if is_lopsided else table)
 
     def paths(self, version: Version) -> list[str]:
         """Where a version's files lie, for readers other than this library."""
@@ -134,39 +151,54 @@ class Warehouse:
         return [path for path in found if path.rsplit("/", 1)[-1] not in in_use]
 
     def stage(
-        self, table: str, frame: DataFrame, file_format: str = "parquet", **options: str
+        self,
+        table: str,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        *,
+        schema: FixedSchema | None = None,
+        layout: Layout | None = None,
+        **options: str,
     ) -> Version:
-        """Write rows that readers of the table do not see until `commit`."""
-        folder = f"data-{uuid.uuid4().hex}"
-        written = Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.save(
-            f"{self.root}/{table}/{folder}", format=file_format, **options
-        )
-        return Version(
-            table=table,
-            folders=[folder],
-            schema=frame.schema.jsonValue(),
-            rows=written.get["rows"],
-            run_id=self.run_id,
-            file_format=file_format,
-            options=options,
-        )
-
-    def stage_screened(self, table: str, screened: Screened) -> tuple[Version, DataFrame]:
-        """`stage` the kept rows and return the rejected ones too, in one pass over their source."""
-        folder, outcomes, written = f"data-{uuid.uuid4().hex}", screened.outcomes, Observation()
-        marked = outcomes.withColumn("kept", F.isnull(REJECTED))
+        """Write rows that readers of the table do not see until `commit`.
+
+        Rows that do not fit the `schema`, if one is given, raise `SchemaDrift`.
+        """
+        frame = schema.fit(table, frame) if schema else frame
+        frame = layout.gathered(frame) if layout else frame
+        version = self._new_version(table, frame.schema)
+        version = replace(version, file_format=file_format, options=options, layout=layout)
+        [path], written = self.paths(version), Observation()
+        counts = [F.count("*").alias("rows"), *(schema.gap_counts() if schema else ())]
+        if layout:
+            layout.write(frame.observe(written, *counts), path, version.catalog_name)
+        else:
+            frame.observe(written, *counts).write.save(path, file_format, **options)
+        if schema:
+            schema.require_values(table, written.get)
+        if layout and layout.buckets:
+            files = self.read(replace(version, layout=None))
+            version = replace(version, is_lopsided=layout.is_lopsided(files))
+        return replace(version, rows=written.get["rows"])
+
+    def stage_screened(
+        self, table: str, screened: Screened, schema: FixedSchema
+    ) -> tuple[Version, Version]:
+        """`stage` the kept rows, and beside them the rejected outcomes, in one pass."""
+        screened = Screened(schema.fit(table, screened.outcomes, REJECTED))
+        both, written = self._new_version(table, screened.outcomes.schema), Observation()
+        marked = screened.outcomes.withColumn("kept", F.isnull(REJECTED))
         counts = F.count_if("kept").alias("true"), F.count_if(~F.col("kept")).alias("false")
-        writer = marked.observe(written, *counts).write.partitionBy("kept")
-        writer.parquet(f"{self.root}/{table}/{folder}")
+        writer = marked.observe(written, *counts, *schema.gap_counts("kept")).write
+        writer.partitionBy("kept").parquet(*self.paths(both))
+        seen = written.get
+        schema.require_values(table, seen)
 
-        def part(kept: str, schema: StructType) -> Version:
-            rows = written.get[kept]
-            parts = [f"{folder}/kept={kept}"] if rows else []
-            return Version(table, parts, schema.jsonValue(), rows, self.run_id)
+        def part(kept: str, frame: DataFrame) -> Version:
+            parts = [f"{both.folders[0]}/kept={kept}"] if seen[kept] else []
+            return replace(both, folders=parts, schema=frame.schema.jsonValue(), rows=seen[kept])
 
-        rejected = Screened(self.read(part("false", outcomes.schema))).rejected
-        return part("true", screened.kept.schema), rejected
+        return part("true", screened.kept), part("false", screened.outcomes)
 
     def commit(self, version: Version, findings: Sequence[str] = ()) -> DataFrame:
         """Make staged rows the table, unless there are findings. Return them either way."""
@@ -177,16 +209,26 @@ class Warehouse:
                 raise CheckFailed(message)
             log.warning(message)
         else:
-            name = _note_name(len(self._notes(version.table)) + 1)
-            note = f"{self.root}/{version.table}/_versions/{name}"
-            folders.write_note(self.spark, note, json.dumps(asdict(version)))
-            log.info("%s: %d rows", version.table, version.rows)
+            self.publish(version)
         return self.read(version)
 
+    def publish(self, version: Version) -> None:
+        """Write the note that makes checked rows the table."""
+        name = _note_name(len(self._notes(version.table)) + 1)
+        note = f"{self.root}/{version.table}/_versions/{name}"
+        folders.write_note(self.spark, note, json.dumps(asdict(version)))
+        log.info("%s: %d rows", version.table, version.rows)
+
     def replace(self, table: str, frame: DataFrame, findings: Sequence[str] = ()) -> DataFrame:
-        """`stage` and `commit` in one step."""
+        """`stage` and `commit` in one step. The table takes the rows' schema."""
         return self.commit(self.stage(table, frame), findings)
 
+    def reload(
+        self, table: str, frame: DataFrame, schema: FixedSchema, findings: Sequence[str] = ()
+    ) -> DataFrame:
+        """`replace` the rows of a table whose schema is fixed."""
+        return self.commit(self.stage(table, frame, schema=schema), findings)
+
     def is_done(self, table: str) -> bool:
         """True if this run has already published the table."""
         version = self.version(table)
@@ -196,9 +238,14 @@ class Warehouse:
         """The table if this run has published it, else what `load` publishes now."""
         return self.read(table) if self.is_done(table) else load()
 
-    def build(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """`resume` for a table that needs no check: replace it with what `derive` returns."""
-        return self.resume(table, lambda: self.replace(table, derive()))
+    def build(
+        self, table: str, derive: Callable[[], DataFrame], schema: FixedSchema | None = None
+    ) -> DataFrame:
+        """`resume` for a table that needs no other check: replace it with what `derive` returns."""
+        return self.resume(table, lambda: self.commit(self.stage(table, derive(), schema=schema)))
+
+    def _new_version(self, table: str, schema: StructType) -> Version:
+        return Version(table, [f"data-{uuid.uuid4().hex}"], schema.jsonValue(), 0, self.run_id)
 
     def _notes(self, table: str) -> list[str]:
         return folders.matching(self.spark, f"{self.root}/{table}/_versions/*.json")

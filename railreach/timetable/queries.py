@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from railreach.carbon.factors import factors_from
 from railreach.operators.scratch import checkpointed
-from railreach.sources.gtfs_feeds import GTFS_COLUMNS
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse, unstamped
 from railreach.timetable import audits, calls, loads, rides, service, trips, wide
@@ -128,28 +127,23 @@ def weekly_service_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and conflicting keys in each raw timetable table."""
-    return audits.audit_keys(_feed(spark, data_dir))
+    return audits.audit_keys(RawTables(spark, data_dir).feed())
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that lead nowhere, whose rows the inner joins would drop without a word."""
-    return audits.audit_foreign_keys(_feed(spark, data_dir))
+    return audits.audit_foreign_keys(RawTables(spark, data_dir).feed())
 
 
 def timetable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows typing sets aside, per table, field and reason, with an example value."""
-    return audits.audit_values(_feed(spark, data_dir))
+    return audits.audit_values(RawTables(spark, data_dir).feed())
 
 
 def _timetable(spark: SparkSession, data_dir: str) -> Timetable:
     return Timetable(RawTables(spark, data_dir))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    raw = RawTables(spark, data_dir)
-    return {member: raw.read(f"gtfs_{member}") for member in GTFS_COLUMNS}
-
-
 def _loaded_silver(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
     text = RawTables(spark, data_dir).read(f"gtfs_{member}")
     return unstamped(loads.load_silver(Warehouse.scratch(spark), member, text))
