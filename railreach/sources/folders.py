@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,12 +14,17 @@ def matching(spark: SparkSession, glob: str) -> list[str]:
 
 
 def listed(files: DataFrame) -> DataFrame:
-    """The `path` of every file behind a file source, even of the empty ones that give it no row."""
-    spark = files.sparkSession
-    # Spark has made this listing already. Fetching it as one text saves a call for every file.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris.split()]
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    """The `path` of every file behind a file source, even of the empty ones that give it no row.
+
+    Spark has made this listing already. It goes to the tasks in slices, and never leaves the JVM.
+    """
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    text = java.org.apache.spark.sql.Encoders.STRING()
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsc.sc().parallelize(listing, spark.sparkContext.defaultParallelism, text.clsTag())
+    rows = DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
+    decoded = "url_decode(replace(value, '+', '%2B'))"
+    return rows.selectExpr(f"regexp_replace({decoded}, '^([^/]*:)///', '$1/') AS path")
 
 
 def size_bytes(spark: SparkSession, location: str) -> int:

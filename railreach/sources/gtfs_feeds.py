@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railreach.operators.frames import derived
 from railreach.operators.scratch import written
-from railreach.sources import csv_chunks
+from railreach.operators.screening import REJECTED, Screened
+from railreach.sources import archives, csv_chunks
 
-# The chunk code travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(csv_chunks)
+# The unzipping code travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(archives)
 
 # The files of a feed that are loaded, and the standard GTFS columns kept of each.
 GTFS_COLUMNS = {
@@ -35,8 +36,6 @@ GTFS_COLUMNS = {
 }
 AGENCY_COLUMNS = "agency_name agency_url agency_timezone agency_lang".split()
 
-_PLACE = ["feed", "block", "number"]
-
 
 @dataclass(frozen=True)
 class Gap:
@@ -57,17 +56,20 @@ class LandedFeeds:
     def __init__(self, spark: SparkSession, folder: str, chunk_bytes: int = 4 * 2**20) -> None:
         self.spark, self.folder, self.chunk_bytes = spark, str(folder), chunk_bytes
 
-    def read(self, member: str) -> DataFrame:
-        """One file of all feeds. Columns bind by header, and only an empty field is null."""
-        columns, parse = GTFS_COLUMNS[member], csv_chunks.parse
+    def parse(self, member: str) -> Screened:
+        """One file of all feeds. Columns bind by header, and only an empty field is null.
+
+        A malformed record is rejected with its `feed`, `file`, `record` and `reason`.
+        """
         chunks = self._chunks.where(F.col("file") == f"{member}.txt")
-        schema = ", ".join(f"{name} string" for name in columns)
-        return (
-            chunks.select(*_PLACE, "content")
-            .join(_runs(chunks), _PLACE)
-            .groupBy("feed", "run")
-            .applyInArrow(lambda run: parse(columns, run), schema)
-        )
+        return csv_chunks.parse(chunks, GTFS_COLUMNS[member])
+
+    def read(self, member: str) -> DataFrame:
+        """The rows of `parse`. Reading them fails at a malformed record, and names its file."""
+        fault = (F.col(REJECTED)[part] for part in ("file", "feed", "reason"))
+        complaint = F.raise_error(F.format_string("%s of %s: %s", *fault))
+        is_sound = F.when(F.isnull(REJECTED), True).otherwise(complaint)
+        return self.parse(member).outcomes.where(is_sound).drop(REJECTED)
 
     def inspect(self) -> tuple[int, dict[str, Gap]]:
         """The count of feeds, and the files that some of them lack."""
@@ -86,7 +88,7 @@ class LandedFeeds:
     @derived
     def _chunks(self) -> DataFrame:
         names = [f"{member}.txt" for member in GTFS_COLUMNS]
-        archives = self.spark.read.load(
+        zipped = self.spark.read.load(
             self.folder, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True
         ).select("path", "content")
         lines = self.spark.read.text(
@@ -94,33 +96,8 @@ class LandedFeeds:
             lineSep="\n",
             pathGlobFilter=f"{{{','.join(names)}}}",
             recursiveFileLookup=True,
-        ).selectExpr(
-            "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS feed",
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            "binary(value) AS line",
-        )
-        unzip = partial(csv_chunks.of_archives, names, self.chunk_bytes)
-        gather = partial(csv_chunks.of_lines, self.chunk_bytes)
-        zipped = archives.mapInArrow(unzip, csv_chunks.CHUNK)
-        return written(zipped.union(lines.mapInArrow(gather, csv_chunks.CHUNK)))
-
-
-def _runs(chunks: DataFrame) -> DataFrame:
-    """Each chunk's `header`, and its `run` from 1: the chunks that quoted line breaks tie together.
-
-    A chunk either ends alike however it begins, or it keeps or flips the state that it begins in.
-    So the state after it is the parity of `opens_quote` since the last chunk of the first kind.
-    """
-    in_file = Window.partitionBy("feed").orderBy("block", "number")
-    since_settled = Window.partitionBy("feed", "settled").orderBy("block", "number")
-    return (
-        chunks.withColumn("settled", F.count_if(F.expr("opens_quote = stays_quoted")).over(in_file))
-        .withColumn("ends_quoted", F.count_if("opens_quote").over(since_settled) % 2 == 1)
-        .withColumn("starts_record", ~F.lag("ends_quoted", default=False).over(in_file))
-        .select(
-            *_PLACE,
-            F.count_if("starts_record").over(in_file).alias("run"),
-            F.first("first_line").over(in_file).alias("header"),
         )
-    )
+        unzip = partial(archives.member_chunks, names, self.chunk_bytes)
+        unpacked = csv_chunks.of_lines(lines, self.chunk_bytes)
+        chunks = zipped.mapInArrow(unzip, archives.CHUNK).unionByName(unpacked)
+        return written(csv_chunks.with_quote_states(chunks))

@@ -1,18 +1,20 @@
 """Files in and out: archives, the emission export, JSON folders and delimited exports."""
 
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from railreach.carbon import factors
 from railreach.sources.delimited import NULL_MARKER, SEPARATORS, export_delimited
 from railreach.sources.emission_export import HEADERS, read_emission_export
 from railreach.sources.gtfs_feeds import LandedFeeds
-from railreach.sources.warehouse import Warehouse, unstamped
-from railreach.timetable.loads import load_bronze
+from railreach.sources.warehouse import CheckFailed, Warehouse, unstamped
+from railreach.timetable.loads import load_bronze, malformed_name
 from tests.landing import csv_text, write_archive, write_emission_export
-from tests.support import in_order, rows, session_settings
+from tests.support import in_order, physical_plan, rows, session_settings
 
 
 def awkward_texts(letters: str, size: int = 400) -> list[str]:
@@ -66,6 +68,50 @@ def test_a_large_file_is_parsed_in_many_chunks_and_stays_verbatim(spark, tmp_pat
     assert rows(loaded.select("stop_id", "stop_name")) == in_order(expected)
 
 
+def land_stops(folder, content: bytes, is_zipped: bool) -> None:
+    if is_zipped:
+        write_archive(folder / "north.zip", {"stops.txt": content})
+    else:
+        (folder / "north").mkdir(parents=True)
+        (folder / "north" / "stops.txt").write_bytes(content)
+
+
+@pytest.mark.parametrize("is_zipped", [True, False], ids=["zipped", "unpacked"])
+def test_a_malformed_record_costs_only_itself(spark, tmp_path, is_zipped):
+    # Deliberately broken records, made up for this test.
+    broken = [b'1,"a"b', b"2,a,b", b"3,caf\xe9", b'4,"never closed']
+    sound = [f'{number},""'.encode() for number in range(10, 1010)]
+    lines = [b"", b"stop_id,stop_name", b'0,"two\nlines",', *broken, *sound]
+    land_stops(tmp_path, b"\r\n".join(lines), is_zipped)
+
+    feeds = LandedFeeds(spark, tmp_path, chunk_bytes=640)
+    parsed = feeds.parse("stops")
+    expected = [("0", "two\nlines"), *((str(number), None) for number in range(10, 1010))]
+    assert rows(parsed.kept.select("stop_id", "stop_name")) == in_order(expected)
+    assert rows(parsed.rejected.where("feed LIKE '%north%'").select("record", "reason")) == [
+        ('1,"a"b', "misplaced_quote"),
+        ("2,a,b", "extra_fields"),
+        ("3,caf\N{REPLACEMENT CHARACTER}", "invalid_text"),
+        ('4,"never closed', "unclosed_quote"),
+    ]
+    assert not re.search("Python|Arrow|Pandas", physical_plan(parsed.kept))
+    with pytest.raises(PySparkException, match="stops.txt of .*north"):
+        feeds.read("stops").count()
+
+
+def test_malformed_records_are_set_aside_or_end_a_strict_run(spark, warehouse, tmp_path):
+    land_stops(tmp_path / "feeds", b'stop_id,stop_name\n1,"open\n2,fine\n', is_zipped=True)
+    assert rows(load_bronze(warehouse, tmp_path / "feeds")["stops"].select("stop_id")) == [("2",)]
+    [(feed, *fault)] = rows(unstamped(warehouse.read(malformed_name("stops"))))
+    assert feed.endswith("north.zip")
+    assert fault == ["stops.txt", '1,"open', "unclosed_quote"]
+
+    before = warehouse.version("bronze_gtfs_stops")
+    with pytest.raises(CheckFailed, match="stops.txt has 1 malformed records, first in .*north"):
+        load_bronze(Warehouse(spark, warehouse.root, strict=True), tmp_path / "feeds")
+    assert warehouse.version("bronze_gtfs_stops") == before
+
+
 def test_a_file_that_no_feed_has_keeps_its_old_table(spark, warehouse, tmp_path, caplog):
     both = {"stops.txt": "stop_id\nS1", "trips.txt": "trip_id\nT1"}
     write_archive(tmp_path / "1" / "a.zip", both)
