@@ -50,6 +50,14 @@ def number_rows(
     return counted.select(F.col("_running").alias(name), *frame.columns)
 
 
+def with_running_sum(
+    frame: DataFrame, name: str, value: str, order: Sequence[ColumnOrName], within: Sequence[str]
+) -> DataFrame:
+    """Add a column: the sum of a value up to each row, anew for each group as in `number_rows`."""
+    summed = _running_total(frame, order, within, value)
+    return summed.select(*frame.columns, F.col("_running").alias(name))
+
+
 def rank_rows(frame: DataFrame, name: str, value: Column, within: Sequence[str]) -> DataFrame:
     """Add a column: 1 plus the count of rows with a smaller value in the same group.
 

@@ -59,3 +59,14 @@ def pagerank(nodes: list[str], links: list[tuple[str, str, float]]) -> dict[str,
     moves /= moves.sum(axis=1, keepdims=True)
     ranks = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     return dict(zip(nodes, ranks.tolist()))
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The fewest insertions, deletions and replacements of code points, by the textbook table."""
+    above = list(range(len(right) + 1))
+    for i, mine in enumerate(left, 1):
+        row = [i]
+        for j, theirs in enumerate(right, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (mine != theirs)))
+        above = row
+    return above[-1]
