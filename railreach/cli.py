@@ -7,8 +7,10 @@ import logging
 from collections.abc import Callable, Sequence
 
 from railreach.catalog import all_queries
+from railreach.plans.departure_sheets import refresh_sheets, store_timetable
 from railreach.plans.poi_refresh import refresh_pois
-from railreach.plans.request_batch import answer_requests
+from railreach.plans.publication import publish_timetable
+from railreach.plans.request_batch import answer_requests, total_demand
 from railreach.plans.timetable_refresh import refresh_timetable
 from railreach.plans.warehouse_refresh import refresh_dashboard, refresh_warehouse
 from railreach.session import build_session
@@ -22,7 +24,11 @@ JOBS = {
     "refresh-pois": (refresh_pois, "folder of JSON-LD files"),
     "refresh-warehouse": (refresh_warehouse, "folder of raw tables"),
     "refresh-dashboard": (refresh_dashboard, None),
+    "store-timetable": (store_timetable, "folder of raw tables"),
+    "refresh-sheets": (refresh_sheets, None),
+    "publish": (publish_timetable, "folder of raw tables"),
     "answer": (answer_requests, "Parquet table of requests"),
+    "demand": (total_demand, "Parquet table of requests"),
 }
 
 

@@ -2,12 +2,50 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from railreach.plans.departure_sheets import refresh_sheets, store_timetable
+from railreach.plans.publication import publish_timetable
+from railreach.plans.request_batch import total_demand
 from railreach.plans.warehouse_refresh import refresh_warehouse
-from railreach.sources.warehouse import Warehouse
+from railreach.search.train_demand import DEMAND_SCHEMA
+from railreach.sources.raw import RawTables
+from railreach.sources.warehouse import CheckFailed, Warehouse
+from railreach.timetable.sheets import SHEET_SCHEMA
+
+log = logging.getLogger(__name__)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse, and return the row count of each of its gold tables."""
     return refresh_warehouse(data_dir, Warehouse.scratch(spark))
+
+
+def published_train_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the timetable, answer the logged searches from it, and total them per train and day.
+
+    If a check stops the publication, that is logged and there are no rows.
+    """
+    warehouse = Warehouse.scratch(spark)
+    try:
+        publish_timetable(data_dir, warehouse)
+    except CheckFailed as failure:
+        log.error("%s", failure)
+        return spark.createDataFrame([], DEMAND_SCHEMA.declared)
+    return total_demand(RawTables(spark, data_dir).path("search_requests"), warehouse)
+
+
+def station_departure_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the timetable, and list each station's departures with weekdays and exception dates.
+
+    If a check stops the timetable from being stored, that is logged and there are no rows.
+    """
+    warehouse = Warehouse.scratch(spark)
+    try:
+        store_timetable(data_dir, warehouse)
+    except CheckFailed as failure:
+        log.error("%s", failure)
+        return spark.createDataFrame([], SHEET_SCHEMA.declared)
+    return refresh_sheets(warehouse)

@@ -12,6 +12,7 @@ from railreach.operators.joins import enrich
 from railreach.operators.sizing import Measured, measure
 from railreach.poi.lineage import Pois
 from railreach.search import connections, demand, direct, journeys, requests, responses
+from railreach.search.corrections import propose_names
 from railreach.search.index import SearchIndex
 from railreach.search.lookup import QUESTION
 from railreach.search.places import Places
@@ -93,7 +94,7 @@ def arrival_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each station-to-station search in full, and return an outline of the responses."""
     raw = RawTables(spark, data_dir)
-    index, searches = SearchIndex(Timetable(raw)), requests.searches(_log(raw))
+    index, searches = _index(raw), requests.searches(_log(raw))
     answered = responses.respond(index, searches, _rates(raw), lambda: Pois(raw).geocoded)
     times = ("departure_time", "arrival_time")
     return (
@@ -114,7 +115,7 @@ def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search for a POI by way of its nearest station, and outline the responses."""
     raw = RawTables(spark, data_dir)
-    index = SearchIndex(Timetable(raw))
+    index = _index(raw, requests.POI_SEARCH)
     searches = requests.searches(_log(raw), requests.POI_SEARCH)
     answered = responses.respond_for_pois(index, searches, _rates(raw), Pois(raw).geocoded)
     first_trip = F.get("trips", 0)
@@ -143,7 +144,9 @@ def one_change_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's best trade-offs of arrival, changes and emissions, with walks and nights."""
     raw = RawTables(spark, data_dir)
-    return journeys.plan_journeys(*_indexed_searches(raw), _rates(raw))
+    # A journey may go on with the trains of any later date, so the index is not cut.
+    index, searches = SearchIndex(Timetable(raw)), requests.valid_searches(_log(raw))
+    return journeys.plan_journeys(index, searches, _rates(raw))
 
 
 def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +154,12 @@ def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.unserved_relations(*_indexed_searches(RawTables(spark, data_dir)))
 
 
+def search_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station or POI that was probably meant, for every searched name that matches nothing."""
+    raw = RawTables(spark, data_dir)
+    return propose_names(_log(raw), Timetable(raw).stops.frame, Pois(raw).geocoded)
+
+
 def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most searched destinations, with a bounded counting error."""
     return demand.popular_destinations(_log(RawTables(spark, data_dir)))
@@ -164,8 +173,13 @@ def _rates(raw: RawTables) -> EmissionRates:
     return EmissionRates(factors_from(raw))
 
 
+def _index(raw: RawTables, endpoint: str = requests.STATION_SEARCH) -> SearchIndex:
+    asked = raw.read("search_requests").where(F.col("endpoint") == endpoint)
+    return SearchIndex(Timetable(raw)).on(asked)
+
+
 def _indexed_searches(raw: RawTables) -> tuple[SearchIndex, DataFrame]:
-    return SearchIndex(Timetable(raw)), requests.valid_searches(_log(raw))
+    return _index(raw), requests.valid_searches(_log(raw))
 
 
 def _direct_legs(index: SearchIndex, searches: DataFrame) -> tuple[Places, Measured]:

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse
-from railreach.stations import dimensions, facts, lines, loads, punctuality, regions
+from railreach.stations import dimensions, facts, lines, loads, opening, punctuality, regions
 from railreach.stations.lineage import LINE_SOURCES, Stations
+from railreach.stations.reconciliation import StationSources, load_reconciliation
+from railreach.timetable import service, wide
+from railreach.timetable.lineage import Timetable
 
 
 def station_sources_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +105,28 @@ def station_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.yearly_trends(stations.ridership_fact, stations.assistance)
 
 
+def station_opening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and weekday, how many trains leave while it is open, closed or not known to be."""
+    stations = _stations(spark, data_dir)
+    timetable = Timetable(stations.raw)
+    leaving = service.departures(timetable.calls, timetable.trips)
+    openings = opening.weekly_openings(stations.silver("horaires_gares"))
+    return opening.opening_coverage(service.weekly_departures(leaving, timetable.services), openings)
+
+
+def station_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources know each station code, how far its positions differ, and what is lost."""
+    stations = _stations(spark, data_dir)
+    sources = StationSources(
+        passenger_list=stations.silver("gares_voyageurs"),
+        register=stations.silver("liste_gare"),
+        stops=wide.stops(stations.raw.read("gtfs_stops")),
+        ridership=stations.ridership,
+        assistance=stations.assistance,
+    )
+    kept = stations.ridership_fact, stations.accessibility
+    return load_reconciliation(Warehouse.scratch(spark), sources, *kept)
+
+
 def _stations(spark: SparkSession, data_dir: str) -> Stations:
     return Stations(RawTables(spark, data_dir))

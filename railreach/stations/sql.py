@@ -2,11 +2,14 @@
 
 from railreach.functions.sql import (
     count,
+    embedded_uic,
     first_per,
     folded,
+    geodesic_m,
     in_box,
     month,
     number,
+    rounded,
     steps,
     trimmed,
     uic,
@@ -14,7 +17,7 @@ from railreach.functions.sql import (
     values,
 )
 from railreach.stations.regions import REGION_OF_DEPARTMENT, REGION_OF_LABEL
-from railreach.timetable.sql import BOXED_STOPS
+from railreach.timetable.sql import BOXED_STOPS, DATED_DEPARTURES
 
 
 def _records(dataset: str) -> str:
@@ -231,3 +234,72 @@ STATION_SOURCES_CLEAN = " UNION ALL ".join(
         *map(_lines, ["statut", "type", "ecartement", "nom"]),
     ]
 )
+
+_HOURS = trimmed("horaires.horaire_normal")
+
+OPENING_COVERAGE = f"""
+WITH records AS (
+    SELECT {uic("horaires.code_uic")} AS uic,
+        list_position(
+            ['LUNDI', 'MARDI', 'MERCREDI', 'JEUDI', 'VENDREDI', 'SAMEDI', 'DIMANCHE'],
+            {folded("horaires.jour")}
+        ) AS weekday,
+        [try_cast(t[:2] AS INT) * 3600 + try_cast(t[4:] AS INT) * 60 FOR t IN split({_HOURS}, '-')]
+            AS times
+    FROM station_sources
+    WHERE dataset = 'horaires'
+        AND regexp_full_match({_HOURS}, '[0-9][0-9]:[0-5][0-9]-[0-9][0-9]:[0-5][0-9]')
+),
+openings AS (
+    SELECT uic, weekday, times[1] AS opens, times[2] + if(times[2] > times[1], 0, 86400) AS closes
+    FROM records WHERE weekday > 0 AND list_max(times) <= 86400
+),
+judged AS (
+    SELECT uic, weekday,
+        EXISTS (
+            FROM openings o WHERE o.uic = d.uic
+                AND (d.weekday - o.weekday + 7) % 7 * 86400 + time_s BETWEEN opens AND closes
+        ) AS is_open,
+        EXISTS (FROM openings o WHERE o.uic = d.uic AND o.weekday = d.weekday) AS is_listed
+    FROM (
+        SELECT {embedded_uic("station_id")} AS uic, isodow(day)::INTEGER AS weekday, time_s
+        FROM ({DATED_DEPARTURES})
+    ) d WHERE uic IS NOT NULL
+)
+SELECT uic, weekday, count(*) AS nb_departures, count(*) FILTER (is_open) AS nb_open,
+    count(*) FILTER (NOT is_open AND is_listed) AS nb_closed,
+    count(*) FILTER (NOT is_open AND NOT is_listed) AS nb_unknown
+FROM judged GROUP BY ALL
+"""
+
+STATION_RECONCILIATION = f"""
+{steps(listed=PASSENGER_STATIONS, registered=STATION_REGISTER)},
+stops AS (SELECT uic_from_parent AS uic, * FROM ({BOXED_STOPS}) WHERE uic_from_parent IS NOT NULL),
+riders AS (SELECT coalesce(uic, '') AS uic, total_voyageurs FROM ({RIDERSHIP_LONG})),
+helped AS (SELECT coalesce(uic, '') AS uic, total_pmr FROM ({ASSISTANCE_MONTHLY})),
+codes AS (
+    SELECT uic FROM listed UNION SELECT uic FROM registered UNION SELECT uic FROM stops
+    UNION SELECT uic FROM riders UNION SELECT uic FROM helped
+),
+gaps AS (
+    SELECT uic,
+        max({geodesic_m("l.latitude", "l.longitude", "r.latitude", "r.longitude")}) AS register_m,
+        max({geodesic_m("l.latitude", "l.longitude", "stop_lat", "stop_lon")}) AS timetable_m
+    FROM listed l LEFT JOIN registered r USING (uic) LEFT JOIN stops USING (uic) GROUP BY uic
+)
+SELECT uic, uic IN (SELECT uic FROM listed) AS in_passenger_list,
+    uic IN (SELECT uic FROM registered) AS in_register,
+    uic IN (SELECT uic FROM stops) AS in_timetable, uic IN (SELECT uic FROM riders) AS in_ridership,
+    uic IN (SELECT uic FROM helped) AS in_assistance,
+    {rounded("register_m")}::BIGINT AS register_gap_m,
+    {rounded("timetable_m")}::BIGINT AS timetable_gap_m,
+    (
+        SELECT coalesce(sum(total_voyageurs), 0) FROM riders ANTI JOIN listed USING (uic)
+        WHERE uic = codes.uic
+    )::BIGINT AS lost_voyageurs,
+    (
+        SELECT coalesce(sum(total_pmr), 0) FROM helped ANTI JOIN listed USING (uic)
+        WHERE uic = codes.uic
+    )::BIGINT AS lost_pmr
+FROM codes LEFT JOIN gaps USING (uic)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railreach.carbon.comparison import EmissionRates
 from railreach.carbon.factors import factors_from
-from railreach.search.index import SearchIndex
+from railreach.search.index import publish_index
 from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse
 from railreach.stations.lineage import Stations
@@ -37,7 +37,7 @@ def stream_station_poi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search answered on arrival with its next direct train and that train's emissions."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    index, rates = SearchIndex(Timetable(raw)), EmissionRates(factors_from(raw))
+    index, rates = publish_index(warehouse, Timetable(raw)), EmissionRates(factors_from(raw))
     drain(request_log.keep_answers(_requests(raw), index, rates, warehouse))
     return request_log.answers(warehouse).read()
 

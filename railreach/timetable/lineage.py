@@ -60,9 +60,9 @@ class Timetable:
         """The trips that have calls, with their line, its length and their brand."""
         return trips.with_paths(self.trips, self.stop_times, self.stops)
 
-    def modes(self, trips_with_calls: DataFrame) -> DataFrame:
-        """The product table. The caller passes the trips, which it has usually stored already."""
-        return trips.discover_modes(trips.with_brands(trips_with_calls, self.silver("stop_times")))
+    def modes(self, branded: DataFrame | None = None) -> DataFrame:
+        """The product table. A caller that has all trips with their brand saves a pass."""
+        return trips.discover_modes(self.paths if branded is None else branded)
 
 
 class PublishedTimetable(Timetable):
@@ -73,7 +73,7 @@ class PublishedTimetable(Timetable):
         self.warehouse = warehouse
 
     def silver(self, member: str) -> DataFrame:
-        return unstamped(self.warehouse.read(loads.silver_name(member)))
+        return unstamped(self.warehouse.read_evenly(loads.silver_name(member)))
 
     @derived
     def stop_times(self) -> DataFrame:
@@ -84,5 +84,5 @@ class PublishedTimetable(Timetable):
         gold = self.warehouse.read(loads.GOLD_TRIPS)
         return gold.select(*silver.TRIP_COLUMNS, "prefix", "code", "train_mode")
 
-    def modes(self, trips_with_calls: DataFrame) -> DataFrame:
+    def modes(self, branded: DataFrame | None = None) -> DataFrame:
         return self.warehouse.read(loads.MODES)

@@ -6,10 +6,10 @@ dates last, instead of copying every call or trip to each of its days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railreach.functions.dates import week_start
+from railreach.functions.dates import DAY_S, WEEK_S, week_start
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import checkpointed
 from railreach.operators.sizing import measure
@@ -31,21 +31,59 @@ def service_dates(calendar: DataFrame) -> DataFrame:
     )
 
 
+def day_masks(services: DataFrame) -> DataFrame:
+    """Each service's dates as the bits `days` of blocks, counted from the date `block`.
+
+    Half of the bits stay free, so that a mask can be moved by some days. `is_first` marks a
+    service's earliest block.
+    """
+    return (
+        services.select("service_id", F.posexplode("dates").alias("number", "date"))
+        .withColumn("bit", F.pmod(F.unix_date("date"), F.lit(_BLOCK_DAYS)))
+        .groupBy("service_id", F.date_sub("date", "bit").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS days"), F.expr("min(number) = 0 AS is_first"))
+    )
+
+
+def departures(calls: DataFrame, trips: DataFrame) -> DataFrame:
+    """The timed calls from which a trip goes on, with its service, mode and `destination`."""
+    whole_trip = along_trip().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = {"last_call": "stop_sequence", "destination": "station_id"}
+    return (
+        calls.withColumns({name: F.last(own).over(whole_trip) for name, own in last.items()})
+        .where("stop_sequence < last_call AND departure_s IS NOT NULL")
+        .join(trips, "trip_id")
+        .select("trip_id", "service_id", "train_mode", "station_id", "departure_s", "destination")
+    )
+
+
+def weekly_departures(leaving: DataFrame, services: DataFrame) -> DataFrame:
+    """The `departures` of all dates, counted per station and second `week_s` since Monday's start.
+
+    One past 24:00:00 falls on the next day, and Sunday's on Monday. Even the busiest station is
+    left with at most one row per second of the week.
+    """
+    runs = (
+        services.select("service_id", F.explode("dates").alias("date"))
+        .groupBy("service_id", (F.weekday("date") * DAY_S).alias("midnight_s"))
+        .agg(F.count("*").alias("runs"))
+    )
+    week_s = F.expr(f"(midnight_s + departure_s) % {WEEK_S} AS week_s")
+    return (
+        enrich(leaving, runs, "service_id")
+        .groupBy("station_id", week_s)
+        .agg(F.sum("runs").alias("nb_departures"))
+    )
+
+
 def daily_service(calls: DataFrame, trips: DataFrame, services: DataFrame) -> DataFrame:
     """Departures, first and last train, and the longest wait, per station and service date."""
     services = measure(services)
-    departures = checkpointed(
-        calls.withColumn("goes_on", F.lead("stop_sequence").over(along_trip()).isNotNull())
-        .where(F.col("goes_on") & F.isnotnull("departure_s"))
-        .join(trips, "trip_id")
-        .select(
-            "station_id",
-            "service_id",
-            "departure_s",
-            (F.col("train_mode") == COACH_MODE).alias("is_coach"),
-        )
+    is_coach = (F.col("train_mode") == COACH_MODE).alias("is_coach")
+    leaving = checkpointed(
+        departures(calls, trips).select("station_id", "service_id", "departure_s", is_coach)
     )
-    per_service = departures.groupBy("station_id", "service_id").agg(
+    per_service = leaving.groupBy("station_id", "service_id").agg(
         F.count("*").alias("nb_departures"), F.count_if("is_coach").alias("nb_coach")
     )
     counts = (
@@ -56,7 +94,7 @@ def daily_service(calls: DataFrame, trips: DataFrame, services: DataFrame) -> Da
     )
     times = F.col("times")
     waits = F.zip_with(times, F.slice(times, 2, F.size(times)), lambda this, after: after - this)
-    spans = _departure_times(departures, services.frame).select(
+    spans = _departure_times(leaving, services.frame).select(
         "station_id",
         "service_date",
         F.array_min(times).alias("first_s"),
@@ -66,21 +104,14 @@ def daily_service(calls: DataFrame, trips: DataFrame, services: DataFrame) -> Da
     return counts.join(spans, ["station_id", "service_date"])
 
 
-def _departure_times(departures: DataFrame, services: DataFrame) -> DataFrame:
+def _departure_times(leaving: DataFrame, services: DataFrame) -> DataFrame:
     """The distinct departure `times` of each station and date, in order.
 
     Even the busiest station has at most one entry per second of the clock.
     """
-    day = F.unix_date("date")
-    masks = (
-        services.select("service_id", F.explode("dates").alias("date"))
-        .withColumn("bit", F.pmod(day, F.lit(_BLOCK_DAYS)))
-        .groupBy("service_id", F.date_sub("date", "bit").alias("block"))
-        .agg(F.bit_or(F.pow(2, "bit").cast("bigint")).alias("days"))
-    )
     on_that_day = F.filter("seconds", lambda second: F.bit_get(second["days"], "bit") == 1)
     return (
-        enrich(departures, masks, "service_id")
+        enrich(leaving, day_masks(services), "service_id")
         .groupBy("station_id", "block", "departure_s")
         .agg(F.bit_or("days").alias("days"))
         .groupBy("station_id", "block")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railreach.functions import ColumnOrName
 from railreach.functions.geo import geodesic_m, point
 from railreach.functions.text import extracted
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import first_per_key
 from railreach.operators.sizing import Measured, measure
-from railreach.timetable.calls import along_trip
+from railreach.timetable.calls import along_trip, with_seconds
 from railreach.timetable.silver import TRIP_COLUMNS
 
 # How ids carry the product: `T7_F:OUI:4410` has prefix F and code OUI, and the platform
@@ -61,9 +62,23 @@ def with_paths(
     return trips.join(lines.where("nb_points > 0"), "trip_id")
 
 
-def with_brands(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Add the `brand` alone, for a caller that needs no paths."""
-    return trips.join(stop_times.groupBy("trip_id").agg(_brand(_platform())), "trip_id", "left")
+def branded_itineraries(
+    stop_times: DataFrame, known_stops: DataFrame | Measured, *fields: ColumnOrName
+) -> DataFrame:
+    """The `itineraries` of located, timed calls, with each trip's `brand` from the same pass."""
+    nulls_last = "stop_id, isnull(arrival_time), arrival_time, isnull(departure_time), departure_time"
+    calls = (
+        stop_times.groupBy("trip_id", "stop_sequence")
+        .agg(F.min(_platform()).alias("platform"), F.expr(f"min(struct({nulls_last})) AS least"))
+        .select("*", "least.stop_id", "least.arrival_time", "least.departure_time")
+    )
+    located = with_seconds(enrich(calls.drop("least"), known_stops, "stop_id", "left"))
+    call = F.when(F.isnotnull("station_id"), F.struct("stop_sequence", *fields))
+    return (
+        located.groupBy("trip_id")
+        .agg(F.sort_array(F.collect_list(call)).alias("calls"), _brand(F.col("platform")))
+        .where("size(calls) > 0")
+    )
 
 
 def with_product(trips: DataFrame) -> DataFrame:

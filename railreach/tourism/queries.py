@@ -16,7 +16,7 @@ from railreach.sources.raw import RawTables
 from railreach.sources.warehouse import Warehouse
 from railreach.timetable.lineage import Timetable
 from railreach.timetable.rides import direct_links
-from railreach.tourism import access, dashboard, outings, proximity, scores
+from railreach.tourism import access, dashboard, outings, promotion, proximity, scores, sensitivity
 from railreach.tourism.lineage import Tourism
 
 
@@ -60,6 +60,17 @@ def station_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.load_scores(Warehouse.scratch(spark), _tourism(spark, data_dir).scores)
 
 
+def score_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's best, median and worst rank over all 969 weightings of its four scores."""
+    return sensitivity.rank_sensitivity(_tourism(spark, data_dir).scores)
+
+
+def station_coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations to promote first at each radius, ranked by the sights that each one adds."""
+    tourism = _tourism(spark, data_dir)
+    return promotion.coverage_ranking(tourism.pairs, tourism.stations.keyed)
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard panels: rankings, regional totals, accessibility, carbon and score figures."""
     tourism = _tourism(spark, data_dir)

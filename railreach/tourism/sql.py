@@ -169,3 +169,20 @@ FROM there JOIN back USING (service_date, origin, destination)
     LEFT JOIN nearby ON uic = {embedded_uic("destination")}
 WHERE stay_s >= 14400
 """
+
+RANK_SENSITIVITY = f"""
+WITH shares AS (SELECT unnest(range(1, 20)) * 0.05 AS w),
+ranked AS (
+    SELECT uic, nom_gare, [a.w, b.w, c.w, d.w] AS weights,
+        a.w * coalesce(score_tourisme, 0)::DECIMAL(4, 1)
+            + b.w * coalesce(score_frequentation, 0)::DECIMAL(4, 1)
+            + c.w * coalesce(score_accessibilite, 0)::DECIMAL(4, 1)
+            + d.w * coalesce(score_regularite, 0)::DECIMAL(4, 1) AS total,
+        rank() OVER (PARTITION BY a.w, b.w, c.w ORDER BY total DESC)::INTEGER AS place
+    FROM ({STATION_SCORES}), shares a, shares b, shares c, shares d WHERE d.w = 1 - a.w - b.w - c.w
+)
+SELECT uic, nom_gare, max(place) FILTER (weights = [0.40, 0.20, 0.25, 0.15]) AS base_rank,
+    min(place) AS best_rank, list(place ORDER BY place)[485] AS median_rank,
+    max(place) AS worst_rank, (count(*) FILTER (total > 70))::INTEGER AS nb_above_70
+FROM ranked GROUP BY ALL
+"""

@@ -40,7 +40,7 @@ _STATION_FILES = {
     "liste_gare": "code_uic libelle fret voyageurs code_ligne commune departemen x_wgs84 y_wgs84",
     "frequentation": ["code_uic", *(f"total_voyageurs_{year}" for year in range(2024, 2014, -1))],
     "stationnement_velo": "code_gare nom_gare nombre_places_juin_2024 nombre_places_dec_2024",
-    "horaires": "code_uic nom_gare jour",
+    "horaires": "code_uic nom_gare jour horaire_normal",
 }
 SCHEMAS = {
     **{f"gtfs_{member}": _texts(columns) for member, columns in GTFS_COLUMNS.items()},
