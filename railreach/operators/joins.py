@@ -41,7 +41,7 @@ def _salted_join(frame: DataFrame, side: DataFrame, keys: list[str], how: str) -
     # Salts follow row order, so that copies of one row spread too. The checkpoint fixes that
     # order: a task that runs again gives every row the same salt.
     frame = checkpointed(frame)
-    salt, salts = (_free_name(name, frame, side) for name in ("_salt", "_salts"))
+    salt, salts = (free_name(name, frame, side) for name in ("_salt", "_salts"))
     hot = measure(_hot_keys(frame, side, keys).toDF(*keys, salts))
     if hot.rows == 0:
         return frame.join(side, keys, how)
@@ -56,7 +56,8 @@ def _salted_join(frame: DataFrame, side: DataFrame, keys: list[str], how: str) -
     return salted.drop(salts).join(copies.drop(salts), [*keys, salt], how).drop(salt)
 
 
-def _free_name(name: str, *frames: DataFrame) -> str:
+def free_name(name: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames has."""
     taken = {column.lower() for frame in frames for column in frame.columns}
     while name in taken:
         name += "_"

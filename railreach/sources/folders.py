@@ -21,7 +21,8 @@ def listed(files: DataFrame) -> DataFrame:
     spark, java = files.sparkSession, files.sparkSession._jvm
     text = java.org.apache.spark.sql.Encoders.STRING()
     listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    uris = spark._jsc.sc().parallelize(listing, spark.sparkContext.defaultParallelism, text.clsTag())
+    context = spark._jsc.sc()
+    uris = context.parallelize(listing, context.defaultParallelism(), text.clsTag())
     rows = DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
     decoded = "url_decode(replace(value, '+', '%2B'))"
     return rows.selectExpr(f"regexp_replace({decoded}, '^([^/]*:)///', '$1/') AS path")

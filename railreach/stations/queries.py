@@ -106,12 +106,13 @@ def station_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_opening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and weekday, how many trains leave while it is open, closed or not known to be."""
+    """Per station and weekday, how many trains leave while it is open, closed or unlisted."""
     stations = _stations(spark, data_dir)
     timetable = Timetable(stations.raw)
     leaving = service.departures(timetable.calls, timetable.trips)
     openings = opening.weekly_openings(stations.silver("horaires_gares"))
-    return opening.opening_coverage(service.weekly_departures(leaving, timetable.services), openings)
+    weekly = service.weekly_departures(leaving, timetable.services)
+    return opening.opening_coverage(weekly, openings)
 
 
 def station_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

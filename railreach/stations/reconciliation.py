@@ -43,7 +43,9 @@ def reconcile(sources: StationSources) -> DataFrame:
     assistance of a code that the passenger list lacks, repeats and corrections included.
     """
     listed = measure(_located(sources.passenger_list).withColumnRenamed("direction", "listed_at"))
-    stops = sources.stops.selectExpr("uic_from_parent uic", "stop_lon longitude", "stop_lat latitude")
+    stops = sources.stops.selectExpr(
+        "uic_from_parent AS uic", "stop_lon AS longitude", "stop_lat AS latitude"
+    )
     code = F.coalesce("uic", F.lit(NO_CODE)).alias("uic")
     merged = outer_merge(
         "uic",

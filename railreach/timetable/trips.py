@@ -66,10 +66,10 @@ def branded_itineraries(
     stop_times: DataFrame, known_stops: DataFrame | Measured, *fields: ColumnOrName
 ) -> DataFrame:
     """The `itineraries` of located, timed calls, with each trip's `brand` from the same pass."""
-    nulls_last = "stop_id, isnull(arrival_time), arrival_time, isnull(departure_time), departure_time"
+    clocks = "isnull(arrival_time), arrival_time, isnull(departure_time), departure_time"
     calls = (
         stop_times.groupBy("trip_id", "stop_sequence")
-        .agg(F.min(_platform()).alias("platform"), F.expr(f"min(struct({nulls_last})) AS least"))
+        .agg(F.min(_platform()).alias("platform"), F.expr(f"min(struct(stop_id, {clocks})) least"))
         .select("*", "least.stop_id", "least.arrival_time", "least.departure_time")
     )
     located = with_seconds(enrich(calls.drop("least"), known_stops, "stop_id", "left"))

@@ -54,7 +54,7 @@ def test_each_departure_is_open_closed_or_unknown(spark, tmp_path):
 
 
 def test_only_whole_times_of_day_are_usable(spark):
-    texts = ["24:00-00:00", "24:01-02:00", "6:00-20:00", "06:60-20:00", "06:00-12:00 14:00-18:00", None]
-    hours = [("1", "Mardi", text) for text in texts] + [("1", "Férié", "06:00-20:00")]
+    texts = ["24:00-00:00", "24:01-02:00", "6:00-20:00", "06:60-20:00", "06:00-12:00 14:00-18:00"]
+    hours = [("1", "Mardi", text) for text in [*texts, None]] + [("1", "Férié", "06:00-20:00")]
     frame = spark.createDataFrame(hours, "uic string, jour string, horaire_normal string")
     assert rows(weekly_openings(frame)) == [("1", 2, 2 * 86_400, 2 * 86_400)]

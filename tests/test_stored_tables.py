@@ -14,7 +14,8 @@ FARES = FixedSchema("zone string NOT NULL, cents bigint")
 
 def test_columns_bind_by_name_and_numbers_are_widened(spark, warehouse):
     stored = warehouse.reload("fares", spark.sql("SELECT 150 AS cents, 'A' AS zone"), FARES)
-    assert (stored.dtypes, rows(stored)) == ([("zone", "string"), ("cents", "bigint")], [("A", 150)])
+    assert stored.dtypes == [("zone", "string"), ("cents", "bigint")]
+    assert rows(stored) == [("A", 150)]
 
 
 @pytest.mark.parametrize(
