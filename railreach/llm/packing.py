@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import bounds_of, from_binary, runs, to_binary
-from railreach.llm.round_robin import RoundRobin
+from railreach.llm.round_robin import RoundRobin, Side
 from railreach.llm.texts import chunks
 from railreach.llm.tokens import Encoder
 from railreach.operators.joins import enrich
+from railreach.operators.ranking import number_rows
 from railreach.operators.scratch import written
-from railreach.operators.sizing import ROWS_PER_TASK, measure, setting, spread
+from railreach.operators.sizing import ROWS_PER_TASK, Measured, measure, setting, spread
 
 _STRETCH = ["queue", "stretch"]
 _STRETCHES_PER_TASK = 8
@@ -36,7 +37,6 @@ def pack(
     encoder: Encoder,
     window: int = 4096,
     shares: Mapping[str, float] | None = None,
-    max_queues: int = 256,
 ) -> DataFrame:
     """All tokens of all documents, cut into pieces that fill sequences of `window` tokens.
 
@@ -46,8 +46,8 @@ def pack(
 
     `shares` weighs the sources, and each sequence holds them in those proportions to within a few
     tokens, for as long as they last; sources that it leaves out follow at the end. By default every
-    source has its share of the corpus, so all last to the end. The `max_queues` largest sources
-    then have a queue each, and any others share one more with the null source.
+    source has its share of the corpus, so all last to the end. However many sources there are,
+    each has its own queue and deficit, and so has the null source.
 
     A null or empty text is its end token alone. Repeated rows are packed as often as they occur.
     The result does not depend on how the input is partitioned.
@@ -61,11 +61,11 @@ def pack(
             {"doc_tokens": tokens, "lot": _lot("doc_id", "ids")}
         )
     )
-    sources, sizes = _queues(encoded, shares, max_queues)
-    weights = sizes if shares is None else [0, *(shares[source] for source in sources)]
+    shares = dict(sorted((shares or {}).items()))
+    queues, sizes = _queues(encoded, list(shares))
     id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return _lined_up(_scatter_repeats(encoded), sources, sizes).mapInArrow(
-        partial(_cut, RoundRobin(sizes, weights, window), encoder.dtype),
+    return _lined_up(_scatter_repeats(encoded), queues, sum(sizes)).mapInArrow(
+        partial(_cut, RoundRobin(sizes, [0, *shares.values()], window), encoder.dtype),
         f"doc_id {id_type}, source string, doc_tokens long, start long, length long, "
         "sequence_id long, offset long, ids binary",
     )
@@ -111,40 +111,61 @@ def _scatter_repeats(encoded: DataFrame) -> DataFrame:
     return enrich(encoded, crowded, "lot", "left_anti").unionByName(scattered)
 
 
-def _queues(
-    encoded: DataFrame, shares: Mapping[str, float] | None, max_queues: int
-) -> tuple[list[str], list[int]]:
-    """The sources of queues 1, 2 and so on, and the tokens of all queues; queue 0 has the rest."""
-    totals = written(encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")))
-    if shares is None:
-        named = totals.dropna().orderBy(F.desc("tokens"), "source").limit(max_queues)
-    else:
-        named = totals.where(F.col("source").isin(list(shares)))
-    sizes = dict(sorted(named.collect()))
-    rest = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(sizes.values())
-    return list(sizes), [rest, *sizes.values()]
+def _queue() -> Column:
+    """A source's name for its queue, which is never null."""
+    return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("queue")
 
 
-def _lined_up(encoded: DataFrame, sources: list[str], sizes: list[int]) -> DataFrame:
+def _queues(encoded: DataFrame, named: list[str]) -> tuple[Measured, list[int]]:
+    """Each `queue` with its `tokens` and its place in the rounds, and the tokens of each `group`.
+
+    A named source is a group by itself. All others are group 0, which is halved again and again
+    until each stands alone; `halves` leads there. Only the groups' sizes reach the driver.
+    """
+    group = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
+    totals = encoded.groupBy(_queue(), F.coalesce(group, F.lit(0)).alias("group"))
+    ranked = number_rows(
+        totals.agg(F.sum("doc_tokens").alias("tokens")), "rank", ["tokens", "queue"], ["group"]
+    )
+    queues = measure(ranked)
+    sizes = dict(queues.frame.groupBy("group").sum("tokens").collect())
+
+    split = ["group", "level", "split"]
+    levels = F.expr(f"explode(sequence(0, {queues.rows.bit_length()}))")
+    members = queues.frame.withColumn("level", levels).selectExpr(
+        "*", "shiftright(rank - 1, level + 1) AS split", "bit_get(rank - 1, level) = 1 AS is_second"
+    )
+    both = "array(sum(if(is_second, 0, tokens)), sum(if(is_second, tokens, 0))) AS sizes"
+    downward = "sort_array(collect_list(struct(level, sizes, is_second)), false) AS halves"
+    placed = (
+        enrich(members, members.groupBy(split).agg(F.expr(both)), split)
+        .groupBy("queue", "group", "tokens")
+        .agg(F.expr(downward))
+    )
+    return measure(placed), [sizes.get(number, 0) for number in range(len(named) + 1)]
+
+
+def _lined_up(encoded: DataFrame, queues: Measured, tokens: int) -> DataFrame:
     """The documents with their `queue` and their `position` in it, sorted within each stretch."""
     tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = [1 + _STRETCHES_PER_TASK * tasks * size // max(sum(sizes), 1) for size in sizes]
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    stretch = F.shiftright(F.shiftright("lot", 31) * F.get(F.lit(counts), F.col("queue")), 32)
-    queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)).cast("int"))
-    queued = queued.withColumn("stretch", stretch)
-
-    # The count of stretches is set by the tasks and the queues, whatever the size of the corpus.
-    stretches = queued.groupBy(_STRETCH).agg(F.sum("doc_tokens").alias("tokens")).toPandas()
-    stretches = stretches.sort_values(_STRETCH, ignore_index=True)
-    stretches["origin"] = stretches.groupby("queue")["tokens"].cumsum() - stretches["tokens"]
-    origins = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(stretches)))
-
-    in_order = Window.partitionBy(_STRETCH).orderBy("lot", "doc_id", "source")
+    count = F.ceil(F.col("tokens") / max(tokens, 1) * _STRETCHES_PER_TASK * tasks)
+    queued = enrich(encoded.withColumn("queue", _queue()), queues, "queue").withColumn(
+        "stretch", F.shiftright(F.shiftright("lot", 31) * count, 32)
+    )
+
+    # Only large queues have several stretches, so their count is set by the tasks alone.
+    stretches = queued.where(count > 1).groupBy(_STRETCH).agg(F.sum("doc_tokens").alias("size"))
+    summed = stretches.toPandas().sort_values(_STRETCH, ignore_index=True)
+    summed["size"] = summed.groupby("queue")["size"].cumsum() - summed["size"]
+    origins = encoded.sparkSession.createDataFrame(pa.table(summed), stretches.schema)
+
+    in_order = Window.partitionBy(_STRETCH).orderBy("lot", "doc_id")
     so_far = F.sum("doc_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    position = (F.col("origin") + so_far - F.col("doc_tokens")).alias("position")
-    placed = queued.join(origins, _STRETCH)
-    return placed.select("doc_id", "source", "doc_tokens", "queue", position, "ids")
+    position = (F.coalesce("origin", F.lit(0)) + so_far - F.col("doc_tokens")).alias("position")
+    placed = queued.join(F.broadcast(origins.toDF(*_STRETCH, "origin")), _STRETCH, "left")
+    return placed.select(
+        "doc_id", "source", "doc_tokens", "queue", "group", "halves", position, "ids"
+    )
 
 
 def _cut(
@@ -154,7 +175,8 @@ def _cut(
         for docs in (batch[rows] for rows in chunks(batch["ids"])):
             # Documents that follow each other in their queue are equally far ahead of this chunk.
             lead = docs["position"].to_numpy() - bounds_of(docs["doc_tokens"].to_numpy())[:-1]
-            for first, count in zip(*runs(docs["queue"].to_numpy(), lead)):
+            queues = docs["queue"].dictionary_encode().indices.to_numpy()
+            for first, count in zip(*runs(queues, lead)):
                 yield _cut_neighbours(rounds, dtype, docs.slice(first, count))
 
 
@@ -162,7 +184,9 @@ def _cut_neighbours(rounds: RoundRobin, dtype: np.dtype, docs: pa.RecordBatch) -
     """Consecutive documents of one queue, cut wherever a document or a turn of the queue begins."""
     ids, positions = from_binary(docs["ids"], dtype)[0], docs["position"].to_numpy()
     start, end = int(positions[0]), int(positions[0]) + len(ids)
-    turns = rounds.turns(docs["queue"][0].as_py(), start, end)
+    halves = docs["halves"][0].as_py()
+    sides = [Side.of(half["sizes"], half["sizes"], half["is_second"]) for half in halves]
+    turns = rounds.turns(docs["group"][0].as_py(), start, end, sides)
     cuts = np.union1d(positions, turns.starts[1:])
     doc = np.searchsorted(positions, cuts, "right") - 1
     turn = np.searchsorted(turns.starts, cuts, "right") - 1

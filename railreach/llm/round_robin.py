@@ -1,24 +1,25 @@
 """Deficit round-robin over queues of tokens (after Shreedhar and Varghese 1996).
 
-One round fills one window. Each queue in turn is credited its share of the room that the queues
-before it left, and gives as many whole tokens as its credit covers. The fraction that remains is
-its deficit, which it carries into the next window. An empty queue passes its room on to the later
-ones in proportion to their weights, so every window but the last is full.
-
-Credits only add up, so the deficits at any window follow from the queues' sizes alone. A task can
-therefore take over the rounds at any point, exactly as one task running them all would reach it.
+One round fills one window, and visits all queues in a fixed order. Its room is handed down a tree
+of two-way splits with a queue at each leaf. At a split, each side is credited its share of the room
+and gives as many whole tokens as its credit covers. The fraction that remains is its deficit, which
+it carries into the next window. An empty side passes its room on, so every window but the last is
+full.
+
+Credits only add up, so the deficits at any window follow from the sizes alone. A task can therefore
+take over the rounds at any point, exactly as one task running them all would reach it. It needs
+only the splits above its own queue, some twenty among a million queues.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Weights sum to about this, and no run of rounds spans more tokens, so credits fit in 64 bits.
-_SCALE = 2**30
+# Credits count in this many parts of a token.
+SCALE = 2**30
 
 
 class Turns(NamedTuple):
@@ -29,70 +30,86 @@ class Turns(NamedTuple):
     offsets: np.ndarray
 
 
-class _Queue(NamedTuple):
+class Side(NamedTuple):
+    """One side of a split: its tokens, those of the other side, and its `weight` out of `SCALE`."""
+
     size: int
+    other_size: int
     weight: int
-    later_size: int
-    later_weight: int
+    is_second: bool
+
+    @classmethod
+    def of(cls, sizes: Sequence[int], shares: Sequence[float], is_second: bool) -> Side:
+        """The first or second of two sides with these sizes and shares."""
+        first = min(max(round(SCALE * shares[0] / (sum(shares) or 1)), 1), SCALE - 1)
+        weights = first, SCALE - first
+        return cls(sizes[is_second], sizes[not is_second], weights[is_second], is_second)
+
+    def given(self, room: np.ndarray) -> np.ndarray:
+        """The tokens that it has given once the split has been offered so much room in all."""
+        high, low = np.divmod(room, SCALE)
+        earned = high * self.weight + (low * self.weight + self._first_credit) // SCALE
+        return np.minimum(np.maximum(earned, room - self.other_size), self.size)
+
+    def room_for(self, tokens: np.ndarray) -> np.ndarray:
+        """The least room for which it has `given` so many tokens."""
+        high, low = np.divmod(tokens, self.weight)
+        for_low = -((self._first_credit - low * SCALE) // self.weight)
+        return np.minimum(np.minimum(high, 2**32) * SCALE + for_low, tokens + self.other_size)
 
-    def earned(self, room: int) -> tuple[int, int]:
-        """The whole tokens that all the room offered so far has earned it, and its deficit."""
-        total = self.weight + self.later_weight
-        return divmod(room * self.weight + total // 2, total)
+    @property
+    def _first_credit(self) -> int:
+        """Both sides start with half a token, so that together they always fill the room."""
+        return SCALE // 2 - self.is_second
 
 
 class RoundRobin:
-    """The rounds for queues of these `sizes` in tokens, served in proportion to their `shares`.
+    """The rounds for groups of these `sizes` in tokens, served in proportion to their `shares`.
 
-    A queue whose share is 0 gets next to nothing until the others are empty.
+    The room of an empty group goes to all others in proportion. A group whose share is 0 gets next
+    to nothing until the others are empty.
     """
 
     def __init__(self, sizes: Sequence[int], shares: Sequence[float], window: int) -> None:
-        unit = (sum(shares) or 1) / _SCALE
+        unit = (sum(shares) or 1) / SCALE
         weights = [max(1, round(share / unit)) for share in shares]
         # Those that will be empty first go first, so that there are later ones to take their room.
-        order = sorted(range(len(sizes)), key=lambda queue: sizes[queue] / weights[queue])
+        order = sorted(range(len(sizes)), key=lambda group: sizes[group] / weights[group])
         self.window, self.tokens = window, sum(sizes)
-        self._place = {queue: place for place, queue in enumerate(order)}
-        self._queues = []
+        self._place = {group: place for place, group in enumerate(order)}
+        self._own, self._later = [], []
         later_size, later_weight = self.tokens, sum(weights)
-        for queue in order:
-            later_size, later_weight = later_size - sizes[queue], later_weight - weights[queue]
-            self._queues.append(_Queue(sizes[queue], weights[queue], later_size, later_weight))
-
-    def turns(self, queue: int, start: int, end: int) -> Turns:
-        """The turns in which a queue gives its tokens from `start` up to `end`."""
-        queues = self._queues[: self._place[queue] + 1]
-        last, parts = self._window_of(queues, end - 1), []
-        while start < end:
-            first = self._window_of(queues, start)
-            rounds = min(last - first + 1, 2**16, max(1, _SCALE // self.window))
-            given, given_before = self._run(queues, first, rounds)
-            served = np.flatnonzero(np.diff(given))
-            parts.append((given[served], first + served, np.diff(given_before)[served]))
-            start = int(given[-1])
-        return Turns(*map(np.concatenate, zip(*parts)))
-
-    def _run(self, queues: list[_Queue], first: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-        """Before and after each round, the tokens that the last queue and all before it gave."""
-        filled = np.minimum((first + np.arange(rounds + 1)) * self.window, self.tokens)
-        room, given = filled, 0
-        for queue in queues:
-            room = room - given
-            earned, deficit = queue.earned(int(room[0]))
-            credit = deficit + (room - room[0]) * queue.weight
-            due = earned + credit // (queue.weight + queue.later_weight)
-            given = np.minimum(np.maximum(due, room - queue.later_size), queue.size)
-        return given, filled - room
-
-    def _window_of(self, queues: list[_Queue], token: int) -> int:
-        """The window that gets this token of the last queue."""
-
-        def given_before(window: int) -> int:
-            room, given = min(window * self.window, self.tokens), 0
-            for queue in queues:
-                room -= given
-                given = min(max(queue.earned(room)[0], room - queue.later_size), queue.size)
-            return given
-
-        return bisect_right(range(self.tokens // self.window + 1), token, key=given_before) - 1
+        for group in order:
+            later_size, later_weight = later_size - sizes[group], later_weight - weights[group]
+            split = (sizes[group], later_size), (weights[group], later_weight)
+            self._own.append(Side.of(*split, is_second=False))
+            self._later.append(Side.of(*split, is_second=True))
+
+    def turns(self, group: int, start: int, end: int, within: Sequence[Side] = ()) -> Turns:
+        """The turns in which a queue gives its tokens from `start` up to `end`.
+
+        The queue is a whole group, or lies at the end of the sides `within` it.
+        """
+        place = self._place[group]
+        path = [*self._later[:place], self._own[place], *within]
+        first, last = self._windows(path, np.array([start, end - 1]))
+        if last - first < end - start:
+            windows = np.arange(first, last + 1)
+        else:
+            windows = np.unique(self._windows(path, np.arange(start, end)))
+
+        room = np.minimum(np.stack([windows, windows + 1]) * self.window, self.tokens)
+        offsets = np.zeros_like(windows)
+        for side in path:
+            given = side.given(room)
+            offsets += side.is_second * np.diff(room - given, axis=0)[0]
+            room = given
+        is_served = room[1] > room[0]
+        return Turns(room[0][is_served], windows[is_served], offsets[is_served])
+
+    def _windows(self, path: Sequence[Side], tokens: np.ndarray) -> np.ndarray:
+        """The window that gets each of these tokens of a queue."""
+        room = tokens + 1
+        for side in reversed(path):
+            room = side.room_for(room)
+        return (room - 1) // self.window

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railreach.llm.packing import pack, sequences
-from railreach.llm.round_robin import RoundRobin
+from railreach.llm.round_robin import SCALE, RoundRobin
 from railreach.llm.tokens import Encoder
 from railreach.operators.sizing import ROWS_PER_TASK
 from tests.llm.support import documents, prose, with_odd_rows
@@ -48,6 +48,30 @@ def test_rounds_fill_every_place_once_wherever_a_task_takes_over(seed):
         assert places(rounds, queue, 0, cut) + places(rounds, queue, cut, size) == whole[queue]
 
 
+def places_round_by_round(sizes: list[int], shares: list[int], window: int) -> list[list[int]]:
+    """Deficit round-robin as a plain loop, for queues listed in the order in which they run out."""
+    left, deficits, filled = list(sizes), [SCALE // 2] * len(sizes), []
+    while sum(left):
+        room = min(window, sum(left))
+        for queue, share in enumerate(shares):
+            deficits[queue] += room * round(SCALE * share / sum(shares[queue:]))
+            taken = min(max(deficits[queue] // SCALE, room - sum(left[queue + 1 :])), left[queue])
+            deficits[queue] -= taken * SCALE
+            left[queue], room = left[queue] - taken, room - taken
+            filled += [queue] * taken
+    return [np.flatnonzero(np.array(filled) == queue).tolist() for queue in range(len(sizes))]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_rounds_equal_running_them_one_by_one(seed):
+    pick = random.Random(seed)
+    queues = [(pick.randint(1, 400), share) for share in pick.choice([(1, 2, 5, 8), (3, 5), (1,)])]
+    sizes, shares = zip(*sorted(queues, key=lambda queue: queue[0] / queue[1]))
+    rounds = RoundRobin(sizes, shares, pick.choice([1, 7, 64]))
+    found = [places(rounds, queue, 0, size) for queue, size in enumerate(sizes)]
+    assert found == places_round_by_round(sizes, shares, rounds.window)
+
+
 def test_deficits_keep_the_mixture_from_drifting_over_trillions_of_tokens():
     rounds = RoundRobin([10**13, 3 * 10**13], [1, 2], window=4096)
     turns = rounds.turns(0, 9 * 10**12, 9 * 10**12 + 50_000)
@@ -79,7 +103,7 @@ def test_every_token_is_packed_once(spark, encoder):
     pick = random.Random(2)
     texts = [prose(pick, pick.randint(1, 60)) for _ in range(60)] + ["long " * 250_000]
     docs = [(*row, pick.choice([None, *"aabcdef"])) for row in with_odd_rows(texts)]
-    packed = pack(documents(spark, docs), encoder, window=500, max_queues=3)
+    packed = pack(documents(spark, docs), encoder, window=500)
     pieces, tokenizer = records(packed), Tokenizer.from_file(vocabulary())
     assert Counter(
         (piece["doc_id"], piece["doc_tokens"], *token)
@@ -100,7 +124,7 @@ def test_every_token_is_packed_once(spark, encoder):
     joined = b"".join(row[2] for row in rows(sequences(packed, 500, pad_id=7)))
     assert unpacked(joined) == (*stream, *[7] * (-len(stream) % 500))
     reordered = documents(spark, docs[::-1]).coalesce(1)
-    assert rows(pack(reordered, encoder, window=500, max_queues=3)) == rows(packed)
+    assert rows(pack(reordered, encoder, window=500)) == rows(packed)
 
 
 def test_every_window_has_the_target_mixture_while_the_sources_last(spark, encoder):
@@ -113,6 +137,16 @@ def test_every_window_has_the_target_mixture_while_the_sources_last(spark, encod
     assert windows[16] == {"d": 100}
 
 
+def test_each_of_hundreds_of_sources_keeps_its_share_in_every_window(spark, encoder):
+    sizes = np.array([1, 3, *[20] * 150, *[60] * 150, 7996])
+    docs = [(n, "word " * (size - 1), str(n) if n else None) for n, size in enumerate(sizes)]
+    held = np.zeros((20, len(sizes)))
+    for piece in records(pack(documents(spark, docs), encoder, window=1000)):
+        held[piece["sequence_id"], piece["doc_id"]] += piece["length"]
+    assert (held.sum(axis=1) == 1000).all()
+    assert np.abs(held.cumsum(axis=0) - np.outer(np.arange(1, 21) / 20, sizes)).max() < 2
+
+
 def test_copies_of_one_row_are_all_packed_by_several_tasks(spark, encoder):
     docs = documents(spark, [(None, "same words", "a")] * 20_000 + [(1, "other", "a")])
     with session_settings(spark, {ROWS_PER_TASK: "1000", "spark.sql.adaptive.enabled": "false"}):
