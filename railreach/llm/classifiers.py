@@ -27,7 +27,7 @@ class Classifier:
     """How to learn the 0/1 column `label` from texts, and which value of it is the `wanted` one.
 
     Training uses whole texts of at most `sample_bytes` in all, half for each label, drawn by a hash
-    of their ids. Nothing but the text is an input of a score.
+    of their ids. Descent visits every one of them. Nothing but the text is an input of a score.
     """
 
     label: str
@@ -41,7 +41,8 @@ class Classifier:
         """Learn from the documents whose `doc_id` has a row in `labels`.
 
         Labels that are null, not 0 or 1, or contradict each other are ignored. If only one label
-        has examples, every text gets that label; if none has, every text gets the wanted one.
+        has examples, every text gets that label; if none has, every text gets the wanted one. If a
+        label has examples but none fits in its half of `sample_bytes`, this raises `ValueError`.
         """
         sample, counts = _sample(docs, labels, self.label, self.sample_bytes // 2)
         if not all(counts):
@@ -89,7 +90,7 @@ QUALITY = Classifier(
     wanted=1,
     threshold=0.7,
     features=Features(VERBATIM, (2, 3, 4), pair_weight=16),
-    descent=Descent(steps=300),
+    descent=Descent(min_steps=300),
 )
 
 #: Abuse shows in single words. A misspelt one shares most of its n-grams with the known spelling.
@@ -117,7 +118,7 @@ def _learn(
 def _sample(
     docs: DataFrame, labels: DataFrame, label: str, bytes_per_label: int
 ) -> tuple[DataFrame, list[int]]:
-    """Rows of `label` and `text` within the bound, and each sampled label's count of all ids."""
+    """Rows of `label` and `text` within the bound, and each label's count of all labelled ids."""
     agreed = (
         labels.select("doc_id", F.col(label).cast("int").alias("value"))
         .where("value IN (0, 1)")
@@ -141,6 +142,11 @@ def _sample(
             room[value] -= size
             taken.append(2 * tier + value)
     chosen = labelled.where((2 * F.col("tier") + F.col("label")).isin(taken))
+    for value in (0, 1):
+        if counts[value] and room[value] == bytes_per_label:
+            shortest = labelled.where(F.col("label") == value).orderBy("bytes", "doc_id").limit(1)
+            if shortest.first()["bytes"] > bytes_per_label:
+                raise ValueError(f"No example with {label} = {value} fits; raise sample_bytes.")
+            chosen = chosen.union(shortest)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
-    return sample, [count * (left < bytes_per_label) for count, left in zip(counts, room)]
+    return texts.join(F.broadcast(chosen), "doc_id").select("label", "text"), counts

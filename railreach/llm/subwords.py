@@ -7,6 +7,7 @@ the labels 0 and 1. Table and layer are learned together by stochastic gradient
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -39,6 +40,9 @@ class Features:
 class Descent:
     """The settings of stochastic gradient descent.
 
+    It goes through each label's examples in shuffled order, `epochs` times or more, and takes at
+    least `min_steps` steps however few they are.
+
     Step sizes adapt to each vector, in the dual-averaging form of AdaGrad (Duchi, Hazan and Singer
     2011). A vector stays at zero until its summed gradient exceeds `noise` times what chance would
     give, plus a `penalty` for every time that the examples of the rarer label are seen. Thus a few
@@ -48,7 +52,8 @@ class Descent:
     a misspelling would. The model then learns to decide on what is left.
     """
 
-    steps: int = 400
+    epochs: int = 1
+    min_steps: int = 400
     batch_rows: int = 16
     vector_rate: float = 25.0
     layer_rate: float = 0.1
@@ -87,18 +92,26 @@ def train(
     quotas = descent.batch_rows - ones, ones
     pools = [np.flatnonzero(labels == label) for label in range(_CLASSES)]
     targets = np.eye(_CLASSES).repeat(quotas, axis=0)
-    passes = descent.steps * max(quota / len(pool) for quota, pool in zip(quotas, pools))
+    steps_per_epoch = [len(pool) / quota for pool, quota in zip(pools, quotas)]
+    steps = max(descent.min_steps, math.ceil(descent.epochs * max(steps_per_epoch)))
+    penalty = descent.penalty * steps / min(steps_per_epoch)
     layer = random.normal(0, 0.25, (features.dimensions, _CLASSES))
-    learner = _Learner(features, replace(descent, penalty=descent.penalty * passes), layer)
-    for step in range(descent.steps):
-        batch = np.concatenate([random.choice(*draw) for draw in zip(pools, quotas)])
+    learner = _Learner(features, replace(descent, penalty=penalty), layer)
+    batches = np.hstack([_shuffled(*dealt, steps, random) for dealt in zip(pools, quotas)])
+    for step, batch in enumerate(batches):
         bags = Bags(texts.take(batch), features)
         if descent.blur:
             bags.weights = bags.weights * random.uniform(1 - descent.blur, 1, len(bags.weights))
-        learner.step(bags, targets, 1 - step / descent.steps)
+        learner.step(bags, targets, 1 - step / steps)
     return Model(features, np.asfortranarray(learner.vectors), learner.layer, learner.bias)
 
 
+def _shuffled(pool: np.ndarray, quota: int, steps: int, random: np.random.Generator) -> np.ndarray:
+    """A row of `quota` examples for each step. None comes again before all have come."""
+    epochs = [random.permutation(pool) for _ in range(math.ceil(steps * quota / len(pool)))]
+    return np.concatenate(epochs)[: steps * quota].reshape(steps, quota)
+
+
 class _Learner:
     """The parameters during descent, with the sums of their gradients and squared gradients."""
 

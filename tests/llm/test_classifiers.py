@@ -1,14 +1,18 @@
 """The subword classifiers on held-out texts. The insults and the junk here are made up."""
 
+import math
 import random
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from railreach.llm import subwords
+from railreach.llm.arrays import GOLDEN, scramble
 from railreach.llm.classifiers import QUALITY, TOXICITY, _sample
-from railreach.llm.subwords import Bags, train
+from railreach.llm.subwords import Bags, Descent, Model, train
 from tests.llm.support import documents, prose, table, with_odd_rows
 from tests.support import in_order, rows
 
@@ -43,6 +47,52 @@ def test_a_text_is_the_mean_of_its_words_ngrams_and_pairs():
     assert bags.mean(per_bucket) @ per_text == pytest.approx(bags.blame(per_text) @ per_bucket)
 
 
+SMALL = replace(QUALITY.features, buckets=32, dimensions=3, padding=2)
+PHRASES = ["é ab é", "", "abc abc d"]
+
+
+def chance_by_hand(text: str, vectors: np.ndarray, layer: np.ndarray, bias: np.ndarray) -> float:
+    """The forward pass of `SMALL`, one feature at a time."""
+    words = [xxhash.xxh3_64_intdigest(word) for word in text.split()]
+    features = words + [left - right for left, right in zip(words, words[1:])] * SMALL.pair_weight
+    for word in (f" {word} " for word in text.split()):
+        for size in SMALL.character_ngrams:
+            for start in range(len(word) - size + 1):
+                gram = reversed(word[start : start + size])
+                features.append(sum(ord(char) * int(GOLDEN) ** n for n, char in enumerate(gram)))
+    buckets = scramble(np.array([value % 2**64 for value in features], np.uint64)) % SMALL.buckets
+    zero, one = vectors[buckets].sum(axis=0) / (len(features) + SMALL.padding) @ layer + bias
+    return 1 / (1 + math.exp(zero - one))
+
+
+def test_scores_and_gradients_equal_a_plain_loop():
+    normal = np.random.default_rng(4).normal
+    vectors, layer, bias = normal(size=(32, 3)), normal(size=(3, 2)), normal(size=2)
+    scores = Model(SMALL, vectors, layer, bias).scores(pa.array(PHRASES)).to_pylist()
+    assert scores == pytest.approx([chance_by_hand(text, vectors, layer, bias) for text in PHRASES])
+
+    def loss(nudge: np.ndarray) -> float:
+        return -np.mean(np.log([chance_by_hand(t, vectors + nudge, layer, bias) for t in PHRASES]))
+
+    learner = subwords._Learner(SMALL, Descent(), layer)
+    learner.vectors[:], learner.bias = vectors, bias.copy()
+    learner.step(Bags(pa.array(PHRASES), SMALL), np.array([[0, 1]] * 3), decay=1)
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(96).reshape(-1, 32, 3)]
+    np.testing.assert_allclose(learner.sums.ravel(), slopes, atol=1e-6)
+
+
+def test_descent_visits_every_example_however_many_there_are(monkeypatch):
+    seen, texts = set(), pa.array(map(str, range(9000)))
+
+    def noting(batch: pa.Array, features) -> Bags:
+        seen.update(batch.to_pylist())
+        return Bags(batch, features)
+
+    monkeypatch.setattr(subwords, "Bags", noting)
+    train(texts, np.arange(9000) % 50 == 0, 0.3, SMALL, Descent())
+    assert len(seen) == 9000
+
+
 def test_unseen_misspellings_are_caught_by_their_ngrams():
     pick = random.Random(1)
     clean = [prose(pick, 48) for _ in range(400)]
@@ -92,6 +142,13 @@ def test_the_sample_keeps_to_its_bound_with_whole_texts(spark):
     assert sample["label"].to_pylist().count(1) == 5
 
 
+def test_a_bound_too_small_for_a_label_is_an_error_and_not_a_constant(spark):
+    docs = documents(spark, [(key, "x" * (5000 if key < 5 else 10)) for key in range(50)])
+    labels = label_table(spark, [(key, int(key < 5), 0) for key in range(50)])
+    with pytest.raises(ValueError, match="No example with toxic = 1 fits"):
+        replace(TOXICITY, sample_bytes=8000).fit(docs, labels)
+
+
 def test_without_examples_of_both_labels_the_score_is_constant(spark):
     docs, one_sided = documents(spark, [(1, "text")]), label_table(spark, [(1, 1, 1)])
     assert rows(QUALITY.fit(docs, label_table(spark, [])).score(docs)) == [(1, 1.0, 1)]
