@@ -50,13 +50,18 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A key runs to its END line, whatever indents, escapes and headers lie between. If that line is
+# missing, it runs over its headers and all the lines of Base64 that follow.
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_TO_KEY_END = f"(?:-{{0,4}}[^-])*-----END {_KEY_LABEL}"
+_MARGIN = r"""[ \t"'#*>,]*(?:\+[ \t"']*)?"""
+_LINE_BREAK = rf"{_MARGIN}(?:[\r\n]|\\+[rn])"
+_KEY_LINE = r"[A-Za-z-]+: [^\r\n\\]*|(?:[A-Za-z0-9+/=]|\\/)+"
+_KEY_LINES = rf"(?:(?:{_LINE_BREAK})+{_MARGIN}(?:{_KEY_LINE})| *[A-Za-z0-9+/=]{{16,}})*"
+
 #: Credentials that a published format gives away.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\r\n]+[A-Za-z0-9+/=]+)*"
-        r"(?:[\r\n]+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_TO_KEY_END}|{_KEY_LINES})"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("bearer", r"\bBearer [A-Za-z0-9+/_.~=-]{24,}"),
     Rule("url_login", r"://[A-Za-z0-9._%+-]+:[A-Za-z0-9._%+!$&*=~-]+@"),

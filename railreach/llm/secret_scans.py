@@ -1,4 +1,4 @@
-"""Secret scans that never read the same content twice under the same rule.
+"""Secret scans that skip whatever an earlier scan has seen under the same rule.
 
 Every version of every file is addressed by the SHA-256 of its text: its blob. A ledger records
 which rule versions have seen which blobs, and what they found. A scan adds only the missing pairs,
@@ -20,6 +20,7 @@ from railreach.llm.secret_rules import FINDINGS, RULES, Rule, scan_texts
 from railreach.llm.texts import per_text, text_or_empty, unused_name
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import written
+from railreach.operators.sieve import enrich_few
 from railreach.operators.sizing import measure
 from railreach.sources import folders
 
@@ -69,7 +70,7 @@ class BlobLedger:
         self._update(versions, paths)
         blob, secrets, masked = (unused_name(versions, name) for name in ("blob", "secrets", "new"))
         addressed = versions.withColumn(blob, _blob())
-        rows = enrich(addressed, self._secrets().toDF(blob, secrets), blob, "left")
+        rows = enrich_few(addressed, self._secrets().toDF(blob, secrets), [blob], "left")
         rows = rows.withColumn(masked, per_text(partial(_mask, mask), "string", secrets))
         if length_column:
             rows = rows.withColumn(length_column, F.coalesce(F.length(masked), length_column))
@@ -81,23 +82,31 @@ class BlobLedger:
         places = written(contents.drop("text"))
         applied = F.flatten(F.collect_set("rule_versions")).alias("applied")
         missing = F.array_except(self._versions(), F.coalesce("applied", F.array()))
-        # One path stands for each blob, so copies are neither scanned nor gathered in one task.
+        # One path stands for each blob, so its copies under other paths are not scanned.
         pending = measure(
             places.groupBy("blob")
             .agg(F.min(F.xxhash64("path")).alias("origin"))
             .join(self.entries().groupBy("blob").agg(applied), "blob", "left")
-            .where(F.size(missing) > 0)
+            .where(F.size(missing) > 0),
+            unlike="NOT equal_null(min(xxhash64(applied)), max(xxhash64(applied)))",
+        )
+        if not pending.rows:
+            return places
+        blobs = places.select("blob").distinct()
+        if pending.is_small or pending.figures["unlike"] or pending.rows < blobs.count():
+            named = contents.withColumn("origin", F.xxhash64("path"))
+            due = enrich_few(named, pending, ["blob", "origin"])
+        else:
+            # All blobs lack the same rules, as on a first scan or after a new rule. Scanning their
+            # copies too, where they lie, is cheaper than moving every text to find them.
+            due = contents.withColumn("applied", pending.frame.select("applied").limit(1).scalar())
+        findings = per_text(partial(scan_texts, self.rules), FINDINGS, "rule_versions")
+        (
+            due.withColumn("rule_versions", missing)
+            .select("blob", "rule_versions", findings.alias("findings"))
+            .distinct()
+            .write.parquet(self.folder, mode="append")
         )
-        if pending.rows:
-            findings = per_text(partial(scan_texts, self.rules), FINDINGS, "rule_versions")
-            (
-                contents.withColumn("origin", F.xxhash64("path"))
-                .join(pending.lookup, ["blob", "origin"])
-                .withColumn("rule_versions", missing)
-                .select("blob", "rule_versions", findings.alias("findings"))
-                .distinct()
-                .write.parquet(self.folder, mode="append")
-            )
         return places
 
     def _versions(self) -> Column:

@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railreach.operators import sieve
+from railreach.operators.joins import enrich
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ba ce di fo gu ha ké li mo nu pa ra sö ti vo wu".split()
 # Names that the operators use for their own results and helper columns.
@@ -32,6 +35,19 @@ def with_clashes(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit("mine") for name in _CLASHING})
 
 
+def counting_moved_rows(monkeypatch) -> list[int]:
+    """From now on, note how many rows each `enrich_few` sends into a shuffled join."""
+    moved = []
+
+    def counting(frame, side, *arguments):
+        if not side.is_small:
+            moved.append(frame.count())
+        return enrich(frame, side, *arguments)
+
+    monkeypatch.setattr(sieve, "enrich", counting)
+    return moved
+
+
 def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
     """The texts numbered from 0, then null, empty and wordless texts, repeats and a null id."""
     rows = list(enumerate(texts))
