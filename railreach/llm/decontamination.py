@@ -6,7 +6,8 @@ tasks in blocks of measured size, with one pass over the corpus for each block.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A
 benchmark has `item_id` and `text`. Its ids are read as strings, a null one as the empty string;
-rows that share an id count as one item, and a row without words matches nothing.
+rows that share an id count as one item, and a row without words matches nothing. An item is never
+cut, however long it is, so it must fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from railreach.llm.suffix_array import STOP, SuffixArray
 from railreach.llm.texts import Words, chunks, per_text, text_or_empty, unused_name
 from railreach.operators.frames import union_all
 from railreach.operators.scratch import written
+from railreach.operators.sieve import enrich_few
 from railreach.operators.sizing import BROADCAST_BYTES, measure, setting
 
 SHARD_BYTES = 4 * 2**20
@@ -129,27 +131,35 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[D
     """The rows with one more column, of type `_FOUND`, and the name of that column."""
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    found, more = unused_name(docs, "found"), unused_name(docs, "more")
+    found, more, content = (unused_name(docs, name) for name in ("found", "more", "content"))
     searches = (
         per_text(partial(_search_shard, items, window), _FOUND, chunk_bytes=SHARD_BYTES)
         for items in _blocks(benchmark)
     )
-    rows = docs.withColumn(found, next(searches))
-    for search in searches:
-        both = F.struct(
-            f"{found}.n_words",
-            F.greatest(f"{found}.longest_match", f"{more}.longest_match").alias("longest_match"),
-            F.concat(f"{found}.matches", f"{more}.matches").alias("matches"),
-        )
-        rows = written(rows).withColumn(more, search).withColumn(found, both).drop(more)
-    return rows, found
+    first, digest = next(searches), F.unhex(F.sha2(text_or_empty(), 256)).alias(content)
+    # Of each further block only the matches are stored, under a digest of their text.
+    others = [
+        written(docs.select(digest, search.alias("hit")).where("size(hit.matches) > 0").distinct())
+        for search in searches
+    ]
+    if not others:
+        return docs.withColumn(found, first), found
+    merged = "struct(max(hit.longest_match) longest, flatten(collect_list(hit.matches)) matches)"
+    further = union_all(others).groupBy(content).agg(F.expr(merged).alias(more))
+    both = F.struct(
+        f"{found}.n_words",
+        F.greatest(f"{found}.longest_match", f"{more}.longest").alias("longest_match"),
+        F.concat(f"{found}.matches", F.coalesce(f"{more}.matches", F.array())).alias("matches"),
+    )
+    rows = enrich_few(docs.withColumn(content, digest), further, [content], "left")
+    return rows.withColumn(found, first).withColumn(found, both).drop(content, more), found
 
 
 def _search_shard(items: _Items, window: int, texts: pa.Array) -> pa.StructArray:
     shard, index = items.index(texts)
     longest = np.zeros(len(texts), np.int64)
     windows = [np.empty((0, 4), np.int64)]
-    for length, starts, low, high in index.search(items.symbols):
+    for length, starts, low, high in index.search(items.symbols, window):
         item = items.locate(starts)[0]
         needed = np.minimum(items.counts[item], window)
         # Equal quotes share their range of suffixes, which is then unfolded only once.
@@ -197,8 +207,13 @@ def _longest_in_task(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterat
         for rows in chunks(batch["text"], SHARD_BYTES):
             shard, index = items.index(batch["text"][rows])
             lengths, places = np.zeros_like(record), np.zeros_like(record)
-            for length, starts, low, _ in index.search(items.symbols):
+            for length, starts, low, _ in index.search(items.symbols, 1):
                 lengths[starts], places[starts] = length, index.order[low]
+            # A suffix that has dropped out takes the rest of the earlier match that ends last.
+            suffixes = np.arange(len(record))
+            ends = np.maximum.accumulate(suffixes + lengths)
+            source = np.maximum.accumulate(suffixes * (suffixes + lengths == ends))
+            lengths, places = ends - suffixes, places[source] + suffixes - source
             better = np.flatnonzero(lengths > record)
             record[better] = lengths[better]
             item, item_word = items.locate(better)

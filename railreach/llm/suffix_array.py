@@ -12,6 +12,8 @@ from railreach.llm.arrays import runs
 #: A symbol that matches nothing, not even itself. Every sequence must end with one.
 STOP = -1
 
+_COMPARED_AT_ONCE = 2**20
+
 
 class Occurrences(NamedTuple):
     """The `length` symbols from each of `starts` in a pattern occur at `order[low:high]`."""
@@ -29,10 +31,14 @@ class SuffixArray:
         self.symbols = symbols
         self.order = _sorted_suffixes(symbols)
 
-    def search(self, pattern: np.ndarray) -> Iterator[Occurrences]:
+    def search(self, pattern: np.ndarray, full_to: float = np.inf) -> Iterator[Occurrences]:
         """Binary-search every suffix of `pattern`, one symbol further at each step.
 
         A suffix takes part until it no longer occurs, so its last step is its longest match.
+
+        Beyond the length `full_to`, only matches that cannot be extended either way are sure to be
+        given. A suffix that occurs nowhere but inside the matches of the one before it then drops
+        out, and lengths at which nothing ends are leapt over. A long quote thus takes few steps.
         """
         starts = np.flatnonzero(pattern != STOP)
         initials = self.symbols[self.order]
@@ -40,13 +46,31 @@ class SuffixArray:
         length = 1
         while (occurs := low < high).any():
             starts, low, high = starts[occurs], low[occurs], high[occurs]
+            if length > full_to:
+                length += self._leap(pattern, Occurrences(length, starts, low, high))
             yield Occurrences(length, starts, low, high)
-            wanted = pattern[starts + length]
+            wanted, before = pattern[starts + length], high - low
             low = self._first_not_below(wanted, length, low, high)
             beyond = self._first_not_below(wanted + 1, length, low, high)
             high = np.where(wanted == STOP, low, beyond)
+            if length >= full_to:
+                is_implied = (np.diff(starts) == 1) & (before[1:] == (high - low)[:-1])
+                high[1:][is_implied] = 0
             length += 1
 
+    def _leap(self, pattern: np.ndarray, found: Occurrences) -> int:
+        """By how many symbols all occurrences go on. A range does if both its ends do."""
+        reached, stride, longest = found.length, 1, max(1, _COMPARED_AT_ONCE // len(found.starts))
+        while True:
+            ahead = reached + np.arange(stride)[:, None]
+            wanted = pattern.take(found.starts + ahead, mode="clip")
+            agrees = wanted != STOP
+            for end in (found.low, found.high - 1):
+                agrees &= self.symbols.take(self.order[end] + ahead, mode="clip") == wanted
+            if not agrees.all():
+                return reached + int(agrees.all(axis=1).argmin()) - found.length
+            reached, stride = reached + stride, min(2 * stride, longest)
+
     def _first_not_below(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:

@@ -75,6 +75,34 @@ def test_the_search_finds_every_occurrence_of_every_substring(seed):
     }
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_leaps_lose_no_match_that_cannot_be_extended(seed):
+    pick = random.Random(seed)
+    pattern = pick.choices([0, 1, 2], [6, 3, 1], k=40) + [STOP]
+    quotes = [pattern[pick.randrange(20) : pick.randrange(20, 42)] for _ in range(4)]
+    text = sum(quotes, []) + [STOP]
+    index = SuffixArray(np.array(text))
+
+    def maximal(*full_to: int) -> set[tuple]:
+        return {
+            (start, length, place)
+            for length, starts, lows, highs in index.search(np.array(pattern), *full_to)
+            for start, low, high in zip(starts, lows, highs)
+            for place in index.order[low:high]
+            if not any(text[place + n] == pattern[start + n] != STOP for n in (-1, length))
+        }
+
+    assert maximal(2) == maximal()
+
+
+def test_a_quote_of_a_hundred_thousand_words_takes_few_steps(spark):
+    quote = np.append(np.random.default_rng(1).integers(0, 4096, 100_000), STOP)
+    assert len(list(SuffixArray(quote).search(quote, 10))) == 11
+    item = " ".join(map(str, quote[:-1]))
+    found = contamination(documents(spark, [(1, f"see {item}")]), benchmark(spark, [(7, item)]))
+    assert rows(found) == [(1, 100_001, 100_000, True, ("7",), ((1, 100_001, "7"),), 100_000)]
+
+
 @pytest.mark.parametrize("limit", ["67108864", "4000"], ids=["one block", "several blocks"])
 def test_hits_equal_brute_force(spark, limit):
     with session_settings(spark, {BROADCAST_BYTES: limit}):
