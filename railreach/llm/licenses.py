@@ -6,7 +6,9 @@ text is shuffled. Words that no template has cannot add to an overlap and are le
 Templates too many to send to every task at once are taken in parts, with these two passes for each.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A block
-ends at a line that ends a sentence or holds no word, so a notice wrapped over lines stays whole.
+ends at a line that ends a sentence or holds no word, so a notice wrapped over lines stays whole. A
+long block holds a short template's words by chance, so they must also lie close together: a match
+is verified on every stretch of the block that is half as long again as the template.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import grouped, owners_of, records
-from railreach.llm.containment import TemplateIndex
+from railreach.llm.containment import Matches, TemplateIndex
 from railreach.llm.license_notices import NAMES, NOTICES
 from railreach.llm.texts import Words, chunks, per_text, terminated, text_or_empty
 from railreach.operators.scratch import written
@@ -44,8 +46,9 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each document declares. Beside `doc_id` and `n_words` the columns are:
 
-    - `notices`: every block, from `start_word` up to `end_word`, that holds at least `threshold` of
-      a template's distinct words, with the template's `label` and that share as `containment`.
+    - `notices`: every block, from `start_word` up to `end_word`, of which one stretch holds at
+      least `threshold` of a template's distinct words, with the template's `label` and the largest
+      such share as `containment`.
     - `mentions`: every `word` at which one of `names` starts, with its `label`.
     - `labels`: the sorted, distinct labels of both.
     - `score`: the largest containment among the notices, or 0 if there is none.
@@ -128,6 +131,7 @@ class _Scanner:
         ranked = [ranks[start:end] for start, end in zip(templates.bounds, templates.bounds[1:])]
         self.vocabulary = templates.vocabulary.take(rarest_first)
         self.index = TemplateIndex(ranked, len(self.vocabulary), threshold)
+        self.stretches = templates.counts * 3 // 2
         self.labels = pa.array(labels, pa.string())
         self.names = Words.of(pa.array(list(names), pa.string()))
         self.name_labels = pa.array(list(names.values()), pa.string())
@@ -140,6 +144,7 @@ class _Scanner:
     def _notices(self, words: Words, blocks: np.ndarray) -> pa.ListArray:
         ranks = words.ids_in(self.vocabulary)
         found = self.index.join(owners_of(np.diff(blocks))[ranks >= 0], ranks[ranks >= 0])
+        found = self._close_together(found, ranks, blocks)
         text = np.searchsorted(words.bounds, blocks[found.sets], "right") - 1
         notices = records(
             start_word=blocks[found.sets] - words.bounds[text],
@@ -149,6 +154,17 @@ class _Scanner:
         )
         return grouped(notices, text, len(words.counts))
 
+    def _close_together(self, found: Matches, ranks: np.ndarray, blocks: np.ndarray) -> Matches:
+        """The matches of whole blocks that also hold for a stretch. No other stretch can match."""
+        overlaps = np.zeros(len(found.sets), np.int64)
+        for match, (block, template) in enumerate(zip(found.sets, found.templates)):
+            wanted = self.index.words[self.index.starts[template] :][: self.index.sizes[template]]
+            held = ranks[blocks[block] : blocks[block + 1]]
+            overlaps[match] = _most_in_a_stretch(held, wanted, self.stretches[template])
+        holds = overlaps >= self.index.needed[found.templates]
+        templates = found.templates[holds]
+        return Matches(found.sets[holds], templates, overlaps[holds] / self.index.sizes[templates])
+
     def _mentions(self, words: Words) -> pa.ListArray:
         ids, owners = words.ids_in(self.names.vocabulary), words.owners()
         found = [np.empty((0, 2), np.int64)]
@@ -164,6 +180,17 @@ class _Scanner:
         return grouped(mentions, text, len(words.counts))
 
 
+def _most_in_a_stretch(block: np.ndarray, wanted: np.ndarray, width: int) -> int:
+    """The most distinct wanted words among any `width` consecutive words of a block."""
+    places = np.flatnonzero(np.isin(block, wanted))
+    places = places[np.argsort(block[places], kind="stable")]
+    # A word counts in the stretches that end from its place on, until it comes again or is too far.
+    expires, recurs = places + width, np.flatnonzero(np.diff(block[places]) == 0)
+    expires[recurs] = np.minimum(expires[recurs], places[recurs + 1])
+    expired = np.searchsorted(np.sort(expires), np.sort(places), "right")
+    return int((np.arange(1, len(places) + 1) - expired).max())
+
+
 def _block_bounds(texts: pa.Array, words: Words) -> np.ndarray:
     """The first word of every block, followed by the count of all words."""
     data = terminated(texts, b" ")[0]

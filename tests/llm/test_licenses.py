@@ -60,6 +60,33 @@ def test_names_and_notices(spark):
         assert (by_id[clean]["labels"], by_id[clean]["score"]) == ([], 0.0)
 
 
+def test_words_scattered_over_ordinary_prose_declare_nothing(spark):
+    text = "She studied at MIT. The police released her under caution and kept her driving license."
+    [found] = records(scan_licenses(documents(spark, [(1, text)])))
+    assert (found["labels"], found["score"]) == ([], 0.0)
+
+
+def test_labels_and_scores_equal_a_scan_of_every_stretch(spark):
+    pick, expected = random.Random(2), []
+    templates = {f"t{n}": pick.choices("abcdefghijklmn", k=pick.randint(4, 9)) for n in range(6)}
+    lines = [pick.choices("abcdefghijklmnop", k=pick.randint(1, 40)) for _ in range(120)]
+    texts = list(zip(lines[:60], lines[60:]))
+    for key, blocks in enumerate(texts):
+        shares = {
+            label: max(
+                len({*wanted} & {*block[start : start + len(wanted) * 3 // 2]}) / len({*wanted})
+                for block in blocks
+                for start in range(len(block))
+            )
+            for label, wanted in templates.items()
+        }
+        held = {label: share for label, share in shares.items() if share >= 0.8}
+        expected.append((key, tuple(held), max(held.values(), default=0)))
+    docs = documents(spark, enumerate(".\n".join(map(" ".join, blocks)) for blocks in texts))
+    found = scan_licenses(docs, [(label, " ".join(text)) for label, text in templates.items()], 0.8)
+    assert rows(found.select("doc_id", "labels", "score")) == expected
+
+
 def test_templates_taken_in_parts_find_the_same(spark):
     docs = documents(spark, DOCS)
     with session_settings(spark, {BROADCAST_BYTES: "5000"}):
