@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from railreach.llm.arrays import bounds_of, from_binary, owners_of, ranges, records, runs, to_binary
 from railreach.llm.bag_minhash import Bags, Bitmaps, band_keys
 from railreach.llm.texts import chunks, per_text, text_or_empty, unused_name
+from railreach.operators.frames import union_all
 from railreach.operators.graph import connected_components
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import top_per_group
 from railreach.operators.scratch import release_unused, written
+from railreach.operators.sieve import enrich_few
 from railreach.operators.sizing import ROWS_PER_TASK, Measured, measure, setting
 
 _SKETCH = "struct<size: long, bands: array<long>, bitmap: binary>"
@@ -76,10 +78,10 @@ class Similarity:
             columns = [nodes["node"].take(bags.texts), bags.shingles.view(np.int64), shares]
             yield pa.record_batch(columns, ["node", "shingle", "share"])
 
-    def holds(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """True where a text is a near duplicate of the other text in its row."""
+    def between(self, texts: pa.Array, others: pa.Array) -> pa.Array:
+        """The exact weighted Jaccard similarity of each text and the other text in its row."""
         left, right = (Bags.of(side, self.shingle_words) for side in (texts, others))
-        return pa.array(left.similarities(right) >= self.threshold)
+        return pa.array(left.similarities(right))
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,13 +91,33 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     than a shingle matches texts with just these words, and one without words only its exact
     copies; null is empty. Repeated rows all count. A class of null ids only has a null `class_id`.
     """
-    return _classified(docs, similarity).select("doc_id", "class_id", "class_size")
+    return _classified(docs, similarity)[0].select("doc_id", "class_id", "class_size")
+
+
+def explained_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """`duplicate_classes`, with the evidence that ties each text to the others of its class.
+
+    `n_links` counts the different texts that were verified as its near duplicates, `partner_id` is
+    the least id of the most similar one, and `similarity` is exact. Texts that are already known
+    to share a class are not compared, so a large class has far fewer links than pairs. A text that
+    has only exact copies, or none, has no link.
+    """
+    rows, links = _classified(docs, similarity)
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (own, node)", "similarity").distinct()
+    rows = written(rows.select("doc_id", "class_id", "class_size", "node"))
+    names = rows.where("class_size > 1").groupBy("node").agg(F.min("doc_id").alias("id"))
+    best = "min(struct(-similarity AS gap, isnull(id), id)) AS best"
+    evidence = enrich(ends, names, "node").groupBy("own").agg(F.expr("count(*) n"), F.expr(best))
+    return enrich(rows, evidence.withColumnRenamed("own", "node"), "node", "left").selectExpr(
+        *("doc_id", "class_id", "class_size", "coalesce(n, 0) AS n_links"),
+        *("best.id AS partner_id", "-best.gap AS similarity"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns: one of those with its least `doc_id`."""
     contested = measure(
-        _classified(docs, similarity)
+        _classified(docs, similarity)[0]
         .groupBy("address", "is_kept")
         .count()
         .where(~F.col("is_kept") | (F.col("count") > 1))
@@ -103,8 +125,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         repeated="count_if(is_kept)",
     )
     address, is_kept, copy = (unused_name(docs, name) for name in ("address", "is_kept", "copy"))
-    marks = contested.lookup.toDF(address, is_kept)
-    marked = docs.withColumn(address, _address()).join(marks, address, "left")
+    marks = contested.part(contested.frame.toDF(address, is_kept))
+    marked = enrich_few(docs.withColumn(address, _address()), marks, [address], "left")
     kept = marked.where(F.isnull(is_kept))
     if contested.figures["repeated"]:
         repeats = top_per_group(marked.where(F.col(is_kept)), [address], [address], 1, copy)
@@ -121,8 +143,8 @@ def _address() -> Column:
     return F.concat(_content(), F.concat_ws("", "doc_id").cast("binary"))
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id` and `address` with its `class_id`, `class_size` and `is_kept`."""
+def _classified(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's `address`, `node` and class, with `is_kept`; and the verified links of nodes."""
     sketch = per_text(similarity.sketch, _SKETCH).alias("sketch")
     sketches = written(
         docs.select("doc_id", _address().alias("address"), sketch).select(
@@ -133,15 +155,16 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     original = F.coalesce("first", "node")
 
     sharing = _sharing(rows.where(F.col("node") == original))
-    roots = _Linker(docs, sketches, sharing, similarity).roots()
-    members = _with_class(rows.select("doc_id", "address", original.alias("node")), roots)
+    linker = _Linker(docs, sketches, sharing, similarity)
+    members = _with_class(rows.select("doc_id", "address", original.alias("node")), linker.roots())
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "address")).alias("leader")
     classes = members.groupBy("class").agg(leader, F.count("*").alias("size")).where("size > 1")
-    return enrich(members, classes, "class", "left").select(
-        *("doc_id", "address", F.coalesce("leader.doc_id", "doc_id").alias("class_id")),
+    classified = enrich(members, classes, "class", "left").select(
+        *("doc_id", "address", "node", F.coalesce("leader.doc_id", "doc_id").alias("class_id")),
         F.coalesce("size", F.lit(1)).alias("class_size"),
         (F.coalesce("leader.address", "address") == F.col("address")).alias("is_kept"),
     )
+    return classified, union_all(linker.verified)
 
 
 def _with_class(nodes: DataFrame, roots: Measured) -> DataFrame:
@@ -176,42 +199,46 @@ class _Linker:
         self._tile_nodes = max(8, setting(self._spark, ROWS_PER_TASK) // _ROWS_PER_NODE)
         own = sketches.select("node", "address", "size", "bitmap")
         self._nodes = measure(own.join(sharing.lookup, "node", "left_semi"))
-        self._texts = written(
-            docs.select(_address().alias("address"), text_or_empty().alias("text"))
-            .join(self._nodes.lookup, "address")
-            .select("node", "text")
-            .distinct()
-        )
+        texts = docs.select(_address().alias("address"), text_or_empty().alias("text"))
+        wanted = self._nodes.part(self._nodes.frame.select("address", "node"))
+        candidates = enrich_few(texts, wanted, ["address"])
+        self._texts = written(candidates.select("node", "text").distinct())
+        #: The links `src`, `dst` that have been verified so far, with their `similarity`.
+        self.verified: list[DataFrame] = []
 
     def roots(self) -> Measured:
         """Each linked `node` with a `root` that it shares with exactly its class."""
         to_hubs = self._sharing.part(self._sharing.frame.where("node != partner"))
-        links = measure(self._verified(to_hubs))
+        links = self._verified(to_hubs)
         # At first a node's hub stands for its class. That may split a class, but never joins two.
         roots, quota = links.part(links.frame.toDF("node", "root")), _FIRST_QUOTA
         while True:
             release_unused(self._spark)
             pairs = measure(self._candidates(roots, quota), full=f"count_if(position = {quota})")
             if pairs.rows or quota == _FIRST_QUOTA:
-                links = measure(self._verified(pairs).union(roots.frame))
+                links = self._verified(pairs).union(roots)
                 release_unused(self._spark)
                 roots = measure(connected_components(links))
             if not pairs.figures["full"]:
                 return roots
             quota *= _QUOTA_GROWTH
 
-    def _verified(self, pairs: Measured) -> DataFrame:
+    def _verified(self, pairs: Measured) -> Measured:
         """The pairs of `node` and `partner` whose texts are near duplicates, as links."""
         # A hub may be the partner of a third of all nodes, so its text goes to many tasks.
         salted = pairs.frame.select("node", "partner", _lot(F.lit(self._tasks)).alias("salt"))
         wanted = pairs.part(salted.select("partner", "salt").distinct())
         partners = self._texts.toDF("partner", "other").join(wanted.lookup, "partner")
-        return (
+        similarity = per_text(self._similarity.between, "double", "other")
+        links = measure(
             self._texts.join(pairs.part(salted).lookup, "node")
             .join(partners, ["partner", "salt"])
-            .where(per_text(self._similarity.holds, "boolean", "other"))
-            .select(F.col("node").alias("src"), F.col("partner").alias("dst"))
+            .select("node", "partner", similarity)
+            .toDF("src", "dst", "similarity")
+            .where(F.col("similarity") >= self._similarity.threshold)
         )
+        self.verified.append(links.frame)
+        return links.part(links.frame.drop("similarity"))
 
     def _candidates(self, roots: Measured, quota: int) -> DataFrame:
         """Each stray `node` with its likeliest `partner`s in other classes, `quota` at most."""

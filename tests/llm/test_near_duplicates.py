@@ -10,9 +10,9 @@ import pytest
 
 from railreach.llm.bag_minhash import Bags
 from railreach.llm.near_duplicates import _Linker, drop_near_duplicates, duplicate_classes
-from railreach.operators.sizing import ROWS_PER_TASK
+from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
 from tests import brute_force
-from tests.llm.support import documents, prose, with_odd_rows, words_of
+from tests.llm.support import counting_moved_rows, documents, prose, with_odd_rows, words_of
 from tests.support import in_order, rows, session_settings
 
 
@@ -119,5 +119,15 @@ def test_one_row_of_each_class_stays(spark, either_size):
     assert rows(drop_near_duplicates(documents(spark, docs))) == rows(documents(spark, kept))
 
 
+def test_among_too_many_copies_to_broadcast_only_their_texts_move(spark, monkeypatch):
+    pick, moved = random.Random(6), counting_moved_rows(monkeypatch)
+    texts = [prose(pick, 30) for _ in range(1000)]
+    docs = documents(spark, enumerate([*texts, *(f"{text} too" for text in texts[:80])]))
+    with session_settings(spark, {BROADCAST_BYTES: "3000"}):
+        assert rows(drop_near_duplicates(docs).select("doc_id")) == [(n,) for n in range(1000)]
+    compared, dropped = moved
+    assert 160 <= compared < 190 and 80 <= dropped < 110
+
+
 def test_an_empty_table(spark):
     assert rows(drop_near_duplicates(documents(spark, []))) == []
