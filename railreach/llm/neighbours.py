@@ -43,8 +43,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    projections: int = 12,
-    confidence: float = 0.95,
+    projections: int = 24,
+    confidence: float = 0.97,
     seed: int = 1,
     sample_rows: int = 2**19,
 ) -> DataFrame:
@@ -267,11 +267,14 @@ class _Search:
     def _answers(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         asked, stored = (rows["embedding"].combine_chunks() for rows in (block, shard))
         asked_ids, stored_ids = (rows["vec_id"].to_numpy() for rows in (block, shard))
-        queries, points, tree = _Vectors(asked), _Vectors(stored), KdTree(self.project(stored))
-        floors = block["floor"].to_numpy()
+        queries, points, projected = _Vectors(asked), _Vectors(stored), self.project(stored)
+        tree, floors = KdTree(projected), block["floor"].to_numpy()
         for query, target in enumerate(self.project(asked)):
             ids, scores, worst = np.empty(0, np.int64), np.empty(0), floors[query]
             for batch, reached in tree.nearest_first(target):
+                if reached > self.reach(worst):
+                    gaps = projected[batch] - target
+                    batch = batch[np.einsum("ij,ij->i", gaps, gaps) <= self.reach(worst)]
                 cosines = np.einsum("ij,j->i", points.values.take(batch, 0), queries.values[query])
                 cosines /= points.norms[batch] * queries.norms[query]
                 competes = (cosines >= worst) & (stored_ids[batch] != asked_ids[query])
