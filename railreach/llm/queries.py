@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from railreach.llm.classifiers import QUALITY, TOXICITY, Classifier
 from railreach.llm.decontamination import contamination
+from railreach.llm.html_extraction import Extractor, example_blocks
 from railreach.llm.licenses import scan_licenses
 from railreach.llm.lm_scoring import score_texts
-from railreach.llm.near_duplicates import duplicate_classes
+from railreach.llm.near_duplicates import explained_classes
 from railreach.llm.neighbours import nearest_neighbours
 from railreach.llm.packing import pack
 from railreach.llm.secret_rules import GENERIC_RULES
@@ -62,7 +63,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         *("doc_id", "n_words", "n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        *("contaminated", "longest_match"),
+        *("contaminated", "longest_match", "matches"),
     )
 
 
@@ -107,7 +108,7 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of texts that share four fifths of their five-word shingles."""
-    return duplicate_classes(_documents(spark, sf_dir))
+    return explained_classes(_documents(spark, sf_dir))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,6 +123,12 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without its menus, adverts, comments and markup."""
+    pages = RawTables(spark, sf_dir).read_spread("pages", "page_id")
+    return Extractor.fit(example_blocks(spark)).extract(pages)
+
+
 def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The training vocabulary, from the given folder or else from that in `TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -78,3 +78,19 @@ FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
 WHERE query.vec_id % 50 = 0
 QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id) <= 5
 """
+
+# This holds only for pages that have their whole main text, and nothing else, in one element.
+ARTICLE_TEXTS = r"""
+WITH untagged AS (
+    SELECT page_id, url, regexp_replace(
+        regexp_extract(coalesce(html, ''), '(?s)<article>(.*)</article>', 1),
+        '(<[^>]*>|\s)+', ' ', 'g'
+    ) AS encoded
+    FROM pages
+)
+SELECT page_id, url,
+    encoded.trim().replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
+        .replace('&#x27;', chr(39)).replace('&amp;', '&') AS text,
+    length(text) AS n_chars
+FROM untagged
+"""

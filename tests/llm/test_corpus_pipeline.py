@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from railreach.operators.scratch import written
 from tests.llm.support import prose, with_clashes
-from tests.support import records, rows
+from tests.support import records, rows, session_settings
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64"},
@@ -29,8 +29,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     question, texts = prose(pick, 15), [prose(pick, 60) for _ in range(240)]
     texts[200:] = [f"{text} you blockhead blockhead" for text in texts[200:]]
     texts[1:3] = texts[0], f"{texts[0]} again"
-    texts[3] += f" {question}"
-    texts[4] += " password=made-up-for-the-test"
+    texts[3] += f" {prose(pick, 150_000)} {question}"
+    texts[4] += f" {prose(pick, 150_000)} password=made-up-for-the-test"
     texts[5:7] = None, ""
     docs = [(key, text, pick.choice(["a", "b", None]), -1) for key, text in enumerate(texts)]
     folder = write_tables(
@@ -40,9 +40,11 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
         benchmark=[(1, question)],
     )
 
+    lasting = {corpus_pipeline.SECRET_LEDGER: str(tmp_path / "ledger")}
     kept, removed = with_clashes(spark.read.parquet(f"{folder}/documents.parquet")), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        before, kept = kept, written(stage(spark, kept, folder))
+        with session_settings(spark, lasting):
+            before, kept = kept, written(stage(spark, kept, folder))
         assert kept.dtypes == before.dtypes
         gone = before.select("doc_id").exceptAll(kept.select("doc_id"))
         removed[name] = [row[0] for row in rows(gone)]
@@ -58,6 +60,11 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
     assert rows(pieces.where("start = 0").select("doc_id")) == rows(kept.select("doc_id"))
 
+    scans = sorted((tmp_path / "ledger").iterdir())
+    with session_settings(spark, lasting):
+        assert rows(corpus_pipeline.run(spark, folder)) == rows(pieces)
+    assert sorted((tmp_path / "ledger").iterdir()) == scans
+
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
