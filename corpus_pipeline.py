@@ -25,30 +25,53 @@ from railreach.operators.scratch import new_folder, written
 from railreach.session import build_session
 from railreach.sources.raw import RawTables
 
+#: A session setting: the shared folder of a lasting ledger, so that later runs scan only new texts.
+SECRET_LEDGER = "spark.railreach.secretLedger"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a classifier learned from `labels` finds toxic. With no toxic label, all stay."""
+    """Remove what a classifier learned from `labels` finds toxic. With no toxic label, all stay.
+
+    A text is judged whole, however long. A null or empty one gets the model's bias, and repeated
+    rows share their fate.
+    """
     return TOXICITY.fit(docs, training_labels(spark, sf_dir)).keep_wanted(docs)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies. Null and empty texts are one class."""
+    """Keep one row of each class of exact and near copies, one with its least id.
+
+    Texts are compared whole. Null and empty ones are one class, and so are repeated rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that quote ten words of a `benchmark` item, or a whole shorter one."""
+    """Remove the documents that quote ten words of a `benchmark` item, or a whole shorter one.
+
+    A quote counts anywhere in a text, however long. Null and empty texts stay, and repeated rows
+    share their fate.
+    """
     return remove_contaminated(docs, RawTables(spark, sf_dir).read("benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and recount `n_chars` where one was. All rows stay."""
+    """Replace every secret by a mask, and recount `n_chars` where one was.
+
+    All rows stay, repeated ones too, and a null text stays null. Texts are scanned whole. Without
+    the `SECRET_LEDGER` setting, each run starts a ledger of its own.
+    """
     lengths = "n_chars" if "n_chars" in docs.columns else None
-    return BlobLedger(spark, new_folder(spark, "ledger")).redact(docs, length_column=lengths)
+    folder = spark.conf.get(SECRET_LEDGER, None) or new_folder(spark, "ledger")
+    return BlobLedger(spark, folder).redact(docs, length_column=lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of 4,096-token sequences with the corpus's mix."""
+    """Cut the documents' tokens into the pieces of 4,096-token sequences with the corpus's mix.
+
+    A long text spans many sequences, a null or empty one is its end token, and a repeated row is
+    packed as often as it occurs.
+    """
     return pack(docs, word_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
