@@ -90,7 +90,6 @@ QUALITY = Classifier(
     wanted=1,
     threshold=0.7,
     features=Features(VERBATIM, (2, 3, 4), pair_weight=16),
-    descent=Descent(min_steps=300),
 )
 
 #: Abuse shows in single words. A misspelt one shares most of its n-grams with the known spelling.

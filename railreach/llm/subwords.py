@@ -53,7 +53,7 @@ class Descent:
     """
 
     epochs: int = 1
-    min_steps: int = 400
+    min_steps: int = 450
     batch_rows: int = 16
     vector_rate: float = 25.0
     layer_rate: float = 0.1
