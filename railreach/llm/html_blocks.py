@@ -16,9 +16,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 #: `link_density` is the share of a block's characters inside links. `in_furniture` is 1 inside a
-#: menu, advert or the like. `in_article` is 1 inside what the page marks as its content, -1 outside
-#: it, and 0 if it marks none. A block's box is the nearest container that holds other blocks too:
-#: `box_share` is that box's share of the page's prose, and `box_has_title` is 1 if it has an `h1`.
+#: menu, advert or the like. A block's box is the nearest container that holds other blocks too.
+#: `in_article` is 1 inside what the page marks as its content, and -1 outside that or beside a box
+#: that has both the title and the most prose. `box_share` is the box's share of the page's prose,
+#: and 0 in furniture and outside the article.
 FEATURES = (
     *("words", "link_density"),
     *("previous_words", "previous_link_density", "next_words", "next_link_density"),
@@ -51,7 +52,9 @@ _FURNITURE_NAMES = _words(
 )
 # The same for the content, by how closely they point at the article itself.
 _CONTENT_RANKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
-# Content marks are believed if they cover the title, or this share of the page's prose.
+_ARTICLE_RANK = _CONTENT_RANKS["article"]
+# Content marks are believed if they cover the title or this share of the page's prose. So is the
+# only article of a page without a title.
 _CREDIBLE_SHARE = 0.25
 
 _MARKUP = re.compile(
@@ -111,21 +114,32 @@ def _surroundings(page: _Page) -> Iterator[tuple]:
     by_rank = _summed((holder.rank for holder in holders), prose)
     weighty = (rank for rank, words in by_rank.items() if words >= _CREDIBLE_SHARE * all_prose)
     best = max([0, *weighty, *(title.rank for title in titles)])
-    # The sections of a marked article, or of a box with a title, are one box with it.
-    titled = {title.box for title in titles} - {page.elements[0]}
-    for element in page.elements[1:]:
-        if element.parent.box in titled or element.parent.box.rank >= best > 0:
-            element.box = element.parent.box
-    titled = {title.box for title in titles} - {page.elements[0]}
-    by_box = _summed((holder.box for holder in holders), prose)
+    articles = sum(part.tag == "article" and not part.is_furniture for part in page.elements)
+    if articles == 1 and by_rank[_ARTICLE_RANK] and not titles:
+        best = _ARTICLE_RANK
+    _merge_sections(page, titles, _ARTICLE_RANK if titles else best)
 
+    by_box = _summed((holder.box for holder in holders), prose)
+    titled = {title.box for title in titles} - {page.elements[0]}
+    leader = max(by_box, key=by_box.get, default=None)
+    # A title just above an article that has none of its own belongs to it.
+    strays = titles[-1:] if all(title.rank < best for title in titles) else []
     for holder in holders:
-        in_article = best and (1 if holder.rank >= best else -1)
-        share = 0 if holder.is_furniture or in_article < 0 else by_box[holder.box] / all_prose
+        is_outside = holder.rank < best or (leader in titled and holder.box not in titled)
+        in_article = -1 if is_outside and holder not in strays else best > 0
+        share = 0 if holder.is_furniture or is_outside else by_box[holder.box] / all_prose
         is_title = holder.tag == "h1" and not (holder.is_furniture and titles)
         yield is_title, holder.is_furniture, in_article, share, holder.box in titled
 
 
+def _merge_sections(page: _Page, titles: list[_Element], rank: int) -> None:
+    """Unite each box that has a title, or this rank as content, with the boxes inside it."""
+    titled = {title.box for title in titles} - {page.elements[0]}
+    for element in page.elements[1:]:
+        if element.parent.box in titled or element.parent.box.rank >= rank > 0:
+            element.box = element.parent.box
+
+
 def _summed(keys: Iterable, values: Iterable[float]) -> Counter:
     sums = Counter()
     for key, value in zip(keys, values):

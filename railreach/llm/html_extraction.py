@@ -45,7 +45,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def example_blocks(spark: SparkSession) -> DataFrame:
-    """A labelled table of some thousand blocks, from made-up pages of the usual layouts."""
+    """A labelled table of about ten thousand blocks, from made-up pages of the usual layouts."""
     pages = pa.table(list(zip(*example_pages())), ["page_id", "html", "main_text"])
     return label_blocks(spark.createDataFrame(pages).coalesce(1))
 
@@ -58,7 +58,7 @@ class Extractor:
 
     @classmethod
     def fit(
-        cls, blocks: DataFrame, sample_rows: int = 200_000, depth: int = 10, leaf_cost: float = 2.5
+        cls, blocks: DataFrame, sample_rows: int = 200_000, depth: int = 10, leaf_cost: float = 6
     ) -> Extractor:
         """Learn from labelled blocks, of which at most `sample_rows` are drawn by a hash.
 
@@ -72,7 +72,10 @@ class Extractor:
             .toArrow()
         )
         rows = np.column_stack([sample[name].to_numpy() for name in FEATURES])
-        return cls(Tree.grow(rows, sample["is_main"].to_numpy().astype(bool), depth, leaf_cost))
+        labels = sample["is_main"].to_numpy().astype(bool)
+        # Losing a block of the article is taken to be twice as bad as keeping another.
+        weighted = owners_of(1 + labels)
+        return cls(Tree.grow(rows[weighted], labels[weighted], depth, leaf_cost))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Each row's `page_id` and `url`, its main `text`, and that text's code points `n_chars`.

@@ -7,6 +7,7 @@ learned, never its words.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -19,6 +20,7 @@ _SIDEBAR = "aside", "sidebar", "<h3>{1-3}</h3><p>{5-80}</p><ul>[<li><a href=x>{2
 _FORM = "form", "signup", "<p>{3-25}</p><label>{1-3}</label><input><button>{1-2}</button>"
 _COMMENTS = "section", "comments", "<h3>{1-3}</h3>[<div><a href=x>{1-2}</a> {1-4}<p>{2-120}</div>]"
 _ABOVE = (
+    ("nav", "topbar", "[<a href=x>{1-2}</a> | ]"),
     ("div", "notice", "<p>{5-60} <a href=x>{1-3}</a></p>"),
     ("header", "header", "<h1><a href=x>{1-3}</a></h1><p>{2-12}</p>"),
     ("header", "masthead", "<h1>{1-4}</h1>"),
@@ -53,7 +55,7 @@ _STYLES = ("elements", "classes", "boxes", "flat")
 _ARTICLE_WORD, _OTHER_WORD = "story", "other"
 
 
-def example_pages(count: int = 300, seed: int = 0) -> list[tuple[int, str, str]]:
+def example_pages(count: int = 400, seed: int = 0) -> list[tuple[int, str, str]]:
     """Rows of `page_id`, `html` and `main_text`."""
     pick = random.Random(seed)
     pages = [_page(pick) for _ in range(count)]
@@ -63,7 +65,7 @@ def example_pages(count: int = 300, seed: int = 0) -> list[tuple[int, str, str]]
 def _page(pick: random.Random) -> str:
     style = pick.choice(_STYLES)
     # Without any container, nothing tells a long remark from the article, so there are none.
-    longest = 10 if style == "flat" else None
+    longest = 16 if style == "flat" else math.inf
 
     def some(parts: tuple, share: float) -> str:
         return "".join(
@@ -74,8 +76,8 @@ def _page(pick: random.Random) -> str:
 
     is_marked = style in _STYLES[:2]
     title = _written(pick, "<h1>{1-16}</h1>", _ARTICLE_WORD)
-    opening = [title] * 4 + ["", _wrapped(style, "header", "header", title)]
-    body = pick.choice(opening)
+    headed = _wrapped(style, "header", "header", title)
+    lead, body = pick.choice([("", title)] * 4 + [("", ""), (title, "")] * 2 + [("", headed)])
     for outline in pick.choices(list(_PASSAGES), _PASSAGES.values(), k=pick.randint(1, 9)):
         body += _written(pick, outline, _ARTICLE_WORD)
         body += some((_ADVERT, _RELATED, _FORM, _SIDEBAR) if is_marked else (_RELATED,), 0.05)
@@ -83,7 +85,7 @@ def _page(pick: random.Random) -> str:
     # Some pages mark their article but not the rest, or the other way round.
     article = _wrapped(pick.choice([style] * 3 + list(_STYLES[:3])), "article", "content", body)
     above, below = (some(parts, pick.choice([0, 0.3, 0.4, 0.6])) for parts in (_ABOVE, _BELOW))
-    return f"<body>{above}{article}{below}</body>"
+    return f"<body>{above}{lead}{article}{below}</body>"
 
 
 def _wrapped(style: str, tag: str, name: str, inner: str) -> str:
@@ -93,12 +95,12 @@ def _wrapped(style: str, tag: str, name: str, inner: str) -> str:
     return f"<{tag}{'' if style == 'boxes' else f' class={name}'}>{inner}</{tag}>"
 
 
-def _written(pick: random.Random, outline: str, word: str, longest: int | None = None) -> str:
+def _written(pick: random.Random, outline: str, word: str, longest: float = math.inf) -> str:
     """An outline filled in. Short runs of words are as likely as long ones, on a log scale."""
 
     def words(limits: re.Match) -> str:
-        least, most = map(int, limits.groups())
-        return " ".join(([word] * round(least * (most / least) ** pick.random()))[:longest])
+        least, most = (min(int(limit), longest) for limit in limits.groups())
+        return " ".join([word] * round(least * (most / least) ** pick.random()))
 
     repeated = re.sub(r"\[(.*?)\]", lambda part: part[1] * pick.randint(2, 6), outline)
     return re.sub(r"\{(\d+)-(\d+)\}", words, repeated)

@@ -35,6 +35,9 @@ LAYOUTS = {
     "one form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>Imprint</footer></form>",
     "unclosed header": f"<header>{LINKS}<main>{ARTICLE}</main>",
     "no marks": "".join(f"<div>{part}</div>" for part in (LINKS, ARTICLE, LINKS, "Rights kept")),
+    "title above": f"<main>{ARTICLE.replace('</h1>', '</h1><article>')}</article></main>{LINKS}",
+    "unnamed remarks": f"""<div id=content><div>{ARTICLE}</div>
+        <div><p>A reader</p><p>{REMARK[:200]}</p></div></div><div>{REMARK[:150]}</div>""",
     "no containers": f"{LINKS}{ARTICLE}{LINKS}<p>All rights kept</p>",
 }
 
@@ -106,6 +109,7 @@ def test_odd_pages(spark, extractor):
         (4, None, " ".join(["😀 long story"] * 100_000), 1_299_999),
         *[(None, None, TEXT, len(TEXT))] * 2,
     ]
+    assert rows(extractor.extract(pages(spark, [(1, FIRST)])))[0][2] == FIRST.strip()
     assert rows(extractor.extract(pages(spark, []))) == []
 
 
