@@ -8,6 +8,7 @@ the labels 0 and 1. Table and layer are learned together by stochastic gradient
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,8 +41,8 @@ class Features:
 class Descent:
     """The settings of stochastic gradient descent.
 
-    It goes through each label's examples in shuffled order, `epochs` times or more, and takes at
-    least `min_steps` steps however few they are.
+    It draws `steps` batches at random, or as many as one epoch has if that is more. It then goes
+    through all examples that no draw has hit, so every one is learned from.
 
     Step sizes adapt to each vector, in the dual-averaging form of AdaGrad (Duchi, Hazan and Singer
     2011). A vector stays at zero until its summed gradient exceeds `noise` times what chance would
@@ -52,8 +53,7 @@ class Descent:
     a misspelling would. The model then learns to decide on what is left.
     """
 
-    epochs: int = 1
-    min_steps: int = 450
+    steps: int = 400
     batch_rows: int = 16
     vector_rate: float = 25.0
     layer_rate: float = 0.1
@@ -92,24 +92,35 @@ def train(
     quotas = descent.batch_rows - ones, ones
     pools = [np.flatnonzero(labels == label) for label in range(_CLASSES)]
     targets = np.eye(_CLASSES).repeat(quotas, axis=0)
-    steps_per_epoch = [len(pool) / quota for pool, quota in zip(pools, quotas)]
-    steps = max(descent.min_steps, math.ceil(descent.epochs * max(steps_per_epoch)))
-    penalty = descent.penalty * steps / min(steps_per_epoch)
+    epoch = max(len(pool) / quota for quota, pool in zip(quotas, pools))
+    steps = max(descent.steps, math.ceil(epoch))
+    passes = steps * max(quota / len(pool) for quota, pool in zip(quotas, pools))
     layer = random.normal(0, 0.25, (features.dimensions, _CLASSES))
-    learner = _Learner(features, replace(descent, penalty=penalty), layer)
-    batches = np.hstack([_shuffled(*dealt, steps, random) for dealt in zip(pools, quotas)])
-    for step, batch in enumerate(batches):
+    learner = _Learner(features, replace(descent, penalty=descent.penalty * passes), layer)
+    for step, batch in enumerate(_batches(pools, quotas, steps, random)):
         bags = Bags(texts.take(batch), features)
         if descent.blur:
             bags.weights = bags.weights * random.uniform(1 - descent.blur, 1, len(bags.weights))
-        learner.step(bags, targets, 1 - step / steps)
+        learner.step(bags, targets, 1 - min(step, steps - 1) / steps)
     return Model(features, np.asfortranarray(learner.vectors), learner.layer, learner.bias)
 
 
-def _shuffled(pool: np.ndarray, quota: int, steps: int, random: np.random.Generator) -> np.ndarray:
-    """A row of `quota` examples for each step. None comes again before all have come."""
-    epochs = [random.permutation(pool) for _ in range(math.ceil(steps * quota / len(pool)))]
-    return np.concatenate(epochs)[: steps * quota].reshape(steps, quota)
+def _batches(
+    pools: Sequence[np.ndarray], quotas: Sequence[int], steps: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """A quota of each pool at a time: `steps` times at random, then until all have been drawn."""
+    is_unseen = np.ones(sum(map(len, pools)), bool)
+    for _ in range(steps):
+        batch = np.concatenate([random.choice(*draw) for draw in zip(pools, quotas)])
+        is_unseen[batch] = False
+        yield batch
+    unseen = [pool[is_unseen[pool]] for pool in pools]
+    more = max(math.ceil(len(rows) / quota) for rows, quota in zip(unseen, quotas))
+    parts = []
+    for rows, pool, quota in zip(unseen, pools, quotas):
+        filled = np.append(rows, random.choice(pool, more * quota - len(rows)))
+        parts.append(random.permutation(filled).reshape(more, quota))
+    yield from np.hstack(parts)
 
 
 class _Learner:
