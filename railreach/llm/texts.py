@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -70,13 +72,22 @@ def per_text(
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes, *columns[1:])
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
+        result = pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
+        _return_free_memory()
+        return result
 
     # Unless told this, Spark would run the kernel again for every filter on its result.
     once = F.arrow_udf(over_chunks, returns).asNondeterministic()
     return once(text_or_empty(), *others)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its stage, and each of its allocators would keep its own peak for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a helper column that clashes with none of the frame's own."""
     taken = {column.lower() for column in frame.columns}
