@@ -1,8 +1,9 @@
 """A page as a flat list of text blocks with shallow features (Kohlschütter et al. 2010).
 
 Every tag but an inline one ends a block. Broken markup is read as browsers read it: an end tag
-closes all that is open inside its element, a stray one is ignored, and an unclosed comment or
-script runs to the end. Time and memory are linear in the page, however deeply it nests.
+closes all that is open inside its element, a stray one is ignored, an omitted one is implied by the
+next paragraph, item, cell or row, and an unclosed comment or script runs to the end. Time and
+memory are linear in the page, however deeply it nests.
 """
 
 from __future__ import annotations
@@ -38,11 +39,26 @@ _INLINE = _words(
 )
 _UNNESTED = _words("area base body col embed head hr html input link meta param source track")
 _NEVER_SHOWN = _words("iframe noembed noframes noscript script style textarea title")
-_ENDED_BY_SIBLING = _words("dd dt li option td th tr")
 _BOXES = _words("article aside div footer form header main nav section td")
+_OUTSIDE_PARAGRAPHS = _words(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul"
+)
+# The open elements that each start tag ends, because their own end tags may be omitted.
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_OUTSIDE_PARAGRAPHS, _words("p")),
+    **dict.fromkeys(("dd", "dt"), _words("p dd dt")),
+    **dict.fromkeys(("td", "th"), _words("p td th")),
+    **dict.fromkeys(("tbody", "tfoot"), _words("p td th tr caption colgroup thead tbody tfoot")),
+    "tr": _words("p td th tr caption colgroup"),
+    "li": _words("p li"),
+    "option": _words("option"),
+}
 
 # The elements, and the words of classes, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = _words("aside button dialog footer form header menu nav select svg template")
+_FURNITURE_TAGS = _words(
+    "aside audio button canvas dialog footer form header menu nav select svg template video"
+)
 _FURNITURE_NAMES = _words(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
@@ -64,6 +80,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The last slash of `<form action=/find/>` belongs to the unquoted value.
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
 # A class such as `has-sidebar` or `tag-social` says nothing of its own element.
 _NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*+|([A-Z]?[a-z]++|[A-Z]++)")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
@@ -162,7 +180,7 @@ class _Page:
                 self._end(tag.lower())
             elif tag and tag.lower() not in _NEVER_SHOWN:
                 self._start(tag.lower(), attributes)
-            elif tag and not attributes.endswith("/"):
+            elif tag and not _closes_itself(attributes):
                 end = re.compile(rf"</{tag.lower()}[\s/>]", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
         self._add_text(html[at:])
@@ -184,11 +202,9 @@ class _Page:
             self._pieces.append(" ")
         elif tag not in _INLINE:
             self._end_block()
-            if self._current.tag == "p":
-                self._close()
-            if self._current.tag == tag and tag in _ENDED_BY_SIBLING:
+            while self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            if tag not in _UNNESTED and not attributes.endswith("/"):
+            if tag not in _UNNESTED and not _closes_itself(attributes):
                 self._current = _Element(tag, self._current, len(self.blocks))
                 self._current.is_furniture, self._current.rank = _marks(tag, attributes)
                 self.elements.append(self._current)
@@ -219,6 +235,10 @@ class _Page:
         self._pieces, self._linked = [], 0
 
 
+def _closes_itself(attributes: str) -> bool:
+    return _SELF_CLOSING.fullmatch(attributes[-2:]) is not None
+
+
 def _marks(tag: str, attributes: str) -> tuple[bool, int]:
     """Whether an element says that it is furniture or hidden, and its rank as content."""
     given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}

@@ -39,6 +39,11 @@ LAYOUTS = {
     "unnamed remarks": f"""<div id=content><div>{ARTICLE}</div>
         <div><p>A reader</p><p>{REMARK[:200]}</p></div></div><div>{REMARK[:150]}</div>""",
     "no containers": f"{LINKS}{ARTICLE}{LINKS}<p>All rights kept</p>",
+    "unclosed cells": f"""<table><tr><th class=menu>{LINKS}<td class=ad>{REMARK}<tr><td>{ARTICLE}
+        <tr><td class=footer>Imprint</table>""",
+    "unquoted path": f"<article>{ARTICLE}<form action=/find/>{REMARK}</form></article>",
+    "icon in a notice": f"""<article>{ARTICLE}<p class=notice><svg></svg>{REMARK}
+        <p><video>Your browser cannot play this film of the ferry.</video></article>""",
 }
 
 
@@ -63,10 +68,11 @@ def extractor(spark) -> Extractor:
         ("kept<script>never closed", ["kept"]),
         ("kept<!-- never closed <p>x", ["kept"]),
         ("kept<a href='", ["kept"]),
+        ('<script src=/js/>code</script>a<script src="x"/>b<style/>c', ["abc"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</ul>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_is_split_into_blocks_of_plain_text(html, texts):
     assert split_page(html)[0] == texts
