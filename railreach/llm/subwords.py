@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 
 from railreach.llm.arrays import GOLDEN, scramble
-from railreach.llm.texts import Words, terminated
+from railreach.llm.texts import CHUNK_BYTES, Words, stretches, terminated
 
 _CLASSES = 2
 _TINY = 1e-16
+_NO_WORD = np.empty(0, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,17 @@ class Model:
     layer: np.ndarray
     bias: np.ndarray
 
-    def embed(self, texts: pa.Array) -> np.ndarray:
-        """The mean vector of each text's features; zero for a text that has none."""
-        bags = Bags(texts, self.features)
-        return np.column_stack([bags.mean(column) for column in self.vectors.T])
+    def embed(self, texts: pa.Array, limit: int = CHUNK_BYTES) -> np.ndarray:
+        """The mean vector of each text's features; zero for a text that has none.
+
+        A single text of more than `limit` bytes is summed in parts, with the same result.
+        """
+        totals, counts, last_word = 0.0, self.features.padding, _NO_WORD
+        for part in stretches(texts, self.features.alphabet, limit):
+            bags = Bags(part, self.features, last_word)
+            totals = totals + np.column_stack([bags.total(column) for column in self.vectors.T])
+            counts, last_word = counts + bags.counts, bags.last_word
+        return totals / np.maximum(counts, 1)[:, None]
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The chance of label 1 for each text."""
@@ -161,33 +169,42 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 class Bags:
-    """The features of some texts. A word is broken up once, however often it occurs."""
+    """The features of some texts. A word is broken up once, however often it occurs.
+
+    Where the first text goes on from other bags, their `last_word` comes `before` it.
+    """
 
-    def __init__(self, texts: pa.Array, features: Features) -> None:
+    def __init__(self, texts: pa.Array, features: Features, before: np.ndarray = _NO_WORD) -> None:
         words = Words.of(texts, features.alphabet)
         digests = words.digests()
         # A term is a distinct word or one pair of words: texts use terms, terms own features.
-        self.texts, self.terms = words.owners(), words.ids
+        self.texts, self.terms, self.last_word = words.owners(), words.ids, _NO_WORD
         parts = [(np.arange(len(digests)), digests)]
         parts += _character_ngrams(words.vocabulary, features.character_ngrams)
         if features.pair_weight:
-            left = np.flatnonzero(self.texts[1:] == self.texts[:-1])
+            read = np.concatenate([before, digests[words.ids]])
+            text_of, self.last_word = np.pad(self.texts, (len(before), 0)), read[-1:]
+            left = np.flatnonzero(text_of[1:] == text_of[:-1])
             pairs = len(digests) + np.arange(len(left))
             # Hashing a pair by a difference gives all doubled words one vector, seen before or not.
-            parts.append((pairs, digests[words.ids[left]] - digests[words.ids[left + 1]]))
-            self.texts = np.concatenate([self.texts, self.texts[left]])
+            parts.append((pairs, read[left] - read[left + 1]))
+            self.texts = np.concatenate([self.texts, text_of[left]])
             self.terms = np.concatenate([self.terms, pairs])
         self.owners, hashes = map(np.concatenate, zip(*parts))
         self.buckets = (scramble(hashes) % np.uint64(features.buckets)).view(np.int64)
         owned = np.bincount(self.owners)
         self.weights = np.where(np.arange(len(owned)) < len(digests), 1, features.pair_weight)
-        sizes = np.bincount(self.texts, (owned * self.weights)[self.terms], len(texts))
-        self.sizes = np.maximum(sizes + features.padding, 1)
+        self.counts = np.bincount(self.texts, (owned * self.weights)[self.terms], len(texts))
+        self.sizes = np.maximum(self.counts + features.padding, 1)
+
+    def total(self, per_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a value over its features."""
+        per_term = np.bincount(self.owners, per_bucket[self.buckets]) * self.weights
+        return np.bincount(self.texts, per_term[self.terms], len(self.sizes))
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its features; 0 if it has none."""
-        per_term = np.bincount(self.owners, per_bucket[self.buckets]) * self.weights
-        return np.bincount(self.texts, per_term[self.terms], len(self.sizes)) / self.sizes
+        return self.total(per_bucket) / self.sizes
 
     def blame(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `mean`: each bucket's share in a value of the texts that use it."""

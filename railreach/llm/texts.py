@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import platform
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -59,6 +60,28 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, *beside: pa.Array) -> Iter
         start = stop
 
 
+def stretches(texts: pa.Array, alphabet: bytes, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """A chunk as it is or, if it is one longer text, that text in parts of about `limit` bytes.
+
+    Each part ends with a separator of the alphabet or with the text, so no word is split.
+    """
+    if not is_one_long_text(texts, limit):
+        yield texts
+        return
+    separators = bytes(code for code in range(256) if alphabet[code] == _SPACE)
+    data, gap, start = from_binary(texts)[0], re.compile(b"[%s]" % re.escape(separators)), 0
+    while start < len(data):
+        found = gap.search(data.data, start + limit)
+        stop = found.end() if found else len(data)
+        yield to_binary(data, np.array([start, stop]))
+        start = stop
+
+
+def is_one_long_text(texts: pa.Array, limit: int) -> bool:
+    """True for a chunk that is a single text of more than `limit` bytes."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > limit
+
+
 def per_text(
     kernel: Callable[..., pa.Array],
     returns: str,

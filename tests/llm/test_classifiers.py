@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -81,6 +82,22 @@ def test_scores_and_gradients_equal_a_plain_loop():
     np.testing.assert_allclose(learner.sums.ravel(), slopes, atol=1e-6)
 
 
+def test_a_long_text_is_summed_in_parts_with_the_same_result_and_little_memory():
+    model = Model(SMALL, np.random.default_rng(5).normal(size=(32, 3)), np.eye(3, 2), np.zeros(2))
+    text = pa.array([prose(random.Random(5), 40_000) + " " * 20_000 + "last words"])
+
+    def embedded(limit: int) -> tuple[np.ndarray, int]:
+        tracemalloc.start()
+        try:
+            return model.embed(text, limit), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (at_once, whole_peak), (in_parts, part_peak) = embedded(2**30), embedded(5000)
+    np.testing.assert_allclose(in_parts, at_once, rtol=1e-10)
+    assert part_peak < whole_peak / 5
+
+
 def test_descent_visits_every_example_however_many_there_are(monkeypatch):
     seen, texts = set(), pa.array(map(str, range(9000)))
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from railreach.llm.texts import ALPHANUMERIC, UNSPACED, Words, chunks
+from railreach.llm.texts import ALPHANUMERIC, UNSPACED, Words, chunks, stretches
 from tests.llm.support import lower, words_of
 
 
@@ -31,3 +31,13 @@ def test_chunks_hold_every_row_once_and_cut_no_text():
         ["", "c"],
         ["d" * 900],
     ]
+
+
+@settings(deadline=None, database=None)
+@given(st.text("aZ9 _]^\n\x00É😀", max_size=60), st.integers(1, 9))
+def test_stretches_hold_the_whole_text_and_split_no_word(text, limit):
+    for alphabet in (ALPHANUMERIC, UNSPACED):
+        found = stretches(pa.array(["sliced off", text])[1:], alphabet, limit)
+        parts = [part.cast(pa.large_string())[0].as_py() for part in found]
+        assert "".join(parts) == text
+        assert [sum(split(parts, alphabet), [])] == split([text], alphabet)
