@@ -3,7 +3,8 @@
 Documents are rows with `doc_id` and `text`. Unless an operator says otherwise:
 
 - A null text is read as empty, and no text is ever cut short. A task works on about a megabyte at a
-  time, but on a longer text in one piece, for which it needs some tens of times the text's size.
+  time. The classifiers and `lm_scoring` go through a longer text in parts of that size, cut between
+  words. The others take it in one piece, for which they need some tens of times the text's size.
 - Each input row gives one output row. Null and repeated ids are carried along like any other, so
   repeated rows give repeated results, and an empty table gives an empty result.
 - Reports hold `doc_id` and their own columns only. Filters return the input's columns untouched.

@@ -20,8 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from railreach.llm.arrays import bounds_of, ranges, runs
-from railreach.llm.texts import terminated
+from railreach.llm.arrays import bounds_of, from_binary, ranges, runs, to_binary
+from railreach.llm.texts import CHUNK_BYTES, is_one_long_text, terminated
 
 #: Contexts of this many bytes are the roots of the subtrees that tasks work on independently.
 SUBTREE_DEPTH = 2
@@ -40,6 +40,21 @@ def grams_of(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return (contexts << 8 | data)[ranges(bounds[:-1], lengths)], bounds_of(lengths)
 
 
+def grams_in_parts(
+    texts: pa.Array, depth: int, limit: int = CHUNK_BYTES
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `grams_of` a chunk at once or, if it is one longer text, `limit` of them at a time."""
+    if not is_one_long_text(texts, limit):
+        yield grams_of(texts, depth)
+        return
+    data = from_binary(texts)[0]
+    for start in range(0, len(data) + 1, limit):
+        context = min(start, depth)
+        part = to_binary(data, np.array([start - context, min(start + limit, len(data))]))
+        grams = grams_of(part, depth)[0][context : context + limit]
+        yield grams, np.array([0, len(grams)])
+
+
 class _Level(NamedTuple):
     """Contexts of one depth: their bit counts and the log of their weighted probability."""
 

@@ -5,41 +5,51 @@ context trees are then weighed in shards of whole subtrees, which gives every gr
 The second pass adds those up. The most frequent grams and words, up to a fixed count, travel to the
 tasks; the rare rest is joined, and among rare keys none is hot. Nothing is pruned or smoothed away.
 
-Words are told apart by a 64-bit hash: among a million, two are confused once in 30 million runs.
+Words are told apart by a 128-bit hash, in `key` and `key_rest`: among a trillion, two are confused
+once in 10^14 runs. A gram is its own `key`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railreach.llm import context_tree
-from railreach.llm.arrays import grouped, records, runs
+from railreach.llm.arrays import grouped, owners_of, records, runs
 from railreach.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, Crown
-from railreach.llm.texts import UNSPACED, Words, chunks, per_text, text_or_empty
+from railreach.llm.texts import CHUNK_BYTES, UNSPACED, Words, chunks, stretches, text_or_empty
+from railreach.operators.frames import union_all
 from railreach.operators.scratch import written
 from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK, setting
 
-# No word is empty, so the end of a text can take a key that stands for none.
-_END_KEY = 0
+# No word is empty, so the empty one can stand for the end of a text.
+_END = b""
 # A frequent key takes this much in a worker, with its values and its slot in a hash table.
 _ENTRY_BYTES = 48
 # Weighing a gram takes as much memory as this many ordinary rows.
 _ROWS_PER_GRAM = 4
 _TALLY_KEYS = 2**20
+_KEY = ["is_word", "key", "key_rest"]
+_COUNTS = "is_word boolean, key long, key_rest long, trained long, used long"
 _SUMS = (
-    "struct<n_tokens: long, n_known: long, base_score: double, bits: double, "
-    "rare: array<struct<is_word: boolean, key: long>>>"
+    "is_word boolean, n long, n_known long, cost double, "
+    "rare array<struct<key: long, key_rest: long>>"
 )
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, depth: int = 4, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Every text scored by two models learned from the rows for which `held_out` is not true.
 
     Beside `doc_id` and `held_out`, context-tree weighting over the `depth` bytes before gives:
@@ -53,7 +63,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
     - `base_score`: the sum of log10((count + 0.5) / (train_tokens + 0.5 * (distinct + 1))).
 
     A null or empty text is scored as its end alone. A repeated row counts as often as it occurs.
-    With nothing to learn from, every byte costs 8 bits and the baseline scores 0.
+    With nothing to learn from, every byte costs 8 bits and the baseline scores 0. A text of more
+    than `chunk_bytes` is counted and scored in parts of about that size, with the same result.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth is {SUBTREE_DEPTH} to {MAX_DEPTH} bytes.")
@@ -61,61 +72,70 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
     texts = docs.select("doc_id", is_held_out, text_or_empty().alias("text"))
     counts = written(
         texts.drop("doc_id")
-        .mapInArrow(partial(_count, depth), "is_word boolean, key long, trained long, used long")
-        .groupBy("is_word", "key")
+        .mapInArrow(partial(_count, depth, chunk_bytes), _COUNTS)
+        .groupBy(*_KEY)
         .agg(F.sum("trained").alias("trained"), F.sum("used").alias("used"))
     )
     census = _Census(counts)
     costs = written(_word_costs(counts, census).unionByName(_gram_costs(counts, census, depth)))
 
-    frequent = _Frequent(costs.where(census.is_frequent).drop("used").toArrow(), depth)
-    partial_sums = written(
-        texts.select(
-            *("doc_id", "held_out", F.octet_length("text").cast("long").alias("n_bytes")),
-            per_text(frequent.add_up, _SUMS).alias("sums"),
-        ).select("*", "sums.*", F.monotonically_increasing_id().alias("row")).drop("sums")
+    frequent = _Frequent(costs.where(census.is_frequent).drop("used").toArrow(), depth, chunk_bytes)
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    schema = StructType([*numbered.drop("text").schema, *StructType.fromDDL(_SUMS)])
+    partial_sums = written(numbered.mapInArrow(frequent.add_up, schema))
+    rare_costs = (
+        partial_sums.select("row", "is_word", F.inline("rare"))
+        .join(costs.where(~census.is_frequent), _KEY)
+        .selectExpr("row", "is_word", "bigint(is_known) AS n_known", "cost")
     )
-    rare_sums = (
-        partial_sums.select("row", F.inline("rare"))
-        .join(costs.where(~census.is_frequent), ["is_word", "key"])
-        .groupBy("row")
-        .agg(
-            F.count_if("is_known").alias("rare_n_known"),
-            F.sum(F.when(F.col("is_word"), F.col("cost"))).alias("rare_base_score"),
-            F.sum(F.when(~F.col("is_word"), F.col("cost"))).alias("rare_bits"),
-        )
-    )
-    n_known, base_score, bits = (
-        (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name)
-        for name in ("n_known", "base_score", "bits")
+    sums = union_all([partial_sums.drop("rare"), rare_costs]).groupBy("row").agg(
+        *(F.max(name).alias(name) for name in ("doc_id", "held_out")),
+        F.expr("sum(n) FILTER (WHERE is_word) AS n_tokens"),
+        F.expr("sum(n_known) AS n_known"),
+        F.expr("sum(cost) FILTER (WHERE is_word) AS base_score"),
+        F.expr("sum(n) FILTER (WHERE NOT is_word) AS n_grams"),
+        F.expr("sum(cost) FILTER (WHERE NOT is_word) AS bits"),
     )
-    return partial_sums.join(rare_sums, "row", "left").select(
-        *("doc_id", "held_out", "n_tokens", n_known),
+    return sums.select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
         F.lit(census.tokens).cast("long").alias("train_tokens"),
-        base_score,
-        (-bits * np.log10(2).item()).alias("score"),
-        bits,
-        (bits / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        "base_score",
+        (-F.col("bits") * np.log10(2).item()).alias("score"),
+        "bits",
+        F.expr("bits / n_grams AS bits_per_byte"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each word and of the end of each text, and the bounds of the texts among them."""
-    words = Words.of(texts, UNSPACED)
-    keys = np.insert(words.digests().view(np.int64)[words.ids], words.bounds[1:], _END_KEY)
-    return keys, words.bounds + np.arange(len(words.bounds))
+class _Tokens(NamedTuple):
+    """Tokens as `ids` into rows of `key` and `key_rest`, and the texts that are their `owners`."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+    owners: np.ndarray
+
+
+def _tokens(texts: pa.Array, limit: int) -> Iterator[_Tokens]:
+    """The tokens of a chunk, part by part. Their order is of no account, so the ends come first."""
+    unended = np.arange(len(texts))
+    for part in stretches(texts, UNSPACED, limit):
+        words = Words.of(part, UNSPACED)
+        spelled = [_END, *words.vocabulary.to_numpy(zero_copy_only=False)]
+        keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelled)), "<i8").reshape(-1, 2)
+        ids = np.pad(words.ids + 1, (len(unended), 0))
+        yield _Tokens(keys, ids, np.concatenate([unended, words.owners()]))
+        unended = unended[:0]
 
 
 class _Tally:
     """One task's counts of one kind of key: in training texts, and in all."""
 
     def __init__(self, is_word: bool) -> None:
-        self._is_word, self._parts, self._rows = is_word, [np.empty((3, 0), np.int64)], 0
+        self._is_word, self._nothing = is_word, np.empty((4 if is_word else 3, 0), np.int64)
+        self._parts, self._rows = [self._nothing], 0
 
-    def add(self, keys: np.ndarray, held_out: bool) -> Iterator[pa.RecordBatch]:
-        """Count some keys. If the distinct ones have grown too many to hold, hand them on."""
-        keys, counts = np.unique(keys, return_counts=True)
-        self._parts.append(np.stack([keys, counts * (not held_out), counts]))
+    def add(self, keys: np.ndarray, counts: np.ndarray, held_out: bool) -> Iterator[pa.RecordBatch]:
+        """Add some keys' counts. If the distinct ones have grown too many to hold, hand them on."""
+        self._parts.append(np.vstack([keys.T, counts * (not held_out), counts]))
         self._rows += len(keys)
         if self._rows > _TALLY_KEYS:
             self._merge()
@@ -124,26 +144,31 @@ class _Tally:
 
     def drain(self) -> pa.RecordBatch:
         self._merge()
-        [merged], self._parts, self._rows = self._parts, [np.empty((3, 0), np.int64)], 0
+        [merged], self._parts, self._rows = self._parts, [self._nothing], 0
         kind = np.full(merged.shape[1], self._is_word)
-        return pa.record_batch([kind, *merged], ["is_word", "key", "trained", "used"])
+        key_rest = merged[1] if self._is_word else np.zeros_like(merged[0])
+        columns = [kind, merged[0], key_rest, *merged[-2:]]
+        return pa.record_batch(columns, [*_KEY, "trained", "used"])
 
     def _merge(self) -> None:
         rows, self._parts = np.concatenate(self._parts, axis=1), []
+        # Words that share only `key` may stay in several runs. The shuffle adds those up.
         order = np.argsort(rows[0], kind="stable")
-        starts = runs(rows[0][order])[0]
-        sums = (np.add.reduceat(counts[order], starts) for counts in rows[1:])
-        self._parts, self._rows = [np.stack([rows[0][order[starts]], *sums])], len(starts)
+        starts = runs(*(key[order] for key in rows[:-2]))[0]
+        sums = (np.add.reduceat(counts[order], starts) for counts in rows[-2:])
+        self._parts, self._rows = [np.stack([*rows[:-2, order[starts]], *sums])], len(starts)
 
 
-def _count(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(depth: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words, grams = _Tally(is_word=True), _Tally(is_word=False)
     for batch in batches:
         for held_out in (False, True):
             alike = batch["text"].filter(np.asarray(batch["held_out"]) == held_out)
-            for rows in chunks(alike):
-                yield from words.add(_tokens(alike[rows])[0], held_out)
-                yield from grams.add(context_tree.grams_of(alike[rows], depth)[0], held_out)
+            for rows in chunks(alike, limit):
+                for keys, ids, _ in _tokens(alike[rows], limit):
+                    yield from words.add(keys, np.bincount(ids, minlength=len(keys)), held_out)
+                for keys, _ in context_tree.grams_in_parts(alike[rows], depth, limit):
+                    yield from grams.add(*np.unique(keys, return_counts=True), held_out)
     yield words.drain()
     yield grams.drain()
 
@@ -179,17 +204,21 @@ def _word_costs(counts: DataFrame, census: _Census) -> DataFrame:
     chance = (F.col("trained") + 0.5) / (census.tokens + 0.5 * (census.words + 1))
     is_known = (F.col("trained") > 0).alias("is_known")
     words = counts.where("is_word")
-    return words.select("is_word", "key", "used", F.log10(chance).alias("cost"), is_known)
+    return words.select(*_KEY, "used", F.log10(chance).alias("cost"), is_known)
 
 
 def _gram_costs(counts: DataFrame, census: _Census, depth: int) -> DataFrame:
-    """Each gram's code length. Only the crown, of 65,536 slots at most, is collected."""
+    """Each gram's code length. Only the crown, of 65,536 slots at most, is collected.
+
+    A subtree is weighed by one task. It has at most 256^(depth - 1) grams, whatever the corpus.
+    """
     spark = counts.sparkSession
     needed = census.grams * _ROWS_PER_GRAM // setting(spark, ROWS_PER_TASK)
     shard_count = max(needed, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     subtree = F.shiftright("key", 8 * (depth + 1 - SUBTREE_DEPTH))
     shard = F.pmod(F.xxhash64(subtree), F.lit(shard_count))
-    shards = counts.where(~F.col("is_word")).withColumn("shard", shard).groupBy("shard")
+    gram_counts = counts.where("NOT is_word").drop("key_rest")
+    shards = gram_counts.withColumn("shard", shard).groupBy("shard")
 
     def roots(grams: pa.Table) -> pa.Table:
         keys, trained = map(np.asarray, grams.sort_by("key").select(["key", "trained"]).columns)
@@ -209,39 +238,71 @@ def _gram_costs(counts: DataFrame, census: _Census, depth: int) -> DataFrame:
         return grams.select(["is_word", "key", "used"]).append_column("cost", [lengths])
 
     priced = shards.applyInArrow(costs, "is_word boolean, key long, used long, cost double")
-    return priced.withColumn("is_known", F.lit(False))
+    return priced.selectExpr("*", "0L AS key_rest", "false AS is_known")
 
 
 class _Frequent:
     """The costs of the frequent words and grams, as each task gets them."""
 
-    def __init__(self, entries: pa.Table, depth: int) -> None:
-        is_word, keys, costs, is_known = map(np.asarray, entries.columns)
-        self._depth, self._keys = depth, (keys[~is_word], keys[is_word])
+    def __init__(self, entries: pa.Table, depth: int, limit: int) -> None:
+        is_word, keys, key_rests, costs, is_known = map(np.asarray, entries.columns)
+        words = _comparable(np.column_stack([keys[is_word], key_rests[is_word]]))
+        order = np.argsort(words)
+        self._depth, self._limit = depth, limit
+        self._grams, self._words = keys[~is_word], words[order]
         # A rare key is looked up as -1, and so gets the zero at the end.
-        self._bits, self._log_chances = np.append(costs[~is_word], 0), np.append(costs[is_word], 0)
-        self._is_known = np.append(is_known[is_word], False)
+        self._bits = np.append(costs[~is_word], 0)
+        self._log_chances = np.append(costs[is_word][order], 0)
+        self._is_known = np.append(is_known[is_word][order], False)
 
     @cached_property
-    def _indexes(self) -> list[pd.Index]:
-        return [pd.Index(keys) for keys in self._keys]
-
-    def add_up(self, texts: pa.Array) -> pa.StructArray:
-        """For each text, the sums over its frequent keys and the list of its `rare` ones."""
-        grams, gram_bounds = context_tree.grams_of(texts, self._depth)
-        words, word_bounds = _tokens(texts)
-        gram, word = self._indexes[0].get_indexer(grams), self._indexes[1].get_indexer(words)
-
-        rare_grams, rare_words = np.flatnonzero(gram < 0), np.flatnonzero(word < 0)
-        places = (gram_bounds, rare_grams), (word_bounds, rare_words)
-        owners = np.concatenate([np.searchsorted(*place, "right") - 1 for place in places])
-        order = np.argsort(owners, kind="stable")
-        keys = np.concatenate([grams[rare_grams], words[rare_words]])
-        rare = records(is_word=order >= len(rare_grams), key=keys[order])
-        return records(
-            n_tokens=np.diff(word_bounds),
-            n_known=np.add.reduceat(self._is_known[word], word_bounds[:-1], dtype=np.int64),
-            base_score=np.add.reduceat(self._log_chances[word], word_bounds[:-1]),
-            bits=np.add.reduceat(self._bits[gram], gram_bounds[:-1]),
-            rare=grouped(rare, owners, len(texts)),
-        )
+    def _gram_index(self) -> pd.Index:
+        return pd.Index(self._grams)
+
+    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each part of a text and kind of key: sums over the frequent ones, and the `rare`."""
+        for batch in batches:
+            for rows in chunks(batch["text"], self._limit):
+                texts, own = batch["text"][rows], batch.drop_columns("text")[rows]
+                for sums in chain(self._word_sums(texts), self._gram_sums(texts)):
+                    yield pa.record_batch(dict(zip(own.column_names, own.columns)) | sums)
+
+    def _word_sums(self, texts: pa.Array) -> Iterator[dict]:
+        for keys, ids, owners in _tokens(texts, self._limit):
+            entries = _places_in(self._words, _comparable(keys))[ids]
+            rare = np.flatnonzero(entries < 0)
+            rare = rare[np.argsort(owners[rare], kind="stable")]
+            rare_keys = records(key=keys[ids[rare], 0], key_rest=keys[ids[rare], 1])
+            yield {
+                "is_word": np.full(len(texts), True),
+                "n": np.bincount(owners, minlength=len(texts)),
+                "n_known": np.bincount(owners[self._is_known[entries]], minlength=len(texts)),
+                "cost": np.bincount(owners, self._log_chances[entries], len(texts)).astype(float),
+                "rare": grouped(rare_keys, owners[rare], len(texts)),
+            }
+
+    def _gram_sums(self, texts: pa.Array) -> Iterator[dict]:
+        for grams, bounds in context_tree.grams_in_parts(texts, self._depth, self._limit):
+            entries = self._gram_index.get_indexer(grams)
+            rare = np.flatnonzero(entries < 0)
+            rare_keys = records(key=grams[rare], key_rest=np.zeros_like(rare))
+            yield {
+                "is_word": np.full(len(texts), False),
+                "n": np.diff(bounds),
+                "n_known": np.zeros(len(texts), np.int64),
+                "cost": np.add.reduceat(self._bits[entries], bounds[:-1]),
+                "rare": grouped(rare_keys, np.searchsorted(bounds, rare, "right") - 1, len(texts)),
+            }
+
+
+def _comparable(keys: np.ndarray) -> np.ndarray:
+    """Rows of `key` and `key_rest` as single values, which can be sorted and searched."""
+    return np.ascontiguousarray(keys).view("S16").ravel()
+
+
+def _places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among some sorted ones, or -1 if it is not there."""
+    places = np.searchsorted(ordered, wanted, "right") - 1
+    candidates = np.flatnonzero(places >= 0)
+    places[candidates[ordered[places[candidates]] != wanted[candidates]]] = -1
+    return places

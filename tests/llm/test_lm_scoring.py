@@ -5,9 +5,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from railreach.llm import lm_scoring
+from railreach.llm.context_tree import grams_in_parts, grams_of
 from railreach.llm.lm_scoring import score_texts
 from tests.llm.support import documents, lower, prose, with_odd_rows
 from tests.support import assert_same_rows, records, rows
@@ -63,6 +67,33 @@ def test_scores_equal_the_definition(spark, either_size):
     assert_same_rows(rows(found), expected_scores(docs, depth))
 
 
+def test_texts_longer_than_a_chunk_get_the_same_scores(spark):
+    texts = [prose(random.Random(3), 9, 1), "Ba" + " " * 22 + "ba", "ba ce unseen", "é" * 12]
+    docs = with_odd_rows(texts)
+    found = score_texts(documents(spark, docs), F.col("doc_id").isin(2, -4), 3, chunk_bytes=4)
+    assert_same_rows(rows(found), expected_scores(docs, 3))
+
+
+@pytest.mark.parametrize("limit", [1, 3, 5, 19, 20])
+def test_the_parts_of_a_text_hold_its_grams_and_no_more_than_the_limit(limit):
+    text = pa.array(["ba ké 😀 ba ce di"])
+    parts = [grams for grams, _ in grams_in_parts(text, 4, limit)]
+    assert np.concatenate(parts).tolist() == grams_of(text, 4)[0].tolist()
+    assert max(map(len, parts)) <= limit + 1
+
+
+def test_words_that_share_half_of_their_hash_are_kept_apart(monkeypatch):
+    monkeypatch.setattr(lm_scoring.xxhash, "xxh3_128_digest", lambda word: word.rjust(16, b"\0"))
+    texts = pa.record_batch({"held_out": [False], "text": ["a b a c a b"]})
+    words = next(lm_scoring._count(2, 4, [texts])).to_pandas()
+    counts = words.groupby(["is_word", "key", "key_rest"], as_index=False)["trained"].sum()
+    assert counts["trained"].tolist() == [1, 3, 2, 1]
+
+    entries = pa.table(counts[1:3].astype({"trained": float}).assign(is_known=True))
+    [sums] = next(lm_scoring._Frequent(entries, 2, 100).add_up([texts])).to_pylist()
+    assert (sums["n"], sums["n_known"], sums["cost"], len(sums["rare"])) == (7, 5, 13, 2)
+
+
 def test_held_out_prose_is_cheaper_than_its_shuffled_letters(spark):
     pick = random.Random(2)
     text = prose(pick, 300)
