@@ -2,7 +2,8 @@
 
 Each is a loop of joins and aggregations that ends when nothing changes any more, however deep the
 graph is. No task sees more than its share of the links: what flows to a hub is reduced before the
-shuffle. A few steps run as one job, whose result is stored before the next begins.
+shuffle, and the links out of a hub are dealt over several tasks. A few steps run as one job, whose
+result is stored before the next begins.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railreach.operators.joins import enrich
+from railreach.operators.joins import FanOut, enrich
 from railreach.operators.sizing import Measured, measure
 
 _STEPS_PER_JOB = 5
@@ -64,14 +65,15 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     Links are one-way and their lengths not negative. A step follows only the links out of the
     frontier: the pairs of origin and node whose distance the step before has improved.
     """
-    links = measure(links.selectExpr("src node", "true moves", "dst", "double(length) length"))
+    leaving = links.selectExpr("src node", "true moves", "dst", "double(length) length")
+    onward = FanOut(leaving, ["node", "moves"], rows_per_key=origins.count)
     best = origins.selectExpr("origin", "origin AS node", "0d AS distance", "true AS is_new")
     while True:
         for _ in range(_STEPS_PER_JOB):
             # Every pair stays where it is, and a copy of each new one moves on.
+            moves = F.expr("explode(if(is_new, array(false, true), array(false)))")
             best = (
-                best.selectExpr("*", "explode(if(is_new, array(false, true), array(false))) moves")
-                .join(links.lookup, ["node", "moves"], "left")
+                onward.join(best.withColumn("moves", moves), "left")
                 .selectExpr(
                     "origin",
                     "coalesce(dst, node) AS node",
@@ -101,16 +103,16 @@ def pagerank(
     by `damping`, so their change tells when the error is below `tolerance` of their sum.
     """
     leaving = links.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    shares = links.join(leaving, "src").selectExpr("src", "dst", "weight / leaving")
+    shares = enrich(links, leaving, "src").selectExpr("src", "dst", "weight / leaving")
     # A link without a share keeps each node in the table, and carries its visits from `before`.
-    links = measure(nodes.selectExpr("node", "node AS dst", "0d AS share").union(shares))
+    onward = FanOut(nodes.selectExpr("node", "node AS dst", "0d AS share").union(shares), ["node"])
     visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
     steps = 2 * _STEPS_PER_JOB
     while True:
         visits = visits.withColumn("before", F.col("visits"))
         for _ in range(steps):
             visits = (
-                visits.join(links.lookup, "node")
+                onward.join(visits)
                 .groupBy("dst")
                 .agg(
                     F.expr(f"1 + {damping}d * sum(visits * share)"),

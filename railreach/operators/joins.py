@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,39 @@ def pair_up(skewed: Measured, other: DataFrame, on: str | Sequence[str]) -> Data
     return enrich(skewed.frame, other, on)
 
 
+class FanOut:
+    """A table that a loop joins again and again, and in which one key may hold very many rows.
+
+    A small one is broadcast. Otherwise each crowded key's rows are dealt into parts, once, and a
+    row that meets the key is copied to all of them. Unlike `enrich`, joining starts no job.
+    `rows_per_key` gives the most rows that will meet one key, and is called only for a large table.
+    """
+
+    def __init__(
+        self, side: DataFrame, keys: Sequence[str], rows_per_key: Callable[[], int] = lambda: 1
+    ) -> None:
+        self._side, self._keys, self._parts = measure(side), list(keys), None
+        if not self._side.is_small:
+            self._deal(max(1, setting(side.sparkSession, ROWS_PER_TASK) // max(1, rows_per_key())))
+
+    def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows of `frame` with their partners in the table: an inner or a left join."""
+        if self._parts is None:
+            return frame.join(self._side.lookup, self._keys, how)
+        copies = frame.join(self._parts.lookup, self._keys, "left").fillna({"_part": 0})
+        return copies.join(self._side.frame, [*self._keys, "_part"], how).drop("_part")
+
+    def _deal(self, rows_per_part: int) -> None:
+        parts = F.ceil(F.count("*") / rows_per_part).alias("_parts")
+        crowded = measure(self._side.frame.groupBy(*self._keys).agg(parts).where("_parts > 1"))
+        if crowded.rows:
+            part = F.expr("pmod(xxhash64(monotonically_increasing_id()), coalesce(_parts, 1))")
+            sized = enrich(self._side.frame, crowded, self._keys, "left")
+            dealt = checkpointed(sized.withColumn("_part", part))
+            self._side = self._side.part(dealt.drop("_parts"))
+            self._parts = measure(dealt.where("_parts > 1").select(*self._keys, "_part").distinct())
+
+
 def _salted_join(frame: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
     # Salts follow row order, so that copies of one row spread too. The checkpoint fixes that
     # order: a task that runs again gives every row the same salt.

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from railreach.operators.graph import connected_components, pagerank, shortest_paths
+from railreach.operators.joins import FanOut
+from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, session_settings
 
 
 def random_links(seed: int, nodes: int, links: int) -> list[tuple[str, str, float]]:
@@ -25,8 +27,27 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, either_size):
     assert len(found) == len(dict(found))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_links_of_a_hub_are_followed_by_many_tasks(spark, how):
+    links = spark.range(900).selectExpr("if(id < 800, 0, id) AS node", "id % 50 AS dst")
+    walkers = spark.createDataFrame([(0, "a"), (0, "b"), (850, "c"), (7, "d"), (None, "e")])
+    walkers = walkers.toDF("node", "walker")
+    shuffled = {
+        BROADCAST_BYTES: "0",
+        ROWS_PER_TASK: "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, shuffled):
+        joined = FanOut(links, ["node"], lambda: 2).join(walkers, how)
+        assert rows(joined) == rows(walkers.join(links, "node", how))
+        by_task = rows(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert max(count for _, count in by_task) < 2 * 800 / 4
+
+
 def test_shortest_paths(spark, either_size):
-    links, origins = random_links(2, 30, 90), ["n0", "n1", "unlinked"]
+    hub = [("n1", f"spoke{i}", float(i % 7)) for i in range(60)]
+    links, origins = random_links(2, 30, 90) + hub, ["n0", "n1", "unlinked"]
     found = shortest_paths(
         spark.createDataFrame(links, "src string, dst string, length double"),
         spark.createDataFrame(origins, "string").toDF("origin"),
@@ -42,6 +63,7 @@ def test_shortest_paths(spark, either_size):
 def test_pagerank_with_dead_ends(spark, either_size):
     nodes = [f"n{i}" for i in range(45)]
     links = [(src, dst, weight + 1) for src, dst, weight in random_links(3, 40, 150) if src < "n2"]
+    links += [("n0", node, 1.0) for node in nodes]
     found = pagerank(
         spark.createDataFrame(nodes, "string").toDF("node"),
         spark.createDataFrame(links, "src string, dst string, weight double"),
