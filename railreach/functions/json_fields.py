@@ -1,14 +1,53 @@
-"""Typed fields of a parsed JSON document. A field of the wrong shape reads as null."""
+"""Parsing JSON documents and reading their typed fields. A field of the wrong shape reads as null."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railreach.functions.parsing import plain_decimal
 
 LIST_SEPARATOR = "; "
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_SETTING = threading.Lock()
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# JSON of up to this size stays within Spark's limits for a variant and for one string in it.
+_SURE_TO_FIT = 16 * 2**20
+
+
+def with_json(frame: DataFrame, name: str, source: str) -> DataFrame:
+    """Add the text of the SQL expression `source` as a variant, or null if it is not JSON.
+
+    Of a repeated key the last value counts, in a text of up to 16 MB. `try_parse_json` allows
+    repeats only if the session does when the query runs. `from_json` takes that setting into the
+    plan, so the session can be left as it was. It raises on what it cannot parse, and so gets only
+    the valid texts that the first has refused.
+    """
+    written = F.expr(source)
+    # A map reports no partial result, so only a text that is valid to its end gives one.
+    wrapped = F.concat(F.lit('{"items":'), written, F.lit("}"))
+    is_valid = F.from_json(wrapped, "map<string, string>", _STANDARD_JSON).isNotNull()
+    fits = F.octet_length(written) <= _SURE_TO_FIT
+    with_repeats = F.when(fits & is_valid, F.from_json(written, "variant"))
+    with _repeated_keys_allowed(frame.sparkSession):
+        return frame.withColumn(name, F.coalesce(F.try_parse_json(written), with_repeats))
+
+
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    with _SETTING:
+        before = spark.conf.get(_REPEATED_KEYS)
+        spark.conf.set(_REPEATED_KEYS, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_REPEATED_KEYS, before)
+
 
 def is_object(document: str, path: str = "$") -> Column:
     """True if there is a JSON object at the path."""

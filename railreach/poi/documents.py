@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railreach.functions.json_fields import is_object, joined_list, text, text_or_number
+from railreach.functions.json_fields import is_object, joined_list, text, text_or_number, with_json
 from railreach.operators.frames import computed_once
 
 INVALID_JSON = "invalid_json"
@@ -29,21 +29,16 @@ def flatten(files: DataFrame) -> DataFrame:
     """Every file with its `body` replaced by the bronze columns; works on streams too.
 
     `fault` is null for a JSON object and otherwise says why the file cannot be used. A field of the
-    wrong shape is null, and its document stays.
-
-    Valid JSON may repeat a key. Spark's parser accepts that only under a session setting, which it
-    reads when the query runs, so this turns the setting on and leaves it on.
+    wrong shape is null, and its document stays. Of a repeated key, the last value counts.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     # The parser stops after the first value and ignores what follows. Parsing `[body, seal]` and
     # finding the seal in second place proves that the body is exactly one value.
-    sealed = F.expr("try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))")
+    sealed = with_json(files, "sealed", "concat('[', body, ',', string(xxhash64(body)), ']')")
     document = F.expr(
         """CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body)
         THEN try_variant_get(sealed, '$[0]') END"""
     )
-    parsed = computed_once(files.withColumn("sealed", sealed), document=document)
+    parsed = computed_once(sealed, document=document)
     fault = F.when(F.isnull("document"), INVALID_JSON).when(~is_object("document"), NOT_OBJECT)
     flat = parsed.withColumns({**_fields("document"), "fault": fault})
     return flat.drop("body", "sealed", "document")

@@ -32,6 +32,19 @@ def test_only_one_whole_json_object_is_a_document(spark):
     assert [row["fault"] for row in flattened(spark, *faults)] == list(faults.values())
 
 
+def test_the_last_of_repeated_keys_counts_and_the_session_stays_strict(spark):
+    [found] = flattened(spark, '{"@id": "a", "rdfs:label": {"fr": [], "fr": ["c"]}, "@id": "b"}')
+    assert (found["id"], found["label_fr"]) == ("b", "c")
+    assert rows(spark.sql("""SELECT try_parse_json('{"a": 1, "a": 2}') IS NULL""")) == [(True,)]
+
+
+def test_a_repeated_key_lets_no_other_fault_pass(spark):
+    values = ["'b'", "NaN", "01", "+1", '"\t"', '"\\x"', "[1,]", "/**/ 1", "tru", "1} {", '"b']
+    values += ["[" * 5000 + "]" * 5000, "9" * 5000, '1}], "b": [{"c": 1', "1}]}", "1}]} ["]
+    found = flattened(spark, *(f'{{"a": 1, "a": {value}}}' for value in values))
+    assert [row["fault"] for row in found] == ["invalid_json"] * len(values)
+
+
 def test_missing_and_wrongly_shaped_fields(spark):
     bare, sparse, twisted = flattened(
         spark,
