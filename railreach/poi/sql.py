@@ -5,6 +5,7 @@ from railreach.functions.sql import (
     folded,
     in_box,
     instant,
+    items,
     number,
     plane_km,
     plane_x,
@@ -12,9 +13,33 @@ from railreach.functions.sql import (
     steps,
     trimmed,
     utc,
-    values,
 )
-from railreach.poi.categories import FAMILY_OF, LABEL_OF
+
+# Each family's categories: those that count in scores, and those that only take its name. They are
+# stated apart from the lists that the jobs use, so that a slip in either shows.
+_FAMILIES = """(VALUES
+    ('Patrimoine religieux', 'Church, Chapel, ReligiousSite', 'Cathedral'),
+    ('Chateaux & monuments', 'Castle, RemarkableBuilding, Monument', 'Palace'),
+    ('Musees & culture', 'Museum, CulturalSite, Library', 'ArtGallery'),
+    ('Nature & paysage', 'Landform, NaturalHeritage, ViewPoint', 'Cave'),
+    ('Plages & littoral', 'Beach', NULL),
+    ('Parcs & jardins', 'Park, ParkAndGarden', 'Garden'),
+    ('Loisirs & sport', 'SportsAndLeisurePlace, ThemePark', 'Zoo, Aquarium'),
+    ('Randonnee & velo', 'WalkingTour, HikingRoute', 'CyclingRoute'),
+    ('Patrimoine technique', 'TechnicalHeritage', 'Lighthouse'),
+    ('Memoire & histoire', 'CityHeritage', 'RemembranceSite, ArcheologicalSite'),
+    ('Vignobles & terroir', 'Winery, Product', 'Farm'),
+    ('Evenements & spectacles', 'EntertainmentAndEvent', 'Festival'),
+    ('Services touristiques', 'LocalTouristOffice, LocalBusiness', NULL),
+    ('Hebergement & restauration', 'Accommodation, Restaurant', 'Hotel, FoodEstablishment')
+) families(family, scored, labelled)"""
+
+LISTED_FAMILIES = f"SELECT unnest({items('scored')}) AS categorie, family FROM {_FAMILIES}"
+
+LISTED_LABELS = f"""
+SELECT unnest(list_concat({items("scored")}, {items("labelled")})) AS categorie, family AS label
+FROM {_FAMILIES}
+"""
 
 _ADDRESS = "$.isLocatedAt[0].schema:address[0]"
 _DEPARTMENT = f"{_ADDRESS}.hasAddressCity.isPartOfDepartment"
@@ -105,14 +130,14 @@ WHERE precedence = 1
 POI_CATEGORIES = f"""
 SELECT DISTINCT poi_id, categorie, coalesce(label, categorie) AS categorie_fr
 FROM (SELECT poi_id, unnest({_CATEGORIES}) AS categorie FROM ({POI_VERSIONS}) WHERE precedence = 1)
-    LEFT JOIN {values(LABEL_OF.items())} labels(categorie, label) USING (categorie)
+    LEFT JOIN ({LISTED_LABELS}) USING (categorie)
 """
 
 CATEGORY_DIMENSION = f"""
 SELECT row_number() OVER (ORDER BY categorie) AS categorie_key, categorie,
     coalesce(family, 'Autre') AS famille
 FROM (SELECT DISTINCT categorie FROM ({POI_CATEGORIES}))
-    LEFT JOIN {values(FAMILY_OF.items())} families(categorie, family) USING (categorie)
+    LEFT JOIN ({LISTED_FAMILIES}) USING (categorie)
 """
 
 POI_FAMILIES = f"""

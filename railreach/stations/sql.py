@@ -7,6 +7,7 @@ from railreach.functions.sql import (
     folded,
     geodesic_m,
     in_box,
+    items,
     month,
     number,
     rounded,
@@ -14,9 +15,7 @@ from railreach.functions.sql import (
     trimmed,
     uic,
     utc,
-    values,
 )
-from railreach.stations.regions import REGION_OF_DEPARTMENT, REGION_OF_LABEL
 from railreach.timetable.sql import BOXED_STOPS, DATED_DEPARTURES
 
 
@@ -143,20 +142,55 @@ SELECT *, (total_pmr_cumul > 0)::INTEGER AS a_offre_pmr, (places_velo > 0)::INTE
 )
 """
 
-_DEPARTMENTS = values((n, *entry) for n, entry in enumerate(REGION_OF_DEPARTMENT.items()))
+# Each region's folded departments and punctuality labels. They are stated apart from the lists that
+# the jobs use, so that a slip in either shows.
+_REGIONS = """(VALUES
+    (1, 'Auvergne-Rhone-Alpes', 'AIN, ALLIER, ARDECHE, CANTAL, DROME, ISERE, LOIRE, HAUTE LOIRE,
+        PUY DE DOME, RHONE, SAVOIE, HAUTE SAVOIE', 'Auvergne, Rhône Alpes, Auvergne-Rhône-Alpes'),
+    (2, 'Bourgogne-Franche-Comte', 'COTE D OR, DOUBS, JURA, NIEVRE, HAUTE SAONE, SAONE ET LOIRE,
+        YONNE, TERRITOIRE DE BELFORT', 'Bourgogne, Franche Comté, Bourgogne-Franche-Comté'),
+    (3, 'Bretagne', 'COTES D ARMOR, FINISTERE, ILLE ET VILAINE, MORBIHAN', 'Bretagne'),
+    (4, 'Centre-Val de Loire', 'CHER, EURE ET LOIR, INDRE, INDRE ET LOIRE, LOIR ET CHER, LOIRET',
+        'Centre, Centre Val-de-Loire'),
+    (5, 'Corse', 'CORSE DU SUD, HAUTE CORSE', NULL),
+    (6, 'Grand Est', 'ARDENNES, AUBE, MARNE, HAUTE MARNE, MEURTHE ET MOSELLE, MEUSE, MOSELLE,
+        BAS RHIN, HAUT RHIN, VOSGES', 'Alsace, Lorraine, Champagne Ardenne, Grand Est'),
+    (7, 'Hauts-de-France', 'AISNE, NORD, OISE, PAS DE CALAIS, SOMME', 'Nord Pas de Calais,
+        Picardie, Hauts-de-France, Etoile Amiens'),
+    (8, 'Ile-de-France', 'PARIS, SEINE ET MARNE, YVELINES, ESSONNE, HAUTS DE SEINE,
+        SEINE SAINT DENIS, VAL DE MARNE, VAL D OISE', NULL),
+    (9, 'Normandie', 'CALVADOS, EURE, MANCHE, ORNE, SEINE MARITIME', 'Basse Normandie,
+        Haute Normandie, Normandie'),
+    (10, 'Nouvelle-Aquitaine', 'CHARENTE, CHARENTE MARITIME, CORREZE, CREUSE, DORDOGNE, GIRONDE,
+        LANDES, LOT ET GARONNE, PYRENEES ATLANTIQUES, DEUX SEVRES, VIENNE, HAUTE VIENNE',
+        'Aquitaine, Limousin, Poitou Charentes, Nouvelle Aquitaine'),
+    (11, 'Occitanie', 'ARIEGE, AUDE, AVEYRON, GARD, HAUTE GARONNE, GERS, HERAULT, LOT, LOZERE,
+        HAUTES PYRENEES, PYRENEES ORIENTALES, TARN, TARN ET GARONNE', 'Languedoc Roussillon,
+        Midi Pyrénées, Occitanie'),
+    (12, 'Pays de la Loire', 'LOIRE ATLANTIQUE, MAINE ET LOIRE, MAYENNE, SARTHE, VENDEE',
+        'Pays-de-la-Loire, Loire Océan'),
+    (13, 'Provence-Alpes-Cote d''Azur', 'ALPES DE HAUTE PROVENCE, HAUTES ALPES, ALPES MARITIMES,
+        BOUCHES DU RHONE, VAR, VAUCLUSE', 'Provence Alpes Côte d''Azur, Sud Azur')
+) regions(place, region, departments, labels)"""
+
+LISTED_DEPARTMENTS = f"""
+SELECT [place, generate_subscripts(names, 1)] AS n, unnest(names) AS listed, region
+FROM (SELECT *, {items("departments")} AS names FROM {_REGIONS})
+"""
+
+LISTED_LABELS = f"SELECT unnest({items('labels')}) AS label, region FROM {_REGIONS}"
 
 STATION_REGIONS = f"""
 SELECT uic, departement, name AS departement_folded, region AS region_admin
 FROM (SELECT *, {folded("departement")} AS name FROM ({STATION_DIMENSION}))
-    LEFT JOIN {_DEPARTMENTS} departments(n, listed, region)
+    LEFT JOIN ({LISTED_DEPARTMENTS})
     ON name <> '' AND (starts_with(name, listed) OR starts_with(listed, name))
 {first_per("uic", "name <> listed, n")}
 """
 
 PRESENT_DAY_RATES = f"""
 SELECT labels.region, annee, mois, taux_regularite
-FROM ({PUNCTUALITY_FACT}) f JOIN {values(REGION_OF_LABEL.items())} labels(label, region)
-    ON f.region = label
+FROM ({PUNCTUALITY_FACT}) f JOIN ({LISTED_LABELS}) labels ON f.region = label
 WHERE type_service = 'TER' AND taux_regularite IS NOT NULL
 """
 
