@@ -8,7 +8,8 @@ Templates too many to send to every task at once are taken in parts, with these
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A block
 ends at a line that ends a sentence or holds no word, so a notice wrapped over lines stays whole. A
 long block holds a short template's words by chance, so they must also lie close together: a match
-is verified on every stretch of the block that is half as long again as the template.
+is verified on every stretch of the block that is half as long again as the template. A template
+that itself has several blocks, such as a whole licence, takes each whole text as one block.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railreach.llm.arrays import grouped, owners_of, records
-from railreach.llm.containment import Matches, TemplateIndex
-from railreach.llm.license_notices import NAMES, NOTICES
+from railreach.llm.containment import TemplateIndex
+from railreach.llm.license_notices import NAMES, NOTICES, WHOLE_LICENSES
 from railreach.llm.texts import Words, chunks, per_text, terminated, text_or_empty
 from railreach.operators.scratch import written
 from railreach.operators.sizing import BROADCAST_BYTES, setting
@@ -40,7 +41,7 @@ _FOUND = (
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Templates = NOTICES,
+    templates: Templates = NOTICES + WHOLE_LICENSES,
     threshold: float = 0.9,
     names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
@@ -86,9 +87,11 @@ def _parts(templates: Templates, limit: int) -> Iterator[Templates]:
 def _found(
     docs: DataFrame, templates: Templates, threshold: float, names: Mapping[str, str]
 ) -> Column:
-    words = Words.of(pa.array([text for _, text in templates], pa.string()))
-    labels = [label for label, _ in templates]
-    scanner = _Scanner(words, labels, _frequencies(docs, words.vocabulary), threshold, names)
+    texts = pa.array([text for _, text in templates], pa.string())
+    words, labels = Words.of(texts), [label for label, _ in templates]
+    spans_blocks = np.diff(np.searchsorted(_block_bounds(texts, words), words.bounds)) > 1
+    frequencies = _frequencies(docs, words.vocabulary)
+    scanner = _Scanner(words, labels, spans_blocks, frequencies, threshold, names)
     return per_text(scanner.scan, _FOUND)
 
 
@@ -122,6 +125,7 @@ class _Scanner:
         self,
         templates: Words,
         labels: Sequence[str],
+        spans_blocks: np.ndarray,
         frequencies: np.ndarray,
         threshold: float,
         names: Mapping[str, str],
@@ -130,7 +134,13 @@ class _Scanner:
         ranks = np.argsort(rarest_first)[templates.ids]
         ranked = [ranks[start:end] for start, end in zip(templates.bounds, templates.bounds[1:])]
         self.vocabulary = templates.vocabulary.take(rarest_first)
-        self.index = TemplateIndex(ranked, len(self.vocabulary), threshold)
+
+        def index(chosen: np.ndarray) -> TemplateIndex:
+            # The others are left empty, so that a template has the same number in both indexes.
+            sets = [words if is_chosen else words[:0] for words, is_chosen in zip(ranked, chosen)]
+            return TemplateIndex(sets, len(self.vocabulary), threshold)
+
+        self.for_blocks, self.for_texts = index(~spans_blocks), index(spans_blocks)
         self.stretches = templates.counts * 3 // 2
         self.labels = pa.array(labels, pa.string())
         self.names = Words.of(pa.array(list(names), pa.string()))
@@ -143,27 +153,33 @@ class _Scanner:
 
     def _notices(self, words: Words, blocks: np.ndarray) -> pa.ListArray:
         ranks = words.ids_in(self.vocabulary)
-        found = self.index.join(owners_of(np.diff(blocks))[ranks >= 0], ranks[ranks >= 0])
-        found = self._close_together(found, ranks, blocks)
-        text = np.searchsorted(words.bounds, blocks[found.sets], "right") - 1
+        in_blocks = self._matches(self.for_blocks, ranks, blocks)
+        in_texts = self._matches(self.for_texts, ranks, words.bounds)
+        starts, ends, templates, containment = map(np.concatenate, zip(in_blocks, in_texts))
+        text = np.searchsorted(words.bounds, starts, "right") - 1
         notices = records(
-            start_word=blocks[found.sets] - words.bounds[text],
-            end_word=blocks[found.sets + 1] - words.bounds[text],
-            label=self.labels.take(found.templates),
-            containment=found.containment,
+            start_word=starts - words.bounds[text],
+            end_word=ends - words.bounds[text],
+            label=self.labels.take(templates),
+            containment=containment,
         )
-        return grouped(notices, text, len(words.counts))
-
-    def _close_together(self, found: Matches, ranks: np.ndarray, blocks: np.ndarray) -> Matches:
-        """The matches of whole blocks that also hold for a stretch. No other stretch can match."""
-        overlaps = np.zeros(len(found.sets), np.int64)
-        for match, (block, template) in enumerate(zip(found.sets, found.templates)):
-            wanted = self.index.words[self.index.starts[template] :][: self.index.sizes[template]]
-            held = ranks[blocks[block] : blocks[block + 1]]
-            overlaps[match] = _most_in_a_stretch(held, wanted, self.stretches[template])
-        holds = overlaps >= self.index.needed[found.templates]
-        templates = found.templates[holds]
-        return Matches(found.sets[holds], templates, overlaps[holds] / self.index.sizes[templates])
+        return grouped(notices.take(np.argsort(text, kind="stable")), text, len(words.counts))
+
+    def _matches(
+        self, index: TemplateIndex, ranks: np.ndarray, blocks: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The start, end, template and containment of the matches that also hold for a stretch.
+
+        No stretch can match unless its whole block does.
+        """
+        found = index.join(owners_of(np.diff(blocks))[ranks >= 0], ranks[ranks >= 0])
+        starts, ends = blocks[found.sets], blocks[found.sets + 1]
+        overlaps = np.zeros(len(starts), np.int64)
+        for match, (start, end, template) in enumerate(zip(starts, ends, found.templates)):
+            wanted = index.words[index.starts[template] :][: index.sizes[template]]
+            overlaps[match] = _most_in_a_stretch(ranks[start:end], wanted, self.stretches[template])
+        holds, sizes = overlaps >= index.needed[found.templates], index.sizes[found.templates]
+        return starts[holds], ends[holds], found.templates[holds], (overlaps / sizes)[holds]
 
     def _mentions(self, words: Words) -> pa.ListArray:
         ids, owners = words.ids_in(self.names.vocabulary), words.owners()

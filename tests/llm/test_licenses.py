@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from railreach.llm.containment import TemplateIndex
+from railreach.llm.license_notices import WHOLE_LICENSES
 from railreach.llm.licenses import scan_licenses
 from railreach.operators.sizing import BROADCAST_BYTES
 from tests.llm.support import documents, with_odd_rows, words_of
@@ -66,6 +67,18 @@ def test_words_scattered_over_ordinary_prose_declare_nothing(spark):
     assert (found["labels"], found["score"]) == ([], 0.0)
 
 
+def test_whole_licences_are_found_across_their_paragraphs(spark):
+    whole, filler = dict(WHOLE_LICENSES), "\n" + "Something else.\n" * 200
+    # The licences are altered for the test: commented out, reworded and torn apart.
+    expected = {filler + text.replace("\n", "\r\n# "): [label] for label, text in whole.items()}
+    expected[whole["mit"].replace("hereby granted, free of charge", "given at no cost")] = ["mit"]
+    expected[whole["zlib"] + filler + whole["isc"]] = ["isc", "zlib"]
+    expected[whole["zlib"].replace("\n\n", filler)] = []
+    found = records(scan_licenses(documents(spark, enumerate(expected))).orderBy("doc_id"))
+    assert [row["labels"] for row in found] == list(expected.values())
+    assert [row["score"] for row in found[:4]] == [1.0] * 4 and 0.9 < found[4]["score"] < 1
+
+
 def test_labels_and_scores_equal_a_scan_of_every_stretch(spark):
     pick, expected = random.Random(2), []
     templates = {f"t{n}": pick.choices("abcdefghijklmn", k=pick.randint(4, 9)) for n in range(6)}
