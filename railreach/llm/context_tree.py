@@ -8,7 +8,11 @@ the next bit is predicted by the contexts along its path, each weighted by how m
 stops there.
 
 A gram is one byte with the bytes before it, packed into an integer: the latest context byte is the
-highest and the predicted byte the lowest, so sorting grams brings every context together.
+highest and the predicted byte the lowest, so sorting grams brings every context together. A slot
+is a context and a node, packed alike.
+
+The trees are weighed in three layers: subtrees, which hold the longest contexts and at most 65,536
+grams each, the branches above them, and the crown of the shortest contexts.
 """
 
 from __future__ import annotations
@@ -23,14 +27,19 @@ import pyarrow as pa
 from railreach.llm.arrays import bounds_of, from_binary, ranges, runs, to_binary
 from railreach.llm.texts import CHUNK_BYTES, is_one_long_text, terminated
 
-#: Contexts of this many bytes are the roots of the subtrees that tasks work on independently.
-SUBTREE_DEPTH = 2
+#: The crown holds the contexts of fewer bytes than this.
+CROWN_DEPTH = 2
 MAX_DEPTH = 6
 # UTF-8 never uses this byte. It ends each text, and fills the context before the first byte.
 _EDGE = b"\xff"
 _TABULATED = 1024
 
 
+def subtree_depth(depth: int) -> int:
+    """How many bytes of context all grams of one subtree share."""
+    return max(CROWN_DEPTH, depth - 1)
+
+
 def grams_of(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram of each byte and of the end of each text, and the bounds of the texts among them."""
     data, bounds = terminated(texts, _EDGE * depth)
@@ -71,7 +80,7 @@ class Crown(NamedTuple):
 
     @classmethod
     def over(cls, roots: pa.Table) -> Crown:
-        """From the sums of `subtree_roots` for each `slot`."""
+        """From the sums over the children of each `slot` of one byte."""
         slots = roots["slot"].to_numpy()
         sums = (np.bincount(slots, roots[name].to_numpy(), 2**16) for name in _Level._fields)
         zeros, ones, children = (values.reshape(256, 256) for values in sums)
@@ -82,19 +91,39 @@ class Crown(NamedTuple):
 
 
 def subtree_roots(grams: np.ndarray, counts: np.ndarray, depth: int) -> pa.Table:
-    """What the crown needs of whole subtrees, summed for each `slot`: a latest byte and a node."""
-    sums = np.zeros((len(_Level._fields), 2**16))
+    """The roots of whole subtrees of sorted grams, summed for each `slot` right above them."""
+    tables = []
     for decision in _decisions(grams, counts, depth):
-        sums += [np.bincount(decision.root_slots, values, 2**16) for values in decision.roots]
-    slots = np.flatnonzero(sums[0] + sums[1])
-    return pa.table([slots, *sums[:, slots]], ["slot", *_Level._fields])
-
-
-def code_lengths(grams: np.ndarray, counts: np.ndarray, depth: int, crown: Crown) -> np.ndarray:
-    """The bits that the last byte of each gram costs, for sorted grams of whole subtrees."""
-    lengths = np.zeros(len(grams))
+        starts = runs(decision.root_slots)[0]
+        sums = (np.add.reduceat(values, starts).astype(float) for values in decision.roots)
+        tables.append(pa.table([decision.root_slots[starts], *sums], ["slot", *_Level._fields]))
+    return pa.concat_tables(tables)
+
+
+def weigh_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slots weighed against the sums over their children: P(1) = base + scale * P_child(1)."""
+    for sums in batches:
+        zeros, ones, children = (np.asarray(sums[name]) for name in _Level._fields)
+        level, stop, estimate = _weigh(zeros.astype(int), ones.astype(int), children)
+        columns = [sums["slot"], zeros, ones, level.log_weighted, stop * estimate, 1 - stop]
+        yield pa.record_batch(columns, ["slot", *_Level._fields, "base", "scale"])
+
+
+def code_lengths(
+    grams: np.ndarray, counts: np.ndarray, depth: int, crown: Crown, branches: pa.Table
+) -> np.ndarray:
+    """The bits that the last byte of each gram costs, for sorted grams of whole subtrees.
+
+    `branches` has the `base` and `scale` by which all contexts below the crown, down to each
+    `slot` of `subtree_roots`, mix themselves into a subtree's prediction.
+    """
+    branches, lengths = branches.sort_by("slot"), np.zeros(len(grams))
+    slots, base, scale = (np.asarray(branches[name]) for name in ("slot", "base", "scale"))
     for decision in _decisions(grams, counts, depth):
-        one = crown.base[decision.slots] + crown.scale[decision.slots] * decision.chance_of_one
+        branch = np.searchsorted(slots, decision.slots)
+        top = grams[decision.order] >> 8 * depth << 8 | decision.slots & 255
+        below_crown = base[branch] + scale[branch] * decision.chance_of_one
+        one = crown.base[top] + crown.scale[top] * below_crown
         lengths[decision.order] -= np.log2(np.where(decision.bits, one, 1 - one))
     return lengths
 
@@ -111,15 +140,16 @@ class _Decision(NamedTuple):
 
 
 def _decisions(grams: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[_Decision]:
+    shared = subtree_depth(depth)
     for known in range(8):
         nodes = ((grams & 255 | 256) >> 8 - known).astype(np.uint8)
         order = np.argsort(nodes, kind="stable")
         ordered, nodes = grams[order], nodes[order].astype(np.int64)
-        bits, slots = ordered >> 7 - known & 1, ordered >> 8 * depth << 8 | nodes
+        bits, slots = ordered >> 7 - known & 1, ordered >> 8 * (depth + 2 - shared) << 8 | nodes
 
         keys, member = nodes << 8 * depth | ordered >> 8, np.arange(len(grams))
         level, chance, root_slots = (counts[order] * (1 - bits), counts[order] * bits), 0.0, slots
-        for _ in range(depth, SUBTREE_DEPTH - 1, -1):
+        for _ in range(depth, shared - 1, -1):
             starts, sizes = runs(keys)
             level, stop, estimate = _weigh(*(np.add.reduceat(values, starts) for values in level))
             member = np.repeat(np.arange(len(starts)), sizes)[member]

@@ -1,7 +1,7 @@
 """How well the rest of the corpus predicts each text, by context-tree weighting and by a baseline.
 
 The first pass counts grams and words, and sums them inside each task before the shuffle. The
-context trees are then weighed in shards of whole subtrees, which gives every gram its code length.
+context trees are then weighed from small subtrees upward, which gives every gram its code length.
 The second pass adds those up. The most frequent grams and words, up to a fixed count, travel to the
 tasks; the rare rest is joined, and among rare keys none is hot. Nothing is pruned or smoothed away.
 
@@ -20,13 +20,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railreach.llm import context_tree
 from railreach.llm.arrays import grouped, owners_of, records, runs
-from railreach.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, Crown
+from railreach.llm.context_tree import CROWN_DEPTH, MAX_DEPTH, Crown, subtree_depth
 from railreach.llm.texts import CHUNK_BYTES, UNSPACED, Words, chunks, stretches, text_or_empty
 from railreach.operators.frames import union_all
 from railreach.operators.scratch import written
@@ -41,6 +41,7 @@ _ROWS_PER_GRAM = 4
 _TALLY_KEYS = 2**20
 _KEY = ["is_word", "key", "key_rest"]
 _COUNTS = "is_word boolean, key long, key_rest long, trained long, used long"
+_CONTEXTS = "slot long, zeros double, ones double, log_weighted double"
 _SUMS = (
     "is_word boolean, n long, n_known long, cost double, "
     "rare array<struct<key: long, key_rest: long>>"
@@ -66,8 +67,8 @@ def score_texts(
     With nothing to learn from, every byte costs 8 bits and the baseline scores 0. A text of more
     than `chunk_bytes` is counted and scored in parts of about that size, with the same result.
     """
-    if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth is {SUBTREE_DEPTH} to {MAX_DEPTH} bytes.")
+    if not CROWN_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"The depth is {CROWN_DEPTH} to {MAX_DEPTH} bytes.")
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", is_held_out, text_or_empty().alias("text"))
     counts = written(
@@ -210,37 +211,64 @@ def _word_costs(counts: DataFrame, census: _Census) -> DataFrame:
 def _gram_costs(counts: DataFrame, census: _Census, depth: int) -> DataFrame:
     """Each gram's code length. Only the crown, of 65,536 slots at most, is collected.
 
-    A subtree is weighed by one task. It has at most 256^(depth - 1) grams, whatever the corpus.
+    However common a context is, no task gets all of it: a subtree has at most 65,536 grams, and a
+    slot above it at most 256 children.
     """
     spark = counts.sparkSession
     needed = census.grams * _ROWS_PER_GRAM // setting(spark, ROWS_PER_TASK)
-    shard_count = max(needed, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    subtree = F.shiftright("key", 8 * (depth + 1 - SUBTREE_DEPTH))
-    shard = F.pmod(F.xxhash64(subtree), F.lit(shard_count))
-    gram_counts = counts.where("NOT is_word").drop("key_rest")
-    shards = gram_counts.withColumn("shard", shard).groupBy("shard")
+    shard_count = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shard_count, "shard").groupBy("shard")
 
     def roots(grams: pa.Table) -> pa.Table:
         keys, trained = map(np.asarray, grams.sort_by("key").select(["key", "trained"]).columns)
-        return context_tree.subtree_roots(keys, trained, depth)
+        sums = context_tree.subtree_roots(keys, trained, depth)
+        return sums.append_column("shard", pa.repeat(grams["shard"][0], len(sums)))
 
-    crown = Crown.over(
-        shards.applyInArrow(roots, "slot long, zeros double, ones double, log_weighted double")
-        .groupBy("slot")
-        .agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted")))
-        .toArrow()
-    )
+    gram_counts = counts.where("NOT is_word").drop("key_rest")
+    shards = by_shard(gram_counts.withColumn("shard", _shard(depth, shard_count)))
+    subtrees = written(shards.applyInArrow(roots, f"{_CONTEXTS}, shard int"))
+    crown, branches = _weigh_above(subtrees, subtree_depth(depth) - 1)
 
-    def costs(grams: pa.Table) -> pa.Table:
+    def costs(grams: pa.Table, its_branches: pa.Table) -> pa.Table:
         grams = grams.sort_by("key")
         keys, trained = map(np.asarray, grams.select(["key", "trained"]).columns)
-        lengths = context_tree.code_lengths(keys, trained, depth, crown)
+        lengths = context_tree.code_lengths(keys, trained, depth, crown, its_branches)
         return grams.select(["is_word", "key", "used"]).append_column("cost", [lengths])
 
-    priced = shards.applyInArrow(costs, "is_word boolean, key long, used long, cost double")
+    both = shards.cogroup(by_shard(subtrees.select("shard", "slot").join(branches, "slot")))
+    priced = both.applyInArrow(costs, "is_word boolean, key long, used long, cost double")
     return priced.selectExpr("*", "0L AS key_rest", "false AS is_known")
 
 
+def _shard(depth: int, shard_count: int) -> Column:
+    subtree = F.shiftright("key", 8 * (depth + 1 - subtree_depth(depth)))
+    return F.pmod(F.xxhash64(subtree), F.lit(shard_count)).cast("int")
+
+
+def _weigh_above(children: DataFrame, length: int) -> tuple[Crown, DataFrame]:
+    """The crown, and the mixture from below it down to the `slot`, of `length` bytes, of children.
+
+    Counts go up by one aggregation for each byte of context, and mixtures come down by one join.
+    """
+    totals = (F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted"))
+    sums = children.groupBy("slot").agg(*totals)
+    if length < CROWN_DEPTH:
+        return Crown.over(sums.toArrow()), sums.selectExpr("slot", "0D AS base", "1D AS scale")
+
+    schema = f"{_CONTEXTS}, base double, scale double"
+    weighed = written(sums.mapInArrow(context_tree.weigh_branches, schema))
+    parent = F.expr("shiftleft(shiftright(slot, 16), 8) | (slot & 255)")
+    crown, above = _weigh_above(weighed.withColumn("slot", parent), length - 1)
+    own = weighed.select("slot", "base", "scale")
+    if length == CROWN_DEPTH:
+        return crown, own
+    joined = own.withColumn("parent", parent).join(above.toDF("parent", "shift", "share"), "parent")
+    mixed = joined.selectExpr("slot", "shift + share * base AS base", "share * scale AS scale")
+    return crown, mixed
+
+
 class _Frequent:
     """The costs of the frequent words and grams, as each task gets them."""
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railreach.llm import lm_scoring
-from railreach.llm.context_tree import grams_in_parts, grams_of
+from railreach.llm.context_tree import MAX_DEPTH, grams_in_parts, grams_of
 from railreach.llm.lm_scoring import score_texts
 from tests.llm.support import documents, lower, prose, with_odd_rows
 from tests.support import assert_same_rows, records, rows
@@ -67,6 +67,21 @@ def test_scores_equal_the_definition(spark, either_size):
     assert_same_rows(rows(found), expected_scores(docs, depth))
 
 
+def test_the_deepest_trees_are_weighed_through_several_layers_of_branches(spark):
+    docs = with_odd_rows(["abcdex zbcdey " * 3, "abcde abcdf", "abcdex unseen", "ce di " * 4])
+    found = score_texts(documents(spark, docs), F.col("doc_id").isin(2, -4), MAX_DEPTH)
+    assert_same_rows(rows(found), expected_scores(docs, MAX_DEPTH))
+
+
+def test_the_grams_after_one_common_pair_of_bytes_are_dealt_over_all_shards(spark):
+    pick = random.Random(4)
+    words = ("".join(map(chr, pick.choices(range(33, 127), k=3))) + "e" for _ in range(5000))
+    grams = np.unique(grams_of(pa.array([" ".join(words)]), 4)[0])
+    common = pa.table({"key": grams[grams >> 24 == int.from_bytes(b" e")]})
+    sizes = dict(rows(spark.createDataFrame(common).groupBy(lm_scoring._shard(4, 8)).count()))
+    assert len(sizes) == 8 and max(sizes.values()) < len(common) / 4
+
+
 def test_texts_longer_than_a_chunk_get_the_same_scores(spark):
     texts = [prose(random.Random(3), 9, 1), "Ba" + " " * 22 + "ba", "ba ce unseen", "é" * 12]
     docs = with_odd_rows(texts)
