@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railreach.operators.graph import connected_components, pagerank, shortest_paths
 from railreach.operators.joins import enrich
 from railreach.operators.scratch import checkpointed
-from railreach.timetable.calls import itineraries, with_next_call
+from railreach.timetable.calls import itineraries, with_next_station, with_next_stretch
 from railreach.timetable.rides import rides
 
 ORIGINS = 10
@@ -28,7 +28,7 @@ def busiest(call_counts: DataFrame, count: int) -> DataFrame:
 
 def components(calls: DataFrame) -> DataFrame:
     """Each station with the least id and the size of the network that it is connected to."""
-    links = with_next_call(calls).select(
+    links = with_next_station(calls).select(
         F.col("station_id").alias("src"), F.coalesce("to_station", "station_id").alias("dst")
     )
     members = checkpointed(connected_components(links))
@@ -56,7 +56,7 @@ def trains_needed(calls: DataFrame, origins: int = ORIGINS) -> DataFrame:
 def rail_distances(calls: DataFrame, origins: int = ORIGINS) -> DataFrame:
     """The shortest chain of stretches from each of the busiest stations to every other."""
     stretches = checkpointed(
-        with_next_call(calls)
+        with_next_stretch(calls)
         .groupBy("station_id", "to_station")
         .agg(F.min("km").alias("length"), F.count("*").alias("nb_calls"))
     )
@@ -66,9 +66,8 @@ def rail_distances(calls: DataFrame, origins: int = ORIGINS) -> DataFrame:
 
 def centrality(calls: DataFrame) -> DataFrame:
     """Each station's departures toward other stations, and its PageRank in the flow of trains."""
-    stretches = checkpointed(
-        with_next_call(calls).groupBy("station_id", "to_station").agg(F.count("*").alias("weight"))
-    )
+    by_link = with_next_station(calls).groupBy("station_id", "to_station")
+    stretches = checkpointed(by_link.agg(F.count("*").alias("weight")))
     leaving = F.when(F.col("station_id") != F.col("to_station"), F.col("weight")).otherwise(0)
     stations = stretches.groupBy(F.col("station_id").alias("node")).agg(F.sum(leaving))
     ranks = pagerank(stations, _between_stations(stretches))

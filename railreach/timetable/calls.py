@@ -1,7 +1,8 @@
 """A trip's calls in order, and the stretches between them.
 
 A call is a trip's one stop at a sequence number. Repeats are removed before anything is grouped by
-trip, so a group is as long as the train's run, however often the feed repeats its rows.
+trip, so a group is as long as the train's run, however often the feed repeats its rows. Looking
+at the next call also splits a trip, in case a faulty feed gives a great many calls the same id.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from railreach.functions.parsing import clock_seconds
 from railreach.operators.frames import computed_once
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import first_per_key
+from railreach.operators.sequences import with_neighbours
 from railreach.operators.sizing import Measured
 from railreach.timetable.silver import STOP_COLUMNS
 
@@ -65,15 +67,22 @@ def itineraries(calls: DataFrame, *fields: ColumnOrName) -> DataFrame:
     return calls.groupBy("trip_id").agg(F.sort_array(listed).alias("calls"))
 
 
+def with_next_station(calls: DataFrame) -> DataFrame:
+    """Each call's key and `station_id`, and the `to_station` that follows; null at the last."""
+    return _look_along(calls, {}, {})
+
+
+def with_next_stretch(calls: DataFrame) -> DataFrame:
+    """As `with_next_station`, and the `km` to that station."""
+    return _with_km(_look_along(calls, {"_next": "direction"}, {}))
+
+
 def with_next_call(calls: DataFrame) -> DataFrame:
-    """Add `to_station`, `km` and `run_s` of the stretch that follows; null at the last call."""
-    following = {"to_station": "station_id", "_next": "direction", "_next_arrival_s": "arrival_s"}
-    return (
-        calls.withColumns({name: F.lead(own).over(along_trip()) for name, own in following.items()})
-        .withColumn("km", geodesic_m("direction", "_next") / 1000)
-        .withColumn("run_s", F.expr("_next_arrival_s - departure_s"))
-        .drop("_next", "_next_arrival_s")
-    )
+    """As `with_next_stretch`, with its `run_s` and the `latest_departure_s` of earlier calls."""
+    following = {"_next": "direction", "_next_arrival_s": "arrival_s"}
+    timed = _with_km(_look_along(calls, following, {"latest_departure_s": "departure_s"}))
+    run_s = F.expr("_next_arrival_s - departure_s")
+    return timed.withColumn("run_s", run_s).drop("_next_arrival_s")
 
 
 def segments(calls: DataFrame) -> DataFrame:
@@ -97,11 +106,10 @@ def segments(calls: DataFrame) -> DataFrame:
 def anomalies(calls: DataFrame, top_speed_kmh: float = TOP_SPEED_KMH) -> DataFrame:
     """One row per call and fault of its times."""
     arrival, departure, run_s = F.col("arrival_s"), F.col("departure_s"), F.col("run_s")
-    earlier = along_trip().rowsBetween(Window.unboundedPreceding, -1)
     faults = {
         "no_time": arrival.isNull() | departure.isNull(),
         "negative_dwell": departure < arrival,
-        "backward": arrival < F.max(departure).over(earlier),
+        "backward": arrival < F.col("latest_departure_s"),
         "too_fast": (run_s >= 0) & (F.col("km") > run_s / HOUR_S * top_speed_kmh),
     }
     found = F.array(*(F.when(applies, name) for name, applies in faults.items()))
@@ -111,3 +119,13 @@ def anomalies(calls: DataFrame, top_speed_kmh: float = TOP_SPEED_KMH) -> DataFra
         .select("trip_id", "stop_sequence", F.explode("found").alias("anomaly"), "station_id")
         .where(F.isnotnull("anomaly"))
     )
+
+
+def _look_along(calls: DataFrame, following: dict[str, str], peaks: dict[str, str]) -> DataFrame:
+    following = {"to_station": "station_id", **following}
+    needed = calls.select("trip_id", "stop_sequence", *following.values(), *peaks.values())
+    return with_neighbours(needed, ["trip_id"], "stop_sequence", following, peaks)
+
+
+def _with_km(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("km", geodesic_m("direction", "_next") / 1000).drop("_next")
