@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+from railreach.search import direct
 from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
+from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
 from railreach.timetable.lineage import Timetable
 from tests.builders import DAY, Tables
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def shuttle() -> Tables:
@@ -30,3 +32,11 @@ def test_daily_trips_are_not_copied_to_each_of_their_dates(spark, warehouse, tmp
     index = publish_index(warehouse, Timetable(raw)).on(raw.read("search_requests"))
     assert warehouse.rows(INDEXED_TRIPS) + warehouse.rows(TRIPS_BY_DAY) == 3
     assert rows(index.trips.select("trip_id", "dates")) == [("early", (DAY,)), ("late", (DAY,))]
+
+
+def test_later_legs_are_shed_before_the_shuffle(spark):
+    legs = [(1, 2, DAY, 0, position, f"t{9 - position}", 7, 0, 1) for position in (2, 1, 3)]
+    columns = [*QUESTION, "position", "trip_id", *direct.STRETCH]
+    first = direct.first_legs(spark.createDataFrame(legs, columns))
+    assert "partial_min" in physical_plan(first).rpartition("Exchange")[2]
+    assert rows(first.select("trip_id", "nb_legs")) == [("t8", 3)]
