@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from railreach.operators.joins import enrich_unstored
 from railreach.search import direct
 from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
 from railreach.search.lookup import QUESTION
@@ -40,3 +41,12 @@ def test_later_legs_are_shed_before_the_shuffle(spark):
     first = direct.first_legs(spark.createDataFrame(legs, columns))
     assert "partial_min" in physical_plan(first).rpartition("Exchange")[2]
     assert rows(first.select("trip_id", "nb_legs")) == [("t8", 3)]
+
+
+def test_bulky_rows_with_a_hot_key_are_enriched_without_being_stored(spark, either_size):
+    frame = spark.range(200).selectExpr("id", "if(id < 150, 0, nullif(id, 199)) AS key")
+    side = spark.range(160).selectExpr("id AS key", "-id AS value")
+    joined = enrich_unstored(frame, side, ["key"], "left", row_key=["id"], source=frame)
+    assert "Range (0, 200" in physical_plan(joined)
+    values = [0] * 150 + [-number for number in range(150, 160)] + [None] * 40
+    assert rows(joined.select("id", "value")) == list(enumerate(values))
