@@ -2,14 +2,18 @@
 
 from datetime import timedelta
 
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+
 from railreach.operators.joins import enrich_unstored
-from railreach.search import direct
+from railreach.operators.sizing import BROADCAST_BYTES
+from railreach.search import direct, queries, sql
 from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
 from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
 from railreach.timetable.lineage import Timetable
 from tests.builders import DAY, Tables
-from tests.support import physical_plan, rows
+from tests.support import assert_matches_sql, physical_plan, rows, session_settings
 
 
 def shuttle() -> Tables:
@@ -50,3 +54,23 @@ def test_bulky_rows_with_a_hot_key_are_enriched_without_being_stored(spark, eith
     assert "Range (0, 200" in physical_plan(joined)
     values = [0] * 150 + [-number for number in range(150, 160)] + [None] * 40
     assert rows(joined.select("id", "value")) == list(enumerate(values))
+
+
+@pytest.fixture
+def checkpointed_columns(spark, monkeypatch):
+    """The columns of every checkpoint, in a session in which no table counts as small."""
+    columns, checkpoint = set(), DataFrame.checkpoint
+
+    def noted(frame):
+        columns.update(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    with session_settings(spark, {BROADCAST_BYTES: "0"}):
+        yield columns
+
+
+def test_legs_are_drawn_without_a_checkpoint_of_them(spark, tmp_path, checkpointed_columns):
+    folder = shuttle().write(tmp_path)
+    assert_matches_sql(queries.leg_geometry(spark, folder), sql.LEG_GEOMETRY, folder)
+    assert "position" not in checkpointed_columns
