@@ -70,7 +70,7 @@ def leg_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _rates(raw).comparison("train_mode", "path_km", "direct_km").alias("compared"),
     )
     return (
-        enrich(places.per_request(legs), direct.stretches(legs, index, compared), direct.STRETCH)
+        _offered_on(direct.stretches(legs, index, compared), places, legs)
         .selectExpr("request_id", "position", "posexplode(compared) AS (index, entry)")
         .selectExpr("request_id", "position", "index + 1 AS mode_order", "entry.*")
         .select("request_id", "position", "mode", "mode_order", "label", "grams", "kg", "is_trip")

@@ -74,3 +74,9 @@ def test_legs_are_drawn_without_a_checkpoint_of_them(spark, tmp_path, checkpoint
     folder = shuttle().write(tmp_path)
     assert_matches_sql(queries.leg_geometry(spark, folder), sql.LEG_GEOMETRY, folder)
     assert "position" not in checkpointed_columns
+
+
+def test_legs_are_priced_without_a_checkpoint_of_them(spark, tmp_path, checkpointed_columns):
+    folder = shuttle().write(tmp_path)
+    assert_matches_sql(queries.leg_emissions(spark, folder), sql.LEG_EMISSIONS, folder)
+    assert "position" not in checkpointed_columns
