@@ -12,6 +12,7 @@ from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
 from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
 from railreach.timetable.lineage import Timetable
+from railreach.timetable.sheets import departure_sheets
 from tests.builders import DAY, Tables
 from tests.support import assert_matches_sql, physical_plan, rows, session_settings
 
@@ -59,10 +60,10 @@ def test_bulky_rows_with_a_hot_key_are_enriched_without_being_stored(spark, eith
 @pytest.fixture
 def checkpointed_columns(spark, monkeypatch):
     """The columns of every checkpoint, in a session in which no table counts as small."""
-    columns, checkpoint = set(), DataFrame.checkpoint
+    columns, checkpoint = [], DataFrame.checkpoint
 
     def noted(frame):
-        columns.update(frame.columns)
+        columns.extend(frame.columns)
         return checkpoint(frame)
 
     monkeypatch.setattr(DataFrame, "checkpoint", noted)
@@ -80,3 +81,16 @@ def test_legs_are_priced_without_a_checkpoint_of_them(spark, tmp_path, checkpoin
     folder = shuttle().write(tmp_path)
     assert_matches_sql(queries.leg_emissions(spark, folder), sql.LEG_EMISSIONS, folder)
     assert "position" not in checkpointed_columns
+
+
+def test_the_entries_of_departure_sheets_are_stored_once(spark, checkpointed_columns):
+    departures = spark.createDataFrame(
+        [("t", "s", "ter", "A", 60 + late * 86_400, "B") for late in (0, 2)],
+        "trip_id service_id train_mode station_id departure_s destination".split(),
+    )
+    dates = [DAY + timedelta(weeks=week) for week in (0, 1, 3)]
+    services = spark.createDataFrame([("s", dates)], ["service_id", "dates"])
+    sheets = departure_sheets(departures, services).select("nb_trips", "weekdays", "except_dates")
+    assert rows(sheets) == [(1, "0010100", (DAY + timedelta(14), DAY + timedelta(16)))]
+    # Once per service, and once with their calendars.
+    assert checkpointed_columns.count("destination") == 2
