@@ -16,6 +16,7 @@ from railreach.functions.parsing import compact_date, count, number
 from railreach.functions.text import embedded_uic, recoded, trimmed
 from railreach.operators.joins import enrich
 from railreach.operators.ranking import first_per_key
+from railreach.operators.sizing import distinct_rows
 from railreach.sources.gtfs_feeds import AGENCY_COLUMNS, GTFS_COLUMNS
 from railreach.timetable.service import RUNS
 from railreach.timetable.silver import STOP_COLUMNS
@@ -76,7 +77,7 @@ def calendar(extract: DataFrame) -> DataFrame:
         compact_date("date").alias("date"),
         count("exception_type", RUNS).alias("exception_type"),
     )
-    return days.dropna(subset="date").distinct()
+    return distinct_rows(days.dropna(subset="date"))
 
 
 def stop_times(extract: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from railreach.operators.joins import enrich_unstored
-from railreach.operators.sizing import BROADCAST_BYTES
+from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
 from railreach.search import direct, queries, sql
 from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
 from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
+from railreach.timetable import wide
 from railreach.timetable.lineage import Timetable
 from railreach.timetable.sheets import departure_sheets
 from tests.builders import DAY, Tables
@@ -94,3 +95,14 @@ def test_the_entries_of_departure_sheets_are_stored_once(spark, checkpointed_col
     assert rows(sheets) == [(1, "0010100", (DAY + timedelta(14), DAY + timedelta(16)))]
     # Once per service, and once with their calendars.
     assert checkpointed_columns.count("destination") == 2
+
+
+def test_a_long_calendar_is_made_distinct_by_as_many_tasks_as_its_rows_need(spark):
+    extract = spark.range(6000, numPartitions=1).selectExpr(
+        "string(id % 3000) AS service_id", "'20260701' AS date", "'1' AS exception_type"
+    )
+    with session_settings(spark, {ROWS_PER_TASK: "200"}):
+        tasks = wide.calendar(extract).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in rows(tasks.groupBy("task").count())]
+    assert sum(sizes) == 3000
+    assert max(sizes) <= 200
