@@ -11,7 +11,7 @@ from railreach.search import direct, queries, sql
 from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
 from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
-from railreach.timetable import wide
+from railreach.timetable import loads, wide
 from railreach.timetable.lineage import Timetable
 from railreach.timetable.sheets import departure_sheets
 from tests.builders import DAY, Tables
@@ -106,3 +106,13 @@ def test_a_long_calendar_is_made_distinct_by_as_many_tasks_as_its_rows_need(spar
         sizes = [size for _, size in rows(tasks.groupBy("task").count())]
     assert sum(sizes) == 3000
     assert max(sizes) <= 200
+
+
+def test_kept_and_rejected_rows_are_parted_without_a_sorted_write(spark, warehouse, tmp_path):
+    tables = shuttle()
+    tables.add("gtfs_stop_times", trip_id="early", stop_id="x", stop_sequence="first")
+    bronze = RawTables(spark, tables.write(tmp_path / "raw")).read("gtfs_stop_times")
+    assert loads.load_silver(warehouse, "stop_times", bronze).count() == 6
+    assert warehouse.rows(loads.quarantine_name("stop_times")) == 1
+    # Spark sorts a task's rows to write them into folders by value.
+    assert not list((tmp_path / "warehouse").rglob("*=*"))
