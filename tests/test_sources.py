@@ -4,6 +4,7 @@ import random
 import re
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -68,6 +69,19 @@ def test_a_large_file_is_parsed_in_many_chunks_and_stays_verbatim(spark, tmp_pat
     assert rows(loaded.select("stop_id", "stop_name")) == in_order(expected)
 
 
+def test_stored_chunks_are_written_and_read_a_few_at_a_time(spark, tmp_path):
+    pick = random.Random(1)
+    lines = (pick.randbytes(500).hex() for _ in range(10_000))
+    write_archive(tmp_path / "a.zip", {"stops.txt": "\n".join(["stop_id", *lines])})
+    stored = LandedFeeds(spark, tmp_path, chunk_bytes=2**20)._chunks.inputFiles()
+    files = [pq.read_metadata(path) for path in stored]
+    groups = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(groups) == 10
+    assert max(groups) <= 2
+    for file in (file for file in files if file.num_rows):
+        assert not file.row_group(0).column(file.schema.names.index("content")).is_stats_set
+
+
 def land_stops(folder, content: bytes, is_zipped: bool) -> None:
     if is_zipped:
         write_archive(folder / "north.zip", {"stops.txt": content})
