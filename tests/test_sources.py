@@ -82,6 +82,13 @@ def test_stored_chunks_are_written_and_read_a_few_at_a_time(spark, tmp_path):
         assert not file.row_group(0).column(file.schema.names.index("content")).is_stats_set
 
 
+def test_chunks_that_no_quote_ties_together_are_parsed_in_place(spark, tmp_path):
+    write_archive(tmp_path / "a.zip", {"stops.txt": "stop_id\n" + '"quoted"\n' * 100})
+    loaded = LandedFeeds(spark, tmp_path, chunk_bytes=60).read("stops")
+    assert len(loaded.collect()) == 100
+    assert "collect_list" not in physical_plan(loaded).partition("== Initial Plan ==")[0]
+
+
 def land_stops(folder, content: bytes, is_zipped: bool) -> None:
     if is_zipped:
         write_archive(folder / "north.zip", {"stops.txt": content})
