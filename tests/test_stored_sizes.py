@@ -14,7 +14,7 @@ from railreach.sources.raw import RawTables
 from railreach.timetable import loads, wide
 from railreach.timetable.lineage import Timetable
 from railreach.timetable.sheets import departure_sheets
-from tests.builders import DAY, Tables
+from tests.builders import DAY, Tables, poi_body
 from tests.support import assert_matches_sql, physical_plan, rows, session_settings
 
 
@@ -116,3 +116,11 @@ def test_kept_and_rejected_rows_are_parted_without_a_sorted_write(spark, warehou
     assert warehouse.rows(loads.quarantine_name("stop_times")) == 1
     # Spark sorts a task's rows to write them into folders by value.
     assert not list((tmp_path / "warehouse").rglob("*=*"))
+
+
+def test_unserved_demand_checkpoints_no_trip_with_its_dates(spark, tmp_path, checkpointed_columns):
+    tables = shuttle()
+    tables.request(departure="Brive", arrival="Arbe")
+    unserved = queries.unserved_demand(spark, tables.write(tmp_path))
+    assert rows(unserved.select("nb_requests", "nb_unanswered", "nb_unknown_name")) == [(1, 1, 0)]
+    assert not {"asked_dates", "departures", "trip_headsign"} & set(checkpointed_columns)
