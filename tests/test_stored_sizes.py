@@ -124,3 +124,12 @@ def test_unserved_demand_checkpoints_no_trip_with_its_dates(spark, tmp_path, che
     unserved = queries.unserved_demand(spark, tables.write(tmp_path))
     assert rows(unserved.select("nb_requests", "nb_unanswered", "nb_unknown_name")) == [(1, 1, 0)]
     assert not {"asked_dates", "departures", "trip_headsign"} & set(checkpointed_columns)
+
+
+def test_responses_for_pois_are_not_checkpointed(spark, tmp_path, checkpointed_columns):
+    tables = shuttle()
+    tables.document(poi_body("poi", "Beffroi", 45.001, 2))
+    tables.request("search_poi", departure="Arbe", poi="Beffroi")
+    answered = queries.poi_trip_search(spark, tables.write(tmp_path))
+    assert rows(answered.select("nb_trips", "nb_pois", "trip_id")) == [(2, 1, "early")]
+    assert not {"trips", "train_number"} & set(checkpointed_columns)
