@@ -34,7 +34,11 @@ def with_neighbours(
     """
     part, carried = (free_name(name, frame) for name in ("_part", "_carried"))
     place = [*keys, part]
-    dealt = frame.withColumn(part, F.shiftright(order, _PART_BITS)).repartition(*place)
+    # Spark would test the keys for nulls on one side of the join only, which then could not share
+    # the other's scan and shuffles.
+    is_placed = " AND ".join(f"`{name}` IS NOT NULL" for name in [*place, order])
+    parted = frame.withColumn(part, F.shiftright(order, _PART_BITS))
+    dealt = parted.where(is_placed).repartition(*place)
     beyond = _across_cuts(dealt, keys, part, order, following, peaks).toDF(*place, carried)
 
     in_part, outside = Window.partitionBy(*place).orderBy(order), F.col(carried)
