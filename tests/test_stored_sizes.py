@@ -1,14 +1,16 @@
 """Jobs store and hold no more than they need, on made-up timetables."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from railreach.functions.dates import day_words, worded_dates
+from railreach.operators import joins
 from railreach.operators.joins import enrich_unstored
-from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
+from railreach.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK, measure
 from railreach.search import direct, queries, sql
-from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, publish_index
+from railreach.search.index import INDEXED_TRIPS, TRIPS_BY_DAY, SearchIndex, publish_index
 from railreach.search.lookup import QUESTION
 from railreach.sources.raw import RawTables
 from railreach.timetable import loads, wide
@@ -133,3 +135,28 @@ def test_responses_for_pois_are_not_checkpointed(spark, tmp_path, checkpointed_c
     answered = queries.poi_trip_search(spark, tables.write(tmp_path))
     assert rows(answered.select("nb_trips", "nb_pois", "trip_id")) == [(2, 1, "early")]
     assert not {"trips", "train_number"} & set(checkpointed_columns)
+
+
+def test_only_the_trips_that_legs_ride_are_shuffled_to_them(spark, tmp_path, monkeypatch):
+    index = SearchIndex(Timetable(RawTables(spark, shuttle().write(tmp_path))))
+    assert index.trips.count() == 3
+    shuffled, join = [], joins._salted_join
+
+    def noted(frame, side, *rest):
+        shuffled.extend(rows(side.select("trip_id")))
+        return join(frame, side, *rest)
+
+    monkeypatch.setattr(joins, "_salted_join", noted)
+    legs = spark.createDataFrame([("late", DAY, 0, 1)], "trip_id travel_date board alight".split())
+    with session_settings(spark, {BROADCAST_BYTES: "0"}):
+        timed = direct.with_trip(measure(legs), index)
+    assert rows(timed.select("departure_time", "arrival_time")) == [("18:00:00", "19:00:00")]
+    assert shuffled == [("late",)]
+
+
+def test_packed_dates_come_back_unchanged(spark):
+    summer = [DAY + timedelta(days=number) for number in range(64)]
+    lists = [([],), ([date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31)],), (summer,)]
+    packed = spark.createDataFrame(lists, "dates array<date>").select(day_words("dates").alias("w"))
+    assert rows(packed.select(worded_dates("w"))) == [(tuple(dates),) for (dates,) in lists]
+    assert packed.where("size(w) > 3").isEmpty()
